@@ -1,0 +1,25 @@
+"""Column names that several jobs share."""
+
+PERSON = "customer_unique_id"
+PRODUCT = "product_id"
+PAIR = [PERSON, PRODUCT]
+
+# The listing attributes of a product, spelled as the catalog spells them.
+ATTRIBUTES = [
+    "product_name_lenght",
+    "product_description_lenght",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+]
+
+# Stands in for a missing category or region.
+UNKNOWN = "unknown"
+
+# The ways a person can be served. A personal list is HYBRID until the ranker has reordered it.
+HYBRID = "hybrid_only"
+TWO_STAGE = "two_stage"
+REGIONAL = "regional_popularity"
+GLOBAL = "global_popularity"

@@ -1,0 +1,42 @@
+"""Bootstrap intervals for hit rates and paired differences, as an aggregate function."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from aislerank.functions.numbers import as_column
+
+RESAMPLES = 1000
+_INTERVAL = StructType([StructField("lo", DoubleType()), StructField("hi", DoubleType())])
+
+
+def mean_interval(
+    outcome: str | Column, seed: int, resamples: int = RESAMPLES, confidence: float = 0.95
+) -> Column:
+    """Aggregate outcomes of -1, 0 or 1 into struct(lo, hi), the percentile interval of their mean.
+
+    Resampling n persons with replacement only changes how many show each outcome, and those
+    numbers are multinomial. So Spark counts the three outcomes, and the resamples are drawn from
+    the counts: the ordinary bootstrap, at a cost that doesn't grow with n. Nulls are skipped;
+    both ends are null without values.
+    """
+    tail = (1 - confidence) / 2
+
+    def ends(counts: np.ndarray) -> dict:
+        n = counts.sum()
+        if n == 0:
+            return {"lo": None, "hi": None}
+        drawn = np.random.default_rng(seed).multinomial(n, counts / n, size=resamples)
+        lo, hi = np.quantile((drawn[:, 2] - drawn[:, 0]) / n, [tail, 1 - tail])
+        return {"lo": lo, "hi": hi}
+
+    @F.arrow_udf(_INTERVAL)
+    def resample(losses: pa.Array, ties: pa.Array, wins: pa.Array) -> pa.Array:
+        groups = np.column_stack([losses, ties, wins])
+        kind = pa.struct([("lo", pa.float64()), ("hi", pa.float64())])
+        return pa.array([ends(counts) for counts in groups], kind)
+
+    value = as_column(outcome)
+    return resample(F.count_if(value < 0), F.count_if(value == 0), F.count_if(value > 0))

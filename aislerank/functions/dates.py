@@ -1,0 +1,29 @@
+"""Calendar arithmetic on local timestamps, unaffected by the session's time zone."""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SECONDS_PER_DAY = 86_400
+
+
+def local_time(moment: datetime) -> Column:
+    """A literal timestamp without a zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
+def whole_days(start: Column, end: Column) -> Column:
+    """Complete 24-hour periods from start to end, rounded down: minus one hour gives -1."""
+    seconds = (end - start).cast("decimal(18, 6)").cast("double")
+    return F.floor(seconds / SECONDS_PER_DAY)
+
+
+def week_start(moment: str) -> Column:
+    """The Monday of the moment's week."""
+    return F.trunc(F.col(moment).cast("date"), "week")
+
+
+def month_label(moment: str) -> Column:
+    """The moment's month as text like 2018-03."""
+    return F.date_format(F.col(moment).cast("date"), "yyyy-MM")

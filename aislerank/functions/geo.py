@@ -1,0 +1,37 @@
+"""Regions and distances."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EARTH_RADIUS_KM = 6371.0
+
+# The five regions of Brazil with the two-letter codes of their states.
+REGION_STATES = {
+    "North": ["AC", "AP", "AM", "PA", "RO", "RR", "TO"],
+    "Northeast": ["AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"],
+    "Center-West": ["DF", "GO", "MT", "MS"],
+    "Southeast": ["ES", "MG", "RJ", "SP"],
+    "South": ["PR", "RS", "SC"],
+}
+
+# Each region as it is spelled in column names, in alphabetical order.
+REGION_SLUGS = {region: region.lower().replace("-", "_") for region in sorted(REGION_STATES)}
+
+
+def region_of(state: str) -> Column:
+    """The region of a state code; null for anything but the 27 exact codes."""
+    branches = [
+        f"WHEN {state} IN {tuple(codes)} THEN '{region}'" for region, codes in REGION_STATES.items()
+    ]
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Haversine distance between two points given in degrees; null if either is missing."""
+    haversine = F.expr(
+        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
+        f" * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
+    )
+    located = F.expr(f"{lat_a} + {lng_a} + {lat_b} + {lng_b} IS NOT NULL")
+    clamped = F.greatest(F.least(haversine, F.lit(1.0)), F.lit(0.0))
+    return F.when(located, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamped)))

@@ -1,0 +1,55 @@
+"""Null-aware arithmetic, and comparison that ignores floating-point noise."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+TIE_DECIMALS = 9
+
+
+def as_column(value: str | Column | float | None) -> Column:
+    """A column name, a column or a number as a column."""
+    if isinstance(value, Column):
+        return value
+    return F.col(value) if isinstance(value, str) else F.lit(value).cast("double")
+
+
+def ratio(part: str | Column | float, whole: str | Column | float) -> Column:
+    """part / whole, or null when whole is 0."""
+    return F.try_divide(as_column(part), as_column(whole))
+
+
+def flag(condition: Column) -> Column:
+    """1 where the condition holds, 0 where it fails or is null."""
+    return F.when(condition, 1).otherwise(0)
+
+
+def or_else(value: str | Column, fallback: object) -> Column:
+    """The value, or a constant where it is null."""
+    return F.coalesce(value, F.lit(fallback))
+
+
+def capped(value: str | Column, ceiling: float | None) -> Column:
+    """The value, at most `ceiling`. Unlike `least`, a null value stays null."""
+    value, top = as_column(value), as_column(ceiling)
+    return F.when(value > top, top).otherwise(value)
+
+
+def at_decimals(value: str | Column | float | None, decimals: int = TIE_DECIMALS) -> Column:
+    """A sort and comparison key under which values that agree to `decimals` places are equal.
+
+    Sums differ in their last bits with the order of their terms, and that order depends on how
+    the input was split. Comparing this key instead keeps ranks the same on every cluster.
+    """
+    return F.rint(as_column(value) * float(10**decimals))
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A literal array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS array<double>)")
+
+
+def double_sql(value: float | None) -> str:
+    """A double as an SQL literal, without loss."""
+    return "CAST(NULL AS double)" if value is None else f"{float(value)!r}D"

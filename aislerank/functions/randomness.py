@@ -1,0 +1,26 @@
+"""Seeded randomness as a function of a row's key.
+
+A draw is a hash of the seed, a purpose and the key. It is therefore the same however the input
+is ordered or split, and the same when a lost task is run again. Different purposes give
+independent draws for the same key.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_FRACTION_STEPS = 2**53
+
+
+def random_bits(seed: int, purpose: str, *keys: str | Column) -> Column:
+    """64 uniform bits; sorting by them shuffles."""
+    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys)
+
+
+def random_below(bound: int | Column, seed: int, purpose: str, *keys: str | Column) -> Column:
+    """A uniform whole number from 0 to before `bound`."""
+    return F.pmod(random_bits(seed, purpose, *keys), F.lit(bound))
+
+
+def random_fraction(seed: int, purpose: str, *keys: str | Column) -> Column:
+    """A uniform number from 0 to before 1."""
+    return random_below(_FRACTION_STEPS, seed, purpose, *keys) / float(_FRACTION_STEPS)

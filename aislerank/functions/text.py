@@ -1,0 +1,23 @@
+"""Numbers as people read them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from aislerank.columns import UNKNOWN
+
+
+def two_decimals(value: str, suffix: str = "") -> Column:
+    """Text like 4.25 followed by the suffix, or 'unknown' for a null."""
+    text = F.concat(F.format_string("%.2f", value), F.lit(suffix))
+    return F.when(F.col(value).isNotNull(), text).otherwise(UNKNOWN)
+
+
+def four_digits(value: str) -> Column:
+    """Four significant digits without trailing zeros: 612.3, 0.25, 1."""
+    padded = F.format_string("%.4g", value)
+    return F.regexp_replace(padded, r"(?:\.0+|(\.\d*[1-9])0+)(?=e|$)", "$1")
+
+
+def signed(value: str) -> Column:
+    """Two decimals, with a plus only in front of positive values."""
+    return F.concat(F.when(F.col(value) > 0, "+").otherwise(""), F.format_string("%.2f", value))

@@ -1,0 +1 @@
+"""Feature tables for customers, products and sellers, and the features of a pair."""

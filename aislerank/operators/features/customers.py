@@ -1,0 +1,70 @@
+"""What a window's purchases say about each buyer."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.columns import PERSON, PRODUCT
+from aislerank.functions.dates import local_time, whole_days
+from aislerank.operators.interactions import PURCHASED_AT
+from aislerank.operators.ordering import most_common
+from aislerank.operators.quantiles import grouped_median
+
+HABITS = [
+    "frequency",
+    "monetary",
+    "recency_days",
+    "avg_order_value",
+    "median_item_price",
+    "avg_installments",
+    "avg_review_given",
+]
+_ADDRESS = ["state", "zip_code_prefix", "region"]
+
+
+def buying_habits(
+    purchases: DataFrame, payments: DataFrame, reviews: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Each buyer's HABITS and latest address.
+
+    Args:
+        purchases: the window's order lines with their buyers.
+        reviews: at most one review per order, all from before the cutoff.
+    """
+    lines = purchases.where(F.col(PERSON).isNotNull()).withColumnsRenamed(
+        {"customer_state": "state", "customer_zip_code_prefix": "zip_code_prefix"}
+    )
+    installments = payments.groupBy("order_id").agg(
+        F.max("payment_installments").alias("installments")
+    )
+    orders = (
+        lines.groupBy("order_id", PERSON, PURCHASED_AT, *_ADDRESS)
+        .agg(F.sum("price").alias("order_value"))
+        .join(installments, "order_id", "left")
+        .join(reviews.select("order_id", "review_score"), "order_id", "left")
+    )
+    buyers = orders.groupBy(PERSON).agg(
+        F.count("*").alias("frequency"),
+        F.sum("order_value").alias("monetary"),
+        whole_days(F.max(PURCHASED_AT), local_time(cutoff)).cast("int").alias("recency_days"),
+        F.avg("order_value").alias("avg_order_value"),
+        F.avg("installments").alias("avg_installments"),
+        F.avg("review_score").alias("avg_review_given"),
+        F.max(F.struct(PURCHASED_AT, "order_id", *_ADDRESS)).alias("latest"),
+    )
+    prices = grouped_median(lines, [PERSON], "unit_price", "median_item_price", purchases.count())
+    return buyers.join(prices, PERSON, "left").select(
+        PERSON, *HABITS, *[f"latest.{column}" for column in _ADDRESS]
+    )
+
+
+def customer_features(habits: DataFrame, purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The habits with each buyer's `preferred_category`, the one with most of their lines."""
+    categorised = purchases.where(F.col(PERSON).isNotNull()).join(
+        catalog.selectExpr(PRODUCT, "category AS preferred_category"), PRODUCT
+    )
+    tastes = most_common(categorised, [PERSON], ["preferred_category"])
+    return habits.join(tastes, PERSON, "left").select(
+        PERSON, *HABITS, "preferred_category", *_ADDRESS
+    )

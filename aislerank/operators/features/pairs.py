@@ -1,0 +1,177 @@
+"""The numbers that a ranker sees for a person and a product.
+
+Everything about one side of a pair is gathered once per person or once per product. A pair's
+features are then a projection of two joined rows and of constants fixed with the window, so they
+never depend on which other pairs are scored.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.columns import PAIR, PERSON, PRODUCT, UNKNOWN
+from aislerank.functions.geo import REGION_SLUGS, great_circle_km
+from aislerank.functions.numbers import as_column, double_sql, or_else
+from aislerank.operators.features.customers import HABITS
+from aislerank.operators.quantiles import column_medians
+from aislerank.settings import Period
+
+_PRODUCT_COLUMNS = [
+    "popularity",
+    "median_price_w",
+    "freight_ratio",
+    "review_mean",
+    "price_band",
+    "has_sales",
+    "category_satisfaction_rate",
+    "product_photos_qty",
+    "product_description_lenght",
+    "product_weight_g",
+]
+_SELLER_COLUMNS = ["seller_order_count", "seller_review_mean"]
+
+# Features that copy a column of a feature table, with the column they copy.
+_FROM_PERSON = {f"c_{column}": column for column in HABITS}
+_FROM_PRODUCT = {f"p_{column}": column for column in _PRODUCT_COLUMNS} | {
+    f"s_{column}": column for column in _SELLER_COLUMNS
+}
+
+# Features that take a cold-start constant when missing, with that constant's name. Others take 0.
+_COLD_FILLS = {
+    "c_recency_days": "recency_days",
+    "c_avg_review_given": "avg_review_given",
+    "s_seller_review_mean": "seller_review_mean",
+    "distance_km": "distance_km",
+}
+
+PAIR_FEATURES = [
+    *_FROM_PERSON,
+    *_FROM_PRODUCT,
+    "category_match",
+    "price_delta",
+    "same_state",
+    "distance_km",
+    "has_history",
+]
+REGION_FEATURES = {f"region_{slug}": region for region, slug in REGION_SLUGS.items()}
+
+# The layout that rankers train on and score.
+FEATURES = [*PAIR_FEATURES, "cf_signal", "has_cf_signal", "p_category_freq", *REGION_FEATURES]
+GEOGRAPHY_FEATURES = [*REGION_FEATURES, "same_state", "distance_km"]
+
+# How the features that aren't plain copies follow from the two sides, before any fill.
+_DERIVED = {
+    "category_match": "preferred_category = category",
+    "price_delta": "p_median_price_w - c_median_item_price",
+    "same_state": "home_state = seller_state",
+    "has_history": "c_frequency IS NOT NULL",
+    "has_cf_signal": "cf_signal > 0",
+    **{feature: f"home_region = '{region}'" for feature, region in REGION_FEATURES.items()},
+}
+
+
+def cold_fill_stats(
+    period: Period, purchases: DataFrame, sales: DataFrame, sellers: DataFrame, centroids: DataFrame
+) -> DataFrame:
+    """One row of constants for missing features: the window's length, mean review and distance."""
+    origins = sellers.join(_located(centroids, "seller"), "seller_zip_code_prefix")
+    shipments = (
+        purchases.join(origins, "seller_id")
+        .join(_located(centroids, "customer"), "customer_zip_code_prefix")
+        .select(_shipping_km().alias("km"))
+    )
+    median_km = column_medians(shipments, ["km"], purchases.count())["km"]
+    return (
+        sales.select("order_id", "review_score")
+        .distinct()
+        .agg(
+            as_column(period.days).alias("recency_days"),
+            F.avg("review_score").alias("avg_review_given"),
+            F.avg("review_score").alias("seller_review_mean"),
+            as_column(median_km).alias("distance_km"),
+        )
+    )
+
+
+def with_person_side(
+    persons: DataFrame, customers: DataFrame, geo: DataFrame, centroids: DataFrame
+) -> DataFrame:
+    """Add each person's habits and home to one row per person; all null for a stranger."""
+    habits = customers.selectExpr(PERSON, "preferred_category", *_copies(_FROM_PERSON))
+    homes = geo.selectExpr(
+        PERSON,
+        "state AS home_state",
+        "region AS home_region",
+        "zip_code_prefix AS customer_zip_code_prefix",
+    ).join(_located(centroids, "customer"), "customer_zip_code_prefix", "left")
+    return persons.join(habits, PERSON, "left").join(
+        homes.drop("customer_zip_code_prefix"), PERSON, "left"
+    )
+
+
+def product_side(
+    products: DataFrame, sellers: DataFrame, centroids: DataFrame, shares: DataFrame
+) -> DataFrame:
+    """One row per catalog product: its features, its main seller's, and what a response shows."""
+    origins = sellers.join(_located(centroids, "seller"), "seller_zip_code_prefix", "left")
+    return (
+        products.join(origins, F.col("main_seller_id") == F.col("seller_id"), "left")
+        .join(shares, "category", "left")
+        .selectExpr(
+            PRODUCT,
+            "category",
+            "median_price_w AS price_brl",
+            "popularity",
+            "review_mean",
+            "seller_state",
+            "seller_lat",
+            "seller_lng",
+            "category_share AS p_category_freq",
+            *_copies(_FROM_PRODUCT),
+        )
+    )
+
+
+def with_cf_signal(pairs: DataFrame, history: DataFrame, similarity: DataFrame) -> DataFrame:
+    """Add `cf_signal`: the product's summed similarity to what the person bought before.
+
+    Each pair is looked up once per history product, so the long neighbour lists of best sellers
+    are never walked.
+    """
+    signals = (
+        pairs.select(*PAIR)
+        .distinct()
+        .join(history.withColumnRenamed(PRODUCT, "other_product_id"), PERSON)
+        .join(similarity, [PRODUCT, "other_product_id"])
+        .groupBy(*PAIR)
+        .agg(F.sum("similarity").alias("cf_signal"))
+    )
+    return pairs.join(signals, PAIR, "left").withColumn("cf_signal", or_else("cf_signal", 0.0))
+
+
+def encode(sides: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    """Compute FEATURES, `p_category` and `region` from both sides of a pair and its `cf_signal`."""
+
+    def feature(name: str) -> str:
+        fill = fills[_COLD_FILLS[name]] if name in _COLD_FILLS else None
+        return f"coalesce(CAST({_DERIVED.get(name, name)} AS double), {double_sql(fill or 0)})"
+
+    return sides.withColumn("distance_km", _shipping_km()).selectExpr(
+        *[column for column in sides.columns if column not in FEATURES],
+        *[f"{feature(name)} AS {name}" for name in FEATURES],
+        f"coalesce(category, '{UNKNOWN}') AS p_category",
+        f"coalesce(home_region, '{UNKNOWN}') AS region",
+    )
+
+
+def _copies(features: Mapping[str, str]) -> list[str]:
+    return [f"CAST({column} AS double) AS {feature}" for feature, column in features.items()]
+
+
+def _located(centroids: DataFrame, role: str) -> DataFrame:
+    return centroids.selectExpr(*[f"{c} AS {role}_{c}" for c in ("zip_code_prefix", "lat", "lng")])
+
+
+def _shipping_km():
+    return great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")

@@ -1,0 +1,138 @@
+"""What a window's sales say about each catalog product, with fills for those that never sold."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.columns import ATTRIBUTES, PRODUCT
+from aislerank.functions.numbers import at_decimals, capped, double_array, flag, or_else, ratio
+from aislerank.operators.ordering import most_common
+from aislerank.operators.quantiles import column_medians, column_quantiles, grouped_median
+from aislerank.parallel import run_together
+from aislerank.sources.staging import stage
+
+SATISFIED_SCORE = 4
+PRICE_CAP_LEVEL = 0.99
+PRICE_BAND_LEVELS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+PRICE_DECIMALS = 6
+MAX_FREIGHT_RATIO = 5.0
+
+SALES_STATS = [
+    "popularity",
+    "has_sales",
+    "median_price",
+    "mean_freight",
+    "review_mean",
+    "main_seller_id",
+]
+
+
+def median_prices(sales: DataFrame) -> DataFrame:
+    """Each sold product's `median_price` over its lines."""
+    return grouped_median(sales, [PRODUCT], "unit_price", "median_price")
+
+
+def with_sales_stats(catalog: DataFrame, sales: DataFrame, n_products: int) -> DataFrame:
+    """Add SALES_STATS and `category_satisfaction_rate` to a categorised catalog.
+
+    An unsold product takes its category's median price, or failing that the median of all prices
+    found so far. Freight, reviews and satisfaction fall back to marketplace-wide values.
+
+    Args:
+        sales: the window's order lines with their order's `review_score`, if known by the cutoff.
+    """
+    categories = catalog.select(PRODUCT, "category")
+    sold = stage(_observed_sales(sales).join(categories, PRODUCT, "left"), "sold-products")
+    listed = sold.where(F.col("category").isNotNull())
+    category_prices = grouped_median(listed, ["category"], "median_price", "usual_price", n_products)
+    rates = listed.groupBy("category").agg(
+        ratio(F.sum("n_satisfied"), F.sum("n_rated")).alias("category_satisfaction_rate")
+    )
+    joined = (
+        catalog.join(sold.drop("category"), PRODUCT, "left")
+        .join(rates.join(category_prices, "category"), "category", "left")
+        .withColumn("median_price", F.coalesce("median_price", "usual_price"))
+    )
+    valued, (mean_review,), (mean_rate,) = run_together(
+        catalog.sparkSession,
+        lambda: stage(joined, "valued-products"),
+        sold.agg(ratio(F.sum("score_sum"), F.sum("n_rated"))).first,
+        rates.agg(F.avg("category_satisfaction_rate")).first,
+    )
+    medians = column_medians(valued, ["median_price", "mean_freight"], n_products)
+    return valued.select(
+        *catalog.columns,
+        or_else("popularity", 0).alias("popularity"),
+        flag(F.col("popularity") > 0).alias("has_sales"),
+        *[or_else(column, median).alias(column) for column, median in medians.items()],
+        or_else(ratio("score_sum", "n_rated"), mean_review).alias("review_mean"),
+        "main_seller_id",
+        or_else("category_satisfaction_rate", mean_rate).alias("category_satisfaction_rate"),
+    )
+
+
+def product_features(catalog: DataFrame, sales: DataFrame, n_products: int) -> DataFrame:
+    """The clean catalog with its sales statistics, capped price, freight ratio and price band."""
+    stats = with_sales_stats(catalog, sales, n_products)
+    (cap,) = column_quantiles(stats, ["median_price"], [PRICE_CAP_LEVEL], n_products)["median_price"]
+    priced = stats.withColumn("median_price_w", capped("median_price", cap))
+    edges = column_quantiles(priced, ["median_price_w"], PRICE_BAND_LEVELS, n_products)
+    return priced.select(
+        PRODUCT,
+        "category",
+        *ATTRIBUTES,
+        *SALES_STATS,
+        "median_price_w",
+        _freight_ratio(F.col("mean_freight"), F.col("median_price_w")).alias("freight_ratio"),
+        _price_band(F.col("median_price_w"), edges["median_price_w"]).alias("price_band"),
+        "category_satisfaction_rate",
+    )
+
+
+def category_shares(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each category's `category_share` of the lines of catalog products."""
+    counts = (
+        lines.groupBy(PRODUCT)
+        .count()
+        .join(catalog, PRODUCT)
+        .groupBy("category")
+        .agg(F.sum("count").alias("n_lines"))
+    )
+    total = counts.agg(F.sum("n_lines")).scalar()
+    return counts.select("category", ratio("n_lines", total).alias("category_share"))
+
+
+def _observed_sales(sales: DataFrame) -> DataFrame:
+    """One row per sold product, catalogued or not. A review counts once per order."""
+    orders = (
+        sales.select(PRODUCT, "order_id", "review_score")
+        .distinct()
+        .groupBy(PRODUCT)
+        .agg(
+            F.count("*").alias("popularity"),
+            F.count("review_score").alias("n_rated"),
+            F.sum("review_score").alias("score_sum"),
+            F.count_if(F.col("review_score") >= SATISFIED_SCORE).alias("n_satisfied"),
+        )
+    )
+    freight = sales.groupBy(PRODUCT).agg(F.avg("freight_value").alias("mean_freight"))
+    sellers = most_common(sales, [PRODUCT], ["seller_id"])
+    return (
+        orders.join(median_prices(sales), PRODUCT)
+        .join(freight, PRODUCT)
+        .join(sellers.selectExpr(PRODUCT, "seller_id AS main_seller_id"), PRODUCT)
+    )
+
+
+def _freight_ratio(freight: Column, price: Column) -> Column:
+    """Freight over price, capped. Any freight on a free product is as bad as it gets."""
+    return F.when((price == 0) & (freight > 0), MAX_FREIGHT_RATIO).otherwise(
+        capped(ratio(freight, price), MAX_FREIGHT_RATIO)
+    )
+
+
+def _price_band(price: Column, edges: list[float | None]) -> Column:
+    """The band between distinct edges; a price on an edge belongs to the band below."""
+    known = double_array(edge for edge in edges if edge is not None)
+    distinct = F.array_distinct(F.transform(known, lambda edge: at_decimals(edge, PRICE_DECIMALS)))
+    below = F.size(F.filter(distinct, lambda edge: edge < at_decimals(price, PRICE_DECIMALS)))
+    return F.when(price.isNotNull(), F.greatest(below - 1, F.lit(0)))

@@ -1,0 +1,50 @@
+"""What a window's sales say about each active seller."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.columns import PRODUCT
+from aislerank.functions.numbers import as_column, ratio
+from aislerank.operators.ordering import most_common
+from aislerank.operators.quantiles import column_medians
+from aislerank.sources.staging import stage
+
+
+def seller_features(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Volume, mean review and location of every seller with a line in `sales`.
+
+    A seller without reviews takes the mean over all reviewed order and seller pairs.
+    """
+    orders = sales.select("seller_id", "order_id", "review_score").distinct()
+    active = stage(
+        orders.groupBy("seller_id").agg(
+            F.count("*").alias("seller_order_count"),
+            F.count("review_score").alias("n_rated"),
+            F.sum("review_score").alias("score_sum"),
+        ),
+        "active-sellers",
+    )
+    overall = active.agg(ratio(F.sum("score_sum"), F.sum("n_rated"))).scalar()
+    return active.join(sellers, "seller_id", "left").select(
+        "seller_id",
+        "seller_order_count",
+        F.coalesce(ratio("score_sum", "n_rated"), overall).alias("seller_review_mean"),
+        "seller_state",
+        "seller_zip_code_prefix",
+        _is_small(active).alias("is_small"),
+    )
+
+
+def small_sold_products(lines: DataFrame) -> DataFrame:
+    """The products whose main seller is a small one."""
+    orders = lines.select("seller_id", "order_id").distinct()
+    volumes = orders.groupBy("seller_id").agg(F.count("*").alias("seller_order_count"))
+    active = stage(volumes, "active-sellers")
+    main_sellers = most_common(lines, [PRODUCT], ["seller_id"])
+    return main_sellers.join(active.where(_is_small(active)), "seller_id", "semi").select(PRODUCT)
+
+
+def _is_small(active: DataFrame) -> Column:
+    """A small seller has fewer orders than the median seller."""
+    median = column_medians(active, ["seller_order_count"])["seller_order_count"]
+    return F.col("seller_order_count") < as_column(median)

@@ -1,0 +1,80 @@
+"""Who bought what and when, cut to the time windows, with guards against leakage."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.columns import PAIR, PERSON, PRODUCT
+from aislerank.functions.dates import local_time
+from aislerank.functions.numbers import or_else, ratio
+from aislerank.settings import Period
+
+PURCHASED_AT = "order_purchase_timestamp"
+REVIEWED_AT = "review_creation_date"
+
+
+class LeakageError(ValueError):
+    """A feature input lies at or after the cutoff."""
+
+
+def lines_in(period: Period, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the orders purchased in a period, with those orders' columns."""
+    placed = orders.where(period.holds(PURCHASED_AT))
+    return lines.join(
+        placed.drop("customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"),
+        "order_id",
+    )
+
+
+def units_bought(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per unit that a known person bought, with the order and its time."""
+    known = orders.where(F.col(PERSON).isNotNull()).select("order_id", PERSON, PURCHASED_AT)
+    return known.join(items.select("order_id", PRODUCT), "order_id")
+
+
+def pairs_in(period: Period, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct person and product pairs bought in a period, catalogued or not."""
+    return units_bought(orders.where(period.holds(PURCHASED_AT)), items).select(*PAIR).distinct()
+
+
+def in_catalog(frame: DataFrame, catalog: DataFrame) -> DataFrame:
+    return frame.join(catalog.select(PRODUCT), PRODUCT, "semi").select(*frame.columns)
+
+
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """Each person's number of pairs, as `n_positives`."""
+    return pairs.groupBy(PERSON).agg(F.count("*").alias("n_positives"))
+
+
+def with_label(frame: DataFrame, bought: DataFrame, name: str = "label") -> DataFrame:
+    """Add 1 to the rows whose pair is among the distinct pairs `bought`, and 0 to the others."""
+    marked = frame.join(bought.select(*PAIR, F.lit(1).alias(name)), PAIR, "left")
+    return marked.select(*frame.columns, or_else(name, 0).alias(name))
+
+
+def reviews_before(cutoff: datetime, latest: DataFrame) -> DataFrame:
+    """The latest reviews that existed at the cutoff. An order's older review is no substitute."""
+    return latest.where(F.col(REVIEWED_AT) < local_time(cutoff))
+
+
+def cutoff_report(name: str, frame: DataFrame, moment: str, cutoff: datetime) -> DataFrame:
+    """One row on how an input divides at the cutoff, and the latest time that is used."""
+    used = F.col(moment) < local_time(cutoff)
+    latest = F.max(F.when(used, F.col(moment)))
+    return frame.agg(
+        F.lit(name).alias("input_name"),
+        F.count_if(used).alias("n_used"),
+        F.count_if(~used).alias("n_excluded"),
+        ratio(F.count_if(~used), F.count("*")).alias("excluded_share"),
+        latest.alias("max_used"),
+        or_else(latest < local_time(cutoff), True).alias("passed"),
+    )
+
+
+def require_before(cutoff: datetime, frame: DataFrame, *moments: str) -> None:
+    """Fail, naming column and time, if any of these columns reaches the cutoff."""
+    latest = frame.agg(*[F.max(moment).alias(moment) for moment in moments]).first()
+    for moment in moments:
+        if latest[moment] is not None and latest[moment] >= cutoff:
+            raise LeakageError(f"{moment} reaches {latest[moment]}, but the cutoff is {cutoff}")

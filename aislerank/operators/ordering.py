@@ -1,0 +1,87 @@
+"""Rankings and running totals that never gather a large group in one task."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from aislerank.columns import PRODUCT
+from aislerank.functions.numbers import at_decimals
+from aislerank.sources.staging import stage
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def best_first(score: str) -> list[Column]:
+    """The order of every list: falling score, with ties going to the smaller product id."""
+    return [at_decimals(score).desc(), F.col(PRODUCT)]
+
+
+def ranked(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    k: int | None = None,
+    name: str = "rank",
+) -> DataFrame:
+    """Number each group's rows from 1, and keep the first k.
+
+    With k, Spark cuts each group to k rows before the shuffle, so groups may be of any size.
+    Leave it out only for groups that are short by construction, such as a candidate list.
+    """
+    if not keys and k is not None:
+        frame = frame.orderBy(*order).limit(k)
+    numbered = frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered if k is None else numbered.where(F.col(name) <= k)
+
+
+def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per group, the `order` columns of the row that sorts last by them."""
+    return frame.groupBy(*keys).agg(F.max(F.struct(*order)).alias("row")).select(*keys, "row.*")
+
+
+def most_common(frame: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group, the values on most rows and their `n_uses`; ties go to the smallest values."""
+    uses = frame.groupBy(*keys, *values).agg(F.count("*").alias("n_uses"))
+    choice = F.min(F.struct((-F.col("n_uses")).alias("rarity"), *values, "n_uses"))
+    return uses.groupBy(*keys).agg(choice.alias("row")).select(*keys, "row.*").drop("rarity")
+
+
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]
+) -> DataFrame:
+    """Add `W_below` and `W_total` for each weight W: its sum over smaller values, and in all.
+
+    The frame holds one row per group and value, with no null among them. A plain window would
+    sort a whole group in one task. Here the rows are range-partitioned into even slices instead;
+    each slice sums its own rows, and only one subtotal per slice meets in the group's window.
+    """
+    sliced = stage(
+        frame.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id()), "slices"
+    )
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    offsets = (
+        sliced.groupBy(*keys, "slice")
+        .agg(*[F.sum(w).alias(w) for w in weights])
+        .selectExpr(
+            *keys,
+            "slice",
+            *[f"sum({w}) OVER ({group} ORDER BY slice) - {w} AS {w}_offset" for w in weights],
+            *[f"sum({w}) OVER ({group}) AS {w}_total" for w in weights],
+        )
+    )
+    so_far = f"PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {value} ROWS UNBOUNDED PRECEDING"
+    return sliced.join(offsets, [*keys, "slice"]).selectExpr(
+        *frame.columns,
+        *[f"{w}_offset + sum({w}) OVER ({so_far}) - {w} AS {w}_below" for w in weights],
+        *[f"{w}_total" for w in weights],
+    )
+
+
+def positions(frame: DataFrame, key: str) -> DataFrame:
+    """Each value of a unique key with its `position` in ascending order, from 0."""
+    ones = frame.select(key, F.lit(1).alias("n"))
+    return running_totals(ones, [], key, ["n"]).select(key, F.col("n_below").alias("position"))

@@ -1,0 +1,102 @@
+"""Exact, linearly interpolated quantiles of groups of any size.
+
+Spark's `percentile` is exact but holds a group's distinct values in one task. It is used only for
+groups whose size was checked; larger ones are ranked across the cluster.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.functions.numbers import double_array, double_sql
+from aislerank.operators.ordering import running_totals
+from aislerank.sources.staging import stage
+
+MAX_VALUES_PER_TASK = 250_000
+
+
+def grouped_quantiles(
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Sequence[float],
+    weight: str | None = None,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """The keys and an array `quantiles` for each group that has a non-null value.
+
+    Args:
+        keys: one or more non-null columns.
+        weight: a column that says how many values each row stands for.
+        max_rows: a known upper bound on the frame's rows, which saves counting them.
+    """
+    keys = list(keys)
+    rows = frame.where(F.col(value).isNotNull()).selectExpr(
+        *keys, f"CAST({value} AS double) AS value", f"CAST({weight or 1} AS bigint) AS n"
+    )
+    if _fits_one_task(frame, max_rows):
+        return _within_tasks(rows, keys, levels)
+    sizes = rows.groupBy(*keys).count()
+    large = stage(sizes.where(F.col("count") > MAX_VALUES_PER_TASK).select(*keys), "large-groups")
+    if large.isEmpty():
+        return _within_tasks(rows, keys, levels)
+    return _within_tasks(rows.join(large, keys, "anti"), keys, levels).unionByName(
+        _across_tasks(rows.join(large, keys, "semi"), keys, levels)
+    )
+
+
+def grouped_median(
+    frame: DataFrame, keys: Sequence[str], value: str, name: str, max_rows: int | None = None
+) -> DataFrame:
+    """The keys and the median, as `name`, for each group that has a non-null value."""
+    medians = grouped_quantiles(frame, keys, value, [0.5], max_rows=max_rows)
+    return medians.selectExpr(*keys, f"quantiles[0] AS {name}")
+
+
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], levels: Sequence[float], max_rows: int | None = None
+) -> dict[str, list[float | None]]:
+    """Each column's quantiles over the whole frame; all None for a column without values."""
+    numbers = frame.selectExpr(*[f"CAST({column} AS double) AS {column}" for column in columns])
+    if _fits_one_task(frame, max_rows):
+        wanted = double_array(levels)
+        found = numbers.agg(*[F.percentile(c, wanted).alias(c) for c in columns]).first().asDict()
+    else:
+        values = numbers.unpivot([], list(columns), "name", "value").dropna()
+        found = dict(_across_tasks(values.withColumn("n", F.lit(1)), ["name"], levels).collect())
+    return {column: found.get(column) or [None] * len(levels) for column in columns}
+
+
+def column_medians(
+    frame: DataFrame, columns: Sequence[str], max_rows: int | None = None
+) -> dict[str, float | None]:
+    quantiles = column_quantiles(frame, columns, [0.5], max_rows)
+    return {column: median for column, (median,) in quantiles.items()}
+
+
+def _fits_one_task(frame: DataFrame, max_rows: int | None) -> bool:
+    return (frame.count() if max_rows is None else max_rows) <= MAX_VALUES_PER_TASK
+
+
+def _within_tasks(rows: DataFrame, keys: list[str], levels: Sequence[float]) -> DataFrame:
+    quantiles = F.percentile("value", double_array(levels), F.col("n"))
+    return rows.groupBy(*keys).agg(quantiles.alias("quantiles"))
+
+
+def _across_tasks(rows: DataFrame, keys: list[str], levels: Sequence[float]) -> DataFrame:
+    """Find the two values around each level's position from distributed running counts."""
+
+    def quantile(level: float) -> str:
+        position = f"({double_sql(level)} * (n_total - 1))"
+        lower = f"max(IF(n_below <= floor({position}), value, NULL))"
+        upper = f"max(IF(n_below <= ceil({position}), value, NULL))"
+        return f"{lower} + ({position} - floor({position})) * ({upper} - {lower})"
+
+    counts = rows.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    return (
+        running_totals(counts, keys, "value", ["n"])
+        .groupBy(*keys, "n_total")
+        .agg(F.expr(f"array({', '.join(map(quantile, levels))}) AS quantiles"))
+        .drop("n_total")
+    )

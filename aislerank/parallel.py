@@ -1,0 +1,37 @@
+"""Keeping the cluster busy: independent jobs side by side, and wide inputs to fan-outs."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+
+MAX_CONCURRENT_JOBS = 12
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once under the caller's job group; results keep their order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
+def map_together(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """`step` for each item, side by side."""
+    return run_together(spark, *[partial(step, item) for item in items])
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle width, but no fewer tasks than it has cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
+    """Hash rows over all tasks before each row turns into much work.
+
+    Adaptive execution sizes tasks by the bytes that go in. Naming the number of partitions keeps
+    it from folding a small input to a large fan-out into one task.
+    """
+    return frame.repartition(task_count(frame.sparkSession), *keys)

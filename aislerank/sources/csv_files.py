@@ -1,0 +1,46 @@
+"""The marketplace's CSV exchange format, read strictly and without loss."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from aislerank.sources.schemas import schema_of
+from aislerank.sources.store import StoredTable
+
+# UTF-8 with a header; quotes are doubled, backslashes are ordinary, and white space is data.
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+class CsvLoadError(ValueError):
+    """A table's CSV files are missing or don't fit its schema."""
+
+
+def read_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+    """`NAME.csv` under its declared schema. Empty text becomes null.
+
+    Quoted text may span lines, so each file is read by one task: deliver a large table as a
+    folder of files. A wrong header or a malformed record fails the job that reads it.
+    """
+    return spark.read.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(
+        f"{csv_dir}/{table}.csv",
+        schema=schema_of(table),
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+
+
+def load_csv(spark: SparkSession, csv_dir: str, table: str, output: str) -> DataFrame:
+    """Replace the stored table with its CSV files' rows. A failure leaves it as it was."""
+    try:
+        return StoredTable(spark, f"{output}/{table}").replace(read_csv(spark, csv_dir, table))
+    except (PySparkException, Py4JJavaError) as error:
+        raise CsvLoadError(f"table {table} could not be loaded from {csv_dir}") from error

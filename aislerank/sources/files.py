@@ -1,0 +1,65 @@
+"""Small documents on any file system that Spark can reach."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without unfinished writes; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file under a hidden name and rename it, so that it appears whole or not at all."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_text(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a JSON document; dates and timestamps become text."""
+    write_text(spark, path, json.dumps(document, indent=2, default=str, allow_nan=False) + "\n")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside `parent` that is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/aislerank-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aislerank.sources import files
+
+
+@cache
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    root = files.make_temporary_folder(spark, shared or tempfile.gettempdir())
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage that lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_or_scratch(spark: SparkSession, output: str | None) -> str:
+    """Where a job stores its results: the given location, or scratch space for a trial run."""
+    return output or scratch_folder(spark, "output")
+
+
+def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute a frame once, as Parquet on shared storage, and return a scan of that copy.
+
+    The copy survives the loss of any executor and cuts the lineage. Unlike a plain checkpoint it
+    also lets readers prune columns, and it tells the optimizer the true size, so joins against it
+    are broadcast only when it really is small.
+    """
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

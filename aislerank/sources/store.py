@@ -1,0 +1,136 @@
+"""Stored results that change only by whole commits.
+
+Every write goes to a fresh folder and becomes visible when a one-line record naming that folder
+appears in `_commits`. Readers never meet half-written data, a stopped job leaves the previous
+state usable, and nothing is ever deleted: superseded folders are left to the storage's own
+retention rules.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aislerank.sources import files
+
+MAX_PENDING_CHANGES = 16
+
+
+class NothingStored(LookupError):
+    """The location has no finished write."""
+
+
+class Store:
+    """A location that holds successive versions of something: a table, a model, a report."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def is_ready(self) -> bool:
+        return bool(self._commits("version"))
+
+    def current(self) -> str:
+        """The folder of the newest finished version."""
+        versions = self._commits("version")
+        if not versions:
+            raise NothingStored(self.path)
+        return self._folder(versions[-1])
+
+    @contextmanager
+    def new_version(self, **facts: object) -> Iterator[str]:
+        """Give an empty folder, and make it current if the block ends without an error."""
+        folder = uuid.uuid4().hex
+        yield f"{self.path}/{folder}"
+        number = len(self._commits("version")) + 1
+        self._commit(f"version-{number:09d}-{folder}", folder, **facts)
+
+    def write_document(self, document: dict) -> None:
+        with self.new_version() as folder:
+            files.write_json(self.spark, f"{folder}/document.json", document)
+
+    def read_document(self) -> dict:
+        return files.read_json(self.spark, f"{self.current()}/document.json")
+
+    def _commits(self, kind: str = "") -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        return [name for name in names if name.startswith(kind)]
+
+    def _commit(self, name: str, folder: str, **facts: object) -> None:
+        files.write_json(self.spark, f"{self.path}/_commits/{name}", {"folder": folder, **facts})
+
+    def _record(self, commit: str) -> dict:
+        return files.read_json(self.spark, f"{self.path}/_commits/{commit}")
+
+    def _folder(self, commit: str) -> str:
+        return f"{self.path}/{self._record(commit)['folder']}"
+
+
+class StoredTable(Store):
+    """A Parquet table that can be replaced whole or take batches of changes.
+
+    `combine` reduces rows from several batches to the table's content, for instance by keeping
+    the newest row per key. It must give the same result in whatever order or grouping the batches
+    reach it. A merge then costs only the size of its batch, and concurrent writers cannot lose
+    each other's rows. Readers combine the pending batches, which are folded into a new version
+    once there are many.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, path)
+        self.combine = combine
+        self._schema = None
+
+    def is_ready(self) -> bool:
+        return bool(self._commits())
+
+    def read(self) -> DataFrame:
+        return self._content(self._commits())
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return the stored copy."""
+        self._write_version(rows, self._commits())
+        return self.read()
+
+    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add a batch. One that was already merged under the same name is skipped."""
+        folder = uuid.uuid4().hex
+        name = f"change-{batch or folder}"
+        if files.exists(self.spark, f"{self.path}/_commits/{name}"):
+            return
+        self._write(self.combine(rows) if self.combine else rows, f"{self.path}/{folder}")
+        self._commit(name, folder)
+        if self.combine and len(self._live(self._commits())) > MAX_PENDING_CHANGES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending batches into a new version; batches that arrive meanwhile stay pending."""
+        commits = self._commits()
+        self._write_version(self._content(commits), commits)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+        self._schema = rows.schema
+
+    def _write_version(self, rows: DataFrame, seen: list[str]) -> None:
+        with self.new_version(includes=[c for c in seen if c.startswith("change")]) as folder:
+            self._write(rows, folder)
+
+    def _live(self, commits: list[str]) -> list[str]:
+        newest = [c for c in commits if c.startswith("version")][-1:]
+        included = set(self._record(newest[0])["includes"]) if newest else set()
+        return newest + [c for c in commits if c.startswith("change") and c not in included]
+
+    def _content(self, commits: list[str]) -> DataFrame:
+        folders = [self._folder(commit) for commit in self._live(commits)]
+        if not folders:
+            raise NothingStored(self.path)
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(*folders)
+        return self.combine(rows) if self.combine and len(folders) > 1 else rows

@@ -1,0 +1,44 @@
+"""Input tables by name, as batches or as streams."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from aislerank.sources import files
+from aislerank.sources.schemas import schema_of
+from aislerank.sources.store import Store
+
+
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table lies: `NAME.parquet` (a file or a folder), else what the CSV load stored."""
+    plain = f"{data_dir.rstrip('/')}/{table}.parquet"
+    return plain if files.exists(spark, plain) else Store(spark, f"{data_dir}/{table}").current()
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(schema_of(table)).parquet(table_path(spark, data_dir, table))
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The table's files as a stream, including those that are added later."""
+    parent, _, name = table_path(spark, data_dir, table).rpartition("/")
+    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of settings or report rows as a local relation, which needs no task to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def records(report: DataFrame) -> list[dict]:
+    """The rows of a report whose length doesn't grow with the data, for use in a document."""
+    return [row.asDict(recursive=True) for row in report.collect()]
