@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few Python functions that run inside tasks travel with those tasks, so executors need
-# numpy and pyarrow but no installed copy of this package.
+# numpy, pandas and pyarrow but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1 @@
-"""Column expressions: dates, geography, numbers, seeded randomness and text."""
+"""Distributed algorithms and column expressions that several jobs share."""

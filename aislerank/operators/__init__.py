@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. None of them knows where its input is stored."""
+"""The jobs of each stage, from cleaning to monitoring."""

@@ -1,55 +1,106 @@
-"""The cleaning rules for the raw tables, and a count of what each rule does."""
+"""Clean the raw marketplace tables and cut purchases into the windows that later jobs use.
 
-from pyspark.sql import Column, DataFrame
+`data_dir` is the folder that holds the raw tables, each as `NAME.parquet`. The jobs that report
+counts come with a lazy counterpart, which other jobs build on without paying for the counts.
+"""
+
+import logging
+from datetime import date, datetime, time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.columns import ATTRIBUTES, PERSON, PRODUCT, UNKNOWN
-from aislerank.functions.geo import region_of
-from aislerank.functions.numbers import or_else
-from aislerank.operators.ordering import greatest_row, most_common
-from aislerank.operators.quantiles import column_medians
+from aislerank.functions.geography import region_of
+from aislerank.functions.statistics import column_quantiles
+from aislerank.settings import DEFAULTS, Period, Settings
+from aislerank.sources import schemas
+from aislerank.sources.storage import new_run_directory
 
-LINE_KEY = ["order_id", PRODUCT, "seller_id"]
+log = logging.getLogger(__name__)
 
 
-def is_delivered() -> Column:
-    return F.col("order_status") == "delivered"
+class LeakageError(ValueError):
+    """A feature input is dated at or after the cutoff."""
 
 
-def delivered_orders(orders: DataFrame) -> DataFrame:
-    """The orders that count as purchases."""
-    return orders.where(is_delivered()).select(
-        "order_id",
-        "customer_id",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
+def delivered_orders(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Delivered orders with their person, address and region; null without a customer row."""
+    orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
+    if period:
+        purchased = F.col("order_purchase_timestamp")
+        orders = orders.where((purchased >= period.start) & (purchased < period.end))
+    return (
+        orders.where(F.col("order_status") == "delivered")
+        .join(customers, "customer_id", "left")
+        .select(
+            "order_id",
+            "customer_id",
+            "order_purchase_timestamp",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+            "customer_unique_id",
+            "customer_zip_code_prefix",
+            "customer_state",
+            region_of(F.col("customer_state")).alias("region"),
+        )
     )
 
 
-def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Delivered orders with person, address and region, which are null for an unknown buyer."""
-    delivered = delivered_orders(orders)
-    return delivered.join(customers, "customer_id", "left").select(
-        *delivered.columns,
-        PERSON,
-        "customer_zip_code_prefix",
-        "customer_state",
-        region_of("customer_state").alias("region"),
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the delivered orders, attach their buyer, and report how many orders were dropped."""
+    orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
+    n_raw, n_delivered = orders.agg(
+        F.count("*"), F.count_if(F.col("order_status") == "delivered")
+    ).first()
+    log.info("orders: %d raw, %d dropped as not delivered", n_raw, n_raw - n_delivered)
+    return delivered_orders(spark, data_dir)
+
+
+def keep_latest_review(reviews: DataFrame) -> DataFrame:
+    """One review per order: the last one answered, with ties settled by the other columns."""
+    recency = F.struct(
+        "review_answer_timestamp", "review_id", "review_creation_date", "review_score"
+    )
+    return (
+        reviews.groupBy("order_id")
+        .agg(F.max(recency).alias("latest"))
+        .select(
+            "order_id",
+            "latest.review_id",
+            "latest.review_score",
+            "latest.review_creation_date",
+            "latest.review_answer_timestamp",
+        )
     )
 
 
-def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """Each order's last answered review; ties go by id, then creation date, then score."""
-    recency = ["review_answer_timestamp", "review_id", "review_creation_date", "review_score"]
-    return greatest_row(reviews, ["order_id"], recency).select(
-        "order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp"
+def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each order's latest review, since neither review ids nor order ids are unique."""
+    reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
+    n_raw, n_orders = reviews.agg(F.count("*"), F.count_distinct("order_id")).first()
+    log.info("reviews: %d raw, %d dropped as superseded or repeated", n_raw, n_raw - n_orders)
+    return keep_latest_review(reviews)
+
+
+def reviews_before(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    """The latest review of each order, if it existed at the cutoff.
+
+    An early order can be reviewed late, so features need this filter on top of their window.
+    """
+    reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
+    return (
+        keep_latest_review(reviews)
+        .where(F.col("review_creation_date") < cutoff)
+        .select("order_id", "review_score", "review_creation_date")
     )
 
 
-def order_lines(items: DataFrame) -> DataFrame:
-    """One line per order, product and seller, where the raw table has one row per unit."""
-    return items.groupBy(*LINE_KEY).agg(
+def collapse_units(items: DataFrame) -> DataFrame:
+    """One line per order, product and seller, with the units' count, sums and mean price."""
+    return items.groupBy("order_id", "product_id", "seller_id").agg(
         F.count("*").alias("quantity"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight_value"),
@@ -57,41 +108,76 @@ def order_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def categorised_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """The catalog with each `category` in English, or its native name if there is none."""
-    native = "product_category_name"
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse unit rows into order lines, so that later jobs count purchases and not units."""
+    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
+    lines = collapse_units(items).checkpoint()
+    n_units, n_lines = lines.agg(F.sum("quantity"), F.count("*")).first()
+    log.info("items: %d unit rows in %d lines", n_units or 0, n_lines)
+    return lines
+
+
+def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with an English category and its missing attributes filled by their median."""
+    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
+    translation = spark.read.schema(schemas.CATEGORY_TRANSLATION).parquet(
+        f"{data_dir}/category_translation.parquet"
+    )
+    medians = column_quantiles(products, schemas.PRODUCT_ATTRIBUTES, [0.5])
     return (
-        products.withColumn(native, or_else(native, UNKNOWN))
-        .join(translation, native, "left")
-        .select(PRODUCT, F.coalesce(f"{native}_english", native).alias("category"), *ATTRIBUTES)
+        products.fillna({"product_category_name": "unknown"})
+        .join(translation, "product_category_name", "left")
+        .select(
+            "product_id",
+            F.coalesce("product_category_name_english", "product_category_name").alias("category"),
+            *[F.coalesce(name, F.lit(median)).alias(name) for name, (median,) in medians.items()],
+        )
     )
 
 
-def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """The categorised catalog, with every missing attribute set to the catalog's median."""
-    medians = column_medians(products, ATTRIBUTES)
-    filled = {attribute: or_else(attribute, median) for attribute, median in medians.items()}
-    return categorised_products(products, translation).withColumns(filled)
+def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the catalog, and report how many categories and attributes were missing."""
+    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
+    n_uncategorised, n_imputed = products.agg(
+        F.count_if(F.isnull("product_category_name")),
+        sum(F.count_if(F.isnull(name)) for name in schemas.PRODUCT_ATTRIBUTES),
+    ).first()
+    log.info("products: %d without a category, %d values imputed", n_uncategorised, n_imputed)
+    return complete_catalog(spark, data_dir)
+
 
+def customer_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every person one home: the address on most of their orders, the smallest if tied.
 
-def customer_geo(customers: DataFrame) -> DataFrame:
-    """Each person's most used address, whatever became of the orders."""
-    addresses = customers.selectExpr(
-        PERSON, "customer_state AS state", "customer_zip_code_prefix AS zip_code_prefix"
+    An address is known at sign-up, so this uses orders of any date and status.
+    """
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
     )
-    return most_common(addresses, [PERSON], ["state", "zip_code_prefix"]).select(
-        PERSON, "state", "zip_code_prefix", region_of("state").alias("region"), "n_uses"
+    preference = F.struct(
+        (-F.col("n_uses")).alias("rarity"),
+        F.col("customer_state").alias("state"),
+        F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
+        "n_uses",
+    )
+    return (
+        customers.groupBy("customer_unique_id", "customer_state", "customer_zip_code_prefix")
+        .agg(F.count("*").alias("n_uses"))
+        .groupBy("customer_unique_id")
+        .agg(F.min(preference).alias("home"))
+        .select(
+            "customer_unique_id",
+            "home.state",
+            "home.zip_code_prefix",
+            region_of(F.col("home.state")).alias("region"),
+            "home.n_uses",
+        )
     )
 
 
-def with_region(frame: DataFrame, geo: DataFrame) -> DataFrame:
-    """Add each person's home `region`, with 'unknown' as a group of its own."""
-    located = frame.join(geo.select(PERSON, "region"), PERSON, "left")
-    return located.select(*frame.columns, or_else("region", UNKNOWN).alias("region"))
-
-
-def geo_centroids(points: DataFrame) -> DataFrame:
-    """The mean position of each zip prefix's observed points."""
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean position of each zip prefix's points."""
+    points = spark.read.schema(schemas.GEOLOCATION).parquet(f"{data_dir}/geolocation.parquet")
     return points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
         F.avg("geolocation_lat").alias("lat"),
         F.avg("geolocation_lng").alias("lng"),
@@ -99,35 +185,131 @@ def geo_centroids(points: DataFrame) -> DataFrame:
     )
 
 
-def tally(frame: DataFrame, **measures: Column) -> DataFrame:
-    """Aggregates over a whole frame as rows of `measure` and `n`; a sum of nothing is 0."""
-    counts = [or_else(count, 0).cast("bigint").alias(name) for name, count in measures.items()]
-    return frame.agg(*counts).unpivot([], list(measures), "measure", "n")
+def geo_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one centroid per zip prefix, the small lookup behind every distance."""
+    output_dir = output_dir or new_run_directory(spark, "geo_centroids")
+    zip_centroids(spark, data_dir).write.mode("overwrite").parquet(f"{output_dir}/geo_centroids")
+    stored = spark.read.parquet(f"{output_dir}/geo_centroids")
+    log.info("wrote %d centroids to %s", stored.count(), output_dir)
+    return stored
+
+
+def sold_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The lines of the orders that were purchased in the period and delivered."""
+    orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
+    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
+    purchased = F.col("order_purchase_timestamp")
+    delivered = orders.where(
+        (F.col("order_status") == "delivered")
+        & (purchased >= period.start)
+        & (purchased < period.end)
+    )
+    return collapse_units(items).join(delivered.select("order_id", purchased), "order_id")
+
+
+def buyer_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """`sold_lines` with the buyer and the address of each order."""
+    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
+    orders = delivered_orders(spark, data_dir, period).drop(
+        "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"
+    )
+    return collapse_units(items).join(orders, "order_id")
 
 
-def order_counts(orders: DataFrame) -> DataFrame:
-    return tally(orders, orders_raw=F.count("*"), dropped_not_delivered=F.count_if(~is_delivered()))
+def purchases_in(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The distinct pairs of a person and a product that they bought in the period."""
+    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
+    return (
+        delivered_orders(spark, data_dir, period)
+        .where(F.col("customer_unique_id").isNotNull())
+        .join(items, "order_id")
+        .select("customer_unique_id", "product_id")
+        .distinct()
+    )
+
+
+def window_name(moment: Column, settings: Settings) -> Column:
+    """'feature', 'label' or 'holdout'; null for a moment outside all three."""
+    return (
+        F.when(moment < settings.feature_start, None)
+        .when(moment < settings.label_start, "feature")
+        .when(moment < settings.holdout_start, "label")
+        .when(moment < settings.holdout_end, "holdout")
+    )
 
 
-def line_counts(items: DataFrame) -> DataFrame:
-    return tally(
-        order_lines(items),
-        item_rows_raw=F.sum("quantity"),
-        item_lines_after_unit_dedupe=F.count("*"),
+def window_interactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cut the delivered order lines into the feature, label and holdout windows."""
+    return buyer_lines(spark, data_dir, settings.all_windows).select(
+        "order_id",
+        "product_id",
+        "seller_id",
+        window_name(F.col("order_purchase_timestamp"), settings).alias("window_name"),
+        "customer_unique_id",
+        "order_purchase_timestamp",
+        "customer_state",
+        "customer_zip_code_prefix",
+        "region",
+        "quantity",
+        "price",
+        "freight_value",
+        "unit_price",
     )
 
 
-def review_counts(reviews: DataFrame) -> DataFrame:
-    return tally(
-        reviews.groupBy("order_id").count(),
-        reviews_raw=F.sum("count"),
-        dropped_duplicate_reviews=F.sum(F.col("count") - 1),
+def purchase_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reduce each window to distinct person and product pairs.
+
+    These are the histories, the training positives and the holdout truth.
+    """
+    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
+    return (
+        window_interactions(spark, data_dir, settings)
+        .where(F.col("customer_unique_id").isNotNull())
+        .select("window_name", "customer_unique_id", "product_id")
+        .distinct()
+        .join(products.select("product_id", F.lit(True).alias("in_catalog")), "product_id", "left")
+        .fillna({"in_catalog": False})
+        .select("window_name", "customer_unique_id", "product_id", "in_catalog")
     )
 
 
-def product_counts(products: DataFrame) -> DataFrame:
-    return tally(
-        products,
-        missing_category=F.count_if(F.isnull("product_category_name")),
-        imputed_attribute_values=sum(F.count_if(F.isnull(name)) for name in ATTRIBUTES),
+def assert_before_cutoff(frame: DataFrame, columns: list[str], cutoff: date) -> None:
+    """Raise `LeakageError` if any of the timestamp columns reaches the cutoff."""
+    latest = frame.agg(*[F.max(column) for column in columns]).first()
+    for column, moment in zip(columns, latest):
+        if moment is not None and moment >= datetime.combine(cutoff, time.min):
+            raise LeakageError(f"{column} reaches {moment}, but the cutoff is {cutoff}")
+
+
+def leakage_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Prove that no feature input reaches the cutoff, and count what is excluded for being late."""
+    reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
+    feature_lines = sold_lines(spark, data_dir, settings.feature_window).select(
+        "order_id", "order_purchase_timestamp"
+    )
+    assert_before_cutoff(
+        feature_lines.join(reviews_before(spark, data_dir, settings.cutoff), "order_id", "left"),
+        ["order_purchase_timestamp", "review_creation_date"],
+        settings.cutoff,
+    )
+
+    def audit(input_name: str, rows: DataFrame, moment: Column) -> DataFrame:
+        used = moment < settings.cutoff
+        max_used = F.max(F.when(used, moment))
+        return rows.agg(
+            F.lit(input_name).alias("input_name"),
+            F.count_if(used).alias("n_used"),
+            F.count_if(~used).alias("n_excluded"),
+            F.avg((~used).cast("int")).alias("excluded_share"),
+            max_used.alias("max_used"),
+            (max_used.isNull() | (max_used < settings.cutoff)).alias("passed"),
+        )
+
+    all_lines = sold_lines(spark, data_dir, settings.all_windows)
+    feature_reviews = keep_latest_review(reviews).join(feature_lines, "order_id", "left_semi")
+    return audit("purchases", all_lines, F.col("order_purchase_timestamp")).unionByName(
+        audit("reviews", feature_reviews, F.col("review_creation_date"))
     )

@@ -1,76 +1,28 @@
-"""The time windows and serving choices that every job is parameterised by."""
-
-from __future__ import annotations
+"""The time windows and serving choices that the jobs are parameterised by."""
 
 from dataclasses import asdict, dataclass
-from datetime import datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from aislerank.functions.dates import local_time
-
-
-@dataclass(frozen=True)
-class Period:
-    """A named stretch of local time that holds its start but not its end."""
-
-    name: str
-    start: datetime
-    end: datetime
-
-    @property
-    def days(self) -> int:
-        return (self.end - self.start).days
-
-    def holds(self, moment: str) -> Column:
-        return (F.col(moment) >= local_time(self.start)) & (F.col(moment) < local_time(self.end))
-
-
-@dataclass(frozen=True)
-class Windows:
-    """Three back-to-back periods: features, then training labels, then evaluation."""
-
-    feature_start: datetime = datetime(2017, 1, 1)
-    label_start: datetime = datetime(2018, 3, 1)
-    holdout_start: datetime = datetime(2018, 6, 1)
-    holdout_end: datetime = datetime(2018, 9, 1)
-
-    def __post_init__(self) -> None:
-        if not self.feature_start < self.label_start < self.holdout_start < self.holdout_end:
-            raise ValueError(f"window bounds must rise: {self}")
-
-    @property
-    def feature(self) -> Period:
-        return Period("feature", self.feature_start, self.label_start)
+from datetime import date
+from typing import NamedTuple
 
-    @property
-    def label(self) -> Period:
-        return Period("label", self.label_start, self.holdout_start)
+# Scores that agree to this many decimals are ties. Every list breaks ties by the smaller product
+# id, so that floating-point noise from the order of a sum never decides a ranking.
+TIE_DECIMALS = 9
 
-    @property
-    def holdout(self) -> Period:
-        return Period("holdout", self.holdout_start, self.holdout_end)
 
-    @property
-    def span(self) -> Period:
-        return Period("all", self.feature_start, self.holdout_end)
-
-    @property
-    def cutoff(self) -> datetime:
-        """Nothing from this moment on may reach a feature."""
-        return self.label_start
+class Period(NamedTuple):
+    """The local time from the midnight of `start` to just before the midnight of `end`."""
 
-    def name_of(self, moment: str) -> Column:
-        """The window that holds the moment, or null outside all three."""
-        periods = (self.feature, self.label, self.holdout)
-        return F.coalesce(*[F.when(period.holds(moment), period.name) for period in periods])
+    start: date
+    end: date
 
 
 @dataclass(frozen=True)
 class Settings:
     """What a release of the recommender is built with.
 
+    Three windows follow each other. Features see only the first, rankers learn from purchases in
+    the second, and the third is held out for evaluation.
+
     Attributes:
         blend_weight: the co-purchase share of the personal score; content takes the rest.
         list_length: candidates per person that the first stage hands to the ranker.
@@ -79,7 +31,10 @@ class Settings:
         seed: fixes every sample, split and bootstrap.
     """
 
-    windows: Windows = Windows()
+    feature_start: date = date(2017, 1, 1)
+    label_start: date = date(2018, 3, 1)
+    holdout_start: date = date(2018, 6, 1)
+    holdout_end: date = date(2018, 9, 1)
     blend_weight: float = 0.25
     list_length: int = 50
     regional_depth: int = 500
@@ -87,21 +42,49 @@ class Settings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0 <= self.blend_weight <= 1:
-            raise ValueError(f"blend_weight must lie from 0 to 1, not {self.blend_weight}")
-        if not 1 <= self.list_length <= self.regional_depth:
-            raise ValueError(f"list_length must lie from 1 to {self.regional_depth}")
+        if not self.feature_start < self.label_start < self.holdout_start < self.holdout_end:
+            raise ValueError("the feature, label and holdout windows must follow each other")
+        if not 0 <= self.blend_weight < 1:
+            raise ValueError(f"blend_weight must be from 0 to below 1, not {self.blend_weight}")
+        if not 1 <= self.list_length <= self.regional_depth <= 1000:
+            raise ValueError("expected 1 <= list_length <= regional_depth <= 1000")
+
+    @property
+    def feature_window(self) -> Period:
+        return Period(self.feature_start, self.label_start)
+
+    @property
+    def label_window(self) -> Period:
+        return Period(self.label_start, self.holdout_start)
+
+    @property
+    def holdout_window(self) -> Period:
+        return Period(self.holdout_start, self.holdout_end)
+
+    @property
+    def all_windows(self) -> Period:
+        return Period(self.feature_start, self.holdout_end)
+
+    @property
+    def cutoff(self) -> date:
+        """Nothing from this midnight on may reach a feature."""
+        return self.label_start
 
     def to_document(self) -> dict:
-        bounds = {name: moment.isoformat() for name, moment in asdict(self.windows).items()}
-        return {**asdict(self), "windows": bounds}
+        return {
+            name: value.isoformat() if isinstance(value, date) else value
+            for name, value in asdict(self).items()
+        }
 
     @classmethod
-    def from_document(cls, document: dict) -> Settings:
+    def from_document(cls, document: dict) -> "Settings":
         """Read what `to_document` wrote; absent entries keep their defaults."""
-        bounds = document.get("windows", {})
-        windows = Windows(**{name: datetime.fromisoformat(text) for name, text in bounds.items()})
-        return cls(**{**document, "windows": windows})
+        return cls(
+            **{
+                name: date.fromisoformat(value) if isinstance(value, str) else value
+                for name, value in document.items()
+            }
+        )
 
 
 DEFAULTS = Settings()

@@ -1 +1 @@
-"""Reading the marketplace's tables, and storing tables, models and documents."""
+"""Input schemas, CSV ingestion and stored outputs."""

@@ -1,120 +1,93 @@
-"""The declared schema of every input table. Nothing is ever inferred from the data."""
+"""The declared schema of every input table. Nothing is inferred from the data.
 
-from aislerank.columns import ATTRIBUTES
+Timestamps are local times without a zone, so no result depends on the session's time zone.
+"""
 
-TEXT, WHOLE, REAL, MOMENT = "string", "bigint", "double", "timestamp_ntz"
+MARKET_ORDERS = """
+    order_id string, customer_id string, order_status string,
+    order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz,
+    order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz,
+    order_estimated_delivery_date timestamp_ntz
+"""
 
-# The nine tables that the marketplace exports.
-RAW_TABLES: dict[str, dict[str, str]] = {
-    "market_orders": {
-        "order_id": TEXT,
-        "customer_id": TEXT,
-        "order_status": TEXT,
-        "order_purchase_timestamp": MOMENT,
-        "order_approved_at": MOMENT,
-        "order_delivered_carrier_date": MOMENT,
-        "order_delivered_customer_date": MOMENT,
-        "order_estimated_delivery_date": MOMENT,
-    },
-    "order_customers": {
-        "customer_id": TEXT,
-        "customer_unique_id": TEXT,
-        "customer_zip_code_prefix": WHOLE,
-        "customer_city": TEXT,
-        "customer_state": TEXT,
-    },
-    "order_items": {
-        "order_id": TEXT,
-        "order_item_id": WHOLE,
-        "product_id": TEXT,
-        "seller_id": TEXT,
-        "shipping_limit_date": MOMENT,
-        "price": REAL,
-        "freight_value": REAL,
-    },
-    "order_payments": {
-        "order_id": TEXT,
-        "payment_sequential": WHOLE,
-        "payment_type": TEXT,
-        "payment_installments": WHOLE,
-        "payment_value": REAL,
-    },
-    "order_reviews": {
-        "review_id": TEXT,
-        "order_id": TEXT,
-        "review_score": WHOLE,
-        "review_comment_title": TEXT,
-        "review_comment_message": TEXT,
-        "review_creation_date": MOMENT,
-        "review_answer_timestamp": MOMENT,
-    },
-    "products": {
-        "product_id": TEXT,
-        "product_category_name": TEXT,
-        **dict.fromkeys(ATTRIBUTES, REAL),
-    },
-    "sellers": {
-        "seller_id": TEXT,
-        "seller_zip_code_prefix": WHOLE,
-        "seller_city": TEXT,
-        "seller_state": TEXT,
-    },
-    "geolocation": {
-        "geolocation_zip_code_prefix": WHOLE,
-        "geolocation_lat": REAL,
-        "geolocation_lng": REAL,
-        "geolocation_city": TEXT,
-        "geolocation_state": TEXT,
-    },
-    "category_translation": {
-        "product_category_name": TEXT,
-        "product_category_name_english": TEXT,
-    },
-}
+# One row per order. The person behind it is customer_unique_id.
+ORDER_CUSTOMERS = """
+    customer_id string, customer_unique_id string, customer_zip_code_prefix bigint,
+    customer_city string, customer_state string
+"""
 
-# The tables that the recommendation service writes or loads.
-SERVICE_TABLES: dict[str, dict[str, str]] = {
-    "serve_log": {
-        "request_id": WHOLE,
-        "customer_unique_id": TEXT,
-        "served_at": MOMENT,
-        "logged_at": MOMENT,
-        "k": WHOLE,
-        "wants_explanation": "boolean",
-        "http_status": WHOLE,
-        "latency_ms": REAL,
-        "route": TEXT,
-        "shown": "array<struct<product_id: string, score: double>>",
-    },
-    "explanation_cache": {
-        "cache_key": TEXT,
-        "written_at": MOMENT,
-        "explanation": TEXT,
-        "model": TEXT,
-        "route": TEXT,
-        "signals": "array<string>",
-        "context": (
-            "struct<category: string, price_brl: double, popularity: bigint, review_mean: double>"
-        ),
-    },
-    "ranker_terms": {
-        "feature": TEXT,
-        "feature_index": WHOLE,
-        "cuts": "array<double>",
-        "points": "array<double>",
-        "gloss": TEXT,
-        "absent_gloss": TEXT,
-    },
-}
+# One row per unit sold.
+ORDER_ITEMS = """
+    order_id string, order_item_id bigint, product_id string, seller_id string,
+    shipping_limit_date timestamp_ntz, price double, freight_value double
+"""
+
+ORDER_PAYMENTS = """
+    order_id string, payment_sequential bigint, payment_type string,
+    payment_installments bigint, payment_value double
+"""
+
+ORDER_REVIEWS = """
+    review_id string, order_id string, review_score bigint, review_comment_title string,
+    review_comment_message string, review_creation_date timestamp_ntz,
+    review_answer_timestamp timestamp_ntz
+"""
+
+PRODUCTS = """
+    product_id string, product_category_name string, product_name_lenght double,
+    product_description_lenght double, product_photos_qty double, product_weight_g double,
+    product_length_cm double, product_height_cm double, product_width_cm double
+"""
 
-TABLES = RAW_TABLES | SERVICE_TABLES
+SELLERS = """
+    seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string
+"""
 
-# What customers wrote in their own words; no report may quote it.
-FREE_TEXT = ["review_comment_title", "review_comment_message"]
+GEOLOCATION = """
+    geolocation_zip_code_prefix bigint, geolocation_lat double, geolocation_lng double,
+    geolocation_city string, geolocation_state string
+"""
 
+CATEGORY_TRANSLATION = "product_category_name string, product_category_name_english string"
+
+# One row per logged request; a request that was logged again has an identical row.
+SERVE_LOG = """
+    request_id bigint, customer_unique_id string, served_at timestamp_ntz,
+    logged_at timestamp_ntz, k bigint, wants_explanation boolean, http_status bigint,
+    latency_ms double, route string, shown array<struct<product_id: string, score: double>>
+"""
+
+EXPLANATION_CACHE = """
+    cache_key string, written_at timestamp_ntz, explanation string, model string, route string,
+    signals array<string>,
+    context struct<category: string, price_brl: double, popularity: bigint, review_mean: double>
+"""
+
+RANKER_TERMS = """
+    feature string, feature_index bigint, cuts array<double>, points array<double>,
+    gloss string, absent_gloss string
+"""
+
+# The nine tables that the marketplace exports.
+RAW_TABLES = {
+    "market_orders": MARKET_ORDERS,
+    "order_customers": ORDER_CUSTOMERS,
+    "order_items": ORDER_ITEMS,
+    "order_payments": ORDER_PAYMENTS,
+    "order_reviews": ORDER_REVIEWS,
+    "products": PRODUCTS,
+    "sellers": SELLERS,
+    "geolocation": GEOLOCATION,
+    "category_translation": CATEGORY_TRANSLATION,
+}
 
-def schema_of(table: str) -> str:
-    """The table's schema in the form that Spark's readers take."""
-    if table not in TABLES:
-        raise ValueError(f"unknown table {table!r}; known tables: {', '.join(TABLES)}")
-    return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())
+# The listing attributes of a product, spelled as the catalog spells them.
+PRODUCT_ATTRIBUTES = [
+    "product_name_lenght",
+    "product_description_lenght",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+]
