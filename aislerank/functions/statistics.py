@@ -1,7 +1,7 @@
 """Exact order statistics, histograms and bootstrap intervals for groups of any size."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,15 +54,19 @@ def running_totals(
 
 
 def exact_quantiles(
-    frame: DataFrame, keys: list[str], column: str, levels: list[float]
+    frame: DataFrame, keys: list[str], column: str, levels: list[float], weight: str | None = None
 ) -> DataFrame:
     """The keys and an array of linearly interpolated `quantiles` for each group with a value.
 
-    Nulls are skipped, and keys must not be null. The frame is read more than once, so pass a plain
-    scan or a checkpoint.
+    Nulls are skipped, and keys must not be null. A `weight` column tells how often each row counts.
+    The frame is read more than once, so pass a plain scan or a checkpoint.
     """
-    values = frame.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    percentiles = F.percentile("value", levels).alias("quantiles")
+    values = frame.select(
+        *keys,
+        F.col(column).cast("double").alias("value"),
+        (F.col(weight) if weight else F.lit(1)).alias("n"),
+    ).where(F.col("value").isNotNull())
+    percentiles = F.percentile("value", levels, F.col("n")).alias("quantiles")
     large_groups = (
         values.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_PER_TASK).select(*keys)
     )
@@ -73,7 +77,7 @@ def exact_quantiles(
     counts = (
         values.join(large_groups, keys, "left_semi")
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     interpolated = []
     for level in levels:
@@ -139,25 +143,34 @@ def histogram(values: DataFrame, key: str, n_bins: dict[str, int]) -> DataFrame:
     )
 
 
-def bootstrap_interval(outcome: Column, seed: int, resamples: int = 1000) -> Column:
-    """Aggregate outcomes of -1, 0 or 1 into struct(lo, hi), the 95% interval of their mean.
+def interval_from_counts(
+    losses: Column, ties: Column, wins: Column, seed: int, resamples: int = 1000
+) -> Column:
+    """struct(lo, hi), the 95% bootstrap interval of the mean of so many -1s, 0s and 1s.
 
     Resampling n persons with replacement only changes how many show each outcome, and those
     numbers are multinomial. So Spark counts the three outcomes and the resamples are drawn from
-    the counts: the ordinary percentile bootstrap, at a cost that doesn't grow with n. Nulls are
-    skipped, and both ends are null without values.
+    the counts: the ordinary percentile bootstrap, at a cost that doesn't grow with n. Both ends
+    are null if all counts are 0.
     """
 
-    def ends(counts: np.ndarray) -> tuple:
+    def ends(counts: np.ndarray) -> dict:
         n = counts.sum()
         if n == 0:
-            return None, None
+            return {"lo": None, "hi": None}
         drawn = np.random.default_rng(seed).multinomial(n, counts / n, size=resamples)
-        return tuple(np.quantile((drawn[:, 2] - drawn[:, 0]) / n, [0.025, 0.975]))
+        return dict(zip(["lo", "hi"], np.quantile((drawn[:, 2] - drawn[:, 0]) / n, [0.025, 0.975])))
+
+    @F.arrow_udf("struct<lo: double, hi: double>")
+    def resample(losses: pa.Array, ties: pa.Array, wins: pa.Array) -> pa.Array:
+        intervals = [ends(counts) for counts in np.column_stack([losses, ties, wins])]
+        return pa.array(intervals, pa.struct([("lo", pa.float64()), ("hi", pa.float64())]))
 
-    @F.pandas_udf("lo double, hi double")
-    def resample(losses: pd.Series, ties: pd.Series, wins: pd.Series) -> pd.DataFrame:
-        groups = np.column_stack([losses, ties, wins])
-        return pd.DataFrame([ends(counts) for counts in groups], columns=["lo", "hi"], dtype=float)
+    return resample(losses, ties, wins)
 
-    return resample(F.count_if(outcome < 0), F.count_if(outcome == 0), F.count_if(outcome > 0))
+
+def bootstrap_interval(outcome: Column, seed: int) -> Column:
+    """Aggregate outcomes of -1, 0 or 1 into `interval_from_counts`, skipping nulls."""
+    return interval_from_counts(
+        F.count_if(outcome < 0), F.count_if(outcome == 0), F.count_if(outcome > 0), seed
+    )

@@ -1,16 +1,15 @@
-"""Find each query's best products by inner product, without scoring every pair in a row format.
+"""Find each query's best products by inner product, without making a row of every pair.
 
 Products carry a `category`, a `category_weight` and a dense `vector`. Queries carry `affinities`,
 a map from category to weight, and a `vector` of the same length. A pair's score is
 
     affinities[category] * category_weight + query vector . product vector
 
-which is the inner product of one-hot category vectors, without their zeros being stored.
+which is the inner product with one-hot categories, without their zeros being stored.
 
-Spark cuts the work into tiles of a few thousand queries and products. A task multiplies a tile's
-two matrices and emits only the k best products per query. A large catalog is first sorted into
-cells of similar products, and a query skips every cell whose bounding cone proves that it holds
-nothing better than what the query has found already.
+A catalog that passes a size check is broadcast and scored in full. A larger one is sorted into
+cells of similar products. Each query is first shuffled to its most promising cells, which tells it
+a score to beat, and then to those cells only whose bounding cone allows such a score.
 """
 
 import math
@@ -19,125 +18,256 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
+from aislerank.functions.joins import cut_into_tiles
 from aislerank.functions.statistics import running_totals
 from aislerank.settings import TIE_DECIMALS
 
-QUERIES_PER_TILE = 2048
-PRODUCTS_PER_TILE = 4096
-SCORES_PER_STEP = 2**19
+MAX_FULL_SCAN_PRODUCTS = 30_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+PRODUCTS_PER_CELL = 512
+CELLS_PER_BLOCK = 64
+SCORES_PER_STEP = 2**18
 
-# Up to this many products, scoring them all costs less than building cells.
-MAX_FULL_SCAN = 30_000
-PRODUCTS_PER_CELL = 2048
-# The cones of all cells are broadcast. Cells grow with the catalog to stay within this size.
-MAX_CONE_BYTES = 64 * 2**20
+# Bounds are relaxed by this much, so that rounding never hides a product that ties.
+TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
 
-def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix with one row each."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _affinity_matrix(queries: pa.Table, categories: pa.ChunkedArray) -> np.ndarray:
-    """Each query's affinity for each of the given categories, which may repeat."""
+def _steps(
+    queries: pa.Table, categories: pa.ChunkedArray
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The queries in cache-sized parts, each with its vectors and its affinity per category."""
     known = pc.unique(categories)
-    affinities = queries["affinities"].combine_chunks()
-    entries = affinities.cast(pa.list_(pa.struct([("key", pa.string()), ("value", pa.float64())])))
-    names, weights = entries.flatten().flatten()
-    # Categories that were not asked for go to one spare column.
-    columns = pc.index_in(names, known).fill_null(len(known)).to_numpy()
-    matrix = np.zeros((len(queries), len(known) + 1))
-    matrix[pc.list_parent_indices(entries).to_numpy(), columns] = weights.to_numpy()
-    return matrix[:, pc.index_in(categories, known).to_numpy()]
-
-
-def best_on_shelves(
-    queries: DataFrame, products: DataFrame, keys: list[str], k: int
-) -> DataFrame:
-    """Score each query against the products that share its `shelf`, tile by tile.
+    places = pc.index_in(categories, known).to_numpy()
+    entry_type = pa.list_(pa.struct([("key", pa.string()), ("value", pa.float64())]))
+    size = max(1, SCORES_PER_STEP // len(categories))
+    for start in range(0, len(queries), size):
+        part = queries.slice(start, size)
+        entries = part["affinities"].combine_chunks().cast(entry_type)
+        names, weights = entries.flatten().flatten()
+        # Categories that were not asked for go to one spare column.
+        affinities = np.zeros((len(part), len(known) + 1))
+        columns = pc.index_in(names, known).fill_null(len(known)).to_numpy()
+        affinities[pc.list_parent_indices(entries).to_numpy(), columns] = weights.to_numpy()
+        yield part, to_matrix(part["vector"]), affinities[:, places]
 
-    Returns the query's keys, `product_id` and `score` for the k best of every tile, so the caller
-    still has to rank them. Products that score below a query's `floor` are left out. Crowded
-    shelves are split on both sides, which keeps every tile small however skewed they are. Both
-    frames are read twice.
-    """
-    result_schema = StructType([queries.schema[key] for key in keys])
-    result_schema = result_schema.add("product_id", "string").add("score", "double")
-
-    def score_tile(tile_queries: pa.Table, tile_products: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not len(tile_products):
-            return
-        tile_products = tile_products.sort_by("product_id")
-        vectors = to_matrix(tile_products["vector"])
-        category_weights = tile_products["category_weight"].to_numpy()
-        n_best = min(k, len(vectors))
-        step = max(1, SCORES_PER_STEP // len(vectors))
-        for start in range(0, len(tile_queries), step):
-            part = tile_queries.slice(start, step)
-            scores = to_matrix(part["vector"]) @ vectors.T
-            scores += _affinity_matrix(part, tile_products["category"]) * category_weights
-            rounded = np.round(scores, TIE_DECIMALS)
-            last = np.partition(rounded, -n_best, axis=1)[:, [-n_best]]
-            # Products tied with the last place fill the remaining places in the order of their ids.
-            better, tied = rounded > last, rounded == last
-            places_left = n_best - better.sum(axis=1, keepdims=True)
-            chosen = better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
-            rows, columns = np.nonzero(chosen & (scores >= part["floor"].to_numpy()[:, None]))
-            yield from (
-                part.select(keys)
-                .take(rows)
-                .append_column("product_id", tile_products["product_id"].take(columns))
-                .append_column("score", pa.array(scores[rows, columns]))
-                .to_batches()
-            )
-
-    grid = (
-        queries.groupBy("shelf")
-        .agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_rows"))
-        .join(
-            products.groupBy("shelf").agg(F.ceil(F.count("*") / PRODUCTS_PER_TILE).alias("n_columns")),
-            "shelf",
+
+def _best_products(
+    queries: pa.Table, products: pa.Table, keys: list[str], k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's k best among the products, leaving out those below its `floor`."""
+    if not len(products):
+        return
+    products = products.sort_by("product_id")
+    vectors, weights = to_matrix(products["vector"]), products["category_weight"].to_numpy()
+    k = min(k, len(products))
+    for part, query_vectors, affinities in _steps(queries, products["category"]):
+        scores = query_vectors @ vectors.T + affinities * weights
+        last = np.maximum(np.partition(scores, -k, axis=1)[:, -k], part["floor"].to_numpy())
+        rows, columns = np.nonzero(scores >= last[:, None] - TIE_MARGIN)
+        order = np.lexsort((columns, -scores[rows, columns].round(TIE_DECIMALS), rows))
+        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+        rows, columns = rows[order][ranks <= k], columns[order][ranks <= k]
+        yield from (
+            part.select(keys)
+            .take(rows)
+            .append_column("rank", pa.array(ranks[ranks <= k], pa.int32()))
+            .append_column("product_id", products["product_id"].take(columns))
+            .append_column("score", pa.array(scores[rows, columns]))
+            .to_batches()
+        )
+
+
+def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
+    """One row per cell: its `products`, and the cone and the range of lengths that hold them."""
+    # Of any number of identical listings, only the k smallest ids can ever be listed.
+    copies = Window.partitionBy("category", "category_weight", "vector").orderBy("product_id")
+    squared_length = F.aggregate("vector", F.col("category_weight") ** 2, lambda s, x: s + x * x)
+    orthant = F.aggregate(F.slice("vector", 1, 12), F.lit(0), lambda s, x: 2 * s + (x > 0).cast("int"))
+    located = (
+        products.withColumn("copy", F.row_number().over(copies))
+        .where(F.col("copy") <= k)
+        .select(
+            *products.columns,
+            F.round(F.log2(squared_length + 1e-30)).alias("magnitude"),
+            orthant.alias("orthant"),
+            F.get("vector", 0).alias("lead"),
+            F.lit(1).alias("n"),
         )
     )
-    query_tiles = queries.join(grid, "shelf").select(
-        "shelf",
-        F.pmod(F.xxhash64(*keys), "n_rows").alias("tile_row"),
-        F.explode(F.sequence(F.lit(0), F.col("n_columns") - 1)).alias("tile_column"),
-        *keys,
-        "affinities",
-        "vector",
-        "floor",
-    )
-    product_tiles = products.join(grid, "shelf").select(
-        F.col("shelf").alias("product_shelf"),
-        F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("tile_row"),
-        F.pmod(F.xxhash64("product_id"), "n_columns").alias("tile_column"),
-        "product_id",
-        "category",
-        "category_weight",
-        "vector",
+    # This order keeps similar products together, and cutting it by position bounds every block.
+    blocks = running_totals(
+        located, ["category"], ["magnitude", "orthant", "lead", "product_id"], ["n"]
+    ).select(*products.columns, F.floor(F.col("n_before") / (cell_size * CELLS_PER_BLOCK)).alias("block"))
+
+    def split_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("product_id").select(["product_id", "category", "category_weight", "vector"])
+        points = np.column_stack([block["category_weight"].to_numpy(), to_matrix(block["vector"])])
+        lengths = np.linalg.norm(points, axis=1)
+        directions = points / np.maximum(lengths, 1e-300)[:, None]
+        coordinates = np.column_stack([np.log2(lengths + 1e-15), directions])
+        pending, cells = [np.arange(len(block))], []
+        while pending:
+            members = pending.pop()
+            if len(members) > cell_size:
+                widest = coordinates[members].var(axis=0).argmax()
+                order = np.argsort(coordinates[members, widest], kind="stable")
+                pending += np.array_split(members[order], 2)
+            else:
+                cells.append(members)
+
+        axes = np.array([directions[members].sum(axis=0) for members in cells])
+        axes /= np.maximum(np.linalg.norm(axes, axis=1, keepdims=True), 1e-300)
+        cosines = [(directions[members] @ axis).min() for members, axis in zip(cells, axes)]
+        firsts = [members.min() for members in cells]
+        offsets = np.cumsum([0] + [len(members) for members in cells], dtype=np.int32)
+        listed = block.take(np.concatenate(cells)).to_struct_array().combine_chunks()
+        return pa.table(
+            {
+                "cell": block["product_id"].take(firsts),
+                "category": block["category"].take(firsts),
+                "size": np.diff(offsets),
+                "axis": from_matrix(axes),
+                "half_angle": np.arccos(np.clip(np.array(cosines) - 1e-12, -1, 1)),
+                "min_length": [lengths[members].min() for members in cells],
+                "max_length": [lengths[members].max() for members in cells],
+                "products": pa.ListArray.from_arrays(offsets, listed),
+            }
+        )
+
+    return blocks.groupBy("category", "block").applyInArrow(
+        split_block,
+        """cell string, category string, size int, axis array<double>, half_angle double,
+        min_length double, max_length double, products array<struct<product_id: string,
+        category: string, category_weight: double, vector: array<double>>>""",
     )
 
-    def score_tile_batches(
-        query_batches: pa.Table, product_batches: pa.Table
-    ) -> pa.Table:
-        empty = query_batches.select(keys).slice(0, 0)
-        empty = empty.append_column("product_id", pa.array([], pa.string()))
-        empty = empty.append_column("score", pa.array([], pa.float64()))
-        return pa.Table.from_batches(score_tile(query_batches, product_batches), empty.schema)
 
+def _choose_cells(queries: DataFrame, cones: Broadcast, k: int, aperture: float | None) -> DataFrame:
+    """Copy each query once per `cell` to visit.
+
+    These are its most promising cells, enough of them for 4k products. Given an aperture, they are
+    also all cells whose cone, narrowed by that factor, reaches the query's `floor`.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = cones.value
+        axes, sizes = to_matrix(cells["axis"]), cells["size"].to_numpy()
+        shortest, longest = cells["min_length"].to_numpy(), cells["max_length"].to_numpy()
+        angles = cells["half_angle"].to_numpy() * (aperture or 0)
+        cosines, sines = np.cos(angles), np.sin(angles)
+        for batch in batches:
+            for part, vectors, affinities in _steps(pa.table(batch), cells["category"]):
+                along = vectors @ axes[:, 1:].T + affinities * axes[:, 0]
+                estimates, n = -along * longest, min(4 * k, len(cells))
+                near = np.argpartition(estimates, n - 1, axis=1)[:, :n]
+                order = np.take_along_axis(estimates, near, axis=1).argsort(axis=1)
+                near = np.take_along_axis(near, order, axis=1)
+                chosen = np.zeros(along.shape, dtype=bool)
+                np.put_along_axis(chosen, near, sizes[near].cumsum(axis=1) - sizes[near] < 4 * k, 1)
+                if aperture is not None:
+                    length = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + affinities**2)
+                    across = np.sqrt(np.maximum(length**2 - along**2, 0))
+                    inside = along >= length * cosines
+                    reach = np.where(inside, length, along * cosines + across * sines)
+                    bounds = reach * np.where(reach > 0, longest, shortest)
+                    chosen |= bounds >= part["floor"].to_numpy()[:, None] - TIE_MARGIN
+                rows, columns = np.nonzero(chosen)
+                visits = part.take(rows).append_column("cell", cells["cell"].take(columns))
+                yield from visits.to_batches()
+
+    return queries.mapInArrow(choose, queries.withColumn("cell", F.lit("")).schema).checkpoint()
+
+
+def _search_cells(
+    visits: DataFrame, products: DataFrame, keys: list[str], k: int, schema: StructType
+) -> DataFrame:
+    """Score the visits against the products of their `cell`, tile by tile, and keep the best k."""
+    query_tiles, product_tiles = cut_into_tiles(visits, products, "cell", keys, ["product_id"])
+    arrow_schema = to_arrow_schema(schema)
+
+    def score_tile(tile_queries: pa.Table, tile_products: pa.Table) -> pa.Table:
+        batches = _best_products(tile_queries, tile_products, keys, k)
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
+
+    tile = ["cell", "tile_row", "tile_column"]
+    best_first = Window.partitionBy(*keys).orderBy(
+        F.round("score", TIE_DECIMALS).desc(), "product_id"
+    )
     return (
-        query_tiles.groupBy("shelf", "tile_row", "tile_column")
-        .cogroup(product_tiles.groupBy("product_shelf", "tile_row", "tile_column"))
-        .applyInArrow(score_tile_batches, result_schema)
+        query_tiles.groupBy(*tile)
+        .cogroup(product_tiles.groupBy(*tile))
+        .applyInArrow(score_tile, schema)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+    )
+
+
+def top_products(
+    queries: DataFrame, products: DataFrame, keys: list[str], k: int, aperture: float = 1.0
+) -> DataFrame:
+    """Each query's keys with the `rank`, `product_id` and `score` of its best k products.
+
+    Both frames should be checkpoints or cheap views of them. An aperture of 1 is exact. A smaller
+    one narrows the cones of a large catalog, which skips more cells and may miss a few products.
+    """
+    context = queries.sparkSession.sparkContext
+    schema = StructType([StructField(key, queries.schema[key].dataType) for key in keys])
+    schema = schema.add("rank", "integer").add("product_id", "string").add("score", "double")
+    queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
+    # A query is small to store and costly to score, so its bytes say little about parallelism.
+    queries = queries.repartition(context.defaultParallelism, *keys)
+
+    text_bytes = F.octet_length("product_id") + F.octet_length("category")
+    n_products, row_bytes = products.agg(
+        F.count("*"), F.coalesce(F.max(8 * F.size("vector") + text_bytes + 64), F.lit(0))
+    ).first()
+    if n_products <= MAX_FULL_SCAN_PRODUCTS and n_products * row_bytes <= MAX_BROADCAST_BYTES:
+        catalog = context.broadcast(products.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_products(pa.table(batch), catalog.value, keys, k)
+
+        return queries.mapInArrow(scan, schema)
+
+    # Cells grow with the catalog, so that their cones stay small enough to broadcast.
+    max_cells = MAX_BROADCAST_BYTES // row_bytes
+    cell_size = max(PRODUCTS_PER_CELL, math.ceil(4 * n_products / max_cells))
+    cells = _build_cells(products, k, cell_size).checkpoint()
+    if cells.count() > max_cells:
+        # Cells never mix categories, so a catalog with very many of them can't be pruned.
+        everything = {"cell": F.lit("all")}
+        return _search_cells(
+            queries.withColumns(everything), products.withColumns(everything), keys, k, schema
+        )
+
+    cones = context.broadcast(cells.drop("products").toArrow().sort_by("cell"))
+    shelved = cells.select("cell", F.inline("products"))
+    floors = (
+        _search_cells(_choose_cells(queries, cones, k, None), shelved, keys, k, schema)
+        .where(F.col("rank") == k)
+        .select(*keys, F.col("score").alias("to_beat"))
+    )
+    informed = (
+        queries.join(floors, keys, "left")
+        .withColumn("floor", F.coalesce("to_beat", "floor"))
+        .drop("to_beat")
     )
+    return _search_cells(_choose_cells(informed, cones, k, aperture), shelved, keys, k, schema)

@@ -117,24 +117,32 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with an English category and its missing attributes filled by their median."""
+def categorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its `category` in English, else as it is named, else 'unknown'."""
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     translation = spark.read.schema(schemas.CATEGORY_TRANSLATION).parquet(
         f"{data_dir}/category_translation.parquet"
     )
-    medians = column_quantiles(products, schemas.PRODUCT_ATTRIBUTES, [0.5])
     return (
         products.fillna({"product_category_name": "unknown"})
         .join(translation, "product_category_name", "left")
         .select(
             "product_id",
             F.coalesce("product_category_name_english", "product_category_name").alias("category"),
-            *[F.coalesce(name, F.lit(median)).alias(name) for name, (median,) in medians.items()],
+            *schemas.PRODUCT_ATTRIBUTES,
         )
     )
 
 
+def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`categorised_products` with each missing attribute filled by its median."""
+    products = categorised_products(spark, data_dir)
+    medians = column_quantiles(products, schemas.PRODUCT_ATTRIBUTES, [0.5])
+    return products.withColumns(
+        {name: F.coalesce(name, F.lit(median)) for name, (median,) in medians.items()}
+    )
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the catalog, and report how many categories and attributes were missing."""
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")

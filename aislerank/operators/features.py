@@ -17,6 +17,7 @@ from aislerank.functions.statistics import column_quantiles, exact_quantiles
 from aislerank.operators.cleaning import (
     assert_before_cutoff,
     buyer_lines,
+    categorised_products,
     complete_catalog,
     reviews_before,
     sold_lines,
@@ -146,7 +147,7 @@ def customer_features(
         f"{data_dir}/order_payments.parquet"
     )
     lines = feature_lines(spark, data_dir, settings)
-    return describe_customers(lines, complete_catalog(spark, data_dir), payments, settings)
+    return describe_customers(lines, categorised_products(spark, data_dir), payments, settings)
 
 
 def main_sellers(lines: DataFrame) -> DataFrame:
@@ -216,7 +217,7 @@ def product_sales_stats(
         .join(reviews_before(spark, data_dir, settings.cutoff), "order_id", "left")
         .checkpoint()
     )
-    catalog = complete_catalog(spark, data_dir).select("product_id", "category")
+    catalog = categorised_products(spark, data_dir).select("product_id", "category")
     return measure_sales(lines, catalog).select(
         "product_id",
         "popularity",

@@ -1 +1 @@
-"""Workflows that run several stages and store what they produce."""
+"""End-to-end jobs that chain the operators and store what they build."""

@@ -80,9 +80,9 @@ def commit(spark: SparkSession, location: str, number: int, document: dict) -> b
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, into which batches are merged.
+    """A Parquet table into which batches are merged by key.
 
-    Rows are spread over hash buckets of their key, and a merge rewrites only the buckets that its
+    Rows are spread over hash buckets of their `keys`, and a merge rewrites only the buckets that its
     batch touches. Choose `n_buckets` for the size that the table will reach; the first merge
     fixes it.
     """
@@ -110,7 +110,7 @@ class KeyedTable:
         """Merge a batch, without losing what other writers merge at the same time.
 
         Args:
-            combine: reduces stored and new rows together to one row per key.
+            combine: reduces the stored and the new rows of the same keys to those to keep.
             batch_id: a stream's rising batch number. A batch that is replayed after a stop is
                 skipped, which makes the merge safe for sums too.
         """
