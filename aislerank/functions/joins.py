@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TILE = 1024
+# A key that makes no more tiles than this is not worth cutting.
+MAX_UNCUT_TILES = 4
 
 
 def cut_into_tiles(
@@ -19,12 +21,16 @@ def cut_into_tiles(
 
     Both frames are read twice, so they should be checkpoints or cheap views of them.
     """
-    n_tiles = F.ceil(F.count("*") / ROWS_PER_TILE).cast("int")
+    m, n = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     grids = (
-        left.groupBy(key)
-        .agg(n_tiles.alias("n_tile_rows"))
-        .join(right.groupBy(key).agg(n_tiles.alias("n_tile_columns")), key)
-        .where((F.col("n_tile_rows") > 1) | (F.col("n_tile_columns") > 1))
+        left.select(key, F.lit(True).alias("is_left"))
+        .unionByName(right.select(key, F.lit(False).alias("is_left")))
+        .groupBy(key)
+        .agg(
+            F.ceil(m / ROWS_PER_TILE).cast("int").alias("n_tile_rows"),
+            F.ceil(n / ROWS_PER_TILE).cast("int").alias("n_tile_columns"),
+        )
+        .where(F.col("n_tile_rows").cast("long") * F.col("n_tile_columns") > MAX_UNCUT_TILES)
         .checkpoint()
     )
     if grids.isEmpty():

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from aislerank.functions.joins import cut_into_tiles
+from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import running_totals
 from aislerank.settings import TIE_DECIMALS
 
@@ -38,17 +39,6 @@ SCORES_PER_STEP = 2**18
 TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with one row each."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def _steps(
     queries: pa.Table, categories: pa.ChunkedArray
 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:

@@ -136,9 +136,9 @@ def categorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """`categorised_products` with each missing attribute filled by its median."""
-    products = categorised_products(spark, data_dir)
+    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     medians = column_quantiles(products, schemas.PRODUCT_ATTRIBUTES, [0.5])
-    return products.withColumns(
+    return categorised_products(spark, data_dir).withColumns(
         {name: F.coalesce(name, F.lit(median)) for name, (median,) in medians.items()}
     )
 

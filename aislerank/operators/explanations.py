@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
+from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import column_quantiles
-from aislerank.functions.vector_search import from_matrix, to_matrix
 from aislerank.operators.models import Boosting, TreeRanker, find_leaves, fit_model, unpack_trees
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
@@ -43,6 +43,7 @@ log = logging.getLogger(__name__)
 
 N_EXPLAINED = 3
 N_SIGNALS = 5
+TRAILING_ZEROS = r"(\.\d*[1-9])0+(?=e|$)|\.0+(?=e|$)"
 UNKNOWN_REGION_GLOSS = "the shopper's region is unknown to the marketplace"
 
 DEPENDENCE_FEATURES = ["p_popularity", "price_delta", "distance_km"]
@@ -171,7 +172,9 @@ def strongest_signals(test: Backtest) -> DataFrame:
             F.when(value <= 0, F.get(absent_glosses, signal["place"])),
             F.get(glosses, signal["place"]),
         )
-        digits = F.regexp_replace(F.format_string("%.4g", value), r"(\.\d*[1-9])0+(?=e|$)|\.0+(?=e|$)", "$1")
+        # Rounding first keeps floating-point noise from deciding a halfway case.
+        padded = F.format_string("%.4g", F.round(value, 12))
+        digits = F.regexp_replace(padded, TRAILING_ZEROS, "$1")
         sign = F.when(contribution > 0, "+").otherwise("")
         note = F.format_string("%s=%s (%s%.2f)", name, digits, sign, contribution)
         return signal.dropFields("place").withField("gloss", gloss).withField("note", note)

@@ -1,10 +1,13 @@
 """The three families of trainable rankers: fitting, cross-validation, scoring and storage.
 
-Logistic regressions are fitted by MLlib. So are forests and boosted trees on a large training set,
-where every level of every tree is a pass over all executors. On a small set those passes are all
-scheduling: the default search needs some 80,000 of them. So a training set that passes a size
-check is split the other way round. Spark shuffles it to one task per setting and fold, and each
-task grows its trees with numpy. Either way the result is the same table of trees.
+Logistic regressions take Newton steps. One pass over the pairs serves every setting and fold, so a
+whole grid costs about ten passes, where separate L-BFGS fits would cost about two thousand.
+
+Forests and boosted trees on a large training set are fitted by MLlib, where every level of every
+tree is a pass over all executors. On a small set those passes are all scheduling, and the default
+search needs some 80,000 of them. So a training set that passes a size check is split the other way
+round: Spark shuffles it to one task per setting and fold, and each task grows its trees with numpy.
+Either way the result is the same table of trees.
 """
 
 import functools
@@ -13,25 +16,27 @@ import json
 import math
 import random
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aislerank.functions.concurrency import run_concurrently
-from aislerank.functions.vector_search import to_matrix
+from aislerank.functions.matrices import from_matrix, sum_over_batches, to_matrix
 from aislerank.sources.storage import new_run_directory, write_document
 
 N_FOLDS = 3
+NO_FOLD = -1
+MAX_NEWTON_STEPS = 50
 MAX_ROWS_PER_TASK = 500_000
 N_BINS = 32
 # MLlib's deepest tree, which stands in for an unlimited one.
@@ -97,24 +102,30 @@ BOOSTING_SEARCH = boosting_search()
 
 @dataclass(frozen=True)
 class LogisticRanker:
+    """Coefficients per standard deviation of the rows fitted, with those rows' scaling.
+
+    A feature's scale is 1 over its standard deviation, or 0 if it was constant.
+    """
+
     features: list[str]
-    model: PipelineModel
-    n_rows: int
+    coefficients: list[float]
+    intercept: float
+    means: list[float]
+    scales: list[float]
 
-    def score(self, pairs: DataFrame) -> DataFrame:
-        probability = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(pairs).select(*pairs.columns, probability.alias("score"))
+    def raw_weights(self) -> np.ndarray:
+        """The weights of the unscaled features, followed by the intercept that goes with them."""
+        weights = np.multiply(self.coefficients, self.scales)
+        return np.append(weights, self.intercept - weights @ self.means)
 
-    def coefficients(self) -> dict[str, float]:
-        """Each feature's coefficient per population standard deviation of the rows fitted."""
-        per_sample_deviation = self.model.stages[-1].coefficients.toArray()
-        values = per_sample_deviation * math.sqrt((self.n_rows - 1) / self.n_rows)
-        return dict(zip(self.features, values.tolist()))
+    def score(self, pairs: DataFrame) -> DataFrame:
+        *weights, intercept = self.raw_weights().tolist()
+        terms = [F.col(name) * weight for name, weight in zip(self.features, weights)]
+        return pairs.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(intercept)))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/pipeline")
-        layout = {"family": "logistic", "features": self.features, "n_rows": self.n_rows}
-        write_document(spark, f"{path}/layout.json", json.dumps(layout, indent=2))
+        model = {"family": "logistic", **asdict(self)}
+        write_document(spark, f"{path}/model.json", json.dumps(model, indent=2))
 
 
 def unpack_trees(trees: pa.Table) -> Iterator[dict[str, np.ndarray]]:
@@ -168,45 +179,114 @@ class TreeRanker:
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(self.trees).write.mode("overwrite").parquet(f"{path}/trees")
-        layout = {"family": "boosted" if self.boosted else "forest", "features": self.features}
-        write_document(spark, f"{path}/layout.json", json.dumps(layout, indent=2))
+        model = {"family": "boosted" if self.boosted else "forest", "features": self.features}
+        write_document(spark, f"{path}/model.json", json.dumps(model, indent=2))
 
 
 def load_model(spark: SparkSession, path: str) -> LogisticRanker | TreeRanker:
     """Read a ranker that was saved, with the order of its features."""
-    layout = json.loads(spark.read.text(f"{path}/layout.json", wholetext=True).first().value)
-    if layout["family"] == "logistic":
-        pipeline = PipelineModel.load(f"{path}/pipeline")
-        return LogisticRanker(layout["features"], pipeline, layout["n_rows"])
+    model = json.loads(spark.read.text(f"{path}/model.json", wholetext=True).first().value)
+    family = model.pop("family")
+    if family == "logistic":
+        return LogisticRanker(**model)
     trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").toArrow().sort_by("tree")
-    return TreeRanker(layout["features"], trees, layout["family"] == "boosted")
-
-
-# Fitting with MLlib
-
-
-def _fit_logistic(rows: DataFrame, features: list[str], setting: Logistic) -> LogisticRanker:
-    n, n_pos = rows.agg(F.count("*"), F.sum("label")).first()
-    if not n_pos or n_pos == n:
-        raise ValueError("a logistic ranker needs both purchases and negatives to learn from")
-    weight = F.when(F.col("label") == 1, n / (2 * n_pos)).otherwise(n / (2 * (n - n_pos)))
-    # MLlib averages the loss and scales by the sample deviation. This makes up for both.
-    shrink = math.sqrt((n - 1) / n) if setting.sparse else (n - 1) / n
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="assembled"),
-            StandardScaler(inputCol="assembled", outputCol="features", withMean=True),
-            LogisticRegression(
-                weightCol="weight",
-                regParam=shrink / (setting.c * n),
-                elasticNetParam=float(setting.sparse),
-                standardization=False,
-                maxIter=300,
-            ),
-        ]
+    return TreeRanker(model["features"], trees, family == "boosted")
+
+
+# Logistic regression
+
+
+def _newton_target(
+    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, setting: Logistic
+) -> np.ndarray:
+    """The minimum of the penalised quadratic model of the loss; the intercept comes last."""
+    strengths = np.append(np.full(len(start) - 1, 1 / setting.c), 0.0)
+    if not setting.sparse:
+        return start - np.linalg.solve(hessian + np.diag(strengths), gradient + strengths * start)
+
+    # Coordinate descent with soft thresholds (Friedman, Hastie and Tibshirani, 2010).
+    target, slopes = start.copy(), gradient.copy()
+    for _ in range(1000):
+        before = target.copy()
+        for j in np.flatnonzero(np.diag(hessian) > 0):
+            pull = hessian[j, j] * target[j] - slopes[j]
+            value = np.sign(pull) * max(abs(pull) - strengths[j], 0.0) / hessian[j, j]
+            slopes += hessian[j] * (value - target[j])
+            target[j] = value
+        if np.abs(target - before).max() < 1e-9:
+            break
+    return target
+
+
+def fit_logistic(
+    rows: DataFrame, features: list[str], runs: list[tuple[Logistic, int]]
+) -> list[LogisticRanker]:
+    """Fit one model per run, which is a setting and the fold that it leaves out, or `NO_FOLD`."""
+    rows = rows.select(F.array(features).alias("vector"), "label", "fold")
+    summary = Summarizer.metrics("mean", "variance", "min", "max").summary(
+        array_to_vector(F.col("vector"))
+    )
+    summaries = (
+        rows.withColumn("left_out", F.explode(F.lit(sorted({fold for _, fold in runs}))))
+        .where(F.col("fold") != F.col("left_out"))
+        .groupBy("left_out")
+        .agg(F.count("*").alias("n"), F.sum("label").alias("n_pos"), summary.alias("of"))
+        .collect()
     )
-    weighted = rows.withColumn("weight", weight if setting.balanced else F.lit(1.0))
-    return LogisticRanker(features, pipeline.fit(weighted), n)
+    means, scales, balance = {}, {}, {}
+    for fold, n, n_pos, of in summaries:
+        if 0 < n_pos < n:
+            deviations = np.sqrt(of.variance.toArray() * (n - 1) / n)
+            varies = of.min.toArray() < of.max.toArray()
+            means[fold], scales[fold] = of.mean.toArray(), varies / np.where(varies, deviations, 1)
+            balance[fold] = np.array([n / (2 * (n - n_pos)), n / (2 * n_pos)])
+    if any(fold not in means for _, fold in runs):
+        raise ValueError("a logistic ranker needs both purchases and negatives to learn from")
+
+    width = len(features) + 1
+    accepted, trials = np.zeros((2, len(runs), width))
+    objectives, is_done = np.full(len(runs), np.inf), np.zeros(len(runs), dtype=bool)
+
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        """A row per run with the batch's loss, gradient and Hessian at the run's trial."""
+        matrix, folds = to_matrix(batch["vector"]), batch["fold"].to_numpy()
+        sums = np.zeros((len(runs), 1 + width + width**2))
+        for run in np.flatnonzero(~is_done):
+            setting, fold = runs[run]
+            labels = batch["label"].to_numpy()[folds != fold]
+            standardised = (matrix[folds != fold] - means[fold]) * scales[fold]
+            design = np.column_stack([standardised, np.ones(len(labels))])
+            weights = balance[fold][labels] if setting.balanced else np.ones(len(labels))
+            margins = design @ trials[run]
+            chances = np.exp(-np.logaddexp(0, -margins))
+            loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+            gradient = design.T @ (weights * (chances - labels))
+            hessian = (design.T * (weights * chances * (1 - chances))) @ design
+            sums[run] = np.concatenate([[loss], gradient, hessian.ravel()])
+        return sums
+
+    for _ in range(MAX_NEWTON_STEPS):
+        totals = sum_over_batches(rows, derivatives)
+        for run in np.flatnonzero(~is_done):
+            (setting, _), trial = runs[run], trials[run].copy()
+            loss, gradient, hessian = np.split(totals[run], [1, 1 + width])
+            penalty = np.abs(trial[:-1]).sum() if setting.sparse else trial[:-1] @ trial[:-1] / 2
+            objective = loss[0] + penalty / setting.c
+            if objective > objectives[run] * (1 + 1e-12):
+                trials[run] = (accepted[run] + trial) / 2
+                continue
+            is_done[run] = objective > objectives[run] * (1 - 1e-7)
+            accepted[run], objectives[run] = trial, objective
+            trials[run] = _newton_target(trial, gradient, hessian.reshape(width, width), setting)
+        if is_done.all():
+            return [
+                LogisticRanker(features, coefficients, intercept, means[f].tolist(), scales[f].tolist())
+                for (_, f), (*coefficients, intercept) in zip(runs, accepted.tolist())
+            ]
+    raise RuntimeError(f"the logistic regressions did not converge in {MAX_NEWTON_STEPS} steps")
+
+
+# Trees on a large training set
 
 
 def _fit_trees_with_mllib(
@@ -261,7 +341,7 @@ def _fit_trees_with_mllib(
     )
 
 
-# Fitting in tasks
+# Trees on a small training set
 
 
 def _grow_tree(
@@ -394,12 +474,15 @@ def _fit_trees_in_tasks(
     return _copy_to_tasks(rows, features, len(shares)).mapInArrow(fit, TREE_SCHEMA).toArrow()
 
 
+# All families
+
+
 def fit_model(
     rows: DataFrame, features: list[str], setting: Setting, seed: int
 ) -> LogisticRanker | TreeRanker:
     """Fit a ranker on checkpointed pairs that have the features, a `label` and a `fold`."""
     if isinstance(setting, Logistic):
-        return _fit_logistic(rows, features, setting)
+        return fit_logistic(rows, features, [(setting, NO_FOLD)])[0]
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no training pairs to grow trees on")
@@ -413,7 +496,7 @@ def cross_validate(
 ) -> DataFrame:
     """Score every pair under each `setting`, by its index, with a model that left its fold out.
 
-    Returns a checkpoint with the pair, its `label`, `fold` and `score`.
+    The grid is of one family. Returns a checkpoint with the pair, its `label`, `fold` and `score`.
     """
     columns = ["customer_unique_id", "product_id", "label", "fold"]
     folds = dict(rows.groupBy("fold").count().collect())
@@ -421,7 +504,22 @@ def cross_validate(
         raise ValueError("cross-validation needs training pairs in at least two folds")
     runs = list(itertools.product(range(len(grid)), sorted(folds)))
 
-    if sum(folds.values()) > MAX_ROWS_PER_TASK or any(isinstance(s, Logistic) for s in grid):
+    if isinstance(grid[0], Logistic):
+        models = fit_logistic(rows, features, [(grid[index], fold) for index, fold in runs])
+        weights = np.zeros((max(folds) + 1, len(grid), len(features) + 1))
+        for (index, fold), model in zip(runs, models):
+            weights[fold, index] = model.raw_weights()
+
+        @F.arrow_udf("array<double>")
+        def predict(vectors: pa.Array, row_folds: pa.Array) -> pa.Array:
+            own = weights[row_folds.to_numpy()]
+            margins = np.einsum("rf,rsf->rs", to_matrix(vectors), own[:, :, :-1]) + own[:, :, -1]
+            return from_matrix(np.exp(-np.logaddexp(0, -margins)))
+
+        scores = F.posexplode(predict(F.array(features), "fold")).alias("setting", "score")
+        return rows.select(*columns, scores).checkpoint()
+
+    if sum(folds.values()) > MAX_ROWS_PER_TASK:
 
         def run(index: int, fold: int) -> DataFrame:
             model = fit_model(rows.where(F.col("fold") != fold), features, grid[index], seed)

@@ -8,8 +8,9 @@ SELECT customer_unique_id, product_id,
                 THEN 'the shopper''s region is unknown to the marketplace'
             WHEN feature_value <= 0 AND absent_gloss IS NOT NULL THEN absent_gloss
             ELSE t.gloss END AS gloss,
-       printf('%s=%.4g (%s%.2f)', feature, feature_value, if(contribution > 0, '+', ''), contribution)
-           AS note
+       -- The factor sends halfway cases away from zero.
+       printf('%s=%.4g (%s%.2f)', feature, round(feature_value, 12) * (1 + 1e-14),
+              if(contribution > 0, '+', ''), contribution) AS note
 FROM contributions c
 JOIN ranker_terms t USING (feature)
 WHERE rank <= 3

@@ -25,6 +25,7 @@ from aislerank.operators.models import (
     FOREST_GRID,
     LOGISTIC_GRID,
     N_FOLDS,
+    NO_FOLD,
     Boosting,
     Forest,
     Logistic,
@@ -32,11 +33,13 @@ from aislerank.operators.models import (
     Setting,
     TreeRanker,
     cross_validate,
+    fit_logistic,
     fit_model,
     load_model,
 )
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
+    Ranker,
     add_copurchase_signal,
     both_stages,
     candidate_matrix,
@@ -56,7 +59,7 @@ DRAWS_PER_CHUNK = 10_000
 VALIDATION_ONE_IN = 5
 
 L1_STRENGTHS = (0.001, 0.01, 0.1)
-SCREENING_STRENGTH = 0.01
+SCREENING_MODEL = Logistic(0.01, sparse=True)
 SCREENING_TREES = Boosting(max_depth=6, learning_rate=0.1, n_trees=300, feature_share=1.0)
 N_KEPT_BY_GAIN = 15
 
@@ -391,13 +394,15 @@ def _screening_pairs(
     )
 
 
-def _validate(
-    rows: DataFrame, features: list[str], setting: Setting, seed: int
-) -> tuple[LogisticRanker | TreeRanker, float | None]:
-    """A model fitted without the validation persons, and its ROC AUC on them."""
-    model = fit_model(rows.where(~F.col("is_validation")), features, setting, seed)
-    scored = model.score(rows.where(F.col("is_validation")))
-    return model, score_metrics(scored, [], threshold=0.5).first().roc_auc
+def _validation_aucs(rows: DataFrame, models: list[Ranker]) -> list[float | None]:
+    """Each model's ROC AUC on the validation persons."""
+    scored = rows.where(F.col("is_validation"))
+    names = [f"model_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        scored = model.score(scored).withColumnRenamed("score", name)
+    metrics = score_metrics(scored.unpivot("label", names, "model", "score"), ["model"], 0.5)
+    aucs = dict(metrics.select("model", "roc_auc").collect())
+    return [aucs.get(name) for name in names]
 
 
 def l1_feature_selection(
@@ -409,22 +414,22 @@ def l1_feature_selection(
     hard negatives take away what popularity alone explains.
     """
     uniform, mixed = _screening_pairs(spark, data_dir, settings, with_hard=True)
-    seed = settings.seed
-    runs = {
-        f"uniform_{c}": functools.partial(_validate, uniform, RANKER_FEATURES, Logistic(c, sparse=True), seed)
-        for c in L1_STRENGTHS
-    }
-    runs[f"mixed_{SCREENING_STRENGTH}"] = lambda: (
-        fit_model(mixed, RANKER_FEATURES, Logistic(SCREENING_STRENGTH, sparse=True), seed),
-        None,
+    runs = [(Logistic(c, sparse=True), NO_FOLD) for c in L1_STRENGTHS]
+    on_uniform, on_mixed = run_concurrently(
+        spark,
+        lambda: fit_logistic(uniform.where(~F.col("is_validation")), RANKER_FEATURES, runs),
+        lambda: fit_model(mixed, RANKER_FEATURES, SCREENING_MODEL, settings.seed),
     )
+    names = [*[f"uniform_{c}" for c in L1_STRENGTHS], f"mixed_{SCREENING_MODEL.c}"]
+    aucs = [*_validation_aucs(uniform, on_uniform), None]
     return spark.createDataFrame(
         [
-            (run_name, feature, coefficient, coefficient != 0, auc)
-            for run_name, (model, auc) in zip(runs, run_concurrently(spark, *runs.values()))
-            for feature, coefficient in model.coefficients().items()
+            (name, feature, coefficient, coefficient != 0, auc)
+            for name, model, auc in zip(names, [*on_uniform, on_mixed], aucs)
+            for feature, coefficient in zip(model.features, model.coefficients)
         ],
-        "run_name string, feature string, coefficient double, selected boolean, validation_auc double",
+        """run_name string, feature string, coefficient double, selected boolean,
+        validation_auc double""",
     )
 
 
@@ -436,23 +441,24 @@ def gain_feature_selection(
 ) -> DataFrame:
     """Keep the features with most tree gain or a sparse coefficient; measure the cost of the cut."""
     (rows,) = _screening_pairs(spark, data_dir, settings, with_hard=False)
-    seed, baseline = settings.seed, Logistic(1.0)
-    (trees, boosted_full), (_, logistic_full), (sparse, _) = run_concurrently(
+    fitted, seed, baseline = rows.where(~F.col("is_validation")), settings.seed, Logistic(1.0)
+    trees, (linear, sparse) = run_concurrently(
         spark,
-        lambda: _validate(rows, RANKER_FEATURES, setting, seed),
-        lambda: _validate(rows, RANKER_FEATURES, baseline, seed),
-        lambda: _validate(rows, RANKER_FEATURES, Logistic(SCREENING_STRENGTH, sparse=True), seed),
+        lambda: fit_model(fitted, RANKER_FEATURES, setting, seed),
+        lambda: fit_logistic(
+            fitted, RANKER_FEATURES, [(baseline, NO_FOLD), (SCREENING_MODEL, NO_FOLD)]
+        ),
     )
-    gains, coefficients = trees.gains(), sparse.coefficients()
+    gains, coefficients = trees.gains(), dict(zip(sparse.features, sparse.coefficients))
     by_gain = sorted(gains, key=lambda feature: (-gains[feature], feature))
     kept = [f for f in RANKER_FEATURES if coefficients[f] != 0 or f in by_gain[:N_KEPT_BY_GAIN]]
 
-    (_, boosted_reduced), (_, logistic_reduced) = run_concurrently(
+    reduced_trees, reduced_linear = run_concurrently(
         spark,
-        lambda: _validate(rows, kept, setting, seed),
-        lambda: _validate(rows, kept, baseline, seed),
+        lambda: fit_model(fitted, kept, setting, seed),
+        lambda: fit_model(fitted, kept, baseline, seed),
     )
-    aucs = (boosted_full, boosted_reduced, logistic_full, logistic_reduced)
+    aucs = _validation_aucs(rows, [trees, reduced_trees, linear, reduced_linear])
     return spark.createDataFrame(
         [
             (feature, gains[feature], rank, coefficients[feature] != 0, feature in kept, *aucs)
