@@ -1,10 +1,10 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping all cores busy: independent jobs side by side, and costly rows over enough tasks."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable, max_workers: int = 16) -> list:
@@ -20,3 +20,13 @@ def run_concurrently(spark: SparkSession, *steps: Callable, max_workers: int = 1
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def spread_over_cores(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Give a checkpoint at least one partition per core, and leave one that has as it is.
+
+    Adaptive execution sizes partitions by their bytes. That starves a step in which each small row
+    turns into a whole list or takes a model's time.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(n_cores, *keys) if frame.rdd.getNumPartitions() < n_cores else frame

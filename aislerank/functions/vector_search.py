@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from aislerank.functions.concurrency import spread_over_cores
 from aislerank.functions.joins import cut_into_tiles
 from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import running_totals
@@ -221,8 +222,7 @@ def top_products(
     schema = StructType([StructField(key, queries.schema[key].dataType) for key in keys])
     schema = schema.add("rank", "integer").add("product_id", "string").add("score", "double")
     queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
-    # A query is small to store and costly to score, so its bytes say little about parallelism.
-    queries = queries.repartition(context.defaultParallelism, *keys)
+    queries = spread_over_cores(queries, keys)
 
     text_bytes = F.octet_length("product_id") + F.octet_length("category")
     n_products, row_bytes = products.agg(
@@ -259,5 +259,7 @@ def top_products(
         queries.join(floors, keys, "left")
         .withColumn("floor", F.coalesce("to_beat", "floor"))
         .drop("to_beat")
+        .checkpoint()
     )
-    return _search_cells(_choose_cells(informed, cones, k, aperture), shelved, keys, k, schema)
+    visits = _choose_cells(spread_over_cores(informed, keys), cones, k, aperture)
+    return _search_cells(visits, shelved, keys, k, schema)

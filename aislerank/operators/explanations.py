@@ -22,7 +22,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislerank.functions.concurrency import run_concurrently
+from aislerank.functions.concurrency import run_concurrently, spread_over_cores
 from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import column_quantiles
 from aislerank.operators.models import Boosting, TreeRanker, find_leaves, fit_model, unpack_trees
@@ -367,10 +367,10 @@ def boosted_attributions(
         model.score(matrix)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= N_EXPLAINED)
-        .repartition(spark.sparkContext.defaultParallelism, "customer_unique_id")
+        .checkpoint()
     )
     return (
-        shapley_values(best, model, data.training_pairs)
+        shapley_values(spread_over_cores(best, ["customer_unique_id"]), model, data.training_pairs)
         .select("*", F.posexplode("contributions").alias("place", "contribution"))
         .select(
             "customer_unique_id",

@@ -195,8 +195,11 @@ def measure_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .drop("quantiles")
         .checkpoint()
     )
-    medians = column_quantiles(priced, ["median_price", "mean_freight"], [0.5])
-    (overall_review,) = product_orders.agg(F.avg("review_score")).first()
+    medians, (overall_review,) = run_concurrently(
+        lines.sparkSession,
+        lambda: column_quantiles(priced, ["median_price", "mean_freight"], [0.5]),
+        product_orders.agg(F.avg("review_score")).first,
+    )
     return priced.withColumns(
         {
             "has_sales": F.col("popularity").isNotNull().cast("int"),
@@ -235,7 +238,14 @@ def describe_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     The cap keeps a few luxury articles from stretching every scale that is derived from price.
     """
     products = measure_sales(lines, catalog)
-    (cap,) = column_quantiles(products, ["median_price"], [PRICE_CAP_QUANTILE])["median_price"]
+    satisfaction = products.groupBy("category").agg(
+        F.try_divide(F.sum("n_satisfied"), F.sum("n_reviews")).alias("rate")
+    )
+    (cap,), (typical_rate,) = run_concurrently(
+        lines.sparkSession,
+        lambda: column_quantiles(products, ["median_price"], [PRICE_CAP_QUANTILE])["median_price"],
+        satisfaction.agg(F.avg("rate")).first,
+    )
     products = products.withColumn("median_price_w", F.least("median_price", F.lit(cap)))
     price, freight = F.col("median_price_w"), F.col("mean_freight")
 
@@ -251,10 +261,6 @@ def describe_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(freight / price)
     )
 
-    satisfaction = products.groupBy("category").agg(
-        F.try_divide(F.sum("n_satisfied"), F.sum("n_reviews")).alias("rate")
-    )
-    (typical_rate,) = satisfaction.agg(F.avg("rate")).first()
     return products.join(satisfaction, "category").select(
         "product_id",
         "category",
@@ -362,6 +368,25 @@ def cold_fill_stats(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return describe_cold_start(lines, sellers, zip_centroids(spark, data_dir), settings)
 
 
+def share_by_category(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each category's `n_lines`, and their `line_share` among the lines of catalog products."""
+    n_lines = F.col("n_lines")
+    return (
+        lines.groupBy("product_id")
+        .agg(F.count("*").alias("n_lines"))
+        .join(catalog, "product_id")
+        .groupBy("category")
+        .agg(F.sum(n_lines).alias("n_lines"))
+        .withColumn("line_share", n_lines / F.sum(n_lines).over(Window.partitionBy()))
+    )
+
+
+def category_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Encode each category by its share of the feature window's lines, one number for many names."""
+    lines = sold_lines(spark, data_dir, settings.feature_window)
+    return share_by_category(lines, categorised_products(spark, data_dir))
+
+
 def build_features(
     spark: SparkSession,
     data_dir: str,
@@ -381,17 +406,6 @@ def build_features(
     payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(
         f"{data_dir}/order_payments.parquet"
     )
-    category_shares = (
-        lines.groupBy("product_id")
-        .agg(F.count("*").alias("n_lines"))
-        .join(catalog, "product_id")
-        .groupBy("category")
-        .agg(F.sum("n_lines").alias("n_lines"))
-        .select(
-            "category",
-            (F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy())).alias("line_share"),
-        )
-    )
 
     def locate() -> tuple[DataFrame, DataFrame]:
         centroids = zip_centroids(spark, data_dir).checkpoint()
@@ -402,7 +416,7 @@ def build_features(
         lambda: describe_products(lines, catalog).checkpoint(),
         lambda: describe_customers(lines, catalog, payments, settings).checkpoint(),
         lambda: describe_sellers(lines, sellers).checkpoint(),
-        category_shares.checkpoint,
+        share_by_category(lines, catalog).checkpoint,
         locate,
     )
     return Features(customers, products, active_sellers, shares, homes, centroids, fills)

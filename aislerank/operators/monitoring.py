@@ -36,14 +36,12 @@ def week_start(moment: str) -> Column:
     return F.trunc(F.to_date(moment), "week")
 
 
-def route_share_drift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Compare each week's routing shares with those of the holdout buyers, to spot a changed mix."""
-    log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
-    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
+def routing_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the holdout buyers on each route: the baseline that live routing is watched against.
 
-    # The baseline needs the routes only, not the lists behind them.
+    This needs the routes only, so none of the lists behind them is scored.
+    """
+    products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     lines = (
         buyer_lines(spark, data_dir, settings.feature_window)
         .join(products, "product_id", "left_semi")
@@ -51,17 +49,30 @@ def route_share_drift(
         .checkpoint()
     )
     history = lines.select("customer_unique_id", "product_id").dropna().distinct()
-    buyers = purchases_in(spark, data_dir, settings.holdout_window).select("customer_unique_id").distinct()
     lists = best_sellers(lines, count_buyers(history, products), settings)
-    routes = route_persons(buyers, history, customer_geo(spark, data_dir), lists)
-    served_as = F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
-    baseline = (
-        routes.where(F.lit(not products.isEmpty()))
-        .groupBy(served_as.alias("route"))
-        .count()
-        .select("route", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("baseline_share"))
+    purchases = purchases_in(spark, data_dir, settings.holdout_window)
+    buyers = purchases.select("customer_unique_id").distinct()
+
+    n_persons = F.col("n_persons")
+    return (
+        route_persons(buyers, history, customer_geo(spark, data_dir), lists)
+        # With an empty catalog nobody is served on any route.
+        .where(F.lit(not products.isEmpty()))
+        .groupBy("route")
+        .agg(F.count("*").alias("n_persons"))
+        .withColumn("share", n_persons / F.sum(n_persons).over(Window.partitionBy()))
     )
 
+
+def route_share_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare each week's routing shares with the offline ones, to notice a changed customer mix."""
+    log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
+    served_as = F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
+    baseline = routing_share(spark, data_dir, settings).select(
+        served_as.alias("route"), F.col("share").alias("baseline_share")
+    )
     counts = (
         log.where((F.col("http_status") == 200) & F.col("route").isNotNull())
         .select("request_id", week_start("served_at").alias("week_start"), "route")

@@ -234,6 +234,24 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the persons by their number of orders, which shows how many can be personalised for."""
+    orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    # T orders make fewer than sqrt(2T) different counts, which bounds the unpartitioned windows.
+    n_persons = F.col("n_persons")
+    total = F.sum(n_persons).over(Window.partitionBy())
+    this_many_or_more = F.sum(n_persons).over(Window.orderBy(F.desc("n_orders")))
+    return (
+        orders.join(customers, "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(F.count("*").alias("n_orders"))
+        .groupBy("n_orders")
+        .agg(F.count("*").alias("n_persons"))
+        .withColumns({"share": n_persons / total, "share_at_least": this_many_or_more / total})
+    )
+
+
 def data_overview_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislerank.functions.concurrency import run_concurrently
+from aislerank.functions.concurrency import run_concurrently, spread_over_cores
 from aislerank.functions.geography import REGION_SLUGS, great_circle_km
 from aislerank.functions.joins import cut_into_tiles
 from aislerank.operators.candidates import Candidates, Retrieval, build_retrieval, retrieve
@@ -216,15 +216,12 @@ def candidate_matrix(candidates: Candidates, features: Features) -> DataFrame:
     Most persons share one of six lists. Those lists get their product features first and are then
     broadcast, so the bulk of the pairs is never shuffled and best sellers skew no join.
     """
-    context = candidates.routes.sparkSession.sparkContext
     products, persons = run_concurrently(
         candidates.routes.sparkSession,
         _product_side(features).checkpoint,
-        # Each person is about to become a whole list, so spread them over all cores.
-        candidates.routes.join(_customer_side(features), "customer_unique_id", "left")
-        .repartition(context.defaultParallelism, "customer_unique_id")
-        .checkpoint,
+        candidates.routes.join(_customer_side(features), "customer_unique_id", "left").checkpoint,
     )
+    persons = spread_over_cores(persons, ["customer_unique_id"])
     shared = products.join(F.broadcast(candidates.shared), "product_id")
     cold = persons.join(F.broadcast(shared), "list_name").withColumn("cf_signal", F.lit(0.0))
     warm = persons.join(candidates.personal.join(products, "product_id"), "customer_unique_id")

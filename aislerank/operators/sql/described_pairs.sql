@@ -3,11 +3,6 @@ WITH pairs AS (
     SELECT * FROM logged_pairs
     UNION
     SELECT customer_unique_id, product_id FROM routed_candidates
-), shares AS (
-    SELECT category, count(*) / sum(count(*)) OVER () AS share
-    FROM feature_lines
-    WHERE category IS NOT NULL
-    GROUP BY 1
 )
 SELECT pairs.customer_unique_id, pairs.product_id,
        coalesce(c.frequency, 0)::DOUBLE AS c_frequency,
@@ -39,7 +34,7 @@ SELECT pairs.customer_unique_id, pairs.product_id,
        (c.frequency IS NOT NULL)::DOUBLE AS has_history,
        coalesce(x.cf, 0) AS cf_signal,
        if(x.cf > 0, 1, 0)::DOUBLE AS has_cf_signal,
-       coalesce(shares.share, 0) AS p_category_freq,
+       coalesce(shares.line_share, 0) AS p_category_freq,
        if(g.region = 'Center-West', 1, 0)::DOUBLE AS region_center_west,
        if(g.region = 'North', 1, 0)::DOUBLE AS region_north,
        if(g.region = 'Northeast', 1, 0)::DOUBLE AS region_northeast,
@@ -55,6 +50,6 @@ LEFT JOIN product_features p ON p.product_id = pairs.product_id
 LEFT JOIN seller_features s ON s.seller_id = p.main_seller_id
 LEFT JOIN geo_centroids a ON a.zip_code_prefix = g.zip_code_prefix
 LEFT JOIN geo_centroids b ON b.zip_code_prefix = s.seller_zip_code_prefix
-LEFT JOIN shares ON shares.category = coalesce(p.category, 'unknown')
+LEFT JOIN category_shares shares ON shares.category = coalesce(p.category, 'unknown')
 LEFT JOIN (SELECT * FROM copurchase_scores WHERE basis = 'feature') x
     ON x.customer_unique_id = pairs.customer_unique_id AND x.product_id = pairs.product_id

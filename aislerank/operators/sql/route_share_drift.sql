@@ -1,9 +1,5 @@
 WITH baseline AS (
-    SELECT if(route = 'hybrid_only', 'two_stage', route) AS route,
-           count(*) / sum(count(*)) OVER () AS share
-    FROM candidate_lists
-    WHERE stage1_rank = 0
-    GROUP BY 1
+    SELECT if(route = 'hybrid_only', 'two_stage', route) AS route, share FROM routing_share
 ), listed AS (
     SELECT DISTINCT week_start,
            unnest([route, 'two_stage', 'regional_popularity', 'global_popularity']) AS route
