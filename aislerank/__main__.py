@@ -72,7 +72,9 @@ def find_jobs() -> dict[str, Callable]:
             parameters = inspect.signature(function).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and required[:1] == ["spark"] and all(p.endswith("_dir") for p in required[1:]):
+            if is_own and required[:1] == ["spark"] and all(
+                p.endswith("_dir") for p in required[1:]
+            ):
                 found[name] = function
     return found
 
@@ -82,13 +84,19 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
-        command.add_argument("--result", help="write the rows here as Parquet instead of showing them")
+        command.add_argument(
+            "--result", help="write the rows here as Parquet instead of showing them"
+        )
         for parameter in inspect.signature(job).parameters.values():
             option = "--" + parameter.name.replace("_", "-")
             if parameter.annotation is bool:
-                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+                command.add_argument(
+                    option, action=argparse.BooleanOptionalAction, default=parameter.default
+                )
             elif parameter.annotation in CONVERTERS:
                 command.add_argument(
                     option,

@@ -57,7 +57,9 @@ def score_curve(scored: DataFrame, keys: list[str]) -> DataFrame:
     counts = scored.groupBy(*keys, F.round("score", TIE_DECIMALS).alias("score")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
     )
-    return running_totals(counts.withColumn("depth", -F.col("score")), keys, ["depth"], ["pos", "neg"])
+    return running_totals(
+        counts.withColumn("depth", -F.col("score")), keys, ["depth"], ["pos", "neg"]
+    )
 
 
 def score_metrics(scored: DataFrame, keys: list[str], threshold: float) -> DataFrame:
@@ -92,7 +94,9 @@ def score_metrics(scored: DataFrame, keys: list[str], threshold: float) -> DataF
         "true_pos",
         F.try_divide("ordered_pairs", n_pos.cast("double") * n_neg).alias("roc_auc"),
         F.try_divide("precisions", n_pos).alias("average_precision"),
-        F.coalesce(F.try_divide(2 * true_pos, true_pos + false_pos + n_pos), F.lit(0.0)).alias("f1"),
+        F.coalesce(F.try_divide(2 * true_pos, true_pos + false_pos + n_pos), F.lit(0.0)).alias(
+            "f1"
+        ),
         ((tpr + 1 - F.try_divide(false_pos, n_neg)) / 2).alias("balanced_accuracy"),
         F.try_divide(true_pos + false_pos, n_pos + n_neg).alias("selection_rate"),
         tpr.alias("tpr"),

@@ -34,7 +34,10 @@ def running_totals(
         .select(
             *keys,
             "slice",
-            *[(F.sum(w).over(group.orderBy("slice")) - F.col(w)).alias(f"{w}_skip") for w in weights],
+            *[
+                (F.sum(w).over(group.orderBy("slice")) - F.col(w)).alias(f"{w}_skip")
+                for w in weights
+            ],
             *[F.sum(w).over(group).alias(f"{w}_total") for w in weights],
         )
     )

@@ -90,7 +90,9 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
     # Of any number of identical listings, only the k smallest ids can ever be listed.
     copies = Window.partitionBy("category", "category_weight", "vector").orderBy("product_id")
     squared_length = F.aggregate("vector", F.col("category_weight") ** 2, lambda s, x: s + x * x)
-    orthant = F.aggregate(F.slice("vector", 1, 12), F.lit(0), lambda s, x: 2 * s + (x > 0).cast("int"))
+    orthant = F.aggregate(
+        F.slice("vector", 1, 12), F.lit(0), lambda s, x: 2 * s + (x > 0).cast("int")
+    )
     located = (
         products.withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k)
@@ -103,12 +105,14 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
         )
     )
     # This order keeps similar products together, and cutting it by position bounds every block.
-    blocks = running_totals(
-        located, ["category"], ["magnitude", "orthant", "lead", "product_id"], ["n"]
-    ).select(*products.columns, F.floor(F.col("n_before") / (cell_size * CELLS_PER_BLOCK)).alias("block"))
+    order = ["magnitude", "orthant", "lead", "product_id"]
+    block_number = F.floor(F.col("n_before") / (cell_size * CELLS_PER_BLOCK))
+    blocks = running_totals(located, ["category"], order, ["n"]).withColumn("block", block_number)
 
     def split_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("product_id").select(["product_id", "category", "category_weight", "vector"])
+        block = block.sort_by("product_id").select(
+            ["product_id", "category", "category_weight", "vector"]
+        )
         points = np.column_stack([block["category_weight"].to_numpy(), to_matrix(block["vector"])])
         lengths = np.linalg.norm(points, axis=1)
         directions = points / np.maximum(lengths, 1e-300)[:, None]
@@ -150,7 +154,9 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
     )
 
 
-def _choose_cells(queries: DataFrame, cones: Broadcast, k: int, aperture: float | None) -> DataFrame:
+def _choose_cells(
+    queries: DataFrame, cones: Broadcast, k: int, aperture: float | None
+) -> DataFrame:
     """Copy each query once per `cell` to visit.
 
     These are its most promising cells, enough of them for 4k products. Given an aperture, they are

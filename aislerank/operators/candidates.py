@@ -230,7 +230,11 @@ def choose_anchors(baskets: DataFrame, similarity: DataFrame) -> DataFrame:
         F.max("similarity").alias("strongest"),
     )
     widest = F.struct(
-        "n_neighbours", F.col("product_id").alias("anchor"), "anchor_squares", "weakest", "strongest"
+        "n_neighbours",
+        F.col("product_id").alias("anchor"),
+        "anchor_squares",
+        "weakest",
+        "strongest",
     )
     return (
         baskets.join(neighbourhoods, "product_id")
@@ -362,7 +366,10 @@ def content_tastes(baskets: DataFrame, vectors: DataFrame) -> DataFrame:
     return (
         baskets.join(vectors, "product_id")
         .groupBy("profile", "category")
-        .agg(F.count("*").alias("n"), *[F.sum(w).alias(w) for w in ["w_category", *ATTRIBUTE_WEIGHTS]])
+        .agg(
+            F.count("*").alias("n"),
+            *[F.sum(w).alias(w) for w in ["w_category", *ATTRIBUTE_WEIGHTS]],
+        )
         .groupBy("profile")
         .agg(
             n.alias("n"),
@@ -428,7 +435,9 @@ def content_moments(tastes: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
     taste, affinity = F.col("vector"), F.col("affinity")
-    weighted = F.transform(F.lit(product_sums).cast("array<array<double>>"), lambda r: _dot(r, taste))
+    weighted = F.transform(
+        F.lit(product_sums).cast("array<array<double>>"), lambda r: _dot(r, taste)
+    )
     cross_term = 2 * affinity * _dot(taste, F.col("cross_sums"))
     return (
         tastes.select(
@@ -454,7 +463,8 @@ def _standardiser(total: Column, squares: Column, n_products: int) -> Column:
     mean, mean_square = total / n_products, squares / n_products
     variance = mean_square - mean**2
     return F.when(
-        variance > 1e-12 * mean_square, F.struct(mean.alias("mean"), F.sqrt(variance).alias("scale"))
+        variance > 1e-12 * mean_square,
+        F.struct(mean.alias("mean"), F.sqrt(variance).alias("scale")),
     ).otherwise(F.struct(F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale")))
 
 

@@ -51,6 +51,8 @@ DEPENDENCE_STEPS = 100
 N_INDIVIDUAL_CURVES = 200
 SHAPLEY_CELLS_PER_STEP = 2**19
 
+STORED_CACHE = f"{schemas.EXPLANATION_CACHE}, first_written_at timestamp_ntz"
+
 PROMPT = """An online marketplace shows a product to %s.
 
 About the product:
@@ -62,9 +64,10 @@ About the product:
 What weighed most in choosing it, strongest first:
 %s
 
-Tell the shopper, as "you", why they see this product. Answer with one sentence under 35 words and \
-nothing else. Use only the facts above, in everyday words: no scores, and no talk of how the choice \
-was computed. Mention something that pulled the product down only if you can put it honestly."""
+Tell the shopper, as "you", why they see this product.
+Answer with one sentence under 35 words and nothing else.
+Use only the facts above, in everyday words: no scores, and no talk of how the choice was computed.
+Mention something that pulled the product down only if you can put it honestly."""
 
 
 # Contributions under the saved ranker
@@ -100,9 +103,13 @@ def global_attribution(
 ) -> DataFrame:
     """Rank the features by how far they move the scores of all holdout candidates."""
     test = run_backtest(spark, data_dir, settings)
-    earned = test.matrix.select(*[points.alias(name) for name, points in test.ranker.points().items()])
+    earned = test.matrix.select(
+        *[points.alias(name) for name, points in test.ranker.points().items()]
+    )
     # A feature earns one of a few values, so counting those takes the only pass over the pairs.
-    counts = earned.unpivot([], earned.columns, "feature", "points").groupBy("feature", "points").count()
+    counts = (
+        earned.unpivot([], earned.columns, "feature", "points").groupBy("feature", "points").count()
+    )
     per_feature, points, n = Window.partitionBy("feature"), F.col("points"), F.col("count")
     mean = F.sum(points * F.col("share")).over(per_feature)
     by_importance = Window.orderBy(
@@ -113,7 +120,11 @@ def global_attribution(
         counts.withColumn("share", n / F.sum(n).over(per_feature))
         .withColumn("mean_points", mean)
         .groupBy("feature", "mean_points")
-        .agg(F.sum(F.abs(points - F.col("mean_points")) * F.col("share")).alias("mean_abs_contribution"))
+        .agg(
+            F.sum(F.abs(points - F.col("mean_points")) * F.col("share")).alias(
+                "mean_abs_contribution"
+            )
+        )
         .withColumn("importance_rank", F.row_number().over(by_importance))
     )
 
@@ -137,7 +148,13 @@ def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
         test.ranker.score(test.matrix.join(F.broadcast(cases), "customer_unique_id"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
-        .select("case_name", "customer_unique_id", "product_id", "score", F.inline(_signals(test.ranker, means)))
+        .select(
+            "case_name",
+            "customer_unique_id",
+            "product_id",
+            "score",
+            F.inline(_signals(test.ranker, means)),
+        )
         .select(
             "case_name",
             "feature",
@@ -166,9 +183,12 @@ def strongest_signals(test: Backtest) -> DataFrame:
         return F.struct(weakness.alias("weakness"), signal.alias("signal"))
 
     def in_words(signal: Column) -> Column:
-        name, value, contribution = signal["feature"], signal["feature_value"], signal["contribution"]
+        name, value = signal["feature"], signal["feature_value"]
+        contribution = signal["contribution"]
         gloss = F.coalesce(
-            F.when(name.isin(REGION_FEATURES) & (F.col("region") == "unknown"), UNKNOWN_REGION_GLOSS),
+            F.when(
+                name.isin(REGION_FEATURES) & (F.col("region") == "unknown"), UNKNOWN_REGION_GLOSS
+            ),
             F.when(value <= 0, F.get(absent_glosses, signal["place"])),
             F.get(glosses, signal["place"]),
         )
@@ -187,17 +207,32 @@ def strongest_signals(test: Backtest) -> DataFrame:
         ranker.score(test.matrix)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= N_EXPLAINED)
-        .select("customer_unique_id", "product_id", "route", "region", _signals(ranker, means).alias("signals"))
+        .select(
+            "customer_unique_id",
+            "product_id",
+            "route",
+            "region",
+            _signals(ranker, means).alias("signals"),
+        )
         .withColumn("signals", F.transform(strongest, in_words))
     )
 
 
-def top_attributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_attributions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Name the five strongest signals behind each holdout buyer's top three recommendations."""
     return (
         strongest_signals(run_backtest(spark, data_dir, settings))
-        .select("customer_unique_id", "product_id", F.posexplode("signals").alias("place", "signal"))
-        .select("customer_unique_id", "product_id", (F.col("place") + 1).alias("signal_rank"), "signal.*")
+        .select(
+            "customer_unique_id", "product_id", F.posexplode("signals").alias("place", "signal")
+        )
+        .select(
+            "customer_unique_id",
+            "product_id",
+            (F.col("place") + 1).alias("signal_rank"),
+            "signal.*",
+        )
     )
 
 
@@ -217,7 +252,10 @@ def partial_dependence(
             "customer_unique_id",
             "product_id",
             *DEPENDENCE_FEATURES,
-            *[(F.col("margin") - earned.get(name, 0.0)).alias(f"{name}_rest") for name in DEPENDENCE_FEATURES],
+            *[
+                (F.col("margin") - earned.get(name, 0.0)).alias(f"{name}_rest")
+                for name in DEPENDENCE_FEATURES
+            ],
         )
         .checkpoint()
     )
@@ -230,7 +268,9 @@ def partial_dependence(
         for step in range(DEPENDENCE_STEPS if low is not None else 0):
             value = low + step / (DEPENDENCE_STEPS - 1) * (high - low)
             grid.append((name, step, value, points[bisect.bisect_right(cuts, value)]))
-    steps = F.broadcast(spark.createDataFrame(grid, "feature string, step int, grid_value double, points double"))
+    steps = F.broadcast(
+        spark.createDataFrame(grid, "feature string, step int, grid_value double, points double")
+    )
 
     trials = [
         F.struct(
@@ -276,7 +316,9 @@ def _leaf_paths(model: TreeRanker, training_pairs: DataFrame) -> dict[str, np.nd
             matrix = to_matrix(batch["vector"])
             for number, tree in enumerate(unpack_trees(trees)):
                 leaves, counts = np.unique(find_leaves(tree, matrix), return_counts=True)
-                yield pa.record_batch({"tree": np.full(len(leaves), number), "node": leaves, "n": counts})
+                yield pa.record_batch(
+                    {"tree": np.full(len(leaves), number), "node": leaves, "n": counts}
+                )
 
     counts = (
         training_pairs.select(F.array(model.features).alias("vector"))
@@ -309,7 +351,13 @@ def _leaf_paths(model: TreeRanker, training_pairs: DataFrame) -> dict[str, np.nd
     depth = max(1, *map(len, paths))
     padded = np.array([path + [(0, -np.inf, np.inf, 1.0)] * (depth - len(path)) for path in paths])
     feature, low, high, share = padded.T
-    return {"value": np.array(values), "feature": feature.astype(int), "low": low, "high": high, "share": share}
+    return {
+        "value": np.array(values),
+        "feature": feature.astype(int),
+        "low": low,
+        "high": high,
+        "share": share,
+    }
 
 
 def shapley_values(pairs: DataFrame, model: TreeRanker, training_pairs: DataFrame) -> DataFrame:
@@ -337,7 +385,9 @@ def shapley_values(pairs: DataFrame, model: TreeRanker, training_pairs: DataFram
             for point, weight in zip((points + 1) / 2, weights / 2):
                 factors = share + point * effect
                 integral = integral + weight * factors.prod(axis=1, keepdims=True) / factors
-            parts.append((leaves["value"] * effect * integral).reshape(len(values), -1) @ to_features)
+            parts.append(
+                (leaves["value"] * effect * integral).reshape(len(values), -1) @ to_features
+            )
         return from_matrix(np.vstack(parts))
 
     return pairs.withColumns(
@@ -389,14 +439,17 @@ def boosted_attributions(
 
 def build_prompts(test: Backtest) -> DataFrame:
     """A prompt for each top recommendation, with the facts that went into it. It holds no ids."""
-    habits = test.features.customer_features.select("customer_unique_id", "frequency", "preferred_category")
+    habits = test.features.customer_features.select(
+        "customer_unique_id", "frequency", "preferred_category"
+    )
     context = F.struct(
         "category", F.col("median_price_w").alias("price_brl"), "popularity", "review_mean"
     )
     products = test.features.product_features.select("product_id", context.alias("context"))
 
     taste = F.when(
-        F.col("preferred_category") != "", F.format_string(", mostly in the '%s' category", "preferred_category")
+        F.col("preferred_category") != "",
+        F.format_string(", mostly in the '%s' category", "preferred_category"),
     ).otherwise("")
     shopper = (
         F.when(
@@ -406,7 +459,8 @@ def build_prompts(test: Backtest) -> DataFrame:
         .when(
             F.col("route") == "regional_popularity",
             F.format_string(
-                "a customer from the %s region with no purchase history in the training window", "region"
+                "a customer from the %s region with no purchase history in the training window",
+                "region",
             ),
         )
         .otherwise("a first-time visitor with no purchase history")
@@ -434,7 +488,9 @@ def build_prompts(test: Backtest) -> DataFrame:
         strongest_signals(test)
         .join(habits, "customer_unique_id", "left")
         .join(products, "product_id")
-        .withColumns({"shopper": shopper, "signal_lines": F.array_join(F.transform("signals", line), "\n")})
+        .withColumns(
+            {"shopper": shopper, "signal_lines": F.array_join(F.transform("signals", line), "\n")}
+        )
         .withColumn("prompt", prompt)
     )
 
@@ -468,15 +524,13 @@ def read_cache_log(spark: SparkSession, path: str) -> DataFrame:
     Explanations are an extra, so their cache must never stop recommendations.
     """
     try:
-        return latest_entries(spark.read.schema(schemas.EXPLANATION_CACHE).parquet(path)).checkpoint()
+        writes = spark.read.schema(schemas.EXPLANATION_CACHE).parquet(path)
+        return latest_entries(writes).checkpoint()
     except (PySparkException, Py4JJavaError) as error:
         log.warning("treating the explanation cache as empty: %s", str(error).partition("\n")[0])
         return latest_entries(spark.createDataFrame([], schemas.EXPLANATION_CACHE))
 
 
-STORED_CACHE = f"{schemas.EXPLANATION_CACHE}, first_written_at timestamp_ntz"
-
-
 def explanation_cache_merge(
     spark: SparkSession,
     data_dir: str,
@@ -489,7 +543,9 @@ def explanation_cache_merge(
     key's `outcome` tells whether the batches 'kept', 'updated' or 'inserted' it.
     """
     output_dir = output_dir or new_run_directory(spark, "explanation_cache")
-    writes = spark.read.schema(schemas.EXPLANATION_CACHE).parquet(f"{data_dir}/explanation_cache.parquet")
+    writes = spark.read.schema(schemas.EXPLANATION_CACHE).parquet(
+        f"{data_dir}/explanation_cache.parquet"
+    )
     cache = KeyedTable(spark, f"{output_dir}/explanation_cache", STORED_CACHE, ("cache_key",))
     cache.merge(latest_entries(writes.where(F.col("written_at") < merge_from)), latest_entries)
 
@@ -504,7 +560,14 @@ def explanation_cache_merge(
         .otherwise("inserted")
     )
     return cache.read().select(
-        "cache_key", "written_at", "explanation", "model", "route", "signals", "context.*", outcome.alias("outcome")
+        "cache_key",
+        "written_at",
+        "explanation",
+        "model",
+        "route",
+        "signals",
+        "context.*",
+        outcome.alias("outcome"),
     )
 
 
@@ -526,9 +589,15 @@ class ChatWriter:
     timeout_seconds: float = 30.0
 
     def __call__(self, prompt: str) -> str:
-        body = {"model": self.model, "max_tokens": 120, "messages": [{"role": "user", "content": prompt}]}
+        body = {
+            "model": self.model,
+            "max_tokens": 120,
+            "messages": [{"role": "user", "content": prompt}],
+        }
         request = urllib.request.Request(
-            self.url, json.dumps(body).encode(), {"Content-Type": "application/json", **self.headers}
+            self.url,
+            json.dumps(body).encode(),
+            {"Content-Type": "application/json", **self.headers},
         )
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
@@ -587,9 +656,13 @@ def explanation_sentences(
     test, _ = run_concurrently(
         spark,
         lambda: run_backtest(spark, data_dir, settings),
-        lambda: cache.merge(read_cache_log(spark, f"{data_dir}/explanation_cache.parquet"), latest_entries),
+        lambda: cache.merge(
+            read_cache_log(spark, f"{data_dir}/explanation_cache.parquet"), latest_entries
+        ),
+    )
+    cached = cache.read().select(
+        "cache_key", "explanation", F.lit("cache").alias("explanation_source")
     )
-    cached = cache.read().select("cache_key", "explanation", F.lit("cache").alias("explanation_source"))
     items = (
         build_prompts(test)
         .withColumn("cache_key", F.concat_ws(":", "customer_unique_id", "product_id"))
@@ -608,7 +681,9 @@ def explanation_sentences(
         F.localtimestamp().alias("written_at"),
         "explanation",
         F.lit(writer.model).alias("model"),
-        F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route")).alias("route"),
+        F.when(F.col("route") == "hybrid_only", "two_stage")
+        .otherwise(F.col("route"))
+        .alias("route"),
         F.col("signals.note").alias("signals"),
         "context",
     )

@@ -26,7 +26,13 @@ N_TOP_CATEGORIES = 20
 N_MIXED_CATEGORIES = 10
 N_STRONGEST_PAIRS = 8
 
-COHORT_COLUMNS = ["monetary", "avg_order_value", "median_item_price", "avg_review_given", "avg_installments"]
+COHORT_COLUMNS = [
+    "monetary",
+    "avg_order_value",
+    "median_item_price",
+    "avg_review_given",
+    "avg_installments",
+]
 PCA_COLUMNS = [
     "popularity",
     "median_price_w",
@@ -65,11 +71,18 @@ def outlier_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         .join(products, "product_id", "left_semi")
         .select(F.lit("product_price").alias("measure"), F.col("quantiles")[0].alias("value"))
     )
-    counts = _order_measures(spark, data_dir).unionByName(product_prices).groupBy("measure", "value").count()
+    counts = (
+        _order_measures(spark, data_dir)
+        .unionByName(product_prices)
+        .groupBy("measure", "value")
+        .count()
+    )
     counts = counts.checkpoint()
 
     q25, median, q75, p99 = (F.col("quantiles")[place] for place in range(4))
-    limits = exact_quantiles(counts, ["measure"], "value", [0.25, 0.5, 0.75, 0.99], weight="count").select(
+    limits = exact_quantiles(
+        counts, ["measure"], "value", [0.25, 0.5, 0.75, 0.99], weight="count"
+    ).select(
         "measure",
         q25.alias("q25"),
         median.alias("median_value"),
@@ -134,7 +147,9 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("n_units"))
         .orderBy(best_first)
         .limit(N_TOP_CATEGORIES)
-        .select(F.row_number().over(Window.orderBy(best_first)).alias("rank"), "category", "n_units")
+        .select(
+            F.row_number().over(Window.orderBy(best_first)).alias("rank"), "category", "n_units"
+        )
     )
 
 
@@ -171,9 +186,13 @@ def delivery_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeat_vs_oneshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeat_vs_oneshot(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare how repeat buyers and one-time buyers of the feature window spend, pay and review."""
-    payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(f"{data_dir}/order_payments.parquet")
+    payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(
+        f"{data_dir}/order_payments.parquet"
+    )
     n_persons = F.col("n_persons")
     return (
         buying_habits(feature_lines(spark, data_dir, settings), payments, settings)
@@ -188,7 +207,9 @@ def repeat_vs_oneshot(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
-def category_region_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_region_mix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show whether regions differ in taste: each one's shares over the ten largest categories."""
     slugs, n = list(REGION_SLUGS.values()), F.col("count")
     return (
@@ -199,7 +220,10 @@ def category_region_mix(spark: SparkSession, data_dir: str, settings: Settings =
         .groupBy("category")
         .agg(
             F.sum(n).alias("n_lines"),
-            *[F.sum(F.when(F.col("region") == region, n)).alias(slug) for region, slug in REGION_SLUGS.items()],
+            *[
+                F.sum(F.when(F.col("region") == region, n)).alias(slug)
+                for region, slug in REGION_SLUGS.items()
+            ],
         )
         .orderBy(F.desc("n_lines"), "category")
         .limit(N_MIXED_CATEGORIES)
@@ -208,10 +232,14 @@ def category_region_mix(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def feature_describe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_describe(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Summarise the customer features, and the shipping distance of the logged pairs."""
     pairs, features = logged_pair_matrix(spark, data_dir, settings)
-    habits = features.customer_features.select(*[F.col(name).cast("double") for name in CUSTOMER_COLUMNS])
+    habits = features.customer_features.select(
+        *[F.col(name).cast("double") for name in CUSTOMER_COLUMNS]
+    )
     values = (
         habits.unpivot([], CUSTOMER_COLUMNS, "feature", "value")
         .unionByName(pairs.unpivot([], ["distance_km"], "feature", "value"))
@@ -235,14 +263,17 @@ def feature_describe(spark: SparkSession, data_dir: str, settings: Settings = DE
             "mean",
             "std",
             "min_value",
-            *[F.col("quantiles")[place].alias(name) for place, name in enumerate(["q25", "q50", "q75"])],
+            *[
+                F.col("quantiles")[place].alias(name)
+                for place, name in enumerate(["q25", "q50", "q75"])
+            ],
             "max_value",
         )
     )
 
 
 def _standardised_vectors(frame: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
-    """A `vector` per row of the columns that vary, standardised with nulls at 0, and their names."""
+    """A `vector` of the columns that vary, standardised with nulls at 0, and their names."""
     scales = frame.agg(
         *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns]
     ).first()
@@ -255,14 +286,21 @@ def _standardised_vectors(frame: DataFrame, columns: list[str]) -> tuple[DataFra
     return assembler.transform(frame.withColumns(standardised)).select("vector"), list(standardised)
 
 
-def feature_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find redundant ranking features: every pair's correlation, with the strongest marked."""
     pairs, _ = logged_pair_matrix(spark, data_dir, settings)
-    vectors, varying = _standardised_vectors(pairs.select(PAIR_FEATURES).checkpoint(), PAIR_FEATURES)
+    vectors, varying = _standardised_vectors(
+        pairs.select(PAIR_FEATURES).checkpoint(), PAIR_FEATURES
+    )
     found = {}
     if varying:
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
-        found = {(a, b): float(matrix[i, j]) for (i, a), (j, b) in itertools.combinations(enumerate(varying), 2)}
+        found = {
+            (a, b): float(matrix[i, j])
+            for (i, a), (j, b) in itertools.combinations(enumerate(varying), 2)
+        }
     strongest = sorted(found, key=lambda pair: (-round(abs(found[pair]), TIE_DECIMALS), pair))
     return spark.createDataFrame(
         [
@@ -273,17 +311,23 @@ def feature_correlation(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def product_pca_scree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_pca_scree(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how redundant the product features are: the variance of each principal component."""
     products = product_features(spark, data_dir, settings).select(PCA_COLUMNS).checkpoint()
     vectors, varying = _standardised_vectors(products, PCA_COLUMNS)
     rows = []
     if varying:
         model = PCA(k=len(varying), inputCol="vector", outputCol="components").fit(vectors)
-        ratios = model.explainedVariance.toArray().tolist() + [0.0] * (len(PCA_COLUMNS) - len(varying))
+        ratios = (
+            model.explainedVariance.toArray().tolist() + [0.0] * (len(PCA_COLUMNS) - len(varying))
+        )
         for component, ratio in enumerate(ratios, 1):
             before = math.fsum(ratios[: component - 1])
-            rows.append((component, ratio, before + ratio, round(before, TIE_DECIMALS) < VARIANCE_TO_KEEP))
+            rows.append(
+                (component, ratio, before + ratio, round(before, TIE_DECIMALS) < VARIANCE_TO_KEEP)
+            )
     return spark.createDataFrame(
         rows, "component int, variance_ratio double, cumulative_ratio double, needed_for_90 boolean"
     )

@@ -52,7 +52,14 @@ N_EXPLORED = 15
 N_RESERVED = 3
 LORENZ_POINTS = 100
 
-EXPOSURE_MEASURES = ["hit_10", "ndcg_10", "gini", "longtail_share", "coverage", "small_seller_share"]
+EXPOSURE_MEASURES = [
+    "hit_10",
+    "ndcg_10",
+    "gini",
+    "longtail_share",
+    "coverage",
+    "small_seller_share",
+]
 
 
 # The lists that were served
@@ -71,7 +78,13 @@ def _label_logged_lists(
         .agg(first.alias("first"))
         .join(purchases, "customer_unique_id", "left_semi")
         .join(customer_geo(spark, data_dir), "customer_unique_id", "left")
-        .select("customer_unique_id", "region", "first.request_id", "first.route", F.inline("first.shown"))
+        .select(
+            "customer_unique_id",
+            "region",
+            "first.request_id",
+            "first.route",
+            F.inline("first.shown"),
+        )
         .dropna(subset=["product_id", "score"])
         .groupBy("customer_unique_id", "product_id", "request_id", "route", "region")
         .agg(F.max("score").alias("score"))
@@ -173,7 +186,7 @@ def audit_groups(scored: DataFrame, keys: list[str], settings: Settings) -> Data
 
 
 def audit_regions(scored: DataFrame, settings: Settings) -> DataFrame:
-    """`audit_groups` by region and, if one has too few purchases, with the two northern ones merged."""
+    """`audit_groups` by region and, if one has too few purchases, with the north merged."""
     region = F.col("region")
     merged = F.when(region.isin("North", "Northeast"), "N+NE").otherwise(region)
     groups = F.explode(F.create_map(F.lit("regions"), region, F.lit("merged"), merged))
@@ -246,11 +259,15 @@ def fit_equal_tpr(scored: DataFrame) -> tuple[float, dict[str, float]]:
             "score",
             pos_so_far.alias("true_pos"),
             (F.col("neg_before") + F.col("neg")).alias("false_pos"),
-            F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step))).alias("step"),
+            F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step))).alias(
+                "step"
+            ),
         )
         .collect()
     )
-    n_pos, n_neg = scored.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    n_pos, n_neg = (
+        scored.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    )
     # Balanced accuracy rises with TP / P - FP / N. Whole numbers compare that without rounding.
     merit = dict.fromkeys(range(1, TPR_STEPS + 1), 0)
     for point in points:
@@ -260,7 +277,7 @@ def fit_equal_tpr(scored: DataFrame) -> tuple[float, dict[str, float]]:
 
 
 def equalise_tpr(fitting: DataFrame, measured: DataFrame, settings: Settings) -> DataFrame:
-    """Fit thresholds on one set of scored candidates, and show per region what they do to another."""
+    """Fit thresholds on one set of scored candidates, and show their effect on another."""
     target, thresholds = fit_equal_tpr(fitting)
     threshold = F.coalesce(
         *[F.when(F.col("region") == region, value) for region, value in thresholds.items()],
@@ -287,7 +304,9 @@ def equalise_tpr(fitting: DataFrame, measured: DataFrame, settings: Settings) ->
         overall_tpr = F.try_divide(F.sum(tp).over(all_regions), F.sum(n_pos).over(all_regions))
         overall_fpr = F.try_divide(F.sum(fp).over(all_regions), F.sum(n - n_pos).over(all_regions))
         selection.append(F.when(has_rows, (tp + fp) / n).alias(f"selection_{when}"))
-        tpr.append(F.when(has_rows & (n_pos >= MIN_GROUP_POSITIVES), tp / n_pos).alias(f"tpr_{when}"))
+        tpr.append(
+            F.when(has_rows & (n_pos >= MIN_GROUP_POSITIVES), tp / n_pos).alias(f"tpr_{when}")
+        )
         balanced.append(((overall_tpr + 1 - overall_fpr) / 2).alias(f"balanced_{when}"))
     return counts.select(
         "region", F.lit(target).alias("target_tpr"), "threshold", "n", *selection, *tpr, *balanced
@@ -297,14 +316,17 @@ def equalise_tpr(fitting: DataFrame, measured: DataFrame, settings: Settings) ->
 def equal_tpr_thresholds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit per-region thresholds that equalise the true positive rate; test them on later purchases."""
+    """Fit regional thresholds that equalise the true positive rate, and test them later."""
     fitting, test = backtest_both_windows(spark, data_dir, settings)
     scored = run_concurrently(spark, lambda: fitting.scored, lambda: test.scored)
     return equalise_tpr(*scored, settings)
 
 
 def geography_blind_audit(
-    spark: SparkSession, data_dir: str, setting: Boosting = Boosting(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    setting: Boosting = Boosting(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train the ranker with and without geography, and compare its accuracy and regional gaps."""
     data = prepare_training(spark, data_dir, settings)
@@ -461,7 +483,7 @@ def backtest_products(test: Backtest) -> DataFrame:
 
 
 def exposure_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Audit the served top tens for accuracy, and for their spread over products and small sellers."""
+    """Audit the served top tens for accuracy and for their spread over products and sellers."""
     logged, purchases, products = _logged_exposure_inputs(spark, data_dir, settings)
     slots = logged.where(F.col("rank") <= TOP_N).withColumn("variant", F.lit("served"))
     (small_share,) = products.agg(F.avg(F.col("is_small_sold").cast("int"))).first()
@@ -493,7 +515,9 @@ def lorenz_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         )
     )
     n_products = F.floor(F.col("point") * (F.col("n_catalog") - 1) / (LORENZ_POINTS - 1)) + 1
-    taken = F.least(F.greatest(F.col("n_products") - F.col("products_before"), F.lit(0)), F.col("n"))
+    taken = F.least(
+        F.greatest(F.col("n_products") - F.col("products_before"), F.lit(0)), F.col("n")
+    )
     exposure_share = F.try_divide(F.sum(taken * F.col("exposure")), F.max("total"))
     return (
         levels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(LORENZ_POINTS - 1))))
@@ -534,7 +558,7 @@ def penalise_popularity(
 def popularity_penalty_rerank(
     spark: SparkSession, data_dir: str, penalty: float = 0.4, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Re-rank each served list with a penalty on popularity, to give less known products a chance."""
+    """Re-rank each served list with a popularity penalty, to give rarer products a chance."""
     catalog = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     logged, buyers = run_concurrently(
         spark,
@@ -578,7 +602,9 @@ def draw_deeper_products(
     pools = (
         lists.where(F.col("rank") > settings.list_length)
         .groupBy("list_name")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("pool"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("pool")
+        )
         .where(F.size("pool") > n_draws)
     )
 
@@ -593,7 +619,8 @@ def draw_deeper_products(
     places = F.aggregate(steps, F.array().cast("array<int>"), draw)
     shuffled = F.sort_array(
         F.transform(
-            places, lambda place: F.struct(random_number("slot", place), F.get("pool", place).alias("id"))
+            places,
+            lambda place: F.struct(random_number("slot", place), F.get("pool", place).alias("id")),
         )
     )
     # The pools are five lists of bounded depth.
@@ -605,7 +632,11 @@ def draw_deeper_products(
 def _replace_tail(lists: DataFrame, draws: DataFrame, n_kept: int) -> DataFrame:
     """Keep the first `slot`s of the persons with draws and append those, marked `is_drawn`."""
     kept = (
-        lists.join(draws.select("customer_unique_id", F.lit(n_kept).alias("n_kept")), "customer_unique_id", "left")
+        lists.join(
+            draws.select("customer_unique_id", F.lit(n_kept).alias("n_kept")),
+            "customer_unique_id",
+            "left",
+        )
         .where(F.col("n_kept").isNull() | (F.col("slot") <= n_kept))
         .select(*lists.columns, F.lit(False).alias("is_drawn"))
     )
@@ -627,7 +658,9 @@ def exploration_candidates(
     purchases = purchases_in(spark, data_dir, settings.holdout_window)
     buyers = purchases.select("customer_unique_id").distinct()
     retrieval, candidates = first_stage(spark, data_dir, buyers, settings)
-    draws = draw_deeper_products(candidates.routes, retrieval.popularity_lists, N_EXPLORED, settings)
+    draws = draw_deeper_products(
+        candidates.routes, retrieval.popularity_lists, N_EXPLORED, settings
+    )
     lists = candidates.rows().select(
         "customer_unique_id", (F.col("stage1_rank") + 1).alias("slot"), "product_id"
     )
@@ -670,7 +703,9 @@ def reserve_slots(test: Backtest, settings: Settings) -> DataFrame:
     ranked = test.scored.where(F.col("rank") <= TOP_N).select(
         "customer_unique_id", F.col("rank").alias("slot"), "product_id"
     )
-    return _replace_tail(ranked, draws, TOP_N - N_RESERVED).withColumnRenamed("is_drawn", "is_reserved")
+    return _replace_tail(ranked, draws, TOP_N - N_RESERVED).withColumnRenamed(
+        "is_drawn", "is_reserved"
+    )
 
 
 def reserved_slots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -711,7 +746,7 @@ def mitigation_comparison(
 
 
 def cost_by_region(test: Backtest, settings: Settings) -> DataFrame:
-    """Each region's hit rate and popularity with and without reserved slots, on the same persons."""
+    """Each region's hit rate and popularity with and without reserved slots."""
     pair, is_after = ["customer_unique_id", "product_id"], F.col("is_after")
     before = test.scored.where(F.col("rank") <= TOP_N).select(*pair, F.lit(False).alias("is_after"))
     after = reserve_slots(test, settings).select(*pair, F.lit(True).alias("is_after"))

@@ -78,7 +78,11 @@ def buying_habits(lines: DataFrame, payments: DataFrame, settings: Settings) ->
         .join(installments, "order_id", "left")
     )
     recency = F.struct(
-        "order_purchase_timestamp", "order_id", "customer_state", "customer_zip_code_prefix", "region"
+        "order_purchase_timestamp",
+        "order_id",
+        "customer_state",
+        "customer_zip_code_prefix",
+        "region",
     )
     buyers = orders.groupBy("customer_unique_id").agg(
         F.count("*").alias("frequency"),
@@ -278,7 +282,9 @@ def describe_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def product_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the full feature table of the catalog, sold or not."""
     lines = (
         sold_lines(spark, data_dir, settings.feature_window)
@@ -382,7 +388,7 @@ def share_by_category(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def category_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Encode each category by its share of the feature window's lines, one number for many names."""
+    """Encode each category as one number: its share of the feature window's lines."""
     lines = sold_lines(spark, data_dir, settings.feature_window)
     return share_by_category(lines, categorised_products(spark, data_dir))
 

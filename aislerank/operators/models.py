@@ -89,10 +89,14 @@ def boosting_search(n_settings: int = 12, seed: int = 42) -> tuple[Boosting, ...
     space = itertools.product(
         [4, 6, 8], [0.03, 0.1, 0.2], [200, 400], [0.7, 0.9, 1.0], [0.7, 1.0], [1.0, 2.0, 4.0]
     )
-    return tuple(Boosting(*values) for values in random.Random(seed).sample(list(space), n_settings))
+    return tuple(
+        Boosting(*values) for values in random.Random(seed).sample(list(space), n_settings)
+    )
 
 
-LOGISTIC_GRID = tuple(Logistic(c, balanced) for c in (0.01, 0.1, 1.0, 10.0) for balanced in (False, True))
+LOGISTIC_GRID = tuple(
+    Logistic(c, balanced) for c in (0.01, 0.1, 1.0, 10.0) for balanced in (False, True)
+)
 FOREST_GRID = (Forest(8), Forest(16), Forest(None))
 BOOSTING_SEARCH = boosting_search()
 
@@ -280,7 +284,9 @@ def fit_logistic(
             trials[run] = _newton_target(trial, gradient, hessian.reshape(width, width), setting)
         if is_done.all():
             return [
-                LogisticRanker(features, coefficients, intercept, means[f].tolist(), scales[f].tolist())
+                LogisticRanker(
+                    features, coefficients, intercept, means[f].tolist(), scales[f].tolist()
+                )
                 for (_, f), (*coefficients, intercept) in zip(runs, accepted.tolist())
             ]
     raise RuntimeError(f"the logistic regressions did not converge in {MAX_NEWTON_STEPS} steps")
@@ -321,7 +327,9 @@ def _fit_trees_with_mllib(
         weight, value = F.col("impurityStats")[0], 2 * shrinkage * F.col("prediction")
 
     path = new_run_directory(spark, "mllib_trees")
-    learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows)).save(path)
+    learner.fit(
+        VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    ).save(path)
     node = F.struct(
         "id",
         F.col("split.featureIndex").alias("feature"),
@@ -378,11 +386,15 @@ def _grow_tree(
         if depth < (setting.max_depth or MAX_TREE_DEPTH):
             sums, first_cell = np.empty((2, n_tried, n_nodes * N_BINS)), node * N_BINS
             for slot, feature in enumerate(tried.T):
-                column = bins[feature[0]].take(rows) if len(tried) == 1 else bins[feature[node], rows]
+                column = (
+                    bins[feature[0]].take(rows) if len(tried) == 1 else bins[feature[node], rows]
+                )
                 cell = first_cell + column
                 sums[0, slot] = np.bincount(cell, residual, n_nodes * N_BINS)
                 sums[1, slot] = np.bincount(cell, weight, n_nodes * N_BINS)
-            left, left_mass = sums.reshape(2, n_tried, n_nodes, N_BINS).cumsum(axis=3).swapaxes(1, 2)
+            left, left_mass = (
+                sums.reshape(2, n_tried, n_nodes, N_BINS).cumsum(axis=3).swapaxes(1, 2)
+            )
             right_mass = mass - left_mass
             allowed = (left_mass >= min_weight) & (right_mass >= min_weight + ridge)
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -391,7 +403,9 @@ def _grow_tree(
 
         slot, cut = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
         nodes = np.arange(n_nodes)
-        feature, gain = np.broadcast_to(tried, (n_nodes, n_tried))[nodes, slot], gains[nodes, slot, cut]
+        feature, gain = (
+            np.broadcast_to(tried, (n_nodes, n_tried))[nodes, slot], gains[nodes, slot, cut]
+        )
         splits = gain > 1e-9
         first_child, n_made = 2 * np.cumsum(splits) - 2, n_made + n_nodes
         levels.append(
@@ -461,7 +475,9 @@ def _fit_trees_in_tasks(
     rows: DataFrame, features: list[str], setting: Forest | Boosting, seed: int
 ) -> pa.Table:
     step = FOREST_TREES_PER_TASK if isinstance(setting, Forest) else setting.n_trees
-    shares = [range(setting.n_trees)[start : start + step] for start in range(0, setting.n_trees, step)]
+    shares = [
+        range(setting.n_trees)[start : start + step] for start in range(0, setting.n_trees, step)
+    ]
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -537,7 +553,9 @@ def cross_validate(
         index, fold = runs[table["task"][0].as_py()]
         setting, left_out = grid[index], table["fold"].to_numpy() == fold
         matrix, labels = to_matrix(table["vector"]), table["label"].to_numpy()
-        trees = _grow_trees(matrix[~left_out], labels[~left_out], setting, range(setting.n_trees), seed)
+        trees = _grow_trees(
+            matrix[~left_out], labels[~left_out], setting, range(setting.n_trees), seed
+        )
         scores = _probabilities(trees, matrix[left_out], isinstance(setting, Boosting))
         yield from (
             table.select(columns)
@@ -547,5 +565,6 @@ def cross_validate(
             .to_batches()
         )
 
-    schema = "setting int, customer_unique_id string, product_id string, label int, fold int, score double"
+    schema = """setting int, customer_unique_id string, product_id string, label int, fold int,
+        score double"""
     return _copy_to_tasks(rows, features, len(runs)).mapInArrow(run_in_task, schema).checkpoint()

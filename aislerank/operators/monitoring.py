@@ -67,7 +67,7 @@ def routing_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def route_share_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare each week's routing shares with the offline ones, to notice a changed customer mix."""
+    """Compare weekly routing shares with the offline ones, to notice a changed customer mix."""
     log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
     served_as = F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
     baseline = routing_share(spark, data_dir, settings).select(
@@ -86,7 +86,11 @@ def route_share_drift(
     return (
         counts.select("*", route)
         .groupBy("week_start", F.col("listed").alias("route"))
-        .agg(F.sum(F.when(F.col("listed") == F.col("route"), F.col("count")).otherwise(0)).alias("n_requests"))
+        .agg(
+            F.sum(F.when(F.col("listed") == F.col("route"), F.col("count")).otherwise(0)).alias(
+                "n_requests"
+            )
+        )
         .withColumn("share", n_requests / F.sum(n_requests).over(Window.partitionBy("week_start")))
         .join(F.broadcast(baseline), "route", "left")
         .fillna({"baseline_share": 0.0})
@@ -116,7 +120,9 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     first_weeks = counts.groupBy("route").agg(F.min("week_start").alias("week_start"))
-    baseline = running_totals(counts.join(first_weeks, ["route", "week_start"]), ["route"], ["score"], ["n"])
+    baseline = running_totals(
+        counts.join(first_weeks, ["route", "week_start"]), ["route"], ["score"], ["n"]
+    )
     deciles = [
         F.max(F.when(PSI_BINS * F.col("n_before") < j * F.col("n_total"), F.col("score")))
         for j in range(1, PSI_BINS)
@@ -125,7 +131,9 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bin_number = F.size(F.filter("edges", lambda edge: edge < F.col("score")))
     shares = [
-        F.greatest(F.sum(F.when(F.col("bin") == number, F.col("n"))) / F.sum("n"), F.lit(MIN_BIN_SHARE))
+        F.greatest(
+            F.sum(F.when(F.col("bin") == number, F.col("n"))) / F.sum("n"), F.lit(MIN_BIN_SHARE)
+        )
         for number in range(PSI_BINS)
     ]
     expected = F.first("shares").over(Window.partitionBy("route").orderBy("week_start"))
@@ -136,7 +144,12 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("route", "week_start")
         .agg(F.sum("n").alias("n_scores"), F.array(*shares).alias("shares"))
         .withColumn("expected", expected)
-        .select("route", "week_start", "n_scores", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+        .select(
+            "route",
+            "week_start",
+            "n_scores",
+            F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"),
+        )
     )
 
 
@@ -147,7 +160,10 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (
         log.where(F.col("http_status") == 200)
         .select(
-            "request_id", "customer_unique_id", "served_at", F.slice("shown.product_id", 1, TOP_N).alias("top")
+            "request_id",
+            "customer_unique_id",
+            "served_at",
+            F.slice("shown.product_id", 1, TOP_N).alias("top"),
         )
         .distinct()
         .checkpoint()
@@ -170,9 +186,13 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     served = F.col("served_at")
     hits = (
-        requests.select("*", week_start("served_at").alias("week_start"), F.explode("top").alias("product_id"))
+        requests.select(
+            "*", week_start("served_at").alias("week_start"), F.explode("top").alias("product_id")
+        )
         .join(chances, ["customer_unique_id", "product_id", "week_start"])
-        .where((F.col("last_this_week") >= served) | (F.col("first_next_week") < served + HIT_HORIZON))
+        .where(
+            (F.col("last_this_week") >= served) | (F.col("first_next_week") < served + HIT_HORIZON)
+        )
         .groupBy("customer_unique_id")
         .agg(F.count_distinct("request_id").alias("n_hits"))
     )
@@ -187,10 +207,16 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
     overall = by_region.agg(F.lit("all").alias("region"), F.sum("n_requests"), F.sum("n_hits"))
-    return by_region.union(overall).fillna(0).withColumn("hit_rate", F.try_divide("n_hits", "n_requests"))
+    return (
+        by_region.union(overall)
+        .fillna(0)
+        .withColumn("hit_rate", F.try_divide("n_hits", "n_requests"))
+    )
 
 
-def monthly_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track how concentrated exposure is month by month, where feedback loops show up first."""
     log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
     catalog = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
@@ -221,10 +247,15 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each day's share of server errors and its exact 95th percentile of latency."""
     log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
     counts = (
-        log.select("request_id", F.to_date("served_at").alias("served_day"), "http_status", "latency_ms")
+        log.select(
+            "request_id", F.to_date("served_at").alias("served_day"), "http_status", "latency_ms"
+        )
         .distinct()
         .groupBy("served_day", "latency_ms")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("http_status").between(500, 599)).alias("n_errors"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("http_status").between(500, 599)).alias("n_errors"),
+        )
         .checkpoint()
     )
     latencies = exact_quantiles(counts, ["served_day"], "latency_ms", [0.95], weight="n")

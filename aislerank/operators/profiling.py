@@ -1,4 +1,4 @@
-"""Profile the raw tables as they are: sizes, keys, columns and the marketplace's headline figures."""
+"""Profile the raw tables as they are: sizes, keys, columns and headline figures."""
 
 import functools
 import json
@@ -50,7 +50,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each key and reference that later jobs rely on, without stopping."""
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
-    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
     items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
@@ -70,7 +72,10 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
             items.groupBy("order_id").count().join(orders, "order_id", "left_anti").agg(F.sum(n))
         ),
         "items_without_product": (
-            items.groupBy("product_id").count().join(products, "product_id", "left_anti").agg(F.sum(n))
+            items.groupBy("product_id")
+            .count()
+            .join(products, "product_id", "left_anti")
+            .agg(F.sum(n))
         ),
     }
     results = [
@@ -105,10 +110,14 @@ def _all_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
                     (value if is_numeric else F.lit(None)).cast("double").alias("number"),
                 )
             )
-            columns.append((name, field.name, not is_numeric and field.name not in FREE_TEXT_COLUMNS))
+            columns.append(
+                (name, field.name, not is_numeric and field.name not in FREE_TEXT_COLUMNS)
+            )
         cells.append(table.select(F.lit(name).alias("table_name"), F.inline(F.array(*parts))))
     return (
-        spark.createDataFrame(columns, "table_name string, column_name string, is_quotable boolean"),
+        spark.createDataFrame(
+            columns, "table_name string, column_name string, is_quotable boolean"
+        ),
         functools.reduce(DataFrame.unionByName, cells),
     )
 
@@ -175,7 +184,9 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column in one pass, with sketches that merge instead of shuffled values."""
     columns, cells = _all_cells(spark, data_dir)
     is_missing = F.col("text").isNull() & F.col("number").isNull()
-    sketch = F.hll_sketch_agg(F.when(~is_missing, F.xxhash64("text", "number")), SKETCH_LOG2_BUCKETS)
+    sketch = F.hll_sketch_agg(
+        F.when(~is_missing, F.xxhash64("text", "number")), SKETCH_LOG2_BUCKETS
+    )
     sketches = cells.groupBy(COLUMN).agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_missing).alias("n_missing"),
@@ -197,7 +208,7 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count each month's orders, all and delivered, and name the window that the month starts in."""
+    """Count each month's orders, all and delivered, and name the window that it starts in."""
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
     return (
         orders.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
@@ -218,7 +229,9 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how orders, reviews and customer rows spread over status, score, state and region."""
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
     reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
-    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
     region = F.coalesce(region_of(F.col("customer_state")), F.lit("unknown"))
     sources = [
         orders.select("order_status"),
@@ -237,7 +250,9 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the persons by their number of orders, which shows how many can be personalised for."""
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
-    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
     # T orders make fewer than sqrt(2T) different counts, which bounds the unpartitioned windows.
     n_persons = F.col("n_persons")
     total = F.sum(n_persons).over(Window.partitionBy())
@@ -258,7 +273,9 @@ def data_overview_summary(
     """Sum up the raw marketplace in one row, stored with monthly and regional detail as JSON."""
     output_dir = output_dir or new_run_directory(spark, "data_overview")
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
-    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
     items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
@@ -294,9 +311,13 @@ def data_overview_summary(
         sellers.agg(F.count("*").alias("n_sellers")),
         sold_categories.agg(
             F.count_distinct(english).alias("n_categories"),
-            F.count(F.when(english.isNull(), F.col("product_category_name"))).alias("n_untranslated"),
+            F.count(F.when(english.isNull(), F.col("product_category_name"))).alias(
+                "n_untranslated"
+            ),
+        ),
+        reviews.agg(
+            F.avg((F.col("review_score") >= SATISFIED_SCORE).cast("int")).alias("review_share_ge4")
         ),
-        reviews.agg(F.avg((F.col("review_score") >= SATISFIED_SCORE).cast("int")).alias("review_share_ge4")),
         items.agg(F.count("*").alias("order_item_rows")),
         placed.join(items, "order_id")
         .select("customer_unique_id", "product_id")
@@ -305,7 +326,10 @@ def data_overview_summary(
     ]
     regions = value_shares(spark, data_dir).where(F.col("dimension") == "region")
     months, regions, *rows = run_concurrently(
-        spark, monthly_volume(spark, data_dir).collect, regions.collect, *[part.first for part in parts]
+        spark,
+        monthly_volume(spark, data_dir).collect,
+        regions.collect,
+        *[part.first for part in parts],
     )
 
     summary = {name: value for row in rows for name, value in row.asDict().items()}
@@ -314,6 +338,8 @@ def data_overview_summary(
         "orders_per_month": {row.order_month: row.n_orders for row in sorted(months)},
         "customer_share_per_region": {row.value: row.share for row in sorted(regions)},
     }
-    write_document(spark, f"{output_dir}/data_overview.json", json.dumps(document, indent=2, default=str))
+    write_document(
+        spark, f"{output_dir}/data_overview.json", json.dumps(document, indent=2, default=str)
+    )
     schema = StructType([field for part in parts for field in part.schema])
     return spark.createDataFrame([tuple(summary.values())], schema)

@@ -56,7 +56,13 @@ PAIR_FEATURES = [
 REGION_FEATURES = [f"region_{slug}" for slug in REGION_SLUGS.values()]
 
 # The 32 numbers that rankers see, in the order in which they are trained.
-RANKER_FEATURES = [*PAIR_FEATURES, "cf_signal", "has_cf_signal", "p_category_freq", *REGION_FEATURES]
+RANKER_FEATURES = [
+    *PAIR_FEATURES,
+    "cf_signal",
+    "has_cf_signal",
+    "p_category_freq",
+    *REGION_FEATURES,
+]
 
 
 class Ranker(Protocol):
@@ -288,7 +294,7 @@ def ranker_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def rank_and_label(matrix: DataFrame, ranker: Ranker, purchases: DataFrame) -> DataFrame:
-    """Score a `candidate_matrix`, rank it within each person, and label the pairs that were bought."""
+    """Score a `candidate_matrix`, rank it within each person, and label what was bought."""
     best_first = Window.partitionBy("customer_unique_id").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )

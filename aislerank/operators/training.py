@@ -85,7 +85,9 @@ def window_purchases(
 def draw_from_catalog(purchases: DataFrame, catalog: DataFrame, ratio: int, seed: int) -> DataFrame:
     """`ratio` numbered draws per purchase, each of any catalog product with equal chance."""
     n_products = catalog.count()
-    shelf = running_totals(catalog.select("product_id", F.lit(1).alias("n")), [], ["product_id"], ["n"])
+    shelf = running_totals(
+        catalog.select("product_id", F.lit(1).alias("n")), [], ["product_id"], ["n"]
+    )
     # A reseller's draws are made in chunks, which are spread over the cluster first.
     chunks = (
         purchases.groupBy(BUYER)
@@ -103,7 +105,9 @@ def draw_from_catalog(purchases: DataFrame, catalog: DataFrame, ratio: int, seed
     )
 
 
-def uniform_negatives(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def uniform_negatives(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Draw four random products per purchase; those neither bought nor drawn before are `kept`."""
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     purchases = window_purchases(spark, data_dir, ["label"], settings)
@@ -206,7 +210,9 @@ def person_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 # Training
 
 
-def encode_pairs(pairs: DataFrame, retrieval: Retrieval, features: Features, seed: int) -> DataFrame:
+def encode_pairs(
+    pairs: DataFrame, retrieval: Retrieval, features: Features, seed: int
+) -> DataFrame:
     """Checkpointed labelled pairs with their ranker features and folds, checkpointed again."""
     signalled = add_copurchase_signal(pairs, retrieval.history, retrieval.copurchase_similarity)
     matrix = pair_matrix(signalled, features).drop("p_category", "c_region")
@@ -281,7 +287,9 @@ def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed:
 
     tau, model = run_concurrently(spark, choose_threshold, refit)
     scored = model.score(data.pairs).select("window_name", "label", "score").checkpoint()
-    quality = {row.window_name: row for row in score_metrics(scored, ["window_name"], tau).collect()}
+    quality = {
+        row.window_name: row for row in score_metrics(scored, ["window_name"], tau).collect()
+    }
     holdout = quality["holdout"].asDict() if "holdout" in quality else {}
     record = {
         "setting": asdict(grid[best]),
@@ -301,7 +309,11 @@ def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed:
 
 
 def train_ranker(
-    spark: SparkSession, data_dir: str, output_dir: str, grid: tuple[Setting, ...], settings: Settings
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    grid: tuple[Setting, ...],
+    settings: Settings,
 ) -> DataFrame:
     """Tune, train and save a ranker of any family, and score the holdout candidates with it."""
     data = prepare_training(spark, data_dir, settings)
@@ -362,7 +374,10 @@ def train_boosted_ranker(
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, setting: Boosting = Boosting(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    setting: Boosting = Boosting(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Score every training pair with a model that never saw its person, for honest thresholds."""
     rows = prepare_training(spark, data_dir, settings).training_pairs
@@ -388,9 +403,12 @@ def _screening_pairs(
     (retrieval, candidates, features), uniform = run_concurrently(
         spark, lambda: both_stages(spark, data_dir, buyers, settings), sample_uniformly
     )
-    samples = [uniform, sample_pairs(purchases, candidates, products, seed)] if with_hard else [uniform]
+    samples = (
+        [uniform, sample_pairs(purchases, candidates, products, seed)] if with_hard else [uniform]
+    )
     return run_concurrently(
-        spark, *[functools.partial(encode_pairs, pairs, retrieval, features, seed) for pairs in samples]
+        spark,
+        *[functools.partial(encode_pairs, pairs, retrieval, features, seed) for pairs in samples],
     )
 
 
@@ -439,7 +457,7 @@ def gain_feature_selection(
     setting: Boosting = SCREENING_TREES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep the features with most tree gain or a sparse coefficient; measure the cost of the cut."""
+    """Keep the features with most tree gain or a sparse coefficient, and measure the cost."""
     (rows,) = _screening_pairs(spark, data_dir, settings, with_hard=False)
     fitted, seed, baseline = rows.where(~F.col("is_validation")), settings.seed, Logistic(1.0)
     trees, (linear, sparse) = run_concurrently(

@@ -62,7 +62,9 @@ def feature_tables_build(
     orders = spark.read.schema(schemas.MARKET_ORDERS).parquet(f"{data_dir}/market_orders.parquet")
     items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
     reviews = spark.read.schema(schemas.ORDER_REVIEWS).parquet(f"{data_dir}/order_reviews.parquet")
-    payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(f"{data_dir}/order_payments.parquet")
+    payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(
+        f"{data_dir}/order_payments.parquet"
+    )
     products = spark.read.schema(schemas.PRODUCTS).parquet(f"{data_dir}/products.parquet")
     sellers = spark.read.schema(schemas.SELLERS).parquet(f"{data_dir}/sellers.parquet")
     lines, catalog = run_concurrently(
@@ -82,7 +84,9 @@ def feature_tables_build(
         ),
         items.agg(
             F.count("*").alias("item_rows_raw"),
-            F.count_distinct("order_id", "product_id", "seller_id").alias("item_lines_after_unit_dedupe"),
+            F.count_distinct("order_id", "product_id", "seller_id").alias(
+                "item_lines_after_unit_dedupe"
+            ),
         ),
         reviews.agg(
             F.count("*").alias("reviews_raw"),
@@ -111,7 +115,9 @@ def feature_tables_build(
     return spark.createDataFrame(list(measures.items()), "measure string, n long")
 
 
-def save_bundle(location: str, retrieval: Retrieval, features: Features, settings: Settings) -> None:
+def save_bundle(
+    location: str, retrieval: Retrieval, features: Features, settings: Settings
+) -> None:
     """Store all that serving loads in a new folder, and only then commit it as ready."""
     spark = retrieval.history.sparkSession
     folder = f"builds/{uuid.uuid4().hex}"
@@ -155,7 +161,7 @@ def load_bundle(spark: SparkSession, location: str) -> tuple[Retrieval, Features
 def serving_artifacts_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the serving bundle from the feature window; return each stored artifact's size and sum."""
+    """Build the serving bundle from the feature window, and measure each stored artifact."""
     output_dir = output_dir or new_run_directory(spark, "serving_artifacts")
     retrieval, _, features = both_stages(spark, data_dir, None, settings)
     save_bundle(output_dir, retrieval, features, settings)
@@ -201,7 +207,9 @@ def serve(
 
 def every_known_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all who placed an order or asked for a recommendation, with repeats."""
-    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(f"{data_dir}/order_customers.parquet")
+    customers = spark.read.schema(schemas.ORDER_CUSTOMERS).parquet(
+        f"{data_dir}/order_customers.parquet"
+    )
     requests = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
     return customers.select("customer_unique_id").unionByName(requests.select("customer_unique_id"))
 
@@ -247,15 +255,25 @@ def explained_recommendations(
     bundle_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Attach cached sentences to everyone's top three. The cache never changes what is recommended."""
+    """Attach cached sentences to everyone's top three, without changing what is recommended."""
     best, cache = run_concurrently(
         spark,
-        lambda: serve(spark, data_dir, every_known_id(spark, data_dir), N_EXPLAINED, bundle_dir, None, settings),
+        lambda: serve(
+            spark,
+            data_dir,
+            every_known_id(spark, data_dir),
+            N_EXPLAINED,
+            bundle_dir,
+            None,
+            settings,
+        ),
         lambda: read_cache_log(spark, cache_path or f"{data_dir}/explanation_cache.parquet"),
     )
     entries = cache.select("cache_key", "explanation", F.lit("cache").alias("explanation_source"))
     return (
         best.withColumn("cache_key", F.concat_ws(":", "customer_unique_id", "product_id"))
         .join(entries, "cache_key", "left")
-        .select("customer_unique_id", "rank", "product_id", "route", "explanation", "explanation_source")
+        .select(
+            "customer_unique_id", "rank", "product_id", "route", "explanation", "explanation_source"
+        )
     )

@@ -53,7 +53,9 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     """
     output_dir = output_dir or new_run_directory(spark, "raw_tables")
     names = list(schemas.RAW_TABLES)
-    parsed = run_concurrently(spark, *[functools.partial(parse_table, spark, csv_dir, n) for n in names])
+    parsed = run_concurrently(
+        spark, *[functools.partial(parse_table, spark, csv_dir, n) for n in names]
+    )
 
     def store(name: str, table: DataFrame) -> DataFrame:
         table.write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet")
@@ -75,5 +77,7 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
             F.lit(name).alias("table_name"), F.inline("measures")
         )
 
-    reports = run_concurrently(spark, *[functools.partial(store, *pair) for pair in zip(names, parsed)])
+    reports = run_concurrently(
+        spark, *[functools.partial(store, *pair) for pair in zip(names, parsed)]
+    )
     return functools.reduce(DataFrame.unionByName, reports)

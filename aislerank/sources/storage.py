@@ -82,8 +82,8 @@ def commit(spark: SparkSession, location: str, number: int, document: dict) -> b
 class KeyedTable:
     """A Parquet table into which batches are merged by key.
 
-    Rows are spread over hash buckets of their `keys`, and a merge rewrites only the buckets that its
-    batch touches. Choose `n_buckets` for the size that the table will reach; the first merge
+    Rows are spread over hash buckets of their `keys`, and a merge rewrites only the buckets that
+    its batch touches. Choose `n_buckets` for the size that the table will reach; the first merge
     fixes it.
     """
 
@@ -124,7 +124,11 @@ class KeyedTable:
             bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"])).alias("bucket")
             touched = [str(row.bucket) for row in batch.select(bucket).distinct().collect()]
             stored = self.spark.read.schema(self.schema).parquet(
-                *[f"{self.location}/{state['buckets'][b]}" for b in touched if b in state["buckets"]]
+                *[
+                    f"{self.location}/{state['buckets'][b]}"
+                    for b in touched
+                    if b in state["buckets"]
+                ]
             )
             folder = f"data/{uuid.uuid4().hex}"
             (
