@@ -5,13 +5,14 @@ timestamps like 2018-03-01 14:05:09. Text may hold line breaks, so Spark can't s
 tasks; export a large table as many files.
 """
 
+import csv
 import functools
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.sources import schemas
@@ -28,9 +29,13 @@ def parse_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """Parse all of a table's files into a checkpoint. Only empty text becomes null."""
     path = f"{csv_dir}/{name}.csv"
     try:
+        first_line = spark.read.text(path, lineSep="\n").first()
+        header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
+        expected = StructType.fromDDL(schemas.RAW_TABLES[name]).names
+        if next(csv.reader([header]), []) != expected:
+            raise MalformedTableError(f"table {name} in {path} lacks the header {expected}")
         # Left to guess the record separator, the parser would rewrite line breaks inside text too.
-        header = spark.read.text(path, lineSep="\n").first()
-        separator = "\r\n" if header and header.value.endswith("\r") else "\n"
+        separator = "\r\n" if header.endswith("\r") else "\n"
         return spark.read.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(
             path,
             schema=schemas.RAW_TABLES[name],
