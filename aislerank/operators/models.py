@@ -565,6 +565,5 @@ def cross_validate(
             .to_batches()
         )
 
-    schema = """setting int, customer_unique_id string, product_id string, label int, fold int,
-        score double"""
+    schema = rows.select(F.lit(0).alias("setting"), *columns, F.lit(0.0).alias("score")).schema
     return _copy_to_tasks(rows, features, len(runs)).mapInArrow(run_in_task, schema).checkpoint()
