@@ -9,7 +9,12 @@ MAX_UNCUT_TILES = 4
 
 
 def cut_into_tiles(
-    left: DataFrame, right: DataFrame, key: str, left_ids: list[str], right_ids: list[str]
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ids: list[str],
+    right_ids: list[str],
+    rows_per_tile: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give both frames a `tile_row` and `tile_column`, to be joined or cogrouped on with the key.
 
@@ -21,14 +26,15 @@ def cut_into_tiles(
 
     Both frames are read twice, so they should be checkpoints or cheap views of them.
     """
+    rows_per_tile = rows_per_tile or ROWS_PER_TILE
     m, n = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     grids = (
         left.select(key, F.lit(True).alias("is_left"))
         .unionByName(right.select(key, F.lit(False).alias("is_left")))
         .groupBy(key)
         .agg(
-            F.ceil(m / ROWS_PER_TILE).cast("int").alias("n_tile_rows"),
-            F.ceil(n / ROWS_PER_TILE).cast("int").alias("n_tile_columns"),
+            F.ceil(m / rows_per_tile).cast("int").alias("n_tile_rows"),
+            F.ceil(n / rows_per_tile).cast("int").alias("n_tile_columns"),
         )
         .where(F.col("n_tile_rows").cast("long") * F.col("n_tile_columns") > MAX_UNCUT_TILES)
         .checkpoint()

@@ -30,10 +30,12 @@ from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import running_totals
 from aislerank.settings import TIE_DECIMALS
 
-MAX_FULL_SCAN_PRODUCTS = 30_000
+# Shuffling a query to all its cells costs about as much as scoring this many products.
+MAX_FULL_SCAN_PRODUCTS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
-PRODUCTS_PER_CELL = 512
-CELLS_PER_BLOCK = 64
+PRODUCTS_PER_CELL = 2048
+CELLS_PER_BLOCK = 32
+ROWS_PER_DENSE_TILE = 4096
 SCORES_PER_STEP = 2**18
 
 # Bounds are relaxed by this much, so that rounding never hides a product that ties.
@@ -56,7 +58,7 @@ def _steps(
         affinities = np.zeros((len(part), len(known) + 1))
         columns = pc.index_in(names, known).fill_null(len(known)).to_numpy()
         affinities[pc.list_parent_indices(entries).to_numpy(), columns] = weights.to_numpy()
-        yield part, to_matrix(part["vector"]), affinities[:, places]
+        yield part, to_matrix(part["vector"]), affinities.take(places, axis=1)
 
 
 def _best_products(
@@ -68,9 +70,13 @@ def _best_products(
     products = products.sort_by("product_id")
     vectors, weights = to_matrix(products["vector"]), products["category_weight"].to_numpy()
     k = min(k, len(products))
+    runs = np.arange(0, len(products), max(1, len(products) // (8 * k)))
     for part, query_vectors, affinities in _steps(queries, products["category"]):
-        scores = query_vectors @ vectors.T + affinities * weights
-        last = np.maximum(np.partition(scores, -k, axis=1)[:, -k], part["floor"].to_numpy())
+        scores = query_vectors @ vectors.T
+        scores += affinities * weights
+        # The k-th best of the runs' maxima is a cheap, close lower bound on the k-th best score.
+        peaks = np.maximum.reduceat(scores, runs, axis=1)
+        last = np.maximum(np.partition(peaks, -k, axis=1)[:, -k], part["floor"].to_numpy())
         rows, columns = np.nonzero(scores >= last[:, None] - TIE_MARGIN)
         order = np.lexsort((columns, -scores[rows, columns].round(TIE_DECIMALS), rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
@@ -192,11 +198,21 @@ def _choose_cells(
     return queries.mapInArrow(choose, queries.withColumn("cell", F.lit("")).schema).checkpoint()
 
 
-def _search_cells(
-    visits: DataFrame, products: DataFrame, keys: list[str], k: int, schema: StructType
-) -> DataFrame:
-    """Score the visits against the products of their `cell`, tile by tile, and keep the best k."""
-    query_tiles, product_tiles = cut_into_tiles(visits, products, "cell", keys, ["product_id"])
+def _result_schema(queries: DataFrame, keys: list[str]) -> StructType:
+    schema = StructType([StructField(key, queries.schema[key].dataType) for key in keys])
+    return schema.add("rank", "integer").add("product_id", "string").add("score", "double")
+
+
+def search_cells(visits: DataFrame, products: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Each query's best k among the products of the cells that it visits.
+
+    Both frames have a `cell`, and visits also the `floor` below which no score is wanted. Pairs are
+    scored as dense tiles inside tasks, so only each tile's best ever become rows.
+    """
+    schema = _result_schema(visits, keys)
+    query_tiles, product_tiles = cut_into_tiles(
+        visits, products, "cell", keys, ["product_id"], ROWS_PER_DENSE_TILE
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def score_tile(tile_queries: pa.Table, tile_products: pa.Table) -> pa.Table:
@@ -225,8 +241,6 @@ def top_products(
     one narrows the cones of a large catalog, which skips more cells and may miss a few products.
     """
     context = queries.sparkSession.sparkContext
-    schema = StructType([StructField(key, queries.schema[key].dataType) for key in keys])
-    schema = schema.add("rank", "integer").add("product_id", "string").add("score", "double")
     queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
     queries = spread_over_cores(queries, keys)
 
@@ -241,7 +255,7 @@ def top_products(
             for batch in batches:
                 yield from _best_products(pa.table(batch), catalog.value, keys, k)
 
-        return queries.mapInArrow(scan, schema)
+        return queries.mapInArrow(scan, _result_schema(queries, keys))
 
     # Cells grow with the catalog, so that their cones stay small enough to broadcast.
     max_cells = MAX_BROADCAST_BYTES // row_bytes
@@ -250,14 +264,14 @@ def top_products(
     if cells.count() > max_cells:
         # Cells never mix categories, so a catalog with very many of them can't be pruned.
         everything = {"cell": F.lit("all")}
-        return _search_cells(
-            queries.withColumns(everything), products.withColumns(everything), keys, k, schema
+        return search_cells(
+            queries.withColumns(everything), products.withColumns(everything), keys, k
         )
 
     cones = context.broadcast(cells.drop("products").toArrow().sort_by("cell"))
     shelved = cells.select("cell", F.inline("products"))
     floors = (
-        _search_cells(_choose_cells(queries, cones, k, None), shelved, keys, k, schema)
+        search_cells(_choose_cells(queries, cones, k, None), shelved, keys, k)
         .where(F.col("rank") == k)
         .select(*keys, F.col("score").alias("to_beat"))
     )
@@ -268,4 +282,4 @@ def top_products(
         .checkpoint()
     )
     visits = _choose_cells(spread_over_cores(informed, keys), cones, k, aperture)
-    return _search_cells(visits, shelved, keys, k, schema)
+    return search_cells(visits, shelved, keys, k)

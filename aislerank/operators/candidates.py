@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.functions.joins import cut_into_tiles
-from aislerank.functions.vector_search import TIE_MARGIN, top_products
+from aislerank.functions.vector_search import TIE_MARGIN, search_cells, top_products
 from aislerank.operators.cleaning import buyer_lines, complete_catalog, customer_geo, purchases_in
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
 from aislerank.sources import schemas
@@ -458,14 +458,65 @@ def content_moments(tastes: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _standardiser(total: Column, squares: Column, n_products: int) -> Column:
-    """struct(mean, scale) that standardises a score; one that is constant is left as it is."""
-    mean, mean_square = total / n_products, squares / n_products
+def _mean_and_scale(total: Column, squares: Column, n_products: int) -> tuple[Column, Column]:
+    """What standardises a score over the catalog; 0 and 1 if it is constant or absent."""
+    mean, mean_square = total / max(n_products, 1), squares / max(n_products, 1)
     variance = mean_square - mean**2
-    return F.when(
-        variance > 1e-12 * mean_square,
-        F.struct(mean.alias("mean"), F.sqrt(variance).alias("scale")),
-    ).otherwise(F.struct(F.lit(0.0).alias("mean"), F.lit(1.0).alias("scale")))
+    varies = variance > 1e-12 * mean_square
+    return F.when(varies, mean).otherwise(0.0), F.when(varies, F.sqrt(variance)).otherwise(1.0)
+
+
+def _latecomers(
+    last_places: DataFrame, similarity: DataFrame, vectors: DataFrame, k: int
+) -> DataFrame:
+    """The anchor's neighbours that beat a list's last `score` by their anchor similarity alone.
+
+    Neighbours are grouped into cells by anchor and tier of similarity. A list visits the tiers
+    strong enough to matter, where the similarity is just one more entry of the product's vector.
+    """
+
+    def tier(strength: Column) -> Column:
+        return F.floor(-F.log2(strength))
+
+    floor, cf_factor, content_factor = F.col("score"), F.col("cf_factor"), F.col("content_factor")
+    at_most = F.col("offset") + content_factor * (F.col("content_bound") + TIE_MARGIN)
+    needed = F.try_divide(floor - TIE_MARGIN - at_most, cf_factor)
+    tiers = F.sequence(tier(F.col("strongest")), tier(F.greatest(needed, "weakest")))
+    scaled_taste = F.transform("vector", lambda entry: content_factor * entry)
+    visits = (
+        last_places.where((F.col("n_neighbours") > k) & (needed <= F.col("strongest")))
+        .withColumn("tier", F.explode(tiers))
+        .select(
+            "weight",
+            "profile",
+            "anchor",
+            F.concat_ws(" ", "tier", "anchor").alias("cell"),
+            F.transform_values("affinities", lambda _, a: content_factor * a).alias("affinities"),
+            F.concat(scaled_taste, F.array("cf_factor", "offset")).alias("vector"),
+            floor.alias("floor"),
+        )
+        .checkpoint()
+    )
+    neighbours = similarity.select(
+        F.col("product_id").alias("anchor"),
+        F.col("other_product_id").alias("product_id"),
+        F.col("similarity").alias("cf"),
+    )
+    offered = (
+        neighbours.withColumn("cell", F.concat_ws(" ", tier(F.col("cf")), "anchor"))
+        .join(visits.select("cell").distinct(), "cell", "left_semi")
+        .join(vectors, "product_id")
+        .select(
+            "cell",
+            "product_id",
+            "category",
+            F.col("w_category").alias("category_weight"),
+            F.array(*ATTRIBUTE_WEIGHTS, "cf", F.lit(1.0)).alias("vector"),
+        )
+        .checkpoint()
+    )
+    found = search_cells(visits, offered, ["weight", "profile", "anchor"], k)
+    return found.join(neighbours, ["anchor", "product_id"])
 
 
 def best_by_blend(
@@ -481,26 +532,25 @@ def best_by_blend(
     Returns `weight`, `profile`, `rank`, `product_id`, `score` and `cf`, a list per co-purchase
     weight. This is Fagin's threshold algorithm in two steps. The first scores the products that
     either signal favours. Any other product has at most the k-th content score and is a neighbour
-    of the anchor at best, so the second step fetches only the neighbours strong enough to make up
-    the difference. Without `exact`, that step gives way to a deeper first one.
+    of the anchor at best, so the second step searches only the neighbours strong enough to make up
+    the difference. Without `exact`, a large catalog is searched less widely for the first step.
     """
     spark = baskets.sparkSession
 
-    def by_content() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def by_content() -> tuple[DataFrame, DataFrame]:
         tastes = content_tastes(baskets, vectors).checkpoint()
         aperture = 1.0 if exact else APPROXIMATE_APERTURE
-        nearest, moments = run_concurrently(
+        return run_concurrently(
             spark,
             lambda: best_by_content(tastes, vectors, k, aperture).checkpoint(),
-            lambda: content_moments(tastes, vectors).checkpoint(),
+            lambda: tastes.join(content_moments(tastes, vectors), "profile").checkpoint(),
         )
-        return tastes, nearest, moments
 
     def by_copurchase() -> tuple[DataFrame, DataFrame]:
         anchors = choose_anchors(baskets, similarity).checkpoint()
-        return anchors, reach_products(baskets, anchors, similarity, k if exact else 4 * k)
+        return anchors, reach_products(baskets, anchors, similarity, k).checkpoint()
 
-    (tastes, nearest, moments), (anchors, reached), n_products = run_concurrently(
+    (nearest, tastes), (anchors, reached), n_products = run_concurrently(
         spark, by_content, by_copurchase, vectors.count
     )
     also_near = nearest.join(anchors, "profile", "left").select(
@@ -513,92 +563,51 @@ def best_by_blend(
         F.sum(F.col("cf") ** 2 - F.col("via_anchor") ** 2).alias("other_squares")
     )
     last_near = nearest.groupBy("profile").agg(F.min("score").alias("content_bound"))
-    cf_squares = F.col("anchor_squares") + F.col("other_squares")
-    profiles = (
-        tastes.join(moments, "profile")
-        .join(beyond_anchor, "profile")
+    cf_mean, cf_scale = _mean_and_scale(
+        F.col("cf_sum"), F.col("anchor_squares") + F.col("other_squares"), n_products
+    )
+    content_mean, content_scale = _mean_and_scale(
+        F.col("content_sum"), F.col("content_squares"), n_products
+    )
+    # Each list's blend is offset + cf_factor * co-purchase score + content_factor * content score.
+    cf_factor, content_factor = F.col("cf_factor"), F.col("content_factor")
+    blends = (
+        tastes.join(beyond_anchor, "profile")
         .join(last_near, "profile")
         .join(anchors, "profile", "left")
-        .withColumns(
-            {
-                "cf_norm": _standardiser(F.col("cf_sum"), cf_squares, max(n_products, 1)),
-                "content_norm": _standardiser(
-                    F.col("content_sum"), F.col("content_squares"), max(n_products, 1)
-                ),
-            }
-        )
+        .withColumn("weight", F.explode(F.lit([float(weight) for weight in weights])))
+        .withColumn("cf_factor", F.col("weight") / cf_scale)
+        .withColumn("content_factor", (1 - F.col("weight")) / content_scale)
+        .withColumn("offset", -cf_factor * cf_mean - content_factor * content_mean)
         .checkpoint()
     )
 
-    weight = F.col("weight")
-    cf_mean, cf_scale = F.col("cf_norm.mean"), F.col("cf_norm.scale")
-    content_mean, content_scale = F.col("content_norm.mean"), F.col("content_norm.scale")
     affinity = F.coalesce(F.try_element_at("affinities", "category"), F.lit(0.0))
     content = affinity * F.col("w_category") + sum(
         F.col("vector")[place] * F.col(name) for place, name in enumerate(ATTRIBUTE_WEIGHTS)
     )
-    blend = (
-        weight * (F.col("cf") - cf_mean) / cf_scale
-        + (1 - weight) * (content - content_mean) / content_scale
-    )
-    best_first = Window.partitionBy("weight", "profile").orderBy(
+    score = F.col("offset") + cf_factor * F.col("cf") + content_factor * content
+    best_first = Window.partitionBy("profile", "weight").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
     columns = ["weight", "profile", "product_id", "cf"]
     best = (
         favoured.join(vectors, "product_id")
-        .join(profiles, "profile")
-        .withColumn("weight", F.explode(F.lit([float(share) for share in weights])))
-        .select(*columns, blend.alias("score"))
+        .join(blends, "profile")
+        .select(*columns, score.alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
-    )
-    if not exact:
-        return best
-
-    best = best.checkpoint()
-    content_at_most = (F.col("content_bound") + TIE_MARGIN - content_mean) / content_scale
-    shortfall = F.col("score") - TIE_MARGIN - (1 - weight) * content_at_most
-    needed = F.try_divide(shortfall, weight) * cf_scale + cf_mean
-
-    def shelf(product: str, tier: Column) -> Column:
-        return F.struct(F.col(product).alias("anchor"), tier.alias("tier")).alias("shelf")
-
-    def tier(strength: Column) -> Column:
-        """Similarities in steps of a factor, which turns the range condition into a join key."""
-        return F.floor(-4 * F.log2(strength))
-
-    tiers = F.sequence(tier(F.col("strongest")), tier(F.greatest("needed", "weakest")))
-    wanted = (
-        best.where(F.col("rank") == k)
-        .join(profiles.where(F.col("n_neighbours") > k), "profile")
-        .withColumn("needed", needed)
-        .where(F.col("needed") <= F.col("strongest"))
-        .withColumn("tier", F.explode(tiers))
-        .select("weight", "profile", "needed", shelf("anchor", F.col("tier")))
         .checkpoint()
     )
-    if wanted.isEmpty():
-        return best
 
-    offered = similarity.select(
-        shelf("product_id", tier(F.col("similarity"))),
-        F.col("other_product_id").alias("product_id"),
-        F.col("similarity").alias("cf"),
-    )
-    wanted, offered = cut_into_tiles(wanted, offered, "shelf", ["profile"], ["product_id"])
-    # A product that the first step scored and dropped scores no higher here, so it stays out.
-    latecomers = (
-        wanted.join(offered, ["shelf", "tile_row", "tile_column"])
-        .where(F.col("cf") >= F.col("needed"))
-        .join(best, ["weight", "profile", "product_id"], "left_anti")
-        .join(vectors, "product_id")
-        .join(profiles, "profile")
-        .select(*columns, blend.alias("score"))
+    # A product that the first step scored and dropped scores no higher in the second.
+    last_places = best.where(F.col("rank") == k).join(blends, ["weight", "profile"])
+    latecomers = _latecomers(last_places, similarity, vectors, k).join(
+        best, ["weight", "profile", "product_id"], "left_anti"
     )
     return (
         best.drop("rank")
-        .unionByName(latecomers)
+        .unionByName(latecomers.select(*columns, "score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
     )
@@ -629,7 +638,8 @@ def hybrid_topk_approx(
 ) -> DataFrame:
     """Retrieve nearly the same blended candidates at a lower cost; their scores stay exact.
 
-    It searches fewer cells of a large catalog, and makes no second visit to the neighbours.
+    It searches fewer cells of a catalog that is too large to score in full, and misses nothing in
+    a smaller one.
     """
     return hybrid_topk(spark, data_dir, settings, exact=False)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from aislerank.functions import joins
+from aislerank.functions import joins, vector_search
 from aislerank.operators import candidates, evaluation, exploration, factorization
 from aislerank.sources.schemas import PRODUCT_ATTRIBUTES
 from tests.comparison import assert_same_rows, run_sql
@@ -26,6 +26,7 @@ def blend_lists(spark, history, catalog, k, weights) -> list[dict]:
 
 def test_blend_equals_dense_scoring_when_a_best_seller_and_a_reseller_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 8)
+    monkeypatch.setattr(vector_search, "ROWS_PER_DENSE_TILE", 8)
     rng, k, weights = np.random.default_rng(2), 4, [0.0, 0.25, 0.9]
     bought = rng.random((150, 80)) < 0.03
     bought[:50, 0], bought[20:60, 1], bought[-1, :60], bought[:, 70:] = True, True, True, False

@@ -132,7 +132,7 @@ def test_top_products_equal_brute_force(spark, monkeypatch, strategy):
         monkeypatch.setattr(vector_search, "MAX_FULL_SCAN_PRODUCTS", 0)
         monkeypatch.setattr(vector_search, "PRODUCTS_PER_CELL", 16)
         monkeypatch.setattr(vector_search, "CELLS_PER_BLOCK", 4)
-        monkeypatch.setattr(joins, "ROWS_PER_TILE", 20)
+        monkeypatch.setattr(vector_search, "ROWS_PER_DENSE_TILE", 10)
     if strategy == "too many categories":
         monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 300)
 
