@@ -91,10 +91,11 @@ class AdditiveRanker:
         """The points that each feature earns, as plain expressions that Spark compiles."""
         earned = {}
         for term in self.terms:
-            value, points = F.col(term.feature), F.lit(term.points[0])
-            for cut, reached in zip(term.cuts, term.points[1:]):
-                points = F.when(value >= cut, reached).otherwise(points)
-            earned[term.feature] = points
+            value, branches = F.col(term.feature), None
+            for cut, points in zip(term.cuts, term.points):
+                branches = (F if branches is None else branches).when(value < cut, points)
+            top = F.lit(term.points[-1])
+            earned[term.feature] = top if branches is None else branches.otherwise(top)
         return earned
 
     def score(self, pairs: DataFrame) -> DataFrame:
@@ -102,91 +103,108 @@ class AdditiveRanker:
         return pairs.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
-def _customer_side(features: Features) -> DataFrame:
-    """What is known about each person. Every buyer has a home, so the homes cover them all."""
-    habits = features.customer_features.select(
-        "customer_unique_id",
-        *[F.col(name).alias(f"c_{name}") for name in CUSTOMER_COLUMNS],
-        "preferred_category",
+def _cold_fills(features: Features) -> dict[str, float]:
+    """What stands in for each missing feature: a constant of the feature window, or 0."""
+    constants, unknown_category = run_concurrently(
+        features.cold_fill_stats.sparkSession,
+        features.cold_fill_stats.first,
+        features.category_shares.where(F.col("category") == "unknown").first,
     )
-    return (
+    fills = {
+        "c_recency_days": constants.recency_days,
+        "c_avg_review_given": constants.avg_review_given,
+        "s_seller_review_mean": constants.seller_review_mean,
+        "distance_km": constants.distance_km,
+        # A product outside the catalog counts as one of the category 'unknown'.
+        "p_category_freq": unknown_category and unknown_category.line_share,
+    }
+    return {name: fills.get(name) or 0.0 for name in RANKER_FEATURES}
+
+
+def _with_customer_features(
+    rows: DataFrame, features: Features, fills: dict[str, float]
+) -> DataFrame:
+    """Add what is known about each row's person, filled, and the raw values that pairs compare."""
+    # Every buyer has a home, so the homes cover all known persons.
+    persons = (
         features.customer_geo.join(features.geo_centroids, "zip_code_prefix", "left")
         .select(
             "customer_unique_id",
             F.col("state").alias("home_state"),
-            F.col("region").alias("c_region"),
+            F.col("region").alias("home_region"),
             F.col("lat").alias("home_lat"),
             F.col("lng").alias("home_lng"),
         )
-        .join(habits, "customer_unique_id", "left")
+        .join(
+            features.customer_features.drop("state", "zip_code_prefix", "region"),
+            "customer_unique_id",
+            "left",
+        )
+    )
+    return rows.join(persons, "customer_unique_id", "left").select(
+        *rows.columns,
+        *[F.coalesce(n, F.lit(fills[f"c_{n}"])).alias(f"c_{n}") for n in CUSTOMER_COLUMNS],
+        F.isnotnull("frequency").cast("double").alias("has_history"),
+        *[
+            F.when(F.col("home_region") == region, 1.0).otherwise(0.0).alias(f"region_{slug}")
+            for region, slug in REGION_SLUGS.items()
+        ],
+        F.coalesce("home_region", F.lit("unknown")).alias("c_region"),
+        "preferred_category",
+        "median_item_price",
+        "home_state",
+        "home_lat",
+        "home_lng",
     )
 
 
-def _product_side(features: Features) -> DataFrame:
-    """What is known about each catalog product and its main seller."""
+def _with_product_features(
+    rows: DataFrame | None, features: Features, fills: dict[str, float]
+) -> DataFrame:
+    """Add the same for each row's product and its main seller; without rows, for the catalog."""
     sellers = features.seller_features.join(
         features.geo_centroids, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix"), "left"
     )
     # Unsold products bypass the join, where their null seller would be one very hot key.
     has_seller = F.col("main_seller_id").isNotNull()
-    sold = features.product_features.where(has_seller).join(
-        sellers, F.col("main_seller_id") == F.col("seller_id"), "left"
-    )
-    return (
-        sold.unionByName(features.product_features.where(~has_seller), allowMissingColumns=True)
+    products = (
+        features.product_features.where(has_seller)
+        .join(sellers, F.col("main_seller_id") == F.col("seller_id"), "left")
+        .unionByName(features.product_features.where(~has_seller), allowMissingColumns=True)
         .join(features.category_shares, "category", "left")
-        .select(
-            "product_id",
-            F.col("category").alias("p_category"),
-            *[F.col(name).alias(f"p_{name}") for name in PRODUCT_COLUMNS],
-            *[F.col(name).alias(f"s_{name}") for name in SELLER_COLUMNS],
-            F.coalesce("line_share", F.lit(0.0)).alias("p_category_freq"),
-            "seller_state",
-            F.col("lat").alias("seller_lat"),
-            F.col("lng").alias("seller_lng"),
-        )
+        .fillna({"line_share": 0.0})
+    )
+    described = products if rows is None else rows.join(products, "product_id", "left")
+    return described.select(
+        *(["product_id"] if rows is None else rows.columns),
+        *[F.coalesce(n, F.lit(fills[f"p_{n}"])).alias(f"p_{n}") for n in PRODUCT_COLUMNS],
+        *[F.coalesce(n, F.lit(fills[f"s_{n}"])).alias(f"s_{n}") for n in SELLER_COLUMNS],
+        F.coalesce("line_share", F.lit(fills["p_category_freq"])).alias("p_category_freq"),
+        F.coalesce("category", F.lit("unknown")).alias("p_category"),
+        "category",
+        "median_price_w",
+        "seller_state",
+        F.col("lat").alias("seller_lat"),
+        F.col("lng").alias("seller_lng"),
     )
 
 
-def _encode(joined: DataFrame, kept: list[str], features: Features) -> DataFrame:
-    """Turn pairs that have both sides and `cf_signal` into the ranker features, without nulls."""
-    unknown_share = features.category_shares.where(F.col("category") == "unknown").first()
-    constants = features.cold_fill_stats.first()
-    fills = {
-        "c_recency_days": constants.recency_days,
-        "c_avg_review_given": constants.avg_review_given,
-        "s_seller_review_mean": constants.seller_review_mean,
-        "distance_km": constants.distance_km,
-        # A product outside the catalog counts as one of the category 'unknown'.
-        "p_category_freq": unknown_share and unknown_share.line_share,
-    }
-    # These come before any fill, so that a fill can never make a match.
-    derived = {
-        "category_match": F.col("preferred_category") == F.col("p_category"),
-        "price_delta": F.col("p_median_price_w") - F.col("c_median_item_price"),
+def _with_pair_features(pairs: DataFrame, fills: dict[str, float]) -> DataFrame:
+    """Add the features that compare the two sides. They use raw values, so no fill can match."""
+    conditions = {
+        "category_match": F.col("preferred_category") == F.col("category"),
         "same_state": F.col("home_state") == F.col("seller_state"),
+        "has_cf_signal": F.col("cf_signal") > 0,
+    }
+    differences = {
+        "price_delta": F.col("median_price_w") - F.col("median_item_price"),
         "distance_km": great_circle_km(
             F.col("home_lat"), F.col("home_lng"), F.col("seller_lat"), F.col("seller_lng")
         ),
-        "has_history": F.col("c_frequency").isNotNull(),
-        "has_cf_signal": F.col("cf_signal") > 0,
-        **{f"region_{slug}": F.col("c_region") == region for region, slug in REGION_SLUGS.items()},
     }
-    return (
-        joined.withColumns(derived)
-        .select(
-            *kept,
-            *[F.col(name).cast("double") for name in RANKER_FEATURES],
-            "p_category",
-            "c_region",
-        )
-        .fillna(
-            {
-                **{name: fills.get(name) or 0.0 for name in RANKER_FEATURES},
-                "p_category": "unknown",
-                "c_region": "unknown",
-            }
-        )
+    return pairs.withColumns(
+        {name: F.when(holds, 1.0).otherwise(0.0) for name, holds in conditions.items()}
+        | {name: F.coalesce(value, F.lit(fills[name])) for name, value in differences.items()}
     )
 
 
@@ -210,29 +228,36 @@ def add_copurchase_signal(pairs: DataFrame, history: DataFrame, similarity: Data
 
 def pair_matrix(pairs: DataFrame, features: Features) -> DataFrame:
     """Add the ranker features to any pairs that have a `cf_signal`; unknown ids get the fills."""
-    joined = pairs.join(_product_side(features), "product_id", "left").join(
-        _customer_side(features), "customer_unique_id", "left"
+    fills = _cold_fills(features)
+    joined = _with_customer_features(
+        _with_product_features(pairs, features, fills), features, fills
+    )
+    kept = [name for name in pairs.columns if name != "cf_signal"]
+    return _with_pair_features(joined, fills).select(
+        *kept, *RANKER_FEATURES, "p_category", "c_region"
     )
-    return _encode(joined, [name for name in pairs.columns if name != "cf_signal"], features)
 
 
 def candidate_matrix(candidates: Candidates, features: Features) -> DataFrame:
-    """The ranker features of all candidates, with their `route`, `region` and `stage1_rank`.
+    """The ranker features of all candidates, with their route, place, category and price.
 
     Most persons share one of six lists. Those lists get their product features first and are then
     broadcast, so the bulk of the pairs is never shuffled and best sellers skew no join.
     """
+    fills = _cold_fills(features)
     products, persons = run_concurrently(
         candidates.routes.sparkSession,
-        _product_side(features).checkpoint,
-        candidates.routes.join(_customer_side(features), "customer_unique_id", "left").checkpoint,
+        lambda: _with_product_features(None, features, fills).checkpoint(),
+        lambda: _with_customer_features(candidates.routes, features, fills).checkpoint(),
     )
     persons = spread_over_cores(persons, ["customer_unique_id"])
     shared = products.join(F.broadcast(candidates.shared), "product_id")
     cold = persons.join(F.broadcast(shared), "list_name").withColumn("cf_signal", F.lit(0.0))
     warm = persons.join(candidates.personal.join(products, "product_id"), "customer_unique_id")
     kept = ["customer_unique_id", "product_id", "route", "region", "stage1_rank"]
-    return _encode(cold.unionByName(warm), kept, features)
+    return _with_pair_features(cold.unionByName(warm), fills).select(
+        *kept, *RANKER_FEATURES, "category", F.col("median_price_w").alias("price_brl")
+    )
 
 
 def both_stages(
@@ -361,8 +386,6 @@ def recommend(candidates: Candidates, features: Features, ranker: Ranker, k: int
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
     route = F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
-    # The matrix fills a missing price with 0. Prices are missing for all products or for none.
-    has_prices = not features.product_features.where(F.col("median_price_w").isNotNull()).isEmpty()
     return (
         ranker.score(candidate_matrix(candidates, features))
         .withColumn("rank", F.row_number().over(best_first))
@@ -373,8 +396,8 @@ def recommend(candidates: Candidates, features: Features, ranker: Ranker, k: int
             "product_id",
             "score",
             route.alias("route"),
-            F.col("p_category").alias("category"),
-            F.when(F.lit(has_prices), F.col("p_median_price_w")).alias("price_brl"),
+            "category",
+            "price_brl",
             F.col("p_popularity").cast("long").alias("popularity"),
         )
     )
