@@ -7,15 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from aislerank.operators import (
-    evaluation,
-    explanations,
-    exploration,
-    fairness,
-    ranking,
-    training,
-)
-from aislerank.plans import releases
+from aislerank.__main__ import JOB_MODULES
+from aislerank.operators import candidates, cleaning, evaluation, features, ranking, training
 from tests.marketplace import write_odd_marketplace
 
 
@@ -62,15 +55,19 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session", autouse=True)
 def shared_builds():
     """Many jobs start by fitting the same tables. Each such fit runs once per input here."""
-    users = {
-        ranking.run_backtest: [ranking, evaluation, fairness, explanations],
-        ranking.logged_pair_matrix: [ranking, exploration],
-        training.prepare_training: [training, fairness, explanations, releases],
-        evaluation.prepare_trial: [evaluation, releases],
-    }
+    builds = [
+        cleaning.complete_catalog,
+        features.feature_lines,
+        candidates.feature_history,
+        ranking.run_backtest,
+        ranking.logged_pair_matrix,
+        training.prepare_training,
+        evaluation.prepare_trial,
+    ]
     with pytest.MonkeyPatch.context() as patch:
-        for build, modules in users.items():
+        for build in builds:
             once = functools.cache(build)
-            for module in modules:
-                patch.setattr(module, build.__name__, once)
+            for module in JOB_MODULES:
+                if hasattr(module, build.__name__):
+                    patch.setattr(module, build.__name__, once)
         yield

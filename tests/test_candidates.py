@@ -67,7 +67,8 @@ def test_scores_that_are_constant_over_the_catalog_stay_as_they_are(spark):
     )
 
 
-def test_approximate_blend_has_true_scores_and_finds_nearly_all(spark, data_dir):
+def test_approximate_blend_has_true_scores_and_finds_nearly_all(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_FULL_SCAN_PRODUCTS", 0)
     found = candidates.hybrid_topk_approx(spark, data_dir).toPandas()
     scores = pd.DataFrame(run_sql(data_dir, "SELECT * FROM catalog_scores WHERE basis = 'feature'"))
     last = scores.groupby("customer_unique_id").hybrid.apply(lambda s: s.nlargest(50).min())
