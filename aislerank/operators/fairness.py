@@ -32,7 +32,6 @@ from aislerank.operators.ranking import (
     both_stages,
     candidate_matrix,
     pair_matrix,
-    rank_and_label,
     run_backtest,
 )
 from aislerank.operators.training import prepare_training
