@@ -598,12 +598,11 @@ def draw_deeper_products(
     They are different products from beyond the candidates' ranks, each with equal chance. Floyd's
     sampling needs one random number per draw, where a shuffle would need one per product.
     """
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))
     pools = (
         lists.where(F.col("rank") > settings.list_length)
         .groupBy("list_name")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("pool")
-        )
+        .agg(in_order["product_id"].alias("pool"))
         .where(F.size("pool") > n_draws)
     )
 
@@ -630,13 +629,10 @@ def draw_deeper_products(
 
 def _replace_tail(lists: DataFrame, draws: DataFrame, n_kept: int) -> DataFrame:
     """Keep the first `slot`s of the persons with draws and append those, marked `is_drawn`."""
+    explorers = draws.select("customer_unique_id", F.lit(True).alias("explores"))
     kept = (
-        lists.join(
-            draws.select("customer_unique_id", F.lit(n_kept).alias("n_kept")),
-            "customer_unique_id",
-            "left",
-        )
-        .where(F.col("n_kept").isNull() | (F.col("slot") <= n_kept))
+        lists.join(explorers, "customer_unique_id", "left")
+        .where(F.col("explores").isNull() | (F.col("slot") <= n_kept))
         .select(*lists.columns, F.lit(False).alias("is_drawn"))
     )
     added = draws.select(

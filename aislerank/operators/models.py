@@ -234,15 +234,16 @@ def fit_logistic(
         rows.withColumn("left_out", F.explode(F.lit(sorted({fold for _, fold in runs}))))
         .where(F.col("fold") != F.col("left_out"))
         .groupBy("left_out")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("n_pos"), summary.alias("of"))
+        .agg(F.count("*").alias("n"), F.sum("label").alias("n_pos"), summary.alias("moments"))
         .collect()
     )
     means, scales, balance = {}, {}, {}
-    for fold, n, n_pos, of in summaries:
+    for fold, n, n_pos, moments in summaries:
         if 0 < n_pos < n:
-            deviations = np.sqrt(of.variance.toArray() * (n - 1) / n)
-            varies = of.min.toArray() < of.max.toArray()
-            means[fold], scales[fold] = of.mean.toArray(), varies / np.where(varies, deviations, 1)
+            deviations = np.sqrt(moments.variance.toArray() * (n - 1) / n)
+            varies = moments.min.toArray() < moments.max.toArray()
+            means[fold] = moments.mean.toArray()
+            scales[fold] = varies / np.where(varies, deviations, 1)
             balance[fold] = np.array([n / (2 * (n - n_pos)), n / (2 * n_pos)])
     if any(fold not in means for _, fold in runs):
         raise ValueError("a logistic ranker needs both purchases and negatives to learn from")
@@ -277,6 +278,7 @@ def fit_logistic(
             penalty = np.abs(trial[:-1]).sum() if setting.sparse else trial[:-1] @ trial[:-1] / 2
             objective = loss[0] + penalty / setting.c
             if objective > objectives[run] * (1 + 1e-12):
+                # The step overshot, so the next pass tries half of it.
                 trials[run] = (accepted[run] + trial) / 2
                 continue
             is_done[run] = objective > objectives[run] * (1 - 1e-7)
@@ -352,6 +354,18 @@ def _fit_trees_with_mllib(
 # Trees on a small training set
 
 
+def _left_sums(
+    columns: Iterator[np.ndarray], node: np.ndarray, n_nodes: int, values: list[np.ndarray]
+) -> np.ndarray:
+    """What each cut would send to the left, by array of values, node, column and bin."""
+    first_cell, histograms = node * N_BINS, []
+    for column in columns:
+        cell = first_cell + column
+        histograms.append([np.bincount(cell, weights, n_nodes * N_BINS) for weights in values])
+    by_column = np.reshape(histograms, (-1, len(values), n_nodes, N_BINS))
+    return by_column.cumsum(axis=3).transpose(1, 2, 0, 3)
+
+
 def _grow_tree(
     bins: np.ndarray,
     cuts: np.ndarray,
@@ -364,50 +378,45 @@ def _grow_tree(
 
     A node's value is its summed residuals over its summed weights, and a split maximises the sum
     of the children's squared residuals over their weights. With labels and bootstrap counts that
-    is the Gini criterion, and with gradients and curvatures it is a Newton step.
+    is the Gini criterion, and with gradients and curvatures it is a Newton step. A forest draws
+    the features to try for each node, and boosting for the whole tree.
     """
-    n_features = len(bins)
-    if isinstance(setting, Forest):
+    n_features, is_forest = len(bins), isinstance(setting, Forest)
+    if is_forest:
         ridge, min_weight, n_tried = 0.0, setting.min_leaf_rows, round(math.sqrt(n_features))
     else:
         ridge, min_weight, n_tried = 1.0, 1.0, math.ceil(setting.feature_share * n_features)
-        tried = rng.permutation(n_features)[None, :n_tried]
+        tree_features = rng.permutation(n_features)[:n_tried]
 
+    # `node` numbers each remaining row's node within the current level.
     rows = np.flatnonzero(weights)
     node, n_nodes, n_made, levels = np.zeros(len(rows), dtype=np.intp), 1, 0, []
     for depth in itertools.count():
         residual, weight = residuals.take(rows), weights.take(rows)
         total = np.bincount(node, residual, n_nodes)[:, None, None]
         mass = np.bincount(node, weight, n_nodes)[:, None, None] + ridge
-        if isinstance(setting, Forest):
+        if is_forest:
             tried = rng.random((n_nodes, n_features)).argsort(axis=1)[:, :n_tried]
+            columns = (bins[per_node[node], rows] for per_node in tried.T)
+        else:
+            tried = np.broadcast_to(tree_features, (n_nodes, n_tried))
+            columns = (bins[feature].take(rows) for feature in tree_features)
 
         gains = np.zeros((n_nodes, n_tried, N_BINS))
         if depth < (setting.max_depth or MAX_TREE_DEPTH):
-            sums, first_cell = np.empty((2, n_tried, n_nodes * N_BINS)), node * N_BINS
-            for slot, feature in enumerate(tried.T):
-                column = (
-                    bins[feature[0]].take(rows) if len(tried) == 1 else bins[feature[node], rows]
-                )
-                cell = first_cell + column
-                sums[0, slot] = np.bincount(cell, residual, n_nodes * N_BINS)
-                sums[1, slot] = np.bincount(cell, weight, n_nodes * N_BINS)
-            left, left_mass = (
-                sums.reshape(2, n_tried, n_nodes, N_BINS).cumsum(axis=3).swapaxes(1, 2)
-            )
+            left, left_mass = _left_sums(columns, node, n_nodes, [residual, weight])
             right_mass = mass - left_mass
             allowed = (left_mass >= min_weight) & (right_mass >= min_weight + ridge)
             with np.errstate(divide="ignore", invalid="ignore"):
                 split = left**2 / (left_mass + ridge) + (total - left) ** 2 / right_mass
             gains = np.where(allowed, split - total**2 / mass, 0.0)
 
-        slot, cut = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
         nodes = np.arange(n_nodes)
-        feature, gain = (
-            np.broadcast_to(tried, (n_nodes, n_tried))[nodes, slot], gains[nodes, slot, cut]
-        )
+        slot, cut = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
+        feature, gain = tried[nodes, slot], gains[nodes, slot, cut]
         splits = gain > 1e-9
-        first_child, n_made = 2 * np.cumsum(splits) - 2, n_made + n_nodes
+        first_child = 2 * np.cumsum(splits) - 2
+        n_made += n_nodes
         levels.append(
             {
                 "feature": np.where(splits, feature, -1),
@@ -474,6 +483,7 @@ def _copy_to_tasks(rows: DataFrame, features: list[str], n_tasks: int) -> DataFr
 def _fit_trees_in_tasks(
     rows: DataFrame, features: list[str], setting: Forest | Boosting, seed: int
 ) -> pa.Table:
+    """Grow the trees in one task or, as a forest's are independent, in several."""
     step = FOREST_TREES_PER_TASK if isinstance(setting, Forest) else setting.n_trees
     shares = [
         range(setting.n_trees)[start : start + step] for start in range(0, setting.n_trees, step)

@@ -8,6 +8,7 @@ retention policy of the storage.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,13 +17,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def new_run_directory(spark: SparkSession, job_name: str) -> str:
     """A fresh location in the cluster's shared folder, for a job that was given no output."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"{shared.rstrip('/')}/{job_name}-{uuid.uuid4().hex}"
+    directory = f"{shared.rstrip('/')}/{job_name}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job_name, directory)
+    return directory
 
 
 def write_document(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
