@@ -62,7 +62,8 @@ FINDERS = [
     Finder(
         "phone",
         "[0-9]{4}",
-        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}(?![\w-])",
+        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|(?<![0-9] )(?![0-9 ]{17})[0-9]{2,4}[ .-])"
+        r"[0-9]{3,4}[ .-]?[0-9]{4}(?![\w-])",
     ),
     Finder("ssn", "-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Finder("secret", "[=:]", r"""(?<=[=:] ?["']?)(?!//)[\w+/-]{8,}+"""),
