@@ -1,6 +1,5 @@
 """Filters for a crawl: pages by the company their host keeps, and texts by how they compress."""
 
-import functools
 import string
 from collections import Counter
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislerank.llm.salting import join_summary, summarise_groups
 from aislerank.llm.words import WORD, text_slices
+from aislerank.sources.storage import new_run_directory
 
 # URLs
 
@@ -90,25 +90,23 @@ def propagate_reputation(
     )
     keys = ["kind", "host"]
     senders = summarise_groups(flows, keys, ["target"], F.count("*").alias("degree")).checkpoint()
-    waves = [
-        seeds.unpivot("host", ["trust", "distrust"], "kind", "score")
-        .where(F.col("score") > 0)
-        .select(*keys, "score")
-    ]
-    for _ in range(n_rounds):
+    spark, path = links.sparkSession, new_run_directory(links.sparkSession, "reputation")
+    arrived = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where(F.col("score") > 0)
+    for number in range(n_rounds + 1):
+        arrived.write.parquet(f"{path}/round={number}")
+        wave = spark.read.schema(arrived.schema).parquet(f"{path}/round={number}")
+        if wave.isEmpty():
+            break
         share = (damping * F.col("score") / F.col("degree")).alias("share")
-        shares = senders.join(waves[-1], keys).select(*keys, "salts", share)
+        shares = senders.join(wave, keys).select(*keys, "salts", share)
         arrived = (
             join_summary(flows, shares, keys, ["target"])
             .groupBy("kind", F.col("target").alias("host"))
             .agg(F.sum("share").alias("score"))
-            .checkpoint()
         )
-        if arrived.isEmpty():
-            break
-        waves.append(arrived)
     return (
-        functools.reduce(DataFrame.unionByName, waves)
+        spark.read.schema(arrived.schema)
+        .parquet(path)
         .groupBy("host")
         .agg(
             *[
