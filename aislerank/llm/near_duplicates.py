@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from aislerank.llm.salting import join_summary, summarise_groups
 from aislerank.llm.words import Words, text_slices
+from aislerank.sources.storage import new_run_directory
 
 SHINGLE_WORDS = 5
 # A pair with a similarity of 0.75 shares none of these bands with a chance of 2 in 100,000, and one
@@ -273,8 +274,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris and others (2014) until the graph is
     a set of stars. Edges are (`node`, `root`) with the smaller end as the root.
     """
+    spark, path = edges.sparkSession, new_run_directory(edges.sparkSession, "components")
     for step in itertools.count():
-        edges = edges.distinct().checkpoint()
+        # A checkpoint would keep the planner's size estimate, which every self-join squares.
+        edges.distinct().write.parquet(f"{path}/{step}")
+        edges = spark.read.schema("node long, root long").parquet(f"{path}/{step}")
         both_ways = edges.union(edges.select("root", "node"))
         is_down = F.col("root") < F.col("node")
         if step % 2 == 0:
