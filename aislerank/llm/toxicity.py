@@ -35,6 +35,9 @@ FULL_MODEL = N_FOLDS
 # Words are hashed to ids, so that a model's number and two ids fit in one long.
 ID_BITS = 30
 ANY_WORD, TEXT_START = 0, 1
+# A cell is a class and a fold, and takes a model's place in a key while counting.
+CELL_BITS = 3
+BUCKETS_PER_PARTITION = 8
 # Log ratios are divided by the length plus this, so that a few words can't make a verdict by luck.
 LENGTH_PRIOR = 50
 TYPICAL_LOG_RATIO = 0.02
@@ -79,39 +82,66 @@ def _count_ngrams(examples: DataFrame, word_discount: float, bigram_discount: fl
     take whole are not stored, but they are in the totals.
     """
 
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = examples.sparkSession
+    n_buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    # Bigrams are counted per slice and travel in one array per bucket, at half the size of rows.
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch["cell"].to_numpy()
             for start, stop in slice_bounds(batch["text"]):
                 rows, previous, word = _distinct_bigrams(batch["text"][start:stop])
-                columns = [previous.astype(np.int32), word.astype(np.int32), cells[start + rows]]
-                yield pa.record_batch(columns, names=["previous", "word", "cell"])
-
-    def by_model(label: int) -> Column:
-        folds = [F.count_if(F.col("cell") == label * N_FOLDS + fold) for fold in range(N_FOLDS)]
-        return F.array(*[sum(folds) - fold for fold in folds], sum(folds))
-
-    counts = (
+                keys = (previous << ID_BITS | word) << CELL_BITS | cells[start + rows]
+                keys, counts = np.unique(keys, return_counts=True)
+                buckets = ((keys >> CELL_BITS) + (keys >> CELL_BITS + ID_BITS)) % n_buckets
+                order = np.argsort(buckets, kind="stable")
+                in_use, offsets = np.unique(buckets[order], return_index=True)
+                offsets = np.append(offsets, len(keys))
+                yield pa.record_batch(
+                    {
+                        "bucket": in_use,
+                        "key": pa.ListArray.from_arrays(offsets, keys[order]),
+                        "n": pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32)),
+                    }
+                )
+
+    by_model = {}
+    for label, name in enumerate(CLASSES):
+        cells = [F.col("key") % 2**CELL_BITS == label * N_FOLDS + fold for fold in range(N_FOLDS)]
+        folds = [F.sum(F.when(cell, F.col("n")).otherwise(0)) for cell in cells]
+        for model, left_out in enumerate([*folds, 0]):
+            by_model[f"{name}_{model}"] = sum(folds) - left_out
+    bigrams = (
         examples.select("text", (F.col("toxic") * N_FOLDS + F.col("fold")).alias("cell"))
-        .mapInArrow(bigrams, "previous int, word int, cell int")
-        .rollup("previous", "word")
-        .agg(*[by_model(label).alias(name) for label, name in enumerate(CLASSES)])
+        .mapInArrow(count_bigrams, "bucket long, key array<long>, n array<int>")
+        .repartition("bucket")
+        .select("bucket", F.inline(F.arrays_zip("key", "n")))
+        .groupBy("bucket", F.shiftright("key", CELL_BITS).alias("bigram"))
+        .agg(*[count.alias(name) for name, count in by_model.items()])
     )
 
-    def contexts(name: str) -> Column:
-        is_bigram = F.col("word").isNotNull()
-        return F.array([F.count_if(is_bigram & (F.col(name)[m] > 0)) for m in range(N_FOLDS + 1)])
-
-    continuations = counts.rollup("word").agg(*[contexts(name).alias(name) for name in CLASSES])
-    largest = F.greatest(*[F.col(name)[FULL_MODEL] for name in CLASSES])
-    path = new_run_directory(examples.sparkSession, "toxicity_counts")
+    # Each bigram adds to four rows: its own, its history's, its word's and the total.
+    keeps_previous, keeps_word = F.col("role") < 2, F.col("role") % 2 == 0
+    previous = F.when(keeps_previous, F.shiftright("bigram", ID_BITS)).otherwise(ANY_WORD)
+    word = F.when(keeps_word, F.col("bigram") % 2**ID_BITS).otherwise(ANY_WORD)
+    added = {n: F.when(keeps_previous, F.col(n)).otherwise(F.least(n, F.lit(1))) for n in by_model}
+    is_frequent = F.greatest(*[f"{name}_{FULL_MODEL}" for name in CLASSES]) > bigram_discount
+    least = F.when(F.col("previous") == ANY_WORD, word_discount).otherwise(bigram_discount)
+    path = new_run_directory(spark, "toxicity_counts")
     (
-        counts.where(F.when(F.col("previous").isNotNull(), largest) > bigram_discount)
-        .unionByName(continuations.where(largest > word_discount), allowMissingColumns=True)
-        .fillna(ANY_WORD, ["previous", "word"])
+        bigrams.withColumn("role", F.explode(F.lit([0, 1, 2, 3])))
+        .where((F.col("role") > 0) | is_frequent)
+        .groupBy(previous.alias("previous"), word.alias("word"))
+        .agg(
+            *[
+                F.array([F.sum(added[f"{name}_{m}"]) for m in range(N_FOLDS + 1)]).alias(name)
+                for name in CLASSES
+            ]
+        )
+        .where(F.greatest(*[F.col(name)[FULL_MODEL] for name in CLASSES]) > least)
         .write.parquet(path)
     )
-    return examples.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _log_ratio_weights(
