@@ -3,16 +3,15 @@
 Logistic regressions take Newton steps. One pass over the pairs serves every setting and fold, so a
 whole grid costs about ten passes, where separate L-BFGS fits would cost about two thousand.
 
-Forests and boosted trees on a large training set are fitted by MLlib, where every level of every
-tree is a pass over all executors. On a small set those passes are all scheduling, and the default
-search needs some 80,000 of them. So a training set that passes a size check is split the other way
-round: Spark shuffles it to one task per setting and fold, and each task grows its trees with numpy.
-Either way the result is the same table of trees.
+Forests and boosted trees are fitted by MLlib at every size, where each level of a tree is a pass
+over all executors. A fit is a long chain of short jobs, so those of a search run side by side. The
+fitted trees are stored as a plain table, which scoring and Shapley values read.
 """
 
 import functools
 import itertools
 import json
+import logging
 import math
 import random
 from collections.abc import Iterator
@@ -21,27 +20,29 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.functions.matrices import from_matrix, sum_over_batches, to_matrix
 from aislerank.sources.storage import new_run_directory, write_document
 
+log = logging.getLogger(__name__)
+
 N_FOLDS = 3
 NO_FOLD = -1
 MAX_NEWTON_STEPS = 50
-MAX_ROWS_PER_TASK = 500_000
+PAIRS_PER_PARTITION = 100_000
 N_BINS = 32
 # MLlib's deepest tree, which stands in for an unlimited one.
 MAX_TREE_DEPTH = 30
-FOREST_TREES_PER_TASK = 25
+# A model is broadcast for scoring, at 36 bytes per node.
+MAX_NODES = 10_000_000
 
 # One row per tree and one array entry per node. Node 0 is the root, and a leaf has no children
 # (-1). A row goes left if its feature is at most the threshold.
@@ -66,6 +67,8 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
+    """A random forest. Without a `max_depth`, trees grow up to `MAX_TREE_DEPTH`."""
+
     max_depth: int | None
     n_trees: int = 300
     min_leaf_rows: int = 5
@@ -173,6 +176,16 @@ class TreeRanker:
 
         return pairs.withColumn("score", predict(F.array(self.features)))
 
+    def depth(self) -> int:
+        """The number of splits on the longest path of any tree."""
+        deepest = 0
+        for tree in unpack_trees(self.trees):
+            level, depth = np.array([0]), 0
+            while len(level := level[tree["left"][level] >= 0]):
+                level, depth = np.append(tree["left"][level], tree["right"][level]), depth + 1
+            deepest = max(deepest, depth)
+        return deepest
+
     def gains(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits; all 0 if no tree splits."""
         is_split = pc.list_flatten(self.trees["left"]).to_numpy() >= 0
@@ -187,14 +200,22 @@ class TreeRanker:
         write_document(spark, f"{path}/model.json", json.dumps(model, indent=2))
 
 
+def _check_size(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(
+            f"{n_nodes} tree nodes are too many to broadcast; limit the depth or enlarge the leaves"
+        )
+
+
 def load_model(spark: SparkSession, path: str) -> LogisticRanker | TreeRanker:
     """Read a ranker that was saved, with the order of its features."""
     model = json.loads(spark.read.text(f"{path}/model.json", wholetext=True).first().value)
     family = model.pop("family")
     if family == "logistic":
         return LogisticRanker(**model)
-    trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").toArrow().sort_by("tree")
-    return TreeRanker(model["features"], trees, family == "boosted")
+    trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees")
+    _check_size(trees.agg(F.sum(F.size("left"))).first()[0])
+    return TreeRanker(model["features"], trees.toArrow().sort_by("tree"), family == "boosted")
 
 
 # Logistic regression
@@ -294,44 +315,67 @@ def fit_logistic(
     raise RuntimeError(f"the logistic regressions did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-# Trees on a large training set
+# Trees
+
+
+def _assemble(rows: DataFrame, features: list[str]) -> DataFrame:
+    """The pairs with a `features` vector, stored in an order that depends on the pairs alone.
+
+    MLlib draws its samples by partition and position, and would otherwise fit another model
+    whenever the input is split differently.
+    """
+    n_rows, pair = rows.count(), ["customer_unique_id", "product_id"]
+    if n_rows == 0:
+        raise ValueError("there are no training pairs to grow trees on")
+    return (
+        VectorAssembler(inputCols=features, outputCol="features")
+        .transform(rows)
+        .select(*pair, "label", "fold", "features")
+        .repartition(math.ceil(n_rows / PAIRS_PER_PARTITION), *pair)
+        .sortWithinPartitions(*pair)
+        .checkpoint()
+    )
 
 
-def _fit_trees_with_mllib(
-    rows: DataFrame, features: list[str], setting: Forest | Boosting, seed: int
-) -> pa.Table:
-    """Grow the trees across the cluster, and read them from the model's saved nodes."""
-    spark = rows.sparkSession
-    shared = {"maxBins": N_BINS, "cacheNodeIds": True, "seed": seed}
+def _grow_trees(assembled: DataFrame, setting: Forest | Boosting, seed: int) -> Model:
+    """Fit MLlib's forest or boosted trees, and check that the model can be sent to the tasks."""
     if isinstance(setting, Forest):
-        learner = RandomForestClassifier(
+        model = RandomForestClassifier(
             numTrees=setting.n_trees,
             maxDepth=setting.max_depth or MAX_TREE_DEPTH,
             minInstancesPerNode=setting.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            **shared,
-        )
-        weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
-        value = F.coalesce(F.get("impurityStats", 1), F.lit(0.0)) / weight / setting.n_trees
+            maxBins=N_BINS,
+            cacheNodeIds=True,
+            seed=seed,
+        ).fit(assembled)
     else:
-        rows = rows.withColumn("weight", 1 + F.col("label") * (setting.positive_weight - 1))
-        learner = GBTClassifier(
+        model = GBTClassifier(
             maxIter=setting.n_trees,
             maxDepth=setting.max_depth,
             stepSize=setting.learning_rate,
             subsamplingRate=setting.row_share,
             featureSubsetStrategy=str(float(setting.feature_share)),
             weightCol="weight",
-            **shared,
-        )
+            maxBins=N_BINS,
+            seed=seed,
+        ).fit(assembled.withColumn("weight", 1 + F.col("label") * (setting.positive_weight - 1)))
+    _check_size(model.totalNumNodes)
+    return model
+
+
+def _tree_table(spark: SparkSession, model: Model, setting: Forest | Boosting) -> pa.Table:
+    """An MLlib model's trees as `TREE_SCHEMA`, read from the nodes that it saves."""
+    if isinstance(setting, Forest):
+        weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
+        value = F.coalesce(F.get("impurityStats", 1), F.lit(0.0)) / weight / setting.n_trees
+    else:
         # MLlib's trees predict half the log-odds, and its first tree is not shrunk.
         shrinkage = F.when(F.col("tree") == 0, 1.0).otherwise(setting.learning_rate)
         weight, value = F.col("impurityStats")[0], 2 * shrinkage * F.col("prediction")
 
     path = new_run_directory(spark, "mllib_trees")
-    learner.fit(
-        VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    ).save(path)
+    model.save(path)
     node = F.struct(
         "id",
         F.col("split.featureIndex").alias("feature"),
@@ -348,158 +392,10 @@ def _fit_trees_with_mllib(
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("tree", *[f"nodes.{name}" for name in NODE_FIELDS])
         .toArrow()
+        .sort_by("tree")
     )
 
 
-# Trees on a small training set
-
-
-def _left_sums(
-    columns: Iterator[np.ndarray], node: np.ndarray, n_nodes: int, values: list[np.ndarray]
-) -> np.ndarray:
-    """What each cut would send to the left, by array of values, node, column and bin."""
-    first_cell, histograms = node * N_BINS, []
-    for column in columns:
-        cell = first_cell + column
-        histograms.append([np.bincount(cell, weights, n_nodes * N_BINS) for weights in values])
-    by_column = np.reshape(histograms, (-1, len(values), n_nodes, N_BINS))
-    return by_column.cumsum(axis=3).transpose(1, 2, 0, 3)
-
-
-def _grow_tree(
-    bins: np.ndarray,
-    cuts: np.ndarray,
-    residuals: np.ndarray,
-    weights: np.ndarray,
-    setting: Forest | Boosting,
-    rng: np.random.Generator,
-) -> dict[str, np.ndarray]:
-    """Grow one tree level by level, from histograms of the rows that have a weight.
-
-    A node's value is its summed residuals over its summed weights, and a split maximises the sum
-    of the children's squared residuals over their weights. With labels and bootstrap counts that
-    is the Gini criterion, and with gradients and curvatures it is a Newton step. A forest draws
-    the features to try for each node, and boosting for the whole tree.
-    """
-    n_features, is_forest = len(bins), isinstance(setting, Forest)
-    if is_forest:
-        ridge, min_weight, n_tried = 0.0, setting.min_leaf_rows, round(math.sqrt(n_features))
-    else:
-        ridge, min_weight, n_tried = 1.0, 1.0, math.ceil(setting.feature_share * n_features)
-        tree_features = rng.permutation(n_features)[:n_tried]
-
-    # `node` numbers each remaining row's node within the current level.
-    rows = np.flatnonzero(weights)
-    node, n_nodes, n_made, levels = np.zeros(len(rows), dtype=np.intp), 1, 0, []
-    for depth in itertools.count():
-        residual, weight = residuals.take(rows), weights.take(rows)
-        total = np.bincount(node, residual, n_nodes)[:, None, None]
-        mass = np.bincount(node, weight, n_nodes)[:, None, None] + ridge
-        if is_forest:
-            tried = rng.random((n_nodes, n_features)).argsort(axis=1)[:, :n_tried]
-            columns = (bins[per_node[node], rows] for per_node in tried.T)
-        else:
-            tried = np.broadcast_to(tree_features, (n_nodes, n_tried))
-            columns = (bins[feature].take(rows) for feature in tree_features)
-
-        gains = np.zeros((n_nodes, n_tried, N_BINS))
-        if depth < (setting.max_depth or MAX_TREE_DEPTH):
-            left, left_mass = _left_sums(columns, node, n_nodes, [residual, weight])
-            right_mass = mass - left_mass
-            allowed = (left_mass >= min_weight) & (right_mass >= min_weight + ridge)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                split = left**2 / (left_mass + ridge) + (total - left) ** 2 / right_mass
-            gains = np.where(allowed, split - total**2 / mass, 0.0)
-
-        nodes = np.arange(n_nodes)
-        slot, cut = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
-        feature, gain = tried[nodes, slot], gains[nodes, slot, cut]
-        splits = gain > 1e-9
-        first_child = 2 * np.cumsum(splits) - 2
-        n_made += n_nodes
-        levels.append(
-            {
-                "feature": np.where(splits, feature, -1),
-                "threshold": np.where(splits, cuts[feature, cut], 0.0),
-                "left": np.where(splits, n_made + first_child, -1),
-                "right": np.where(splits, n_made + first_child + 1, -1),
-                "value": (total / mass).ravel(),
-                "gain": gain * splits,
-            }
-        )
-        if not splits.any():
-            return {name: np.concatenate([level[name] for level in levels]) for name in NODE_FIELDS}
-        rows, node = rows[splits[node]], node[splits[node]]
-        node = first_child[node] + (bins[feature[node], rows] > cut[node])
-        n_nodes = 2 * splits.sum()
-
-
-def _grow_trees(
-    matrix: np.ndarray, labels: np.ndarray, setting: Forest | Boosting, numbers: range, seed: int
-) -> Iterator[dict[str, np.ndarray]]:
-    """The trees with the given numbers. A forest's are independent; boosting needs them all."""
-    cuts = np.full((matrix.shape[1], N_BINS), np.inf)
-    for feature_cuts, values in zip(cuts, matrix.T):
-        edges = np.unique(values)
-        if len(edges) > N_BINS:
-            edges = np.unique(np.quantile(values, np.arange(1, N_BINS) / N_BINS, method="lower"))
-        feature_cuts[: len(edges)] = edges
-    bins = np.array([np.searchsorted(c, values) for c, values in zip(cuts, matrix.T)], np.uint8)
-
-    if isinstance(setting, Forest):
-        for number in numbers:
-            rng = np.random.default_rng([seed, number])
-            drawn = np.bincount(rng.integers(len(labels), size=len(labels)), minlength=len(labels))
-            tree = _grow_tree(bins, cuts, drawn * labels, drawn.astype(float), setting, rng)
-            yield tree | {"value": tree["value"] / setting.n_trees}
-        return
-
-    rng = np.random.default_rng(seed)
-    weights = np.where(labels == 1, setting.positive_weight, 1.0)
-    prior = np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 0.5))
-    margins = np.full(len(labels), prior)
-    for number in numbers:
-        chance = 1 / (1 + np.exp(-margins))
-        drawn = weights * (rng.random(len(labels)) < setting.row_share)
-        residuals, curvatures = drawn * (labels - chance), drawn * chance * (1 - chance)
-        tree = _grow_tree(bins, cuts, residuals, curvatures, setting, rng)
-        steps = tree["value"] * setting.learning_rate
-        margins += steps.take(find_leaves(tree, matrix))
-        yield tree | {"value": steps + prior * (number == 0)}
-
-
-def _copy_to_tasks(rows: DataFrame, features: list[str], n_tasks: int) -> DataFrame:
-    """One partition per `task`, each with all the rows in one order, whatever the input's."""
-    return (
-        rows.select(
-            "customer_unique_id", "product_id", "label", "fold", F.array(features).alias("vector")
-        )
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-        .repartitionById(n_tasks, F.col("task"))
-        .sortWithinPartitions("customer_unique_id", "product_id")
-    )
-
-
-def _fit_trees_in_tasks(
-    rows: DataFrame, features: list[str], setting: Forest | Boosting, seed: int
-) -> pa.Table:
-    """Grow the trees in one task or, as a forest's are independent, in several."""
-    step = FOREST_TREES_PER_TASK if isinstance(setting, Forest) else setting.n_trees
-    shares = [
-        range(setting.n_trees)[start : start + step] for start in range(0, setting.n_trees, step)
-    ]
-    schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        matrix, labels = to_matrix(table["vector"]), table["label"].to_numpy()
-        numbers = shares[table["task"][0].as_py()]
-        for number, tree in zip(numbers, _grow_trees(matrix, labels, setting, numbers, seed)):
-            yield pa.RecordBatch.from_pylist([{"tree": number, **tree}], schema)
-
-    return _copy_to_tasks(rows, features, len(shares)).mapInArrow(fit, TREE_SCHEMA).toArrow()
-
-
 # All families
 
 
@@ -509,12 +405,12 @@ def fit_model(
     """Fit a ranker on checkpointed pairs that have the features, a `label` and a `fold`."""
     if isinstance(setting, Logistic):
         return fit_logistic(rows, features, [(setting, NO_FOLD)])[0]
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("there are no training pairs to grow trees on")
-    fit_trees = _fit_trees_in_tasks if n_rows <= MAX_ROWS_PER_TASK else _fit_trees_with_mllib
-    trees = fit_trees(rows, features, setting, seed).sort_by("tree")
-    return TreeRanker(features, trees, isinstance(setting, Boosting))
+    model = _grow_trees(_assemble(rows, features), setting, seed)
+    trees = _tree_table(rows.sparkSession, model, setting)
+    ranker = TreeRanker(features, trees, isinstance(setting, Boosting))
+    if setting.max_depth is None and ranker.depth() == MAX_TREE_DEPTH:
+        log.warning("some trees stopped at MLlib's greatest depth of %d", MAX_TREE_DEPTH)
+    return ranker
 
 
 def cross_validate(
@@ -545,35 +441,15 @@ def cross_validate(
         scores = F.posexplode(predict(F.array(features), "fold")).alias("setting", "score")
         return rows.select(*columns, scores).checkpoint()
 
-    if sum(folds.values()) > MAX_ROWS_PER_TASK:
-
-        def run(index: int, fold: int) -> DataFrame:
-            model = fit_model(rows.where(F.col("fold") != fold), features, grid[index], seed)
-            scored = model.score(rows.where(F.col("fold") == fold))
-            return scored.select(F.lit(index).alias("setting"), *columns, "score").checkpoint()
+    assembled = _assemble(rows, features)
 
-        scored = run_concurrently(rows.sparkSession, *[functools.partial(run, *r) for r in runs])
-        return functools.reduce(DataFrame.unionByName, scored)
+    def run(index: int, fold: int) -> DataFrame:
+        model = _grow_trees(assembled.where(F.col("fold") != fold), grid[index], seed)
+        score = vector_to_array("probability")[1].alias("score")
+        scored = model.transform(assembled.where(F.col("fold") == fold))
+        return scored.select(F.lit(index).alias("setting"), *columns, score).checkpoint()
 
     # The longest fits start first, so that none is left running alone at the end.
     runs.sort(key=lambda run: -grid[run[0]].n_trees * (grid[run[0]].max_depth or MAX_TREE_DEPTH))
-
-    def run_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        index, fold = runs[table["task"][0].as_py()]
-        setting, left_out = grid[index], table["fold"].to_numpy() == fold
-        matrix, labels = to_matrix(table["vector"]), table["label"].to_numpy()
-        trees = _grow_trees(
-            matrix[~left_out], labels[~left_out], setting, range(setting.n_trees), seed
-        )
-        scores = _probabilities(trees, matrix[left_out], isinstance(setting, Boosting))
-        yield from (
-            table.select(columns)
-            .filter(left_out)
-            .add_column(0, "setting", pa.array(np.full(len(scores), index, np.int32)))
-            .append_column("score", pa.array(scores))
-            .to_batches()
-        )
-
-    schema = rows.select(F.lit(0).alias("setting"), *columns, F.lit(0.0).alias("score")).schema
-    return _copy_to_tasks(rows, features, len(runs)).mapInArrow(run_in_task, schema).checkpoint()
+    scored = run_concurrently(rows.sparkSession, *[functools.partial(run, *r) for r in runs])
+    return functools.reduce(DataFrame.unionByName, scored)

@@ -24,6 +24,7 @@ from aislerank.operators.models import (
     BOOSTING_SEARCH,
     FOREST_GRID,
     LOGISTIC_GRID,
+    MAX_TREE_DEPTH,
     N_FOLDS,
     NO_FOLD,
     Boosting,
@@ -303,6 +304,10 @@ def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed:
             "holdout_f1": holdout.get("f1"),
         },
     }
+    if isinstance(model, TreeRanker):
+        record["depth"] = {
+            "limit": grid[best].max_depth or MAX_TREE_DEPTH, "reached": model.depth()
+        }
     write_document(spark, f"{path}/training.json", json.dumps(record, indent=2))
     log.info("chose %s: %s", grid[best], record["metrics"])
     return TunedRanker(model, tau, record)

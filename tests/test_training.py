@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import logging
 import math
 
 import numpy as np
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from aislerank.operators import explanations, fairness, models, training
 from aislerank.operators.models import NO_FOLD, Boosting, Forest, Logistic
-from aislerank.operators.ranking import RANKER_FEATURES
+from aislerank.operators.ranking import RANKER_FEATURES, candidate_matrix
 from aislerank.settings import DEFAULTS
 from tests.comparison import run_sql
 
 FEATURES = ["signal", "twin", "flag", "noise", "constant"]
 PAIR = ["customer_unique_id", "product_id"]
+SMALL_TREES = Boosting(3, 0.1, 40)
 
 
 def roc_auc(rows: pd.DataFrame) -> float:
@@ -113,10 +115,10 @@ def test_folds_are_scored_blind_and_models_reload(spark, rows, tmp_path, setting
     ],
     ids=["forest", "boosted"],
 )
-def test_large_training_sets_get_the_scores_of_mllib(rows, monkeypatch, setting, learner):
-    monkeypatch.setattr(models, "MAX_ROWS_PER_TASK", 10)
+def test_stored_trees_give_the_scores_of_mllib(rows, monkeypatch, setting, learner):
     model = models.fit_model(rows, FEATURES, setting, 42)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    in_order = rows.repartition(1).sortWithinPartitions(PAIR)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(in_order)
     expected = learner().setSeed(42).fit(assembled).transform(assembled)
     both = (
         model.score(expected)
@@ -125,6 +127,11 @@ def test_large_training_sets_get_the_scores_of_mllib(rows, monkeypatch, setting,
     )
     assert np.allclose(both.score, both.wanted)
     assert model.gains()["constant"] == 0 and sum(model.gains().values()) == pytest.approx(1)
+    assert model.depth() == setting.max_depth
+
+    monkeypatch.setattr(models, "MAX_NODES", 5)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        models.fit_model(rows, FEATURES, setting, 42)
 
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(rows, planted):
@@ -219,6 +226,20 @@ def test_training_pairs_are_the_purchases_with_their_quota_of_negatives(spark, d
     )
 
 
+def test_the_sampling_jobs_return_the_pairs_that_training_uses(spark, data_dir, caplog):
+    used = training.prepare_training(spark, data_dir, DEFAULTS).pairs.toPandas()
+    with caplog.at_level(logging.INFO, "aislerank"):
+        pairs = training.ranker_pairs(spark, data_dir).toPandas()
+    assert sorted(pairs.values.tolist()) == sorted(used[pairs.columns].values.tolist())
+    for (window, source), n in pairs.groupby(["window_name", "source"]).size().items():
+        assert f"{window} window: {n} {source} pairs" in caplog.text
+
+    hard = training.hard_negatives(spark, data_dir).toPandas()
+    wanted = pairs[(pairs.window_name == "label") & (pairs.source == "hard")]
+    assert sorted(hard[PAIR].values.tolist()) == sorted(wanted[PAIR].values.tolist())
+    assert (hard.groupby(PAIR[0]).draw.max() == hard.groupby(PAIR[0]).size()).all()
+
+
 def test_folds_are_even(spark, data_dir):
     folds = training.person_folds(spark, data_dir).toPandas()
     n = len(folds)
@@ -226,20 +247,37 @@ def test_folds_are_even(spark, data_dir):
     assert abs(folds.is_validation.sum() - n / 5) < 2.5 * math.sqrt(n)
 
 
+@pytest.mark.parametrize(
+    "job, grid",
+    [
+        (training.train_logistic_ranker, models.LOGISTIC_GRID),
+        (training.train_forest_ranker, (Forest(8, 60), Forest(None, 60))),
+        (training.train_boosted_ranker, (SMALL_TREES, Boosting(2, 0.2, 20, positive_weight=2.0))),
+    ],
+    ids=["logistic", "forest", "boosted"],
+)
 def test_trained_ranker_separates_holdout_purchases_and_records_its_search(
-    spark, data_dir, tmp_path
+    spark, data_dir, tmp_path, job, grid
 ):
-    scored = training.train_logistic_ranker(spark, data_dir, str(tmp_path)).toPandas()
+    scored = job(spark, data_dir, str(tmp_path), grid).toPandas()
     record = json.loads((tmp_path / "ranker/training.json").read_text())
     assert len(scored) == len(run_sql(data_dir, "SELECT * FROM candidate_lists"))
     assert roc_auc(scored) >= 0.65
     assert scored.selected.equals(scored.score >= record["metrics"]["tau"])
-    assert len(record["search"]) == 8
+    assert len(record["search"]) == len(grid) and None not in record["metrics"].values()
     assert record["metrics"]["cv_auc"] == max(trial["cv_auc"] for trial in record["search"])
+    if "depth" in record:
+        assert 0 < record["depth"]["reached"] <= record["depth"]["limit"] <= 30
+
+    data = training.prepare_training(spark, data_dir, DEFAULTS)
+    reloaded = models.load_model(spark, str(tmp_path / "ranker"))
+    again = reloaded.score(candidate_matrix(data.candidates, data.features)).select(*PAIR, "score")
+    both = scored.merge(again.toPandas(), on=PAIR)
+    assert len(both) == len(scored) and np.allclose(both.score_x, both.score_y)
 
 
 def test_out_of_fold_scores_beat_chance(spark, data_dir):
-    assert roc_auc(training.out_of_fold_scores(spark, data_dir).toPandas()) >= 0.58
+    assert roc_auc(training.out_of_fold_scores(spark, data_dir, SMALL_TREES).toPandas()) >= 0.58
 
 
 def test_feature_screening(spark, data_dir):
@@ -248,7 +286,8 @@ def test_feature_screening(spark, data_dir):
     assert len(sparse) == 128 and n_selected["uniform_0.1"] >= n_selected["uniform_0.001"]
     assert sparse.validation_auc["uniform_0.1"].min() >= 0.62
 
-    gains = training.gain_feature_selection(spark, data_dir).toPandas().set_index("feature")
+    gains = training.gain_feature_selection(spark, data_dir, SMALL_TREES).toPandas()
+    gains = gains.set_index("feature")
     assert gains.gain_share.sum() == pytest.approx(1)
     assert gains.l1_selected.to_dict() == sparse.loc["uniform_0.01"].set_index(
         "feature"
@@ -258,14 +297,23 @@ def test_feature_screening(spark, data_dir):
 
 
 def test_boosted_attributions_add_up_to_the_margin(spark, data_dir, tmp_path):
-    rows = explanations.boosted_attributions(spark, data_dir, str(tmp_path)).toPandas()
+    rows = explanations.boosted_attributions(spark, data_dir, str(tmp_path), SMALL_TREES).toPandas()
     pairs = rows.groupby([PAIR[0], "rank"])
     assert (pairs.size() == 32).all() and (tmp_path / "ranker/model.json").exists()
     assert np.allclose(pairs.base_value.first() + pairs.contribution.sum(), pairs.margin.first())
 
 
-def test_both_variants_of_the_geography_audit_stay_accurate(spark, data_dir):
-    audit = fairness.geography_blind_audit(spark, data_dir).toPandas()
+def test_both_variants_of_the_geography_audit_stay_accurate(spark, data_dir, monkeypatch):
+    fitted = []
+
+    def fit_and_record(*arguments):
+        fitted.append(models.fit_model(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(fairness, "fit_model", fit_and_record)
+    audit = fairness.geography_blind_audit(spark, data_dir, SMALL_TREES).toPandas()
+    blind, full = sorted((set(model.features) for model in fitted), key=len)
+    assert full - blind == {"same_state", "distance_km", *[f for f in full if "region" in f]}
     for _, rows in audit.groupby("variant"):
         total, regions = rows[rows.region == "all"].iloc[0], rows[rows.region != "all"]
         assert total.auc >= 0.6 and total.n == regions.n.sum()
