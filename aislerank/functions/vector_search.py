@@ -10,6 +10,9 @@ which is the inner product with one-hot categories, without their zeros being st
 A catalog that passes a size check is broadcast and scored in full. A larger one is sorted into
 cells of similar products. Each query is first shuffled to its most promising cells, which tells it
 a score to beat, and then to those cells only whose bounding cone allows such a score.
+
+The approximate search is the same at every size. It makes small cells twice, within the categories
+and across them, and a query visits only its most promising ones of each kind.
 """
 
 import math
@@ -35,6 +38,8 @@ MAX_FULL_SCAN_PRODUCTS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 PRODUCTS_PER_CELL = 2048
 CELLS_PER_BLOCK = 32
+# A probe scores this many products per place on the list and, if it is the last, this many cells.
+PROBED_PER_PLACE, SPARE_CELLS = 4, 8
 ROWS_PER_DENSE_TILE = 4096
 SCORES_PER_STEP = 2**18
 
@@ -161,30 +166,31 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
 
 
 def _choose_cells(
-    queries: DataFrame, cones: Broadcast, k: int, aperture: float | None
+    queries: DataFrame, cones: Broadcast, n_wanted: int, exhaustive: bool
 ) -> DataFrame:
     """Copy each query once per `cell` to visit.
 
-    These are its most promising cells, enough of them for 4k products. Given an aperture, they are
-    also all cells whose cone, narrowed by that factor, reaches the query's `floor`.
+    These are its most promising cells, enough of them for `n_wanted` products. If `exhaustive`,
+    they are also all cells whose cone reaches the query's `floor`.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = cones.value
         axes, sizes = to_matrix(cells["axis"]), cells["size"].to_numpy()
         shortest, longest = cells["min_length"].to_numpy(), cells["max_length"].to_numpy()
-        angles = cells["half_angle"].to_numpy() * (aperture or 0)
+        angles = cells["half_angle"].to_numpy()
         cosines, sines = np.cos(angles), np.sin(angles)
         for batch in batches:
             for part, vectors, affinities in _steps(pa.table(batch), cells["category"]):
                 along = vectors @ axes[:, 1:].T + affinities * axes[:, 0]
-                estimates, n = -along * longest, min(4 * k, len(cells))
+                estimates, n = -along * longest, min(n_wanted, len(cells))
                 near = np.argpartition(estimates, n - 1, axis=1)[:, :n]
                 order = np.take_along_axis(estimates, near, axis=1).argsort(axis=1)
                 near = np.take_along_axis(near, order, axis=1)
                 chosen = np.zeros(along.shape, dtype=bool)
-                np.put_along_axis(chosen, near, sizes[near].cumsum(axis=1) - sizes[near] < 4 * k, 1)
-                if aperture is not None:
+                n_before = sizes[near].cumsum(axis=1) - sizes[near]
+                np.put_along_axis(chosen, near, n_before < n_wanted, 1)
+                if exhaustive:
                     length = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + affinities**2)
                     across = np.sqrt(np.maximum(length**2 - along**2, 0))
                     inside = along >= length * cosines
@@ -195,7 +201,8 @@ def _choose_cells(
                 visits = part.take(rows).append_column("cell", cells["cell"].take(columns))
                 yield from visits.to_batches()
 
-    return queries.mapInArrow(choose, queries.withColumn("cell", F.lit("")).schema).checkpoint()
+    # Choosing again for each use is cheaper than storing a copy of the query for every visit.
+    return queries.mapInArrow(choose, queries.withColumn("cell", F.lit("")).schema)
 
 
 def _result_schema(queries: DataFrame, keys: list[str]) -> StructType:
@@ -227,18 +234,20 @@ def search_cells(visits: DataFrame, products: DataFrame, keys: list[str], k: int
         query_tiles.groupBy(*tile)
         .cogroup(product_tiles.groupBy(*tile))
         .applyInArrow(score_tile, schema)
-        .withColumn("rank", F.row_number().over(best_first))
+        # A product that is in two of the cells comes twice, and both rows get the same rank.
+        .withColumn("rank", F.dense_rank().over(best_first))
         .where(F.col("rank") <= k)
+        .dropDuplicates([*keys, "product_id"])
     )
 
 
 def top_products(
-    queries: DataFrame, products: DataFrame, keys: list[str], k: int, aperture: float = 1.0
+    queries: DataFrame, products: DataFrame, keys: list[str], k: int, exact: bool = True
 ) -> DataFrame:
     """Each query's keys with the `rank`, `product_id` and `score` of its best k products.
 
-    Both frames should be checkpoints or cheap views of them. An aperture of 1 is exact. A smaller
-    one narrows the cones of a large catalog, which skips more cells and may miss a few products.
+    Both frames should be checkpoints or cheap views of them. Without `exact`, a query scores only
+    a number of products that grows with the square root of the catalog, and may miss a few.
     """
     context = queries.sparkSession.sparkContext
     queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
@@ -248,7 +257,8 @@ def top_products(
     n_products, row_bytes = products.agg(
         F.count("*"), F.coalesce(F.max(8 * F.size("vector") + text_bytes + 64), F.lit(0))
     ).first()
-    if n_products <= MAX_FULL_SCAN_PRODUCTS and n_products * row_bytes <= MAX_BROADCAST_BYTES:
+    is_small = n_products <= min(MAX_FULL_SCAN_PRODUCTS, MAX_BROADCAST_BYTES // max(row_bytes, 1))
+    if n_products == 0 or exact and is_small:
         catalog = context.broadcast(products.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +269,8 @@ def top_products(
 
     # Cells grow with the catalog, so that their cones stay small enough to broadcast.
     max_cells = MAX_BROADCAST_BYTES // row_bytes
-    cell_size = max(PRODUCTS_PER_CELL, math.ceil(4 * n_products / max_cells))
+    least_size = PRODUCTS_PER_CELL if exact else math.ceil(math.sqrt(n_products) / 2)
+    cell_size = max(least_size, math.ceil(4 * n_products / max_cells))
     cells = _build_cells(products, k, cell_size).checkpoint()
     if cells.count() > max_cells:
         # Cells never mix categories, so a catalog with very many of them can't be pruned.
@@ -270,16 +281,29 @@ def top_products(
 
     cones = context.broadcast(cells.drop("products").toArrow().sort_by("cell"))
     shelved = cells.select("cell", F.inline("products"))
-    floors = (
-        search_cells(_choose_cells(queries, cones, k, None), shelved, keys, k)
-        .where(F.col("rank") == k)
-        .select(*keys, F.col("score").alias("to_beat"))
-    )
+    n_wanted = PROBED_PER_PLACE * k
+    visits = _choose_cells(queries, cones, n_wanted, False)
+    if not exact:
+        # Most of a list is often from other categories, where only the dense part counts.
+        blind = products.withColumns({"category": F.lit(""), "category_weight": F.lit(0.0)})
+        mixed = _build_cells(blind, k, cell_size).withColumn("cell", F.concat(F.lit("*"), "cell"))
+        mixed = mixed.checkpoint()
+        cones = context.broadcast(mixed.drop("products").toArrow().sort_by("cell"))
+        members = mixed.select("cell", F.explode("products.product_id").alias("product_id"))
+        return search_cells(
+            visits.union(_choose_cells(queries, cones, n_wanted + SPARE_CELLS * cell_size, False)),
+            shelved.unionByName(members.join(products, "product_id")),
+            keys,
+            k,
+        )
+
+    probed = search_cells(visits, shelved, keys, k)
+    floors = probed.where(F.col("rank") == k).select(*keys, F.col("score").alias("to_beat"))
     informed = (
         queries.join(floors, keys, "left")
         .withColumn("floor", F.coalesce("to_beat", "floor"))
         .drop("to_beat")
         .checkpoint()
     )
-    visits = _choose_cells(spread_over_cores(informed, keys), cones, k, aperture)
+    visits = _choose_cells(spread_over_cores(informed, keys), cones, n_wanted, True)
     return search_cells(visits, shelved, keys, k)

@@ -28,7 +28,8 @@ from aislerank.sources import schemas
 log = logging.getLogger(__name__)
 
 HEAD_QUANTILE = 0.9
-APPROXIMATE_APERTURE = 0.5
+# The approximate blend takes this many of the strongest neighbours per place on the list.
+NEIGHBOURS_PER_PLACE = 2
 
 # The content vector's entry for each listing attribute.
 ATTRIBUTE_WEIGHTS = [name.replace("product_", "w_") for name in schemas.PRODUCT_ATTRIBUTES]
@@ -385,7 +386,7 @@ def content_tastes(baskets: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def best_by_content(
-    tastes: DataFrame, vectors: DataFrame, k: int, aperture: float = 1.0
+    tastes: DataFrame, vectors: DataFrame, k: int, exact: bool = True
 ) -> DataFrame:
     """Each profile's best k products of the whole catalog by likeness to its taste."""
     products = vectors.select(
@@ -394,7 +395,7 @@ def best_by_content(
         F.col("w_category").alias("category_weight"),
         F.array(ATTRIBUTE_WEIGHTS).alias("vector"),
     )
-    return top_products(tastes, products, ["profile"], k, aperture)
+    return top_products(tastes, products, ["profile"], k, exact)
 
 
 def content_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -533,22 +534,24 @@ def best_by_blend(
     weight. This is Fagin's threshold algorithm in two steps. The first scores the products that
     either signal favours. Any other product has at most the k-th content score and is a neighbour
     of the anchor at best, so the second step searches only the neighbours strong enough to make up
-    the difference. Without `exact`, a large catalog is searched less widely for the first step.
+    the difference.
+
+    Without `exact` there is no second step. The first then probes only a few cells of the catalog
+    and blends only the strongest co-purchase scores, so a profile's candidates are bounded.
     """
-    spark = baskets.sparkSession
+    spark, depth = baskets.sparkSession, k if exact else NEIGHBOURS_PER_PLACE * k
 
     def by_content() -> tuple[DataFrame, DataFrame]:
         tastes = content_tastes(baskets, vectors).checkpoint()
-        aperture = 1.0 if exact else APPROXIMATE_APERTURE
         return run_concurrently(
             spark,
-            lambda: best_by_content(tastes, vectors, k, aperture).checkpoint(),
+            lambda: best_by_content(tastes, vectors, k, exact).checkpoint(),
             lambda: tastes.join(content_moments(tastes, vectors), "profile").checkpoint(),
         )
 
     def by_copurchase() -> tuple[DataFrame, DataFrame]:
         anchors = choose_anchors(baskets, similarity).checkpoint()
-        return anchors, reach_products(baskets, anchors, similarity, k).checkpoint()
+        return anchors, reach_products(baskets, anchors, similarity, depth).checkpoint()
 
     (nearest, tastes), (anchors, reached), n_products = run_concurrently(
         spark, by_content, by_copurchase, vectors.count
@@ -590,17 +593,28 @@ def best_by_blend(
     best_first = Window.partitionBy("profile", "weight").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
-    columns = ["weight", "profile", "product_id", "cf"]
+    columns, pair = ["weight", "profile", "product_id", "cf"], ["profile", "product_id"]
+    if not exact:
+        strongest_first = Window.partitionBy("profile").orderBy(
+            F.round("cf", TIE_DECIMALS).desc(), "product_id"
+        )
+        favoured = (
+            favoured.withColumn("place", F.row_number().over(strongest_first))
+            .join(nearest.select(*pair, F.lit(True).alias("is_near")), pair, "left")
+            .where((F.col("place") <= depth) | F.col("is_near"))
+        )
     best = (
         favoured.join(vectors, "product_id")
         .join(blends, "profile")
         .select(*columns, score.alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
-        .checkpoint()
     )
+    if not exact:
+        return best
 
     # A product that the first step scored and dropped scores no higher in the second.
+    best = best.checkpoint()
     last_places = best.where(F.col("rank") == k).join(blends, ["weight", "profile"])
     latecomers = _latecomers(last_places, similarity, vectors, k).join(
         best, ["weight", "profile", "product_id"], "left_anti"
@@ -613,9 +627,7 @@ def best_by_blend(
     )
 
 
-def hybrid_topk(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, exact: bool = True
-) -> DataFrame:
+def hybrid_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Blend co-purchase and content scores into each past buyer's candidates."""
 
     def from_purchases() -> list:
@@ -627,21 +639,16 @@ def hybrid_topk(
     vectors, (similarity, (members, baskets)) = run_concurrently(
         spark, lambda: content_vectors(spark, data_dir).checkpoint(), from_purchases
     )
-    best = best_by_blend(
-        baskets, similarity, vectors, settings.list_length, [settings.blend_weight], exact
-    )
+    k, weights = settings.list_length, [settings.blend_weight]
+    best = best_by_blend(baskets, similarity, vectors, k, weights, settings.exact_search)
     return members.join(best, "profile").select("customer_unique_id", "rank", "product_id", "score")
 
 
 def hybrid_topk_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Retrieve nearly the same blended candidates at a lower cost; their scores stay exact.
-
-    It searches fewer cells of a catalog that is too large to score in full, and misses nothing in
-    a smaller one.
-    """
-    return hybrid_topk(spark, data_dir, settings, exact=False)
+    """Retrieve nearly the same blended candidates from far fewer pairs; their scores stay exact."""
+    return hybrid_topk(spark, data_dir, replace(settings, exact_search=False))
 
 
 # Routing
@@ -714,6 +721,7 @@ def retrieve(persons: DataFrame, retrieval: Retrieval, settings: Settings) -> Ca
         retrieval.content_vectors,
         settings.list_length,
         [settings.blend_weight],
+        settings.exact_search,
     )
     stage1_rank = (F.col("rank") - 1).alias("stage1_rank")
     personal = members.join(best, "profile").select(

@@ -26,6 +26,8 @@ class Settings:
     Attributes:
         blend_weight: the co-purchase share of the personal score; content takes the rest.
         list_length: candidates per person that the first stage hands to the ranker.
+        exact_search: whether personal candidates are the best of the whole catalog, or nearly
+            the best from a bounded number of products, which suits a very large catalog.
         regional_depth: best sellers kept per region; exploration draws from the deeper ones.
         threshold: the score from which the audits count a candidate as selected.
         seed: fixes every sample, split and bootstrap.
@@ -37,6 +39,7 @@ class Settings:
     holdout_end: date = date(2018, 9, 1)
     blend_weight: float = 0.25
     list_length: int = 50
+    exact_search: bool = True
     regional_depth: int = 500
     threshold: float = 0.272046
     seed: int = 42
