@@ -177,3 +177,31 @@ def bootstrap_interval(outcome: Column, seed: int) -> Column:
     return interval_from_counts(
         F.count_if(outcome < 0), F.count_if(outcome == 0), F.count_if(outcome > 0), seed
     )
+
+
+def mean_intervals(
+    rows: DataFrame, keys: list[str], column: str, seed: int, resamples: int = 1000
+) -> DataFrame:
+    """Each group's `n`, `mean` and 95% bootstrap interval `lo` to `hi`, for values from 0 to 1.
+
+    As in `interval_from_counts`, resamples are drawn from counts: here of at most 10,001 narrow
+    bands of values, each of which stands for its own mean. Null values are skipped.
+    """
+
+    def resample(bands: pa.Table) -> pa.Table:
+        bands = bands.sort_by("value")
+        counts, values = bands["n"].to_numpy(), bands["value"].to_numpy()
+        n, draws = counts.sum(), np.random.default_rng(seed)
+        means = [draws.multinomial(n, counts / n) @ values / n for _ in range(resamples)]
+        lo, hi = np.quantile(means, [0.025, 0.975])
+        figures = {"n": [n], "mean": [counts @ values / n], "lo": [lo], "hi": [hi]}
+        return pa.table({key: bands[key][:1] for key in keys} | figures)
+
+    schema = f"{rows.select(keys).schema.toDDL()}, n long, mean double, lo double, hi double"
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(*keys, F.round(column, 4))
+        .agg(F.count("*").alias("n"), F.avg(column).alias("value"))
+        .groupBy(*keys)
+        .applyInArrow(resample, schema)
+    )

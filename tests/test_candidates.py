@@ -1,5 +1,7 @@
 """Candidate generators against dense matrices, on small histories with a reseller and a hit."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -67,8 +69,7 @@ def test_scores_that_are_constant_over_the_catalog_stay_as_they_are(spark):
     )
 
 
-def test_approximate_blend_has_true_scores_and_finds_nearly_all(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(vector_search, "MAX_FULL_SCAN_PRODUCTS", 0)
+def test_approximate_blend_has_true_scores_and_finds_nearly_all(spark, data_dir):
     found = candidates.hybrid_topk_approx(spark, data_dir).toPandas()
     scores = pd.DataFrame(run_sql(data_dir, "SELECT * FROM catalog_scores WHERE basis = 'feature'"))
     last = scores.groupby("customer_unique_id").hybrid.apply(lambda s: s.nlargest(50).min())
@@ -99,6 +100,39 @@ def test_factors_and_their_lists_match_a_dense_decomposition(spark, request, tmp
     assert np.allclose(listed.loc[bought.index], best_first, atol=1e-6)
 
 
+def test_a_strong_direction_outside_the_best_sellers_is_found(spark):
+    rows = [(f"u{p}-{n}", f"p{p}") for p in range(500) for n in range(3 + p % 4)]
+    rows += [("collector", f"rare{p}") for p in range(20)]
+    history = spark.createDataFrame(rows, ["customer_unique_id", "product_id"]).checkpoint()
+    values, _ = factorization.factorise(history, history.select("product_id").distinct(), 256, 42)
+    exact = np.sqrt([20, *[6] * 125, *[5] * 125, *[4] * 5])
+    assert np.allclose(values, exact, rtol=0.05) and np.square(values).sum() >= 0.99 * exact @ exact
+
+
+def test_stored_factors_have_the_returned_singular_values(spark, tiny_dir, tmp_path):
+    spectrum = factorization.svd_factors(spark, tiny_dir, str(tmp_path), n_components=8).toPandas()
+    stored = pd.read_parquet(tmp_path / "product_factors").set_index("product_id")
+    history = pd.DataFrame(run_sql(tiny_dir, "SELECT * FROM histories WHERE basis = 'feature'"))
+    bought = pd.crosstab(history.customer_unique_id, history.product_id)
+    matrix = bought.reindex(columns=stored.index, fill_value=0).to_numpy(dtype=float)
+    assert spectrum.component.tolist() == list(range(1, 9))
+    assert np.allclose(spectrum.singular_value, np.linalg.svd(matrix)[1][:8], rtol=0.01)
+    assert np.allclose(
+        np.linalg.norm(matrix @ np.stack(stored.factors), axis=0), spectrum.singular_value
+    )
+
+
+def test_metric_intervals_are_those_of_the_normal_approximation(spark, data_dir):
+    scores = pd.DataFrame(run_sql(data_dir, "SELECT * FROM generator_rank_metrics"))
+    intervals = evaluation.generator_metric_intervals(spark, data_dir).collect()
+    assert len(intervals) == 4 * 3
+    for generator, metric, n, mean, lo, hi in intervals:
+        values = scores[metric][scores.generator == generator]
+        error = values.sem()
+        assert (n, mean) == pytest.approx((len(values), values.mean()))
+        assert (lo, hi) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error / 2)
+
+
 def test_tuning_measures_the_stored_tuning_persons(spark, data_dir, tmp_path):
     results = evaluation.generator_tuning(spark, data_dir, str(tmp_path), components=(8, 16))
     results = results.toPandas().set_index(["model", "setting"])
@@ -109,6 +143,10 @@ def test_tuning_measures_the_stored_tuning_persons(spark, data_dir, tmp_path):
     assert tuple(results.loc["hybrid", "0.25"])[:2] == pytest.approx((len(hits), hits.mean()))
     for _, rows in results.groupby("model"):
         assert list(rows.index[rows.chosen]) == [rows.hit_10.idxmax()]
+    chosen = json.loads((tmp_path / "chosen_settings.json").read_text())
+    assert {str(chosen["svd_components"]), str(chosen["blend_weight"])} == {
+        setting for _, setting in results.index[results.chosen]
+    }
 
 
 def test_hit_intervals_are_those_of_the_normal_approximation(spark, data_dir):
