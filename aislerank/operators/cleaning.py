@@ -98,9 +98,12 @@ def reviews_before(spark: SparkSession, data_dir: str, cutoff: date) -> DataFram
     )
 
 
-def collapse_units(items: DataFrame) -> DataFrame:
-    """One line per order, product and seller, with the units' count, sums and mean price."""
-    return items.groupBy("order_id", "product_id", "seller_id").agg(
+def collapse_units(items: DataFrame, *order_columns: str) -> DataFrame:
+    """One line per order, product and seller, with the units' count, sums and mean price.
+
+    Columns of the order are carried along, so that orders can be joined and filtered first.
+    """
+    return items.groupBy("order_id", "product_id", "seller_id", *order_columns).agg(
         F.count("*").alias("quantity"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight_value"),
@@ -212,7 +215,7 @@ def sold_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
         & (purchased >= period.start)
         & (purchased < period.end)
     )
-    return collapse_units(items).join(delivered.select("order_id", purchased), "order_id")
+    return collapse_units(items.join(delivered, "order_id"), "order_purchase_timestamp")
 
 
 def buyer_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -221,7 +224,7 @@ def buyer_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame
     orders = delivered_orders(spark, data_dir, period).drop(
         "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"
     )
-    return collapse_units(items).join(orders, "order_id")
+    return collapse_units(items.join(orders, "order_id"), *orders.drop("order_id").columns)
 
 
 def purchases_in(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
