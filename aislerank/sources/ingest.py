@@ -7,6 +7,7 @@ tasks; export a large table as many files.
 
 import csv
 import functools
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,27 +27,45 @@ class MalformedTableError(ValueError):
 
 
 def parse_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
-    """Parse all of a table's files into a checkpoint. Only empty text becomes null."""
+    """Parse all of a table's files into a checkpoint. Only empty text becomes null.
+
+    Each file must have the exact header, and may end its records with LF or with CRLF.
+    """
     path = f"{csv_dir}/{name}.csv"
+    expected = StructType.fromDDL(schemas.RAW_TABLES[name]).names
     try:
-        first_line = spark.read.text(path, lineSep="\n").first()
-        header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
-        expected = StructType.fromDDL(schemas.RAW_TABLES[name]).names
-        if next(csv.reader([header]), []) != expected:
+        first_lines = (
+            spark.read.text(path, lineSep="\n")
+            .where(F.col("_metadata.file_block_start") == 0)
+            .groupBy("_metadata.file_path")
+            .agg(F.first("value"))
+            .collect()
+        )
+        if not first_lines:
             raise MalformedTableError(f"table {name} in {path} lacks the header {expected}")
         # Left to guess the record separator, the parser would rewrite line breaks inside text too.
-        separator = "\r\n" if header.endswith("\r") else "\n"
-        return spark.read.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(
-            path,
-            schema=schemas.RAW_TABLES[name],
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            multiLine=True,
-            lineSep=separator,
-            escape='"',
-            unescapedQuoteHandling="RAISE_ERROR",
-        ).checkpoint()
+        files_by_separator = {}
+        for file, line in sorted(first_lines):
+            header = line.removeprefix("\N{BYTE ORDER MARK}")
+            if next(csv.reader([header]), []) != expected:
+                raise MalformedTableError(f"table {name} in {file} lacks the header {expected}")
+            separator = "\r\n" if header.endswith("\r") else "\n"
+            files_by_separator.setdefault(separator, []).append(unquote(file))
+
+        parts = [
+            spark.read.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(
+                files,
+                schema=schemas.RAW_TABLES[name],
+                header=True,
+                mode="FAILFAST",
+                multiLine=True,
+                lineSep=separator,
+                escape='"',
+                unescapedQuoteHandling="RAISE_ERROR",
+            )
+            for separator, files in files_by_separator.items()
+        ]
+        return functools.reduce(DataFrame.unionByName, parts).checkpoint()
     except (PySparkException, Py4JJavaError) as error:
         raise MalformedTableError(f"table {name} can't be loaded from {path}") from error
 
