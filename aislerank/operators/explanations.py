@@ -1,8 +1,9 @@
 """Explain recommendations: by feature contributions for analysts, in a sentence for shoppers.
 
 The saved ranker is additive, so a feature's Shapley value is simply the points that it earns less
-their mean. Prompts are built from the strongest of those, a language model turns each prompt into
-a sentence, and a cache keeps every sentence so that none is paid for twice.
+their mean. Trained rankers get exact Shapley values too. Prompts are built from the strongest of
+those, a language model turns each prompt into a sentence, and a cache keeps every sentence so that
+none is paid for twice.
 """
 
 import bisect
@@ -12,25 +13,33 @@ import re
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently, spread_over_cores
 from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import column_quantiles
-from aislerank.operators.models import Boosting, TreeRanker, find_leaves, fit_model, unpack_trees
+from aislerank.operators.models import (
+    Boosting,
+    LogisticRanker,
+    TreeRanker,
+    find_leaves,
+    fit_model,
+    unpack_trees,
+)
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
     REGION_FEATURES,
     AdditiveRanker,
     Backtest,
+    Ranker,
     candidate_matrix,
     run_backtest,
 )
@@ -43,6 +52,7 @@ log = logging.getLogger(__name__)
 
 N_EXPLAINED = 3
 N_SIGNALS = 5
+TEMPLATE = "template"
 TRAILING_ZEROS = r"(\.\d*[1-9])0+(?=e|$)|\.0+(?=e|$)"
 UNKNOWN_REGION_GLOSS = "the shopper's region is unknown to the marketplace"
 
@@ -64,10 +74,7 @@ About the product:
 What weighed most in choosing it, strongest first:
 %s
 
-Tell the shopper, as "you", why they see this product.
-Answer with one sentence under 35 words and nothing else.
-Use only the facts above, in everyday words: no scores, and no talk of how the choice was computed.
-Mention something that pulled the product down only if you can put it honestly."""
+Write one sentence under 35 words that explains this recommendation to that shopper."""
 
 
 # Contributions under the saved ranker
@@ -168,15 +175,48 @@ def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
-def strongest_signals(test: Backtest) -> DataFrame:
+def with_signals(pairs: DataFrame, ranker: Ranker, background: DataFrame) -> DataFrame:
+    """Add `signals`: each feature's place, name, value and Shapley value under any ranker.
+
+    Contributions are measured from the mean over the `background` pairs. They are in log-odds,
+    except that a forest's are in probability.
+    """
+    if isinstance(ranker, AdditiveRanker):
+        return pairs.withColumn("signals", _signals(ranker, mean_points(background, ranker)))
+    if isinstance(ranker, LogisticRanker):
+        means = background.agg(*[F.avg(name) for name in ranker.features]).first()
+        terms = zip(ranker.features, means, ranker.raw_weights().tolist())
+        contributions = F.array([(F.col(name) - (mean or 0)) * w for name, mean, w in terms])
+        pairs = pairs.withColumn("contributions", contributions)
+    else:
+        stored = spread_over_cores(pairs.checkpoint(), ["customer_unique_id"])
+        pairs = shapley_values(stored, ranker, background).drop("base_value")
+    signals = [
+        F.struct(
+            F.lit(place).alias("place"),
+            F.lit(name).alias("feature"),
+            F.col(name).alias("feature_value"),
+            F.col("contributions")[place].alias("contribution"),
+        )
+        for place, name in enumerate(ranker.features)
+    ]
+    return pairs.withColumn("signals", F.array(signals)).drop("contributions")
+
+
+def strongest_signals(test: Backtest, wording: list[Row] | None = None) -> DataFrame:
     """The top recommendations, each with an array of its strongest `signals` put into words.
 
     A flag that is 0 takes its absent wording, so that a gloss never asserts what isn't so.
+
+    Args:
+        wording: each `feature` with its `gloss` and `absent_gloss`. An additive ranker has its own.
     """
     ranker = test.ranker
-    means = mean_points(test.matrix, ranker)
-    glosses = F.lit([term.gloss for term in ranker.terms])
-    absent_glosses = F.lit([term.absent_gloss for term in ranker.terms]).cast("array<string>")
+    wording = ranker.terms if isinstance(ranker, AdditiveRanker) else wording
+    worded = F.lit([term.feature for term in wording])
+    glosses = F.map_from_arrays(worded, F.lit([term.gloss for term in wording]))
+    absent = F.lit([term.absent_gloss for term in wording]).cast("array<string>")
+    absent_glosses = F.map_from_arrays(worded, absent)
 
     def with_strength(signal: Column) -> Column:
         weakness = -F.round(F.abs(signal["contribution"]), TIE_DECIMALS)
@@ -189,8 +229,8 @@ def strongest_signals(test: Backtest) -> DataFrame:
             F.when(
                 name.isin(REGION_FEATURES) & (F.col("region") == "unknown"), UNKNOWN_REGION_GLOSS
             ),
-            F.when(value <= 0, F.get(absent_glosses, signal["place"])),
-            F.get(glosses, signal["place"]),
+            F.when(value <= 0, F.try_element_at(absent_glosses, name)),
+            F.try_element_at(glosses, name),
         )
         # Rounding first keeps floating-point noise from deciding a halfway case.
         padded = F.format_string("%.4g", F.round(value, 12))
@@ -203,17 +243,14 @@ def strongest_signals(test: Backtest) -> DataFrame:
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
     strongest = F.slice(F.sort_array(F.transform("signals", with_strength)), 1, N_SIGNALS)["signal"]
-    return (
+    best = (
         ranker.score(test.matrix)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= N_EXPLAINED)
-        .select(
-            "customer_unique_id",
-            "product_id",
-            "route",
-            "region",
-            _signals(ranker, means).alias("signals"),
-        )
+    )
+    return (
+        with_signals(best, ranker, test.matrix)
+        .select("customer_unique_id", "product_id", "route", "region", "signals")
         .withColumn("signals", F.transform(strongest, in_words))
     )
 
@@ -309,12 +346,12 @@ def _leaf_paths(model: TreeRanker, training_pairs: DataFrame) -> dict[str, np.nd
     A range is `low` < x <= `high`, and `share` is the part of the training pairs that its splits
     let through. Short paths are padded with ranges that let everything through.
     """
-    trees = model.trees
+    shared = training_pairs.sparkSession.sparkContext.broadcast(model.trees)
 
     def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["vector"])
-            for number, tree in enumerate(unpack_trees(trees)):
+            for number, tree in enumerate(unpack_trees(shared.value)):
                 leaves, counts = np.unique(find_leaves(tree, matrix), return_counts=True)
                 yield pa.record_batch(
                     {"tree": np.full(len(leaves), number), "node": leaves, "n": counts}
@@ -330,8 +367,9 @@ def _leaf_paths(model: TreeRanker, training_pairs: DataFrame) -> dict[str, np.nd
     reached = {(row.tree, row.node): row.n for row in counts}
 
     values, paths = [], []
-    for number, tree in enumerate(unpack_trees(trees)):
-        cover = [reached.get((number, node), 0) for node in range(len(tree["left"]))]
+    for number, tree in enumerate(unpack_trees(model.trees)):
+        # A leaf that none of the pairs reaches must still have a share to divide by.
+        cover = [reached.get((number, node), 1e-12) for node in range(len(tree["left"]))]
         for node in np.flatnonzero(tree["left"] >= 0)[::-1]:
             cover[node] = cover[tree["left"][node]] + cover[tree["right"][node]]
         pending = [(0, {})]
@@ -437,7 +475,7 @@ def boosted_attributions(
 # Sentences
 
 
-def build_prompts(test: Backtest) -> DataFrame:
+def build_prompts(test: Backtest, wording: list[Row] | None = None) -> DataFrame:
     """A prompt for each top recommendation, with the facts that went into it. It holds no ids."""
     habits = test.features.customer_features.select(
         "customer_unique_id", "frequency", "preferred_category"
@@ -485,7 +523,7 @@ def build_prompts(test: Backtest) -> DataFrame:
         "signal_lines",
     )
     return (
-        strongest_signals(test)
+        strongest_signals(test, wording)
         .join(habits, "customer_unique_id", "left")
         .join(products, "product_id")
         .withColumns(
@@ -536,6 +574,7 @@ def explanation_cache_merge(
     data_dir: str,
     output_dir: str | None = None,
     merge_from: date = date(2018, 8, 1),
+    n_buckets: int = 16,
 ) -> DataFrame:
     """Store the cache as of a date, then upsert the later writes into it month by month.
 
@@ -546,13 +585,16 @@ def explanation_cache_merge(
     writes = spark.read.schema(schemas.EXPLANATION_CACHE).parquet(
         f"{data_dir}/explanation_cache.parquet"
     )
-    cache = KeyedTable(spark, f"{output_dir}/explanation_cache", STORED_CACHE, ("cache_key",))
-    cache.merge(latest_entries(writes.where(F.col("written_at") < merge_from)), latest_entries)
+    location, written_at = f"{output_dir}/explanation_cache", F.col("written_at")
+    cache = KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
+    cache.merge(writes.where(written_at < merge_from))
 
-    later = writes.where(F.col("written_at") >= merge_from)
-    month = F.trunc(F.to_date("written_at"), "month")
-    for (start,) in sorted(later.select(month).distinct().collect()):
-        cache.merge(latest_entries(later.where(month == start)), latest_entries)
+    later = writes.where(written_at >= merge_from)
+    for (start,) in sorted(
+        later.select(F.trunc(F.to_date(written_at), "month")).distinct().collect()
+    ):
+        end = (start + timedelta(days=31)).replace(day=1)
+        cache.merge(later.where((written_at >= start) & (written_at < end)))
 
     outcome = (
         F.when(F.col("written_at") < merge_from, "kept")
@@ -605,9 +647,9 @@ class ChatWriter:
 
 @dataclass(frozen=True)
 class TemplateWriter:
-    """Quotes the strongest favourable signal, for where no language model is at hand."""
+    """Quotes the strongest favourable signal, as a stand-in until a language model is at hand."""
 
-    model: str = "template"
+    model: str = TEMPLATE
 
     def __call__(self, prompt: str) -> str:
         reason = re.search(r"^- (.*) \(pushed the recommendation up\)$", prompt, re.MULTILINE)
@@ -644,28 +686,39 @@ def explanation_sentences(
     output_dir: str | None = None,
     writer: SentenceWriter = TemplateWriter(),
     n_callers: int | None = None,
+    n_buckets: int = 16,
+    prompts: DataFrame | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Have a sentence written for each uncached top recommendation, and merge it into the cache.
 
     A failed call leaves its item unexplained and uncached, so the next run tries again.
-    `explanation_source` is 'cache', 'live' or null. `n_callers` limits the calls in flight.
+    `explanation_source` is 'cache', 'live', 'template' or null. A template's sentence is a
+    stand-in, which any other writer replaces. `n_callers` limits the calls in flight.
+
+    Args:
+        prompts: what `build_prompts` returns; by default for the holdout buyers and saved ranker.
     """
     output_dir = output_dir or new_run_directory(spark, "explanation_sentences")
-    cache = KeyedTable(spark, f"{output_dir}/explanation_cache", STORED_CACHE, ("cache_key",))
-    test, _ = run_concurrently(
+    location = f"{output_dir}/explanation_cache"
+    cache = KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
+    prompts, _ = run_concurrently(
         spark,
-        lambda: run_backtest(spark, data_dir, settings),
-        lambda: cache.merge(
-            read_cache_log(spark, f"{data_dir}/explanation_cache.parquet"), latest_entries
-        ),
-    )
-    cached = cache.read().select(
-        "cache_key", "explanation", F.lit("cache").alias("explanation_source")
+        lambda: prompts or build_prompts(run_backtest(spark, data_dir, settings)),
+        lambda: cache.merge(read_cache_log(spark, f"{data_dir}/explanation_cache.parquet")),
+    )
+    is_stand_in, source = F.col("model").eqNullSafe(TEMPLATE), "live"
+    if writer.model == TEMPLATE:
+        usable, source = cache.read(), TEMPLATE
+    else:
+        usable = cache.read().where(~is_stand_in)
+    cached = usable.select(
+        "cache_key",
+        "explanation",
+        F.when(is_stand_in, TEMPLATE).otherwise("cache").alias("explanation_source"),
     )
     items = (
-        build_prompts(test)
-        .withColumn("cache_key", F.concat_ws(":", "customer_unique_id", "product_id"))
+        prompts.withColumn("cache_key", F.concat_ws(":", "customer_unique_id", "product_id"))
         .join(cached, "cache_key", "left")
         .checkpoint()
     )
@@ -674,7 +727,7 @@ def explanation_sentences(
     missing = items.where(~is_cached).drop("explanation")
     sentences = write_sentences(missing, writer, n_callers or spark.sparkContext.defaultParallelism)
     written = missing.join(sentences, "prompt").withColumn(
-        "explanation_source", F.when(F.col("explanation").isNotNull(), "live")
+        "explanation_source", F.when(F.col("explanation").isNotNull(), source)
     )
     entries = written.where(F.col("explanation").isNotNull()).select(
         "cache_key",
@@ -687,7 +740,7 @@ def explanation_sentences(
         F.col("signals.note").alias("signals"),
         "context",
     )
-    cache.merge(latest_entries(entries), latest_entries)
+    cache.merge(entries)
 
     columns = ["customer_unique_id", "product_id", "explanation", "explanation_source"]
     return items.where(is_cached).select(columns).unionByName(written.select(columns))

@@ -351,7 +351,7 @@ class Backtest:
     retrieval: Retrieval
     candidates: Candidates
     features: Features
-    ranker: AdditiveRanker
+    ranker: Ranker
     purchases: DataFrame
 
     @cached_property

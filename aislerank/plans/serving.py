@@ -222,11 +222,13 @@ def two_stage_recommendations(
     k: int = DEFAULT_K,
     bundle_dir: str | None = None,
     ranker: Ranker | None = None,
+    cache_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Recommend k products to the customers, by default to everyone, and write a response for each.
 
-    The JSON lines in `responses` carry rounded numbers; the rows returned are unrounded.
+    The JSON lines in `responses` carry rounded numbers; the rows returned are unrounded. With a
+    `cache_path`, the first three items of each response also carry their cached `explanation`.
     """
     output_dir = output_dir or new_run_directory(spark, "recommendations")
     customers = every_known_id(spark, data_dir) if customers is None else customers
@@ -239,8 +241,16 @@ def two_stage_recommendations(
         F.round("price_brl", 2).alias("price_brl"),
         "popularity",
     )
+    items = best
+    if cache_path:
+        entries = read_cache_log(spark, cache_path).select("cache_key", "explanation")
+        key = F.concat_ws(":", "customer_unique_id", "product_id")
+        items = best.withColumn("cache_key", key).join(entries, "cache_key", "left")
+        item = item.withField(
+            "explanation", F.when(F.col("rank") <= N_EXPLAINED, F.col("explanation"))
+        )
     (
-        best.groupBy("customer_unique_id", "route")
+        items.groupBy("customer_unique_id", "route")
         .agg(F.lit(k).alias("k"), F.sort_array(F.collect_list(item)).alias("items"))
         .write.mode("overwrite")
         .json(f"{output_dir}/responses", ignoreNullFields=False)
@@ -253,6 +263,7 @@ def explained_recommendations(
     data_dir: str,
     cache_path: str | None = None,
     bundle_dir: str | None = None,
+    ranker: Ranker | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Attach cached sentences to everyone's top three, without changing what is recommended."""
@@ -264,7 +275,7 @@ def explained_recommendations(
             every_known_id(spark, data_dir),
             N_EXPLAINED,
             bundle_dir,
-            None,
+            ranker,
             settings,
         ),
         lambda: read_cache_log(spark, cache_path or f"{data_dir}/explanation_cache.parquet"),

@@ -14,11 +14,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# A keyed table's base is rewritten once its deltas hold this share of its rows.
+REWRITE_FROM_SHARE = 0.1
+
 
 def new_run_directory(spark: SparkSession, job_name: str) -> str:
     """A fresh location in the cluster's shared folder, for a job that was given no output."""
@@ -85,67 +88,90 @@ def commit(spark: SparkSession, location: str, number: int, document: dict) -> b
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table into which batches are merged by key.
+    """A Parquet table into which batches are merged by key, at a cost that follows the batch.
+
+    A merge only adds its batch as a delta, and reading combines the deltas with the base. Once
+    there are more than `max_deltas`, a merge folds them into one, and it rewrites the base only
+    when they have grown to a share of it. Rows are stored in hash buckets of their `keys`, so that
+    a lookup reads only its buckets. The first merge fixes `n_buckets`.
 
-    Rows are spread over hash buckets of their `keys`, and a merge rewrites only the buckets that
-    its batch touches. Choose `n_buckets` for the size that the table will reach; the first merge
-    fixes it.
+    Attributes:
+        combine: reduces any rows to those to keep. It must group by the keys at least, and give
+            the same result when it is applied to parts first.
     """
 
     spark: SparkSession
     location: str
     schema: str
     keys: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
     n_buckets: int = 16
-
-    def read(self) -> DataFrame:
-        """The table as of its newest commit; empty before the first."""
-        _, state = latest_commit(self.spark, self.location)
-        folders = list(state["buckets"].values()) if state else []
-        return self.spark.read.schema(self.schema).parquet(
-            *[f"{self.location}/{folder}" for folder in folders]
+    max_deltas: int = 16
+
+    def _bucket(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"])).alias("bucket")
+
+    def _rows(self, parts: list[dict], buckets: set[int] | None = None) -> DataFrame:
+        folders = [
+            f"{self.location}/{part['folder']}/bucket={bucket}"
+            for part in parts
+            for bucket in part["buckets"]
+            if buckets is None or bucket in buckets
+        ]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _store(self, rows: DataFrame, state: dict) -> dict:
+        """Write the combined rows to a new folder, and return its entry for a commit."""
+        folder = f"data/{uuid.uuid4().hex}"
+        (
+            self.combine(rows)
+            .select("*", self._bucket(state))
+            .hint("rebalance", "bucket")
+            .write.partitionBy("bucket")
+            .parquet(f"{self.location}/{folder}")
         )
+        stored = self.spark.read.schema(f"{self.schema}, bucket int")
+        sizes = dict(
+            stored.parquet(f"{self.location}/{folder}").groupBy("bucket").count().collect()
+        )
+        return {"folder": folder, "buckets": sorted(sizes), "n_rows": sum(sizes.values())}
 
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as of its newest commit, or just its rows with the keys of some other rows."""
+        _, state = latest_commit(self.spark, self.location)
+        if state is None:
+            return self._rows([])
+        if keys_of is None:
+            rows = self._rows(state["parts"])
+        else:
+            buckets = {
+                row.bucket for row in keys_of.select(self._bucket(state)).distinct().collect()
+            }
+            rows = self._rows(state["parts"], buckets).join(keys_of, list(self.keys), "left_semi")
+        return self.combine(rows) if len(state["parts"]) > 1 else rows
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch, without losing what other writers merge at the same time.
 
         Args:
-            combine: reduces the stored and the new rows of the same keys to those to keep.
             batch_id: a stream's rising batch number. A batch that is replayed after a stop is
                 skipped, which makes the merge safe for sums too.
         """
-        batch = batch.checkpoint()
+        deltas = {}
         while True:
             number, state = latest_commit(self.spark, self.location)
-            state = state or {"n_buckets": self.n_buckets, "buckets": {}, "batch_id": -1}
+            state = state or {"n_buckets": self.n_buckets, "parts": [], "batch_id": -1}
             if batch_id is not None and batch_id <= state["batch_id"]:
                 return
-
-            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"])).alias("bucket")
-            touched = [str(row.bucket) for row in batch.select(bucket).distinct().collect()]
-            stored = self.spark.read.schema(self.schema).parquet(
-                *[
-                    f"{self.location}/{state['buckets'][b]}"
-                    for b in touched
-                    if b in state["buckets"]
-                ]
-            )
-            folder = f"data/{uuid.uuid4().hex}"
-            (
-                combine(stored.unionByName(batch))
-                .select("*", bucket)
-                .hint("rebalance", "bucket")
-                .write.partitionBy("bucket")
-                .parquet(f"{self.location}/{folder}")
-            )
-
-            state["buckets"].update({b: f"{folder}/bucket={b}" for b in touched})
-            if batch_id is not None:
-                state["batch_id"] = batch_id
+            # After losing a race the delta is reused, unless the winner chose other buckets.
+            if state["n_buckets"] not in deltas:
+                deltas[state["n_buckets"]] = self._store(batch, state)
+
+            parts = [*state["parts"], deltas[state["n_buckets"]]]
+            if len(parts) > 1 + self.max_deltas:
+                n_newer = sum(part["n_rows"] for part in parts[1:])
+                n_left = 0 if n_newer >= REWRITE_FROM_SHARE * parts[0]["n_rows"] else 1
+                parts[n_left:] = [self._store(self._rows(parts[n_left:]), state)]
+            state |= {"parts": parts} | ({} if batch_id is None else {"batch_id": batch_id})
             if commit(self.spark, self.location, number + 1, state):
                 return

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislerank.__main__ import main
-from aislerank.operators import cleaning
+from aislerank.operators import cleaning, explanations
 from aislerank.operators.models import Boosting, Forest, Logistic
 from aislerank.operators.ranking import AdditiveRanker
-from aislerank.plans import releases, serving
+from aislerank.plans import audit, releases, serving
 from aislerank.settings import DEFAULTS, Settings
+from aislerank.streaming import jobs
 from tests.comparison import assert_same_rows, run_sql
 from tests.marketplace import CUTOFF, copy_tables
 
@@ -84,7 +85,7 @@ def test_a_rerun_from_the_command_line_replaces_its_output(spark, tiny_dir, tmp_
 
 def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, data_dir, tmp_path):
     registry = str(tmp_path)
-    better, constant = Boosting(3, 0.1, 40), Boosting(3, 0.0, 1)
+    better, constant = Boosting(3, 0.1, 40), Boosting(0, 0.1, 1)
     exact = {row["strategy"]: row for row in run_sql(data_dir, "SELECT * FROM strategy_hit_rates")}
 
     incumbent, challenger = (
@@ -95,7 +96,7 @@ def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, d
     assert incumbent.hit_10 == pytest.approx(exact["two_stage"]["hit_10"])
     assert (incumbent.diff, incumbent.diff_lo, incumbent.diff_hi) == (0, 0, 0)
     assert challenger.diff > 0 and challenger.is_current and not incumbent.is_current
-    promoted, _ = releases.current_release(spark, registry)
+    promoted = releases.current_version(spark, registry)
 
     kept = (
         releases.retrain_and_promote(spark, data_dir, registry, (constant,))
@@ -103,15 +104,91 @@ def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, d
         .first()
     )
     assert (kept.release_name, kept.hit_10) == ("incumbent", challenger.hit_10)
-    assert releases.current_release(spark, registry)[0] == promoted
+    assert releases.current_version(spark, registry) == promoted
 
     releases.roll_back(spark, registry)
-    bundle, ranker = releases.current_release(spark, registry)
-    assert isinstance(ranker, AdditiveRanker) and serving.load_bundle(spark, bundle)[2] == DEFAULTS
+    release = releases.current_release(spark, registry)
+    assert isinstance(release.ranker, AdditiveRanker) and release.settings == DEFAULTS
     with pytest.raises(ValueError, match="no previous release"):
         releases.roll_back(spark, registry)
 
 
+def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_dir, tmp_path):
+    registry, output = str(tmp_path / "registry"), str(tmp_path / "review")
+    review = audit.release_review(
+        spark, data_dir, registry, output, (Boosting(3, 0.1, 40),)
+    ).toPandas()
+    release = releases.current_release(spark, registry)
+    assert set(review.version) == {release.version} and release.version.endswith("boosted")
+
+    report = json.loads((tmp_path / "review/fairness_report.json").read_text())
+    assert report["settings"]["threshold"] == release.settings.threshold != DEFAULTS.threshold
+    bought = cleaning.purchases_in(spark, data_dir, DEFAULTS.holdout_window)
+    scored = release.backtest(bought).scored.toPandas()
+    rates = (scored.score >= release.settings.threshold).groupby(scored.region).mean()
+    groups = [row for row in report["groups"] if row["grouping_name"] == "regions"]
+    assert len(groups) >= 5
+    for group in groups:
+        assert group["selection_rate"] == pytest.approx(rates[group["group_name"]])
+
+    attribution = review[review.section == "attribution"].set_index("subject").value
+    assert (attribution > 0).to_dict() == {
+        name: g > 0 for name, g in release.ranker.gains().items()
+    }
+    best = scored[scored["rank"] <= 3].sort_values(["customer_unique_id", "rank"])
+    explained = audit.explain_release(spark, data_dir, registry, output, bought).toPandas()
+    assert len(explained) == len(best) == len(explained.merge(best))
+
+    def streamed(request_id: int, person: str) -> list[str]:
+        request = spark.createDataFrame(
+            [(request_id, person, 3)], ["request_id", "customer_unique_id", "k"]
+        )
+        landing, stream = str(tmp_path / "requests"), str(tmp_path / "stream")
+        request.write.mode("append").parquet(landing)
+        responses = jobs.answer_requests(spark, data_dir, landing, stream, registry_dir=registry)
+        own = responses.where(F.col("request_id") == request_id).orderBy("rank")
+        return [row.product_id for row in own.collect()]
+
+    saved = pd.DataFrame(
+        run_sql(data_dir, "SELECT * FROM scored_candidates WHERE rank <= 3 ORDER BY rank")
+    )
+    before, after = (
+        lists.groupby("customer_unique_id").product_id.agg(list) for lists in (best, saved)
+    )
+    person = before.index[before != after][0]
+    assert streamed(1, person) == before[person]
+    releases.roll_back(spark, registry)
+    assert streamed(2, person) == after[person]
+
+
+def test_responses_carry_the_cached_sentences_of_their_first_three(spark, tiny_dir, tmp_path):
+    guest = spark.createDataFrame([("guest",)], ["customer_unique_id"])
+    top = run_sql(
+        tiny_dir,
+        "SELECT * FROM two_stage_recommendations WHERE customer_unique_id = 'guest' ORDER BY rank",
+    )
+    # Made-up sentences for the second and the fourth item.
+    entries = [
+        (f"guest:{top[place]['product_id']}", CUTOFF, f"Reason {place}.") for place in (1, 3)
+    ]
+    cache = str(tmp_path / "cache")
+    spark.createDataFrame(
+        entries, "cache_key string, written_at timestamp_ntz, explanation string"
+    ).write.parquet(cache)
+    serving.two_stage_recommendations(spark, tiny_dir, str(tmp_path), guest, k=4, cache_path=cache)
+    (response,) = spark.read.json(str(tmp_path / "responses")).collect()
+    assert [item.explanation for item in response["items"]] == [None, "Reason 1.", None, None]
+
+
+def test_individual_curves_follow_the_grid_of_the_mean_curve(spark, data_dir, tmp_path):
+    means = explanations.partial_dependence(spark, data_dir, str(tmp_path)).toPandas()
+    curves = pd.read_parquet(tmp_path / "individual_curves")
+    steps = curves.groupby(["feature", "step", "grid_value"]).score.agg(["size", "mean", "sem"])
+    both = means.merge(steps.reset_index())
+    assert len(both) == len(means) == 300 and (both["size"] == 200).all()
+    assert ((both["mean"] - both.mean_score).abs() < 5 * both["sem"]).all()
+
+
 def test_the_experiment_follows_from_its_stored_splits(spark, data_dir, tmp_path):
     metrics = releases.offline_experiment(
         spark,
@@ -133,5 +210,8 @@ def test_the_experiment_follows_from_its_stored_splits(spark, data_dir, tmp_path
     tested = scores.merge(pd.read_parquet(tmp_path / "splits/tuning_split").query("role == 'test'"))
     for generator, mrr in tested.groupby("generator").mrr.mean().items():
         assert values["candidate_generation", generator, "mrr"] == pytest.approx(mrr)
+    chosen = json.loads((tmp_path / "chosen_settings.json").read_text())
+    assert (chosen["svd_components"], chosen["blend_weight"]) == (8, 0.25)
+    assert chosen["rankers"]["forest"]["tau"] == values["rankers", "forest", "tau"]
     document = json.loads((tmp_path / "metrics.json").read_text())
     assert all(row["diff_lo"] <= row["diff"] <= row["diff_hi"] for row in document["end_to_end"])

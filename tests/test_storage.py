@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import urllib.request
+from dataclasses import replace
 from datetime import datetime
 
 import pandas as pd
@@ -61,35 +62,65 @@ def test_a_malformed_file_fails_and_names_its_table(spark, tmp_path, content):
         ingest.parse_table(spark, str(tmp_path), "sellers")
 
 
+def test_each_file_has_its_own_header_and_record_ends(spark, tmp_path):
+    folder = tmp_path / "sellers.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(f'{SELLER_HEADER}a,1,"x\r\ny",SP\n'.encode())
+    (folder / "b 1.csv").write_bytes(f'{SELLER_HEADER[:-1]}\r\nb,2,"x\ny",RJ\r\n'.encode())
+    loaded = ingest.parse_table(spark, str(tmp_path), "sellers").collect()
+    assert sorted(loaded) == [("a", 1, "x\r\ny", "SP"), ("b", 2, "x\ny", "RJ")]
+
+    (folder / "c.csv").write_text(SELLER_HEADER.upper() + "c,3,x,SP\n")
+    with pytest.raises(ingest.MalformedTableError, match="sellers in .*c.csv"):
+        ingest.parse_table(spark, str(tmp_path), "sellers")
+
+
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def ones(spark, n: int):
+    return spark.range(n).select(F.col("id").alias("key"), F.lit(1).cast("long").alias("n"))
+
+
 def test_merges_skip_replays_survive_stops_and_keep_other_writers_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key long, n long", ("key",), n_buckets=3)
-    ones = spark.range(6).select(F.col("id").alias("key"), F.lit(1).cast("long").alias("n"))
+    table = KeyedTable(spark, str(tmp_path), "key long, n long", ("key",), add_up, n_buckets=3)
     assert table.read().isEmpty()
-    table.merge(ones, add_up, batch_id=0)
-    table.merge(ones, add_up, batch_id=0)
+    table.merge(ones(spark, 6), batch_id=0)
+    table.merge(ones(spark, 6), batch_id=0)
 
     with pytest.raises(Exception, match="stopped"):
-        table.merge(
-            ones,
-            lambda rows: add_up(rows).withColumn("n", F.raise_error(F.lit("stopped")).cast("long")),
-        )
+        table.merge(ones(spark, 6).withColumn("n", F.raise_error(F.lit("stopped")).cast("long")))
     assert dict(table.read().collect()) == dict.fromkeys(range(6), 1)
 
-    rivals = [ones.where(F.col("key") == 0)]
+    rivals = [ones(spark, 1)]
 
     def add_up_while_another_writer_commits(rows):
         if rivals:
-            table.merge(rivals.pop(), add_up)
+            table.merge(rivals.pop())
         return add_up(rows)
 
-    table.merge(ones, add_up_while_another_writer_commits)
+    replace(table, combine=add_up_while_another_writer_commits).merge(ones(spark, 6))
     assert dict(table.read().collect()) == dict.fromkeys(range(6), 2) | {0: 3}
 
 
+def test_small_merges_leave_the_base_alone_and_lookups_read_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long, n long", ("key",), add_up, max_deltas=2)
+    table.merge(ones(spark, 200_000))
+    base = set(table.read().inputFiles())
+    for n_rows in (100, 0, 100, 100):
+        table.merge(ones(spark, n_rows))
+    newer = set(table.read().inputFiles()) - base
+    assert base <= set(table.read().inputFiles()) and spark.read.parquet(*newer).count() == 200
+
+    one_key = table.read(keys_of=ones(spark, 1))
+    assert one_key.collect() == [(0, 4)] and len(base.intersection(one_key.inputFiles())) == 1
+
+    table.merge(ones(spark, 50_000))
+    assert not base.intersection(table.read().inputFiles())
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (200_000, 250_300)
+
+
 def test_a_commit_number_is_taken_once(spark, tmp_path):
     assert storage.commit(spark, str(tmp_path), 1, {"writer": "first"})
     assert not storage.commit(spark, str(tmp_path), 1, {"writer": "second"})
@@ -111,13 +142,16 @@ def test_failed_calls_stay_unexplained_and_are_made_up_for_by_the_next_run(
             raise TimeoutError("no answer")
         return " A made-up sentence. "
 
-    moody_writer.model = "moody"
+    def steady_writer(prompt: str) -> str:
+        return "Another made-up sentence."
+
+    moody_writer.model, steady_writer.model = "moody", "steady"
     runs = [
         explanations.explanation_sentences(spark, data_dir, str(tmp_path), writer).toPandas()
-        for writer in (moody_writer, explanations.TemplateWriter())
+        for writer in (moody_writer, explanations.TemplateWriter(), steady_writer)
     ]
     routes = pd.DataFrame(run_sql(data_dir, "SELECT * FROM scored_candidates WHERE rank <= 3"))
-    first, second = (routes.merge(run, validate="one_to_one") for run in runs)
+    first, second, third = (routes.merge(run, validate="one_to_one") for run in runs)
     assert len(first) == len(second) == len(routes)
 
     failed, written = first.explanation_source.isna(), first.explanation_source == "live"
@@ -125,7 +159,9 @@ def test_failed_calls_stay_unexplained_and_are_made_up_for_by_the_next_run(
     assert set(first.explanation[written]) == {"A made-up sentence."}
     assert (second.explanation_source[~failed] == "cache").all()
     assert second.explanation[~failed].equals(first.explanation[~failed])
-    assert (second.explanation_source[failed] == "live").all()
+    assert (second.explanation_source[failed] == "template").all()
+    assert third.explanation[~failed].equals(first.explanation[~failed])
+    assert set(third.explanation[failed]) == {"Another made-up sentence."}
 
 
 def test_prompts_hold_their_facts_and_no_ids(spark, data_dir):
@@ -163,7 +199,12 @@ def test_profile_documents_quote_no_review_and_sketches_are_close(spark, tiny_di
         (both.approx_distinct - both.n_distinct).abs() <= (0.05 * both.n_distinct).clip(lower=2)
     ).all()
     numeric = both.dropna(subset="median_value")
-    assert numeric.approx_p99.between(numeric.approx_median, numeric.max_value).all()
+    for column in numeric.itertuples():
+        stored = pd.read_parquet(f"{tiny_dir}/{column.table_name}.parquet")
+        values = stored[column.column_name].dropna()
+        for level, estimate in [(0.5, column.approx_median), (0.99, column.approx_p99)]:
+            assert (values < estimate).mean() <= level + 0.01
+            assert (values <= estimate).mean() >= level - 0.01
 
     summary = profiling.data_overview_summary(spark, tiny_dir, str(tmp_path)).first()
     overview = json.loads((tmp_path / "data_overview.json").read_text())
