@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,10 +65,10 @@ CONVERTERS = {
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: list[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The functions that need nothing but a session and the locations of their data."""
     found = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
@@ -79,10 +80,10 @@ def find_jobs() -> dict[str, Callable]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: list[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislerank", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -107,8 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: list[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: list[str] | None = None, modules: list[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislerank").setLevel(logging.INFO)
