@@ -59,7 +59,9 @@ def apply_url_rules(pages: DataFrame, rules: tuple[UrlRule, ...] = URL_RULES) ->
         names.append(F.when(fits, rule.host + rule.path))
         verdicts.append(F.when(fits, rule.verdict))
     none = F.lit(None).cast("string")
-    return pages.withColumns({"rule": F.coalesce(*names, none), "verdict": F.coalesce(*verdicts, none)})
+    return pages.withColumns(
+        {"rule": F.coalesce(*names, none), "verdict": F.coalesce(*verdicts, none)}
+    )
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def propagate_reputation(
     keys = ["kind", "host"]
     senders = summarise_groups(flows, keys, ["target"], F.count("*").alias("degree")).checkpoint()
     spark, path = links.sparkSession, new_run_directory(links.sparkSession, "reputation")
-    arrived = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where(F.col("score") > 0)
+    arrived = seeds.unpivot("host", ["trust", "distrust"], "kind", "score")
+    arrived = arrived.where(F.col("score") > 0)
     for number in range(n_rounds + 1):
         arrived.write.parquet(f"{path}/round={number}")
         wave = spark.read.schema(arrived.schema).parquet(f"{path}/round={number}")
@@ -151,7 +154,9 @@ def judge_pages(
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page, by the URL rules or else by its host's reputation."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return judge_pages(pages).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return judge_pages(pages).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust"
+    )
 
 
 # Text quality
@@ -189,7 +194,7 @@ def judge_quality(
     bands: tuple[tuple[int, float, float], ...] = COMPRESSION_BANDS,
     max_odd_chunk_share: float = 0.3,
 ) -> DataFrame:
-    """Add basic counts, compression ratios, the `reason` to reject a text, and whether it is `kept`.
+    """Add basic counts, compression ratios, any `reason` to reject a text, and if it is `kept`.
 
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
     windows of three. Otherwise it is `repetitive` or `incompressible` if its `compression_ratio`

@@ -50,7 +50,9 @@ class Finder:
 LOCAL_PART, LABEL = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
 SPELLED_AT, SPELLED_DOT = r" ?[\[(](?i:at)[\])] ?", r" ?[\[(](?i:dot)[\])] ?"
 FINDERS = [
-    Finder("email", "@", rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@{LABEL}++(?:\.{LABEL}++)++", True),
+    Finder(
+        "email", "@", rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@{LABEL}++(?:\.{LABEL}++)++", True
+    ),
     Finder("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
     Finder("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", True),
     Finder("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", True),
@@ -67,7 +69,9 @@ FINDERS = [
     ),
     Finder("ssn", "-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Finder("secret", "[=:]", r"""(?<=[=:] ?["']?)(?!//)[\w+/-]{8,}+"""),
-    Finder("name", r"\p{Lu}", r"\p{Lu}(?<!\p{L}\p{Lu})\p{Ll}++(?:(?<!Mr|Ms|Mrs|Dr) \p{Lu}\p{Ll}++)++"),
+    Finder(
+        "name", r"\p{Lu}", r"\p{Lu}(?<!\p{L}\p{Lu})\p{Ll}++(?:(?<!Mr|Ms|Mrs|Dr) \p{Lu}\p{Ll}++)++"
+    ),
 ]
 
 # What a span of each kind looks like in full. Any two capitalised words could be a name.
@@ -316,7 +320,9 @@ class SpanClassifier:
         def uncontained(spans: Column, reach: Column) -> Column:
             return F.filter(
                 spans,
-                lambda span, i: ~span["is_added"] | (i == 0) | (-span["back"] > F.get(reach, i - 1)),
+                lambda span, i: ~span["is_added"] | (i == 0) | (
+                    -span["back"] > F.get(reach, i - 1)
+                ),
             )
 
         accepted = F.filter(candidate_spans(text), is_personal)
@@ -362,7 +368,9 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     examples = patterns.withColumn("label", F.explode(F.lit([0, 1]))).select(
         array_to_vector(_features(F.struct("kind", "votes", "traits"))).alias("features"),
         "label",
-        (F.col("count") * F.when(F.col("label") == 1, chance).otherwise(1 - chance)).alias("weight"),
+        (
+            F.col("count") * F.when(F.col("label") == 1, chance).otherwise(1 - chance)
+        ).alias("weight"),
     )
     model = LogisticRegression(
         weightCol="weight",
@@ -425,17 +433,17 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         by_kind = [F.filter(spans, lambda span: span["kind"] == kind) for kind in KINDS]
         names = F.transform(
-            F.concat(*by_kind), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+            F.concat(*by_kind), lambda span: F.concat_ws(
+                ":", span["kind"], span["start"], span["end"]
+            )
         )
         return F.array_join(names, ",")
 
     base = F.filter("personal_spans", lambda span: span["is_base"])
+    counts = {kind: F.size(F.filter(base, lambda s: s["kind"] == kind)) for kind in BASE_KINDS}
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in BASE_KINDS
-        ],
+        *[count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_spans")).alias("spans"),
     )

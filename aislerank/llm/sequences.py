@@ -115,6 +115,7 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
         .fillna(0)
     )
     from_here = Window.partitionBy("block").orderBy(F.desc("length"))
+    of_shorter = F.col("total_tokens") - F.col("tokens_from")
     return (
         counts.join(blocks, "block")
         .select(
@@ -124,10 +125,7 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
             "total_documents",
             "total_tokens",
         )
-        .withColumn(
-            "truncated_tokens",
-            F.col("total_tokens") - F.col("tokens_from") + F.col("length") * F.col("documents_from"),
-        )
+        .withColumn("truncated_tokens", of_shorter + F.col("length") * F.col("documents_from"))
     )
 
 
@@ -282,7 +280,7 @@ def count_shards(documents: DataFrame) -> int:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`, with its `ids` in one run and its pieces' `doc_ids` and `offsets`."""
+    """One row per `sequence_id`, with all its `ids` and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -296,8 +294,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens, and list each piece's place and checksum."""
+def packing_plan(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and list each piece with a checksum."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = cut_into_pieces(documents, tokenizer_path).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")

@@ -206,7 +206,9 @@ class PieceEncoder:
         wanted = np.flatnonzero(occurs[spellings].all(axis=1))
         spellings = spellings[wanted]
         lows = np.searchsorted(prefixes, as_bytes(spellings))
-        highs = np.searchsorted(prefixes, as_bytes(np.where(spellings > 0, spellings, 0xFFFF)), "right")
+        highs = np.searchsorted(
+            prefixes, as_bytes(np.where(spellings > 0, spellings, 0xFFFF)), "right"
+        )
 
         counts = highs - lows
         starts = suffixes[np.arange(counts.sum()) + np.repeat(highs - counts.cumsum(), counts)]
@@ -261,7 +263,7 @@ class PieceEncoder:
         return cached & 1 == 1
 
     def _replay_merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay both pieces' merges by rank, and see whether one across the gap ever comes first."""
+        """Replay both pieces' merges by rank, and see if one across the gap comes first."""
         model, width = self.model, self.model.step_ranks.shape[1]
         apart, open_pairs = np.ones(len(left), bool), np.arange(len(left))
         left, right = left * width, right * width
@@ -286,7 +288,9 @@ def decode_ids(model: PieceModel, ids: pa.ListArray) -> pa.Array:
     offsets = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
     parts = pa.LargeListArray.from_arrays(offsets, model.texts.take(values))
     joined = pc.binary_join(parts, pa.scalar(b"", pa.large_binary())).to_pylist()
-    return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
+    return pa.array(
+        [text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string()
+    )
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -326,7 +330,9 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", decode(F.col("ids").cast("array<int>")))
 
 
-def sentencepiece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode every document, and confirm that its ids decode to its text."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return encode_documents(documents, load_piece_model(model_path)).select(

@@ -208,7 +208,8 @@ def _log_ratio_weights(
         .join(totals_by_model.select("model", n_contexts), "model")
     )
 
-    key = (F.col("model").cast("long") * 2**ID_BITS + F.col("previous")) * 2**ID_BITS + F.col("word")
+    history = F.col("model").cast("long") * 2**ID_BITS + F.col("previous")
+    key = history * 2**ID_BITS + F.col("word")
     return (
         contexts.where(has_previous)
         .withColumn("word", F.lit(ANY_WORD))
@@ -307,7 +308,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, word_discount: float = 2.5, bigram_discount: float = 8.0
+    documents: DataFrame,
+    labels: DataFrame,
+    word_discount: float = 2.5,
+    bigram_discount: float = 8.0,
 ) -> ToxicityModel:
     """Fit both language models on all labelled documents, and calibrate their ratio out of fold.
 

@@ -5,7 +5,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-SYLLABLES = "ba be bi da de do fa fi ga go ka ke ki la le lo ma me mi na no pa pe ra ri sa se ta to".split()
+SYLLABLES = (
+    "ba be bi da de do fa fi ga go ka ke ki la le lo ma me mi na no pa pe ra ri sa se ta to"
+).split()
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -23,7 +23,9 @@ def test_the_longest_rule_wins_and_odd_urls_are_defined(spark):
         "https://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
-        "http://example.com/de/?u=http://a.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
+        "http://example.com/de/?u=http://a.org/fr/": (
+            "example.com", "/de/", "example.com/de/", "block"
+        ),
         "x://É.org/fr/\nmore": ("É.org", "/fr/\nmore", "org/fr/", "allow"),
         "http://a.internet/": ("a.internet", "/", None, "allow"),
         "http://a.net:80/": ("a.net:80", "/", None, "allow"),
@@ -43,9 +45,12 @@ def test_reputation_is_personalised_pagerank_both_ways(spark):
     linked = (rng.random((n, n)) < 0.1) & ~np.eye(n, dtype=bool)
     linked[1:, 0] = True
     trust, distrust = rng.random((2, n)) * (rng.random((2, n)) < 0.2)
-    links = spark.createDataFrame(np.argwhere(linked).astype(str).tolist(), "source string, target string")
+    links = spark.createDataFrame(
+        np.argwhere(linked).astype(str).tolist(), "source string, target string"
+    )
     seeds = spark.createDataFrame(
-        list(zip(map(str, range(n)), trust.tolist(), distrust.tolist())), ["host", "trust", "distrust"]
+        list(zip(map(str, range(n)), trust.tolist(), distrust.tolist())),
+        ["host", "trust", "distrust"],
     )
     scores = filtering.propagate_reputation(links, seeds, n_rounds=n_rounds).toPandas()
     scores = scores.set_index(scores.host.astype(int)).reindex(range(n)).fillna(0.0)
@@ -64,7 +69,9 @@ def test_linking_to_blocked_hosts_is_suspect_unless_trusted_hosts_vouch(spark):
         (5, "http://news.test/", "<a href='http://scam.test'>"),
         (6, "http://alone.test/", '<img src="http://spam.test/">'),
     ]
-    rules = (UrlRule("block", "spam.test"), UrlRule("block", "scam.test"), UrlRule("allow", "good.test"))
+    rules = (
+        UrlRule("block", "spam.test"), UrlRule("block", "scam.test"), UrlRule("allow", "good.test")
+    )
     judged = filtering.judge_pages(pages(spark, rows), rules).collect()
     assert {row.page_id for row in judged if row.verdict == "block"} == {1, 2, 3}
 
@@ -73,9 +80,8 @@ def base_counts(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
-    repeated = {
-        i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)
-    }
+    starts = [i for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1]
+    repeated = {start + k for start in starts for k in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -90,7 +96,9 @@ def test_base_counts_equal_plain_counting(spark):
     assert len(judged) == len(texts)
     for row in judged:
         counts = base_counts(row.text)
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counts
+        assert (
+            row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        ) == counts
         assert row.base_failed == (counts[0] < 50 or 2 * counts[4] > counts[0])
         assert row.kept is not None and not (row.kept and row.base_failed)
     assert filtering.judge_quality(documents(spark, [])).isEmpty()

@@ -24,7 +24,9 @@ def all_pairs_groups(rows: list[tuple]) -> list[tuple]:
             for place in merged:
                 groups[place] = merged
     smallest = [min({rows[place][0] for place in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, smallest)]
+    return [
+        (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, smallest)
+    ]
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:
@@ -36,7 +38,9 @@ def edited(text: str, n_edits: int, seed: int) -> str:
 
 def awkward_rows() -> list[tuple]:
     # Families on both sides of the threshold, a chain whose ends are unlike, and a large family.
-    texts = [edited(prose(family, 150), n, 50 * family + n) for family in range(12) for n in range(9)]
+    texts = [
+        edited(prose(family, 150), n, 50 * family + n) for family in range(12) for n in range(9)
+    ]
     road = prose(100, 700).split()
     texts += [" ".join(road[start : start + 104]) for start in range(0, 590, 12)]
     texts += [edited(prose(101, 100), 1 + n % 3, 1000 + n) for n in range(150)]
@@ -45,7 +49,8 @@ def awkward_rows() -> list[tuple]:
     texts += [None, None, "", " \n", "a b", "A\tb ", "b a", "é", "É", "x x x x x", "x " * 9]
     texts += [prose(103, 60_000), edited(prose(103, 60_000), 300, 1)] + [prose(104, 40)] * 30
     random.Random(0).shuffle(texts)
-    return [*enumerate(texts, -5), (7, prose(105, 30)), (3, texts[8]), (None, prose(104, 40)), (None, "z")]
+    odd_ids = [(7, prose(105, 30)), (3, texts[8]), (None, prose(104, 40)), (None, "z")]
+    return [*enumerate(texts, -5), *odd_ids]
 
 
 @pytest.mark.parametrize("block_weight", [1_000_000, 40_000], ids=["whole", "in tiles"])
@@ -68,7 +73,9 @@ def test_sketches_merge_and_estimate_the_similarity():
         first = near_duplicates.set_sketches(list(elements[:, :cut]))
         rest = np.hstack([elements[:, :n_shared], elements[:, cut:size]])
         second = near_duplicates.set_sketches(list(rest))
-        assert (np.maximum(first, second) == near_duplicates.set_sketches(list(elements[:, :size]))).all()
+        assert (
+            np.maximum(first, second) == near_duplicates.set_sketches(list(elements[:, :size]))
+        ).all()
         estimates = np.concatenate(
             [
                 near_duplicates.estimate_similarity(a, cut, b[None], np.array([rest.shape[1]]))

@@ -23,7 +23,9 @@ def test_a_paragraph_is_found_in_its_book(spark):
         ("", book, 0.0),
     ]
     frame = spark.createDataFrame(pairs, "part string, whole string, wanted double")
-    estimate = overlap.containment(overlap.fingerprint(F.col("part")), overlap.fingerprint(F.col("whole")))
+    estimate = overlap.containment(
+        overlap.fingerprint(F.col("part")), overlap.fingerprint(F.col("whole"))
+    )
     for wanted, found in frame.select("wanted", estimate).collect():
         assert found == pytest.approx(wanted, rel=0.25 * (wanted < 1))
 
@@ -31,7 +33,9 @@ def test_a_paragraph_is_found_in_its_book(spark):
 def test_a_sketch_is_the_low_part_of_all_shingle_hashes(spark):
     texts = [prose(1, 4_000), "a b c d e " * 50, "two words", None]
     frame = documents(spark, [(None, text) for text in texts], ("fingerprint",))
-    rows = overlap.fingerprint_documents(frame).withColumn("all", overlap.fingerprint(F.col("text"), 1))
+    rows = overlap.fingerprint_documents(frame).withColumn(
+        "all", overlap.fingerprint(F.col("text"), 1)
+    )
     for row, n_shingles in zip(rows.collect(), [3_996, 5, 1, 0]):
         assert len(row["all"].hashes) == n_shingles
         assert row.fingerprint.hashes == [value for value in row["all"].hashes if value < 2**60]
@@ -66,7 +70,9 @@ def test_long_passages_are_cut_from_all_but_their_first_document(spark):
         passages[1_000 + n] = passage.split()
     texts = dict(rows)
 
-    result = overlap.remove_repeated_passages(documents(spark, rows, ("digests", "owner"))).collect()
+    result = overlap.remove_repeated_passages(
+        documents(spark, rows, ("digests", "owner"))
+    ).collect()
     assert len(result) == len(rows)
     for row in result:
         original, passage = texts[row.doc_id], passages.get(row.doc_id, [])

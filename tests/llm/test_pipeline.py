@@ -26,7 +26,9 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     rows = [*(TEXTS | planted).items(), (1_001, original), (None, "no id")]
     folder = tmp_path_factory.mktemp("corpus")
     spark.createDataFrame(
-        [(doc_id, text, text and len(text) or None, "a", "b", None) for doc_id, text in rows], DOCUMENTS
+        [
+            (doc_id, text, text and len(text) or None, "a", "b", None) for doc_id, text in rows
+        ], DOCUMENTS
     ).write.parquet(str(folder / "documents.parquet"))
     labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in TEXTS], LABELS)
     labels.write.parquet(str(folder / "labels.parquet"))

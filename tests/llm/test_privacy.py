@@ -58,7 +58,7 @@ def base_spans(text: str | None) -> list[str]:
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    base = "mail ann.lee@example.com from 203.0.113.7, card 4111 1111 1111 1111 tel +1 202 555 0100."
+    base = "mail lee@example.com from 203.0.113.7, card 4111 1111 1111 1111 tel +1 202 555 0100."
     sentences = [base, *HARMLESS, *["".join(case[1:]) for case in PERSONAL]] * 20
     rows = [(n, f"{prose(n, 20)}. {sentence}") for n, sentence in enumerate(sentences)]
     return privacy.fit_span_classifier(documents(spark, rows))
@@ -66,10 +66,14 @@ def classifier(spark):
 
 def test_base_spans_equal_the_plain_patterns(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", ")", "25", "0", "256", "1.2.3.4", "😀", "\n"]
+    parts = [
+        "a@b.c", "_", "@", ".", "-", " ", "+1", "(", ")", "25", "0", "256", "1.2.3.4", "😀", "\n"
+    ]
     parts += ["4111111111111111", "4111-1111-1111-1111", "5550147", "é"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(400)]
-    texts += [None, "", "a@b.c_d@e.f", "0001.02.3.255", "9" * 10_000, "a." * 2_000 + "a@b" + ".c" * 20_000]
+    texts += [
+        None, "", "a@b.c_d@e.f", "0001.02.3.255", "9" * 10_000, "a." * 2_000 + "a@b" + ".c" * 20_000
+    ]
     texts.append("😀 10.0.0.1 x@example.org " * 5_000)
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -85,7 +89,9 @@ def test_base_spans_equal_the_plain_patterns(spark, tmp_path):
 
 def test_weak_labels_find_what_the_base_patterns_miss(spark, classifier):
     texts = ["".join(case[1:]) for case in PERSONAL] + HARMLESS
-    found = privacy.find_personal_data(documents(spark, list(enumerate(texts))), classifier).collect()
+    found = privacy.find_personal_data(
+        documents(spark, list(enumerate(texts))), classifier
+    ).collect()
     spans = {r.doc_id: [(s.kind, r.text[s.start : s.end]) for s in r.personal_spans] for r in found}
     assert [spans[n] for n in range(len(PERSONAL))] == [[(k, value)] for k, _, value, _ in PERSONAL]
     assert [span for n in range(len(PERSONAL), len(texts)) for span in spans[n]] == []
@@ -94,7 +100,9 @@ def test_weak_labels_find_what_the_base_patterns_miss(spark, classifier):
 def test_a_labeler_that_is_often_wrong_is_trusted_less(spark, classifier):
     rows = [(n, f"see version 203.0.113.{n % 200}") for n in range(300)]
     misled = privacy.fit_span_classifier(documents(spark, rows))
-    assert misled.reliabilities["counter_cue"] < 0.55 < 0.8 < classifier.reliabilities["counter_cue"]
+    assert (
+        misled.reliabilities["counter_cue"] < 0.55 < 0.8 < classifier.reliabilities["counter_cue"]
+    )
 
 
 def test_redaction_changes_the_spans_and_nothing_else(spark, classifier):

@@ -22,7 +22,9 @@ from tests.llm.corpus import documents, prose
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 LIBRARY = SentencePieceProcessor(model_file=str(FOLDER / subwords.DEFAULT_MODEL))
 
-ODD_TEXTS = [None, "", " ", "\n", "It's É\u0301 ΟΔΟΣ \u0301x\xa0y\x1cz\x85", "a\x00😀\r\n  b " + " " * 40]
+ODD_TEXTS = [
+    None, "", " ", "\n", "It's É\u0301 ΟΔΟΣ \u0301x\xa0y\x1cz\x85", "a\x00😀\r\n  b " + " " * 40
+]
 ODD_TEXTS += ["same", "same", "<|endoftext|> <s>", "梦见" * 300, "=" * 5_000, prose(1, 9_000)]
 
 
@@ -79,10 +81,14 @@ def test_odd_ids_decode(spark, model):
 
 
 def test_a_full_memory_of_words_changes_no_id():
-    encode = WordEncoder(lambda new: pa.array([list(w.as_py().encode()) for w in new], pa.list_(pa.int32())), 50)
+    encode = WordEncoder(
+        lambda new: pa.array([list(w.as_py().encode()) for w in new], pa.list_(pa.int32())), 50
+    )
     for seed in range(5):
         text = prose(seed, 100)
-        assert encode(Words.split(pa.array([text]))).to_pylist() == [list(text.replace(" ", "").encode())]
+        assert encode(Words.split(pa.array([text]))).to_pylist() == [
+            list(text.replace(" ", "").encode())
+        ]
 
 
 @pytest.mark.parametrize("name", [sequences.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
@@ -125,7 +131,9 @@ def test_each_placement_minimises_the_sum_of_squares():
 def test_packed_sequences_hold_every_token_once(spark):
     texts = ODD_TEXTS + [prose(n, n % 90) for n in range(1_500)] + ["a " * 255, "a " * 256]
     frame = documents(spark, list(enumerate(texts)), ("ids", "length", "offset"))
-    packed = sequences.pack_pieces(sequences.cut_into_pieces(frame, capacity=256), 3, 256).checkpoint()
+    packed = sequences.pack_pieces(
+        sequences.cut_into_pieces(frame, capacity=256), 3, 256
+    ).checkpoint()
     assembled = {row.sequence_id: row.ids for row in sequences.assemble_sequences(packed).collect()}
 
     restored = [[] for _ in texts]
@@ -140,7 +148,9 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert sum(map(len, assembled.values())) == 4 * n_tokens
     assert len(assembled) <= 1.02 * n_tokens / 256
 
-    again = sequences.pack_pieces(sequences.cut_into_pieces(frame.repartition(5), capacity=256), 3, 256)
+    again = sequences.pack_pieces(
+        sequences.cut_into_pieces(frame.repartition(5), capacity=256), 3, 256
+    )
     assert again.exceptAll(packed).isEmpty()
 
 
@@ -155,5 +165,7 @@ def test_the_plan_lists_null_and_repeated_rows_too(spark, tmp_path):
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     assert sequences.length_histogram(nothing).isEmpty()
-    packed = sequences.pack_pieces(sequences.cut_into_pieces(nothing), sequences.count_shards(nothing))
+    packed = sequences.pack_pieces(
+        sequences.cut_into_pieces(nothing), sequences.count_shards(nothing)
+    )
     assert packed.agg(F.count("sequence_id")).first()[0] == 0

@@ -41,13 +41,16 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, model, tmp_path)
     spark.createDataFrame(wrong_if_held_out, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     corpus = documents(spark, list(TEXTS.items()))
     corpus.write.parquet(str(tmp_path / "documents.parquet"))
-    scored = toxicity.toxicity_scores(spark, str(tmp_path)).toPandas().set_index("doc_id").sort_index()
+    scored = toxicity.toxicity_scores(spark, str(tmp_path)).toPandas()
+    scored = scored.set_index("doc_id").sort_index()
 
     assert scored.index[~scored.held_out].tolist() == TRAINING
     held_out = scored[scored.held_out]
     assert (held_out.predicted == (held_out.index % 4 == 0)).mean() >= 0.98
     assert scored.predicted.equals((scored.score >= 0.7).astype("int32"))
-    assert scored.score.tolist() == pytest.approx([row.score for row in model.score(corpus).collect()])
+    assert scored.score.tolist() == pytest.approx(
+        [row.score for row in model.score(corpus).collect()]
+    )
 
 
 def test_the_weights_add_up_to_the_two_models_likelihoods(spark, model):
@@ -55,7 +58,9 @@ def test_the_weights_add_up_to_the_two_models_likelihoods(spark, model):
         words = text.lower().replace("!", "").split()
         return set(zip(["<s>", *words], words))
 
-    pairs = [Counter(b for n in TRAINING if (n % 4 == 0) == c for b in bigrams(TEXTS[n])) for c in (0, 1)]
+    pairs = [
+        Counter(b for n in TRAINING if (n % 4 == 0) == c for b in bigrams(TEXTS[n])) for c in (0, 1)
+    ]
     contexts = [Counter(word for _, word in counts) for counts in pairs]
     scales = [len(counts) / min(map(len, pairs)) for counts in pairs]
 
