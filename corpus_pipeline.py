@@ -41,7 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or empty to begin with stay.
     """
-    cut = overlap.remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cut = overlap.remove_repeated_passages(
+        docs.select("doc_id", "text", F.struct("*").alias("row"))
+    )
     has_rest = (F.col("n_removed_words") == 0) | F.col("text").rlike(r"\S")
     return _with_new_text(cut.where(has_rest), docs.columns)
 
