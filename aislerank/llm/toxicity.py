@@ -257,8 +257,12 @@ def _with_log_ratio(documents: DataFrame, weights: DataFrame, model: Column) ->
 
 
 def _evidence() -> Column:
-    """The log ratio with its tails drawn in, where a copy of a training text would be far out."""
-    return F.asinh(F.col("log_ratio") / TYPICAL_LOG_RATIO)
+    """The log ratio with its tails drawn in, where a copy of a training text would be far out.
+
+    Ordinary words hardly make a text less toxic, so a ratio below 0 counts for little.
+    """
+    ratio = F.col("log_ratio") / TYPICAL_LOG_RATIO
+    return F.asinh(F.greatest(ratio, ratio / 20))
 
 
 def _platt_scaling(scored: DataFrame) -> tuple[float, float]:
