@@ -165,8 +165,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CHUNK_BYTES = 1024
 # A length in bytes, then the least and the greatest ratio of compressed to raw size that prose of
-# that length has at zstandard's level 3. Longer texts compress better. Hex and base64 dumps never
-# get below 0.5 and 0.75. Between these lengths the limits are interpolated on a log scale.
+# that length has at zstandard's level 3. Longer texts compress better, while base64 never gets
+# below 0.75. Between these lengths the limits are interpolated on a log scale.
 COMPRESSION_BANDS = (
     (128, 0.42, 1.02),
     (256, 0.38, 0.92),
