@@ -210,7 +210,8 @@ class SumOfSquaresPacker:
     """Places each item so that the squared numbers of bins per free gap sum to the least.
 
     This is the rule of Csirik and others (2006). Keeping a few bins with every gap, and many with
-    none, leaves a close fit for whatever comes next. Ties go to the tightest fit.
+    none, leaves a close fit for whatever comes next. Ties go to the tightest fit. A new bin is
+    opened only if no open one has room, as the last and smallest items would else start many.
     """
 
     def __init__(self, capacity: int):
@@ -227,17 +228,16 @@ class SumOfSquaresPacker:
         before, after = self.counts[size:], self.counts[: len(self.counts) - size]
         changes = 2 * (after - before) + 2
         changes[0] -= 1
-        changes[-1] -= 1
-        changes[:-1][before[:-1] == 0] = np.iinfo(np.int32).max
+        changes[before == 0] = np.iinfo(np.int32).max
         left = int(changes.argmin())
 
-        gap = left + size
-        if gap == self.capacity:
-            number = self.n_bins
-            self.n_bins += 1
-        else:
+        if before[left]:
+            gap = left + size
             number = self.bins_by_gap[gap].pop()
             self.counts[gap] -= 1
+        else:
+            gap, left, number = self.capacity, self.capacity - size, self.n_bins
+            self.n_bins += 1
         if left:
             self.bins_by_gap[left].append(number)
             self.counts[left] += 1

@@ -120,9 +120,10 @@ def test_each_placement_minimises_the_sum_of_squares():
         return sum(n**2 for gap, n in Counter(after).items() if 0 < gap < 20)
 
     for size in (rng.randint(1, 20) for _ in range(400)):
-        least = min(cost(number, size) for number, gap in enumerate([*gaps, 20]) if gap >= size)
+        with_room = [number for number, gap in enumerate(gaps) if gap >= size] or [len(gaps)]
         number, offset = packer.place(size)
-        assert cost(number, size) == least
+        assert number in with_room
+        assert cost(number, size) == min(cost(other, size) for other in with_room)
         gaps += [20] * (number == len(gaps))
         assert offset == 20 - gaps[number]
         gaps[number] -= size
