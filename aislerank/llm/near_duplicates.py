@@ -118,7 +118,7 @@ def estimate_similarity(
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `n_shingles`, a 128-bit `digest` of its set and its `registers`."""
+    """Each row's `doc_id`, `text_hash`, `n_shingles`, 128-bit set `digest` and `registers`."""
 
     @F.arrow_udf("n_shingles long, digest binary, registers binary")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,7 +133,9 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 names=["n_shingles", "digest", "registers"],
             )
 
-    return documents.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    return documents.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("sketch")
+    ).select("doc_id", "text_hash", "sketch.*")
 
 
 # Links within groups
@@ -369,9 +371,10 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents by chains of pairs whose shingle sets share `percent` of their union.
 
     Returns a row for each input row: `doc_id`, `n_shingles`, `component_id` (the smallest id in
-    its group) and `kept` (whether that is its own). Other columns are ignored. Texts that are null
-    or have no words are linked with nothing. Rows with a repeated or null id are each judged by
-    their own text; a group that has only null ids gets a null `component_id` and is kept.
+    its group), `kept` (whether that is its own) and `text_hash`, the `xxhash64` that tells apart
+    rows with one id. Other columns are ignored. Texts that are null or have no words are linked
+    with nothing. Rows with a repeated or null id are each judged by their own text; a group that
+    has only null ids gets a null `component_id` and is kept.
     """
     if not 75 <= percent <= 100:
         raise ValueError("the bands are laid out for similarities from 75 to 100 percent")
@@ -410,7 +413,7 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     )
     smallest = summarise_groups(rooted, ["root"], ["digest"], F.min("first_id").alias("component_id"))
     components = join_summary(rooted, smallest, ["root"], ["digest"])
-    rows = sketches.select("doc_id", "n_shingles", "digest")
+    rows = sketches.drop("registers")
     return (
         join_summary(
             rows.where(has_words),
@@ -424,6 +427,7 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
             "n_shingles",
             "component_id",
             F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+            "text_hash",
         )
     )
 

@@ -59,7 +59,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_weight):
     monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", block_weight - 40_000)
     rows = awkward_rows()
     found = near_duplicates.find_near_duplicates(documents(spark, rows, ("digest", "node", "kept")))
-    assert sorted(map(tuple, found.collect()), key=str) == sorted(all_pairs_groups(rows), key=str)
+    assert sorted([row[:4] for row in found.collect()], key=str) == sorted(
+        all_pairs_groups(rows), key=str
+    )
 
 
 def test_no_documents_give_no_rows(spark):

@@ -53,7 +53,7 @@ def test_each_stage_takes_effect(spark, corpus_dir, tmp_path):
 
     toxic = {n for n in TEXTS if n % 4 == 0}
     assert len(changed(0) ^ toxic) <= 5 and changed(0) <= set(TEXTS)
-    assert (changed(1), changed(2), changed(3)) == ({1_002, None}, {1_004}, {1_005})
+    assert (changed(1), changed(2), changed(3)) == ({1_002}, {1_004}, {1_005})
     assert texts[-1][1_005].endswith(" [EMAIL]") and len(texts[-1][1_004].split()) < 230
 
     packed = corpus_pipeline.run(spark, corpus_dir).collect()
