@@ -22,16 +22,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Texts without words are like no other, and stay. Of rows that share an id, the one with the
-    first text in order stays. Rows without an id go, as no later stage could refer to them.
+    Texts without words are like no other, and stay. Rows with a null or repeated id are judged by
+    their own text, and of rows that are equal in both, one stays.
     """
-    kept_ids = near_duplicates.find_near_duplicates(docs).where(F.col("kept")).select("doc_id")
-    first_of_id = Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last())
+    # A null id gets a stand-in, so that the window and the join can share one shuffle.
+    keys = {"id": F.coalesce("doc_id", F.lit(-(2**63))), "text_hash": F.xxhash64("text")}
+    kept = (
+        near_duplicates.find_near_duplicates(docs)
+        .where(F.col("kept"))
+        .select(keys["id"].alias("id"), "text_hash")
+        .distinct()
+    )
+    copies = Window.partitionBy(*keys).orderBy("row")
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .withColumn("rank", F.row_number().over(first_of_id))
-        .where(F.col("rank") == 1)
-        .join(kept_ids.distinct(), "doc_id", "left_semi")
+        docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+        .withColumn("copy", F.row_number().over(copies))
+        .where(F.col("copy") == 1)
+        .join(kept, list(keys), "left_semi")
         .select("row.*")
     )
 
