@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         .select(keys["id"].alias("id"), "text_hash")
         .distinct()
     )
-    copies = Window.partitionBy(*keys).orderBy("row")
+    copies = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
         docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
         .withColumn("copy", F.row_number().over(copies))
