@@ -240,26 +240,25 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest)
 
     large = members.where(F.col("n_blocks") > 1)
     if not large.isEmpty():
-        apart = (
-            large.join(clustered, ["group", "node"])
-            .where(F.col("root") != F.col("pivot"))
+        # The pivot is its own root in every block, so it comes back once per block.
+        large = (
+            large.join(clustered.distinct(), ["group", "node"])
+            .withColumn("is_apart", F.col("root") != F.col("pivot"))
             .checkpoint()
         )
-        strips = apart.groupBy("group").agg(
-            F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("n_strips")
+        n_strips = F.ceil(F.sum(F.when(F.col("is_apart"), F.col("weight"))) / BLOCK_WEIGHT)
+        strips = summarise_groups(
+            large, ["group"], ["node"], n_strips.cast("int").alias("n_strips")
         )
-        across = apart.join(strips, "group").select(
+        large = join_summary(large, strips.dropna(), ["group"], ["node"])
+        across = large.where(F.col("is_apart")).select(
             "group",
             "node",
             F.pmod(F.hash("node"), "n_strips").alias("strip"),
             F.explode(every_block).alias("block"),
         )
-        down = large.join(strips, "group").select(
-            "group",
-            "node",
-            F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias("strip"),
-            "block",
-        )
+        every_strip = F.sequence(F.lit(0), F.col("n_strips") - 1)
+        down = large.select("group", "node", F.explode(every_strip).alias("strip"), "block")
         remaining = (
             across.union(down)
             .join(payloads, "node")
@@ -355,11 +354,12 @@ def _full_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
 
     if candidates.count() <= MAX_BROADCAST_CANDIDATES:
         candidates = F.broadcast(candidates)
-    # An id may be on several rows, so the digest picks the text and one copy of it stays.
+    # An id may be on several rows, so the digest picks the text and one copy of it stays. Marking
+    # the function keeps the planner from making it a join key, and so running it on all texts.
     return (
         documents.select("doc_id", "text")
         .join(candidates, F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .withColumn("found", shingle("text"))
+        .withColumn("found", shingle.asNondeterministic()("text"))
         .where(F.col("found.digest") == F.col("digest"))
         .select("node", "n_shingles", "found.shingles")
         .dropDuplicates(["node"])
@@ -411,7 +411,9 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .select("digest", "salts", "first_id", F.coalesce("root", "node").alias("root"))
         .checkpoint()
     )
-    smallest = summarise_groups(rooted, ["root"], ["digest"], F.min("first_id").alias("component_id"))
+    smallest = summarise_groups(
+        rooted, ["root"], ["digest"], F.min("first_id").alias("component_id")
+    )
     components = join_summary(rooted, smallest, ["root"], ["digest"])
     rows = sketches.drop("registers")
     return (
