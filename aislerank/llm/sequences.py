@@ -21,8 +21,9 @@ LENGTHS_PER_BLOCK = 1024
 # Every shard leaves a sequence or two partly empty, and one of this size fills thousands.
 DOCUMENTS_PER_SHARD = 8_000
 
-# A text that a tokenizer which drops white space encodes just as it does the words one by one.
-PROBE = " It's  a\tprobe,\n\nof 42 words. \r\nÉ ."
+# A text that tells whether a tokenizer minds white space, case, or punctuation after a word.
+PROBE = " It's  a\tProbe,\n\nof 42 WORDS!! \r\nÉté. ."
+LATIN_WORD_AND_PUNCTUATION = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]*)$"
 
 
 # Tokenizing
@@ -32,7 +33,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids, without added special tokens.
 
     If the tokenizer drops white space, each distinct word is encoded once, which is many times
-    faster. Others get whole texts.
+    faster. If it also folds case and parts words from punctuation, the forms of a word share one
+    encoding. Other tokenizers get whole texts.
     """
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -49,8 +51,15 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return pa.concat_arrays(parts)
 
     by_words, probe = WordEncoder(encode), pa.array([PROBE])
-    if by_words(Words.split(probe)).equals(encode(probe)):
-        return lambda texts: by_words(Words.split(texts))
+
+    def encode_forms(words: pa.Array) -> pa.ListArray:
+        parted = pc.replace_substring_regex(words, LATIN_WORD_AND_PUNCTUATION, r"\1 \2")
+        plain = pc.if_else(pc.not_equal(parted, words), pc.utf8_lower(parted), words)
+        return by_words(Words.split(plain))
+
+    for shortcut in (WordEncoder(encode_forms, max_words=400_000), by_words):
+        if shortcut(Words.split(probe)).equals(encode(probe)):
+            return lambda texts: shortcut(Words.split(texts))
     return encode
 
 

@@ -67,7 +67,7 @@ class WordEncoder:
     it is full, its newer half goes, since the frequent words were among the first to be seen.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_words: int = 1_500_000):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_words: int = 1_000_000):
         self.encode, self.max_words = encode, max_words
         self.known = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.int32()))
@@ -88,6 +88,8 @@ class WordEncoder:
             new_words = vocabulary.take(new)
             self.known = pa.concat_arrays([self.known, new_words])
             self.known_ids = pa.concat_arrays([self.known_ids, self.encode(new_words)])
+            # Or Arrow would keep the old copies' memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
         ids = self.known_ids.take(places).take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.to_numpy()[words.offsets], ids.values)

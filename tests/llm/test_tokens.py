@@ -80,6 +80,15 @@ def test_odd_ids_decode(spark, model):
     assert [row.text for row in decoded.collect()] == ["", "", "word", "word ⁇  ⁇ ", "word\ufffd"]
 
 
+def test_encoding_by_words_changes_no_id(spark):
+    rng = random.Random(0)
+    parts = ["Word", "WORD", "É", "ß", "İ", "Σ", "J", "\u030c", "'s", "'", ".", ",!", "7", " ", "\n"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\xa0", "×"]
+    texts = ["".join(rng.choices(parts, k=8)) for _ in range(5_000)]
+    pieces = sequences.cut_into_pieces(documents(spark, list(enumerate(texts)))).collect()
+    assert [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in pieces] == ids_of(texts)
+
+
 def test_a_full_memory_of_words_changes_no_id():
     encode = WordEncoder(
         lambda new: pa.array([list(w.as_py().encode()) for w in new], pa.list_(pa.int32())), 50
