@@ -702,11 +702,10 @@ def explanation_sentences(
     output_dir = output_dir or new_run_directory(spark, "explanation_sentences")
     location = f"{output_dir}/explanation_cache"
     cache = KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
-    prompts, _ = run_concurrently(
-        spark,
-        lambda: prompts or build_prompts(run_backtest(spark, data_dir, settings)),
-        lambda: cache.merge(read_cache_log(spark, f"{data_dir}/explanation_cache.parquet")),
-    )
+    cache.merge(read_cache_log(spark, f"{data_dir}/explanation_cache.parquet"))
+    if prompts is None:
+        prompts = build_prompts(run_backtest(spark, data_dir, settings))
+
     is_stand_in, source = F.col("model").eqNullSafe(TEMPLATE), "live"
     if writer.model == TEMPLATE:
         usable, source = cache.read(), TEMPLATE
