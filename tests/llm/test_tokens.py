@@ -82,8 +82,8 @@ def test_odd_ids_decode(spark, model):
 
 def test_encoding_by_words_changes_no_id(spark):
     rng = random.Random(0)
-    parts = ["Word", "WORD", "É", "ß", "İ", "Σ", "J", "\u030c", "'s", "'", ".", ",!", "7", " ", "\n"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\xa0", "×"]
+    parts = ["Word", "WORD", "É", "ß", "İ", "Σ", "J", "\u030c", "'s", "'", ".", ",!", "7", " "]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\n", "\xa0", "×"]
     texts = ["".join(rng.choices(parts, k=8)) for _ in range(5_000)]
     pieces = sequences.cut_into_pieces(documents(spark, list(enumerate(texts)))).collect()
     assert [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in pieces] == ids_of(texts)
