@@ -337,6 +337,29 @@ def partial_dependence(
     )
 
 
+def score_curves(pairs: DataFrame, ranker: Ranker, n_steps: int = 20) -> DataFrame:
+    """Each pair's `score` under any ranker, with one `feature` at a time set to each `grid_value`.
+
+    The grids are even steps from the 5th to the 95th percentile of `DEPENDENCE_FEATURES`. A pair's
+    rows are its individual curves, and their mean over the pairs is the partial dependence.
+    """
+    ranges = column_quantiles(pairs, DEPENDENCE_FEATURES, [0.05, 0.95])
+    grid = [
+        F.struct(F.lit(name).alias("feature"), F.lit(value).alias("grid_value"))
+        for name, (low, high) in ranges.items()
+        for value in np.linspace(low or 0.0, high or 0.0, n_steps).tolist()
+    ]
+    varied = pairs.select("*", F.inline(F.array_distinct(F.array(grid)))).withColumns(
+        {
+            name: F.when(F.col("feature") == name, F.col("grid_value")).otherwise(F.col(name))
+            for name in DEPENDENCE_FEATURES
+        }
+    )
+    return ranker.score(varied).select(
+        "customer_unique_id", "product_id", "feature", "grid_value", "score"
+    )
+
+
 # Contributions under boosted trees
 
 

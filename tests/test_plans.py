@@ -135,6 +135,9 @@ def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_di
     assert (attribution > 0).to_dict() == {
         name: g > 0 for name, g in release.ranker.gains().items()
     }
+    curves = audit.release_dependence(spark, data_dir, registry).toPandas().groupby("feature")
+    assert (curves.mean_score.std() > 1e-12).equals(attribution[curves.size().index] > 0)
+
     best = scored[scored["rank"] <= 3].sort_values(["customer_unique_id", "rank"])
     explained = audit.explain_release(spark, data_dir, registry, output, bought).toPandas()
     assert len(explained) == len(best) == len(explained.merge(best))
