@@ -15,14 +15,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_BYTES = 512
 
 
-def slice_bounds(texts: pa.Array, max_bytes: int = 2**21) -> Iterable[tuple[int, int]]:
+def slice_bounds(texts: pa.Array, max_bytes: int = 2**21) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of whole texts that are no longer than `max_bytes` plus one text.
 
     Working arrays take tens of bytes per byte of text, which is too much for a whole batch.
     """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return itertools.pairwise([0, *cuts.tolist(), len(texts)] if len(texts) else [])
+    yield from itertools.pairwise([0, *cuts.tolist(), len(texts)] if len(texts) else [])
+    # Or both allocators would keep the batch's freed memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int = 2**21) -> Iterator[pa.Array]:
