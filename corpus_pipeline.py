@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from aislerank.llm import near_duplicates, overlap, privacy, sequences, toxicity
 from aislerank.sources.storage import new_run_directory
 
+# Texts go to Python in batches of this size. The default of 64 MB is held twice over per core, and
+# outside the heap. A stage's result is lazy, so the setting stays in the session.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts give no evidence, and stay."""
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.is_held_out())
     model = toxicity.fit_toxicity(docs, labels)
     scored = model.score(docs.select("text", F.struct("*").alias("row")))
@@ -25,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are like no other, and stay. Rows with a null or repeated id are judged by
     their own text, and of rows that are equal in both, one stays.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     # A null id gets a stand-in, so that the window and the join can share one shuffle.
     keys = {"id": F.coalesce("doc_id", F.lit(-(2**63))), "text_hash": F.xxhash64("text")}
     kept = (
@@ -48,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or empty to begin with stay.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     cut = overlap.remove_repeated_passages(
         docs.select("doc_id", "text", F.struct("*").alias("row"))
     )
@@ -67,6 +74,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a piece with just the end id. Other columns than id and text go.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return sequences.pack_pieces(sequences.cut_into_pieces(docs), sequences.count_shards(docs))
 
 
