@@ -1,6 +1,7 @@
 """Text that documents have in common: fingerprints that measure it, and chunks that remove it."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -215,18 +216,21 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                     results[row] = _cut_out(texts[first + row].as_py(), starts[own], ends[own])
                 yield pa.array(results, row_type)
 
-    digests = F.col("repeats.digests")
-    result = cut(F.when(digests.isNotNull(), F.col("rows.text")), digests)
-    changes = {
-        "text": F.coalesce(result["text"], "rows.text"),
-        "removed_spans": result["spans"],
-        "n_removed_words": result["n_words"],
-    }
-    columns = {name: F.col(f"rows.`{name}`") for name in documents.columns} | changes
+    # Unmarked, the function would run a second time, in another worker, for a filter on its result.
+    digests, name = F.col("repeats.digests"), f"cut_{uuid.uuid4().hex}"
+    result = cut.asNondeterministic()(F.when(digests.isNotNull(), F.col("rows.text")), digests)
     return (
         documents.alias("rows")
         .join(repeats.alias("repeats"), F.col("rows.doc_id") == F.col("repeats.doc_id"), "left")
-        .select([column.alias(name) for name, column in columns.items()])
+        .select("rows.*", result.alias(name))
+        .withColumns(
+            {
+                "text": F.coalesce(f"{name}.text", "text"),
+                "removed_spans": F.col(f"{name}.spans"),
+                "n_removed_words": F.col(f"{name}.n_words"),
+            }
+        )
+        .drop(name)
     )
 
 
