@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 ROWS_PER_TILE = 1024
 # A key that makes no more tiles than this is not worth cutting.
 MAX_UNCUT_TILES = 4
+# Against a table with one row per key, a tile's output is no larger than its input.
+ROWS_PER_LOOKUP_TILE = 250_000
+MAX_BROADCAST_GRIDS = 100_000
 
 
 def cut_into_tiles(
@@ -24,6 +27,7 @@ def cut_into_tiles(
     their ids and copied along them, right rows likewise to its columns. Every pair then meets in
     exactly one tile of bounded size. Other keys are a single tile and are not copied.
 
+    If the right frame has one row per key, no left row is copied, so it may be a left join.
     Both frames are read twice, so they should be checkpoints or cheap views of them.
     """
     rows_per_tile = rows_per_tile or ROWS_PER_TILE
@@ -34,14 +38,18 @@ def cut_into_tiles(
         .groupBy(key)
         .agg(
             F.ceil(m / rows_per_tile).cast("int").alias("n_tile_rows"),
-            F.ceil(n / rows_per_tile).cast("int").alias("n_tile_columns"),
+            F.greatest(F.ceil(n / rows_per_tile), F.lit(1)).cast("int").alias("n_tile_columns"),
         )
         .where(F.col("n_tile_rows").cast("long") * F.col("n_tile_columns") > MAX_UNCUT_TILES)
-        .checkpoint()
     )
-    if grids.isEmpty():
+    crowded = grids.limit(MAX_BROADCAST_GRIDS + 1).toArrow()
+    if len(crowded) == 0:
         single = {"tile_row": F.lit(0), "tile_column": F.lit(0)}
         return left.withColumns(single), right.withColumns(single)
+    if len(crowded) <= MAX_BROADCAST_GRIDS:
+        grids = F.broadcast(left.sparkSession.createDataFrame(crowded, grids.schema))
+    else:
+        grids = grids.checkpoint()
 
     n_rows, n_columns = F.coalesce("n_tile_rows", F.lit(1)), F.coalesce("n_tile_columns", F.lit(1))
     left_tiles = left.join(grids, key, "left").select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
+from aislerank.functions.joins import ROWS_PER_LOOKUP_TILE, cut_into_tiles
 from aislerank.functions.metrics import (
     TOP_N,
     rank_metrics,
@@ -539,8 +540,16 @@ def penalise_popularity(
     best_first = Window.partitionBy("customer_unique_id", "penalty").orderBy(
         F.round("adjusted_score", TIE_DECIMALS).desc(), "product_id"
     )
+    scored, popularity = cut_into_tiles(
+        scored,
+        popularity,
+        "product_id",
+        ["customer_unique_id"],
+        ["product_id"],
+        ROWS_PER_LOOKUP_TILE,
+    )
     return (
-        scored.join(popularity, "product_id", "left")
+        scored.join(popularity, ["product_id", "tile_row", "tile_column"], "left")
         .select(
             "customer_unique_id",
             "product_id",
@@ -746,9 +755,16 @@ def cost_by_region(test: Backtest, settings: Settings) -> DataFrame:
     before = test.scored.where(F.col("rank") <= TOP_N).select(*pair, F.lit(False).alias("is_after"))
     after = reserve_slots(test, settings).select(*pair, F.lit(True).alias("is_after"))
     sides = {"before": ~is_after, "after": is_after}
+    slots, popularity = cut_into_tiles(
+        before.unionByName(after).checkpoint(),
+        test.retrieval.product_popularity,
+        "product_id",
+        ["customer_unique_id"],
+        ["product_id"],
+        ROWS_PER_LOOKUP_TILE,
+    )
     persons = (
-        before.unionByName(after)
-        .join(test.retrieval.product_popularity, "product_id")
+        slots.join(popularity, ["product_id", "tile_row", "tile_column"])
         .join(test.purchases.withColumn("bought", F.lit(True)), pair, "left")
         .groupBy("customer_unique_id")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.functions.geography import great_circle_km
+from aislerank.functions.joins import ROWS_PER_LOOKUP_TILE, cut_into_tiles
 from aislerank.functions.statistics import column_quantiles, exact_quantiles
 from aislerank.operators.cleaning import (
     assert_before_cutoff,
@@ -115,9 +116,16 @@ def describe_customers(
 ) -> DataFrame:
     """`buying_habits` with the category that each buyer has most lines in."""
     preference = F.struct((-F.col("n_lines")).alias("rarity"), "category")
+    bought, categories = cut_into_tiles(
+        lines.where(F.col("customer_unique_id").isNotNull()),
+        catalog.select("product_id", "category"),
+        "product_id",
+        ["order_id"],
+        ["product_id"],
+        ROWS_PER_LOOKUP_TILE,
+    )
     tastes = (
-        lines.where(F.col("customer_unique_id").isNotNull())
-        .join(catalog.select("product_id", "category"), "product_id")
+        bought.join(categories, ["product_id", "tile_row", "tile_column"])
         .groupBy("customer_unique_id", "category")
         .agg(F.count("*").alias("n_lines"))
         .groupBy("customer_unique_id")
@@ -347,13 +355,17 @@ def describe_cold_start(
         centroids, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")
     ).select("seller_id", "lat", "lng")
     distance = great_circle_km(F.col("buyer_lat"), F.col("buyer_lng"), F.col("lat"), F.col("lng"))
-    shipments = (
-        lines.join(buyer_points, "customer_zip_code_prefix")
+    # Counted per route first, the top seller brings no more rows to the join than there are zips.
+    routes = (
+        lines.groupBy("customer_zip_code_prefix", "seller_id")
+        .agg(F.count("*").alias("n_lines"))
+        .join(buyer_points, "customer_zip_code_prefix")
         .join(seller_points, "seller_id")
-        .select(distance.alias("distance_km"))
+        .select(F.lit("all").alias("scope"), distance.alias("distance_km"), "n_lines")
         .checkpoint()
     )
-    (median_distance,) = column_quantiles(shipments, ["distance_km"], [0.5])["distance_km"]
+    overall = exact_quantiles(routes, ["scope"], "distance_km", [0.5], weight="n_lines").first()
+    median_distance = overall and overall.quantiles[0]
     window_days = (settings.cutoff - settings.feature_start).days
     return (
         lines.select("order_id", "review_score")

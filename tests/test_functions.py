@@ -95,6 +95,19 @@ def test_tiles_hold_every_pair_once_and_split_the_hot_key(spark, monkeypatch):
     ) < len(pairs) / 10
 
 
+@pytest.mark.parametrize("max_broadcast", [1, 100])
+def test_a_tiled_lookup_spreads_hot_keys_and_keeps_every_row(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GRIDS", max_broadcast)
+    key = F.when(F.col("id") < 200, F.col("id") % 2).otherwise(F.col("id")).alias("key")
+    rows = spark.range(210).select(key, "id")
+    lookup = spark.createDataFrame([(0, "hot"), (205, "rare")], "key long, name string")
+    rows, lookup = joins.cut_into_tiles(rows, lookup, "key", ["id"], ["key"], rows_per_tile=10)
+    found = rows.join(lookup, ["key", "tile_row", "tile_column"], "left").collect()
+    assert sorted(row.id for row in found) == list(range(210))
+    assert Counter(row.name for row in found) == {"hot": 100, "rare": 1, None: 109}
+    assert max(Counter((row.key, row.tile_row) for row in found).values()) < 25
+
+
 def test_rank_metrics_of_a_known_list(spark):
     lists = spark.createDataFrame(
         [(person, rank, product) for person in "uv" for rank, product in enumerate("ecia", 1)],
