@@ -9,6 +9,7 @@ The lists are exact over the whole catalog, yet no job makes a row per person an
 - Persons with the same history share one profile, which is scored once.
 - Of a profile's products, the one with most neighbours is its anchor. Only the strongest of the
   anchor's neighbours are fetched, so a best seller doesn't multiply its buyers by its neighbours.
+- Best sellers that many profiles have together act as one anchor, with one summed list.
 - The mean and spread that standardise each score follow from sums over the catalog.
 """
 
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 HEAD_QUANTILE = 0.9
 # The approximate blend takes this many of the strongest neighbours per place on the list.
 NEIGHBOURS_PER_PLACE = 2
+# Few profiles have more than this many best sellers in common.
+MAX_MERGED_PRODUCTS = 4
 
 # The content vector's entry for each listing attribute.
 ATTRIBUTE_WEIGHTS = [name.replace("product_", "w_") for name in schemas.PRODUCT_ATTRIBUTES]
@@ -221,6 +224,64 @@ def shared_profiles(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, baskets.checkpoint()
 
 
+def merge_best_sellers(
+    baskets: DataFrame, similarity: DataFrame, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The baskets and similarities, with best sellers that often go together as one product.
+
+    Only an anchor's neighbours are pruned, so every buyer of two best sellers would fetch all those
+    of the second. Such a set gets one list of summed similarities instead, which leaves all scores
+    as they are. A profile merges the longest run of its widest products for which the rows saved,
+    over all profiles with that run, outnumber the rows of the new list.
+    """
+    similarity = similarity.select("product_id", "other_product_id", "similarity")
+    widths = similarity.groupBy("product_id").agg(F.count("*").alias("width"))
+    widest_first = Window.partitionBy("profile").orderBy(F.desc("width"), "product_id")
+    runs = (
+        baskets.join(widths.where(F.col("width") > depth), "product_id")
+        .withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") <= MAX_MERGED_PRODUCTS)
+        .select(
+            "profile",
+            F.collect_list("product_id").over(widest_first).alias("parts"),
+            F.sum("width").over(widest_first).alias("n_all"),
+            F.max("width").over(widest_first).alias("n_widest"),
+        )
+        .where(F.size("parts") > 1)
+    )
+    worthwhile = (
+        runs.groupBy("parts", "n_all", "n_widest")
+        .count()
+        .where(F.col("count") * (F.col("n_all") - F.col("n_widest")) > F.col("n_all"))
+    )
+    merged = (
+        runs.join(worthwhile, "parts", "left_semi")
+        .groupBy("profile")
+        .agg(F.max_by("parts", "n_all").alias("parts"))
+        .withColumn("merged_id", F.concat(F.lit("\0"), F.to_json("parts")))
+        .checkpoint()
+    )
+    if merged.isEmpty():
+        return baskets, similarity
+
+    parts = merged.select("merged_id", F.explode("parts").alias("product_id")).distinct()
+    parts, neighbours = cut_into_tiles(
+        parts, similarity, "product_id", ["merged_id"], ["other_product_id"]
+    )
+    summed = (
+        parts.join(neighbours, ["product_id", "tile_row", "tile_column"])
+        .groupBy(F.col("merged_id").alias("product_id"), "other_product_id")
+        .agg(F.sum("similarity").alias("similarity"))
+        .checkpoint()
+    )
+    is_merged = F.coalesce(F.array_contains("parts", F.col("product_id")), F.lit(False))
+    unmerged = baskets.join(merged, "profile", "left").where(~is_merged)
+    return (
+        unmerged.select("profile", "product_id").union(merged.select("profile", "merged_id")),
+        similarity.unionByName(summed),
+    )
+
+
 def choose_anchors(baskets: DataFrame, similarity: DataFrame) -> DataFrame:
     """Each profile's `anchor` with statistics of its neighbours, and its total score `cf_sum`."""
     neighbourhoods = similarity.groupBy("product_id").agg(
@@ -304,6 +365,7 @@ def score_reached(reached: DataFrame, similarity: DataFrame) -> DataFrame:
 
 def best_by_copurchase(baskets: DataFrame, similarity: DataFrame, k: int) -> DataFrame:
     """Each profile's best k products by summed similarity, among those that score at all."""
+    baskets, similarity = merge_best_sellers(baskets, similarity, k)
     anchors = choose_anchors(baskets, similarity).checkpoint()
     best_first = Window.partitionBy("profile").orderBy(
         F.round("cf", TIE_DECIMALS).desc(), "product_id"
@@ -546,14 +608,15 @@ def best_by_blend(
         return run_concurrently(
             spark,
             lambda: best_by_content(tastes, vectors, k, exact).checkpoint(),
-            lambda: tastes.join(content_moments(tastes, vectors), "profile").checkpoint(),
+            lambda: tastes.join(content_moments(tastes, vectors), "profile"),
         )
 
-    def by_copurchase() -> tuple[DataFrame, DataFrame]:
-        anchors = choose_anchors(baskets, similarity).checkpoint()
-        return anchors, reach_products(baskets, anchors, similarity, depth).checkpoint()
+    def by_copurchase() -> tuple[DataFrame, DataFrame, DataFrame]:
+        merged, neighbours = merge_best_sellers(baskets, similarity, depth)
+        anchors = choose_anchors(merged, neighbours).checkpoint()
+        return neighbours, anchors, reach_products(merged, anchors, neighbours, depth)
 
-    (nearest, tastes), (anchors, reached), n_products = run_concurrently(
+    (nearest, tastes), (similarity, anchors, reached), n_products = run_concurrently(
         spark, by_content, by_copurchase, vectors.count
     )
     also_near = nearest.join(anchors, "profile", "left").select(

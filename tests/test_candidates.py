@@ -58,6 +58,35 @@ def test_blend_equals_dense_scoring_when_a_best_seller_and_a_reseller_are_tiled(
     assert_same_rows([row | {"weight": str(row["weight"])} for row in found], expected)
 
 
+def test_buyers_of_several_best_sellers_share_one_list_of_neighbours(spark):
+    rng, k = np.random.default_rng(5), 5
+    bought = rng.random((300, 200)) < 0.01
+    bought[:200, 0], bought[50:220, 1], bought[120:240, 2] = True, True, True
+    history = [(f"u{person}", f"p{p:03d}") for person, p in np.argwhere(bought)]
+    history = spark.createDataFrame(history, HISTORY).checkpoint()
+    members, baskets = candidates.shared_profiles(history)
+    similarity = candidates.cosine_similarity(history).checkpoint()
+
+    def n_reached(baskets, similarity) -> int:
+        anchors = candidates.choose_anchors(baskets, similarity).checkpoint()
+        return candidates.reach_products(baskets, anchors, similarity, k).count()
+
+    merged = candidates.merge_best_sellers(baskets, similarity, k)
+    assert n_reached(*merged) < n_reached(baskets, similarity) / 3
+
+    together = bought.T.astype(float) @ bought
+    lengths = np.sqrt(np.maximum(np.diag(together), 1))
+    scores = bought @ ((together - np.diag(np.diag(together))) / np.outer(lengths, lengths))
+    expected = [
+        {"customer_unique_id": f"u{person}", "rank": rank, "product_id": f"p{p:03d}", "score": s[p]}
+        for person, s in enumerate(scores)
+        for rank, p in enumerate(np.argsort(-s.round(9), kind="stable")[:k], 1)
+        if s[p] > 0
+    ]
+    best = candidates.best_by_copurchase(baskets, similarity, k)
+    assert_same_rows(members.join(best, "profile").toArrow().to_pylist(), expected)
+
+
 def test_scores_that_are_constant_over_the_catalog_stay_as_they_are(spark):
     catalog = [(product, "same", *[None] * 7) for product in "ab"]
     assert_same_rows(
