@@ -136,10 +136,8 @@ def global_attribution(
     )
 
 
-def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Break down the best recommendation of one warm and one cold customer, feature by feature."""
-    test = run_backtest(spark, data_dir, settings)
-    means = mean_points(test.matrix, test.ranker)
+def break_down_cases(test: Backtest) -> DataFrame:
+    """The `with_signals` rows of the best pair of the first warm and the first cold customer."""
     case_name = F.when(F.col("route") == "hybrid_only", "warm").when(
         F.col("route") == "regional_popularity", "cold"
     )
@@ -151,46 +149,56 @@ def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     best_first = Window.partitionBy("case_name").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
-    return (
+    best = (
         test.ranker.score(test.matrix.join(F.broadcast(cases), "customer_unique_id"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
-        .select(
-            "case_name",
-            "customer_unique_id",
-            "product_id",
-            "score",
-            F.inline(_signals(test.ranker, means)),
-        )
+    )
+    return (
+        with_signals(best, test.ranker, test.matrix)
+        .select("*", F.inline("signals"))
         .select(
             "case_name",
             "feature",
             "customer_unique_id",
             "product_id",
             "score",
-            F.lit(sum(means.values())).alias("base_value"),
+            "base_value",
             "feature_value",
             "contribution",
         )
     )
 
 
+def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Break down the best recommendation of one warm and one cold customer, feature by feature."""
+    return break_down_cases(run_backtest(spark, data_dir, settings))
+
+
 def with_signals(pairs: DataFrame, ranker: Ranker, background: DataFrame) -> DataFrame:
     """Add `signals`: each feature's place, name, value and Shapley value under any ranker.
 
-    Contributions are measured from the mean over the `background` pairs. They are in log-odds,
-    except that a forest's are in probability.
+    Contributions are measured from the mean over the `background` pairs, which is added as
+    `base_value`. They are in log-odds, except that a forest's are in probability.
     """
     if isinstance(ranker, AdditiveRanker):
-        return pairs.withColumn("signals", _signals(ranker, mean_points(background, ranker)))
+        means = mean_points(background, ranker)
+        return pairs.withColumns(
+            {"base_value": F.lit(sum(means.values())), "signals": _signals(ranker, means)}
+        )
     if isinstance(ranker, LogisticRanker):
         means = background.agg(*[F.avg(name) for name in ranker.features]).first()
-        terms = zip(ranker.features, means, ranker.raw_weights().tolist())
-        contributions = F.array([(F.col(name) - (mean or 0)) * w for name, mean, w in terms])
-        pairs = pairs.withColumn("contributions", contributions)
+        means, weights = [mean or 0.0 for mean in means], ranker.raw_weights()
+        terms = zip(ranker.features, means, weights.tolist())
+        pairs = pairs.withColumns(
+            {
+                "base_value": F.lit(float(weights @ [*means, 1.0])),
+                "contributions": F.array([(F.col(name) - mean) * w for name, mean, w in terms]),
+            }
+        )
     else:
         stored = spread_over_cores(pairs.checkpoint(), ["customer_unique_id"])
-        pairs = shapley_values(stored, ranker, background).drop("base_value")
+        pairs = shapley_values(stored, ranker, background)
     signals = [
         F.struct(
             F.lit(place).alias("place"),

@@ -1,6 +1,7 @@
 """The jobs that store things: what they write, and how they behave on reruns and bad input."""
 
 import json
+import math
 from datetime import date, datetime
 
 import pandas as pd
@@ -137,6 +138,14 @@ def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_di
     }
     curves = audit.release_dependence(spark, data_dir, registry).toPandas().groupby("feature")
     assert (curves.mean_score.std() > 1e-12).equals(attribution[curves.size().index] > 0)
+    cases = audit.release_cases(spark, data_dir, registry).toPandas()
+    assert set(cases.case_name) == {"warm", "cold"}
+    for _, case in cases.groupby("case_name"):
+        pair = case.iloc[0]
+        own = scored[scored.customer_unique_id == pair.customer_unique_id]
+        assert list(own.product_id[own["rank"] == 1]) == [pair.product_id]
+        log_odds = pair.base_value + case.contribution.sum()
+        assert log_odds == pytest.approx(math.log(pair.score / (1 - pair.score)))
 
     best = scored[scored["rank"] <= 3].sort_values(["customer_unique_id", "rank"])
     explained = audit.explain_release(spark, data_dir, registry, output, bought).toPandas()
