@@ -20,6 +20,8 @@ END_OF_DOCUMENT = 1
 LENGTHS_PER_BLOCK = 1024
 # Every shard leaves a sequence or two partly empty, and one of this size fills thousands.
 DOCUMENTS_PER_SHARD = 8_000
+# A large corpus has millions of shards, which would be too many partitions for one shuffle.
+MAX_PACKING_TASKS = 50_000
 
 # A text that tells whether a tokenizer minds white space, case, or punctuation after a word.
 PROBE = " It's  a\tProbe,\n\nof 42 WORDS!! \r\nÉté. ."
@@ -256,18 +258,24 @@ class SumOfSquaresPacker:
 def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there; a sequence has no gaps.
 
-    Pieces are dealt to shards by a hash, so each shard gets a like mix of lengths. It places them
-    longest first as they stream by, and holds only its open sequences. The result depends on the
-    number of shards but not on how the input is ordered or split.
+    Pieces are dealt to shards by a hash, so each shard gets a like mix of lengths. A task takes its
+    shards in turn, places their pieces longest first as they stream by, and holds only one shard's
+    open sequences. The result depends on the number of shards, but neither on the number of tasks
+    nor on how the input is ordered or split.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquaresPacker(capacity)
+        packer, open_shard = None, None
         for batch in batches:
-            numbers, offsets = np.array([packer.place(n) for n in batch["length"].to_pylist()]).T
-            sequence_ids = numbers * n_shards + batch["sequence_id"].to_numpy()
+            shards, places = batch["sequence_id"].to_numpy(), []
+            for own_shard, length in zip(shards.tolist(), batch["length"].to_pylist()):
+                if own_shard != open_shard:
+                    packer, open_shard = SumOfSquaresPacker(capacity), own_shard
+                places.append(packer.place(length))
+            numbers, offsets = np.array(places).T
+            sequence_ids = numbers * n_shards + shards
             yield (
                 batch.drop_columns("sequence_id")
                 .append_column("sequence_id", pa.array(sequence_ids))
@@ -276,9 +284,10 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = CONTEXT_TOKENS
 
     # A shard's sequences are numbered from its own number on, in steps of the number of shards.
     dealt = pieces.withColumn("sequence_id", shard)
+    n_tasks = min(n_shards, MAX_PACKING_TASKS)
     return (
-        dealt.repartitionById(n_shards, F.col("sequence_id").cast("int"))
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+        dealt.repartitionById(n_tasks, (F.col("sequence_id") % n_tasks).cast("int"))
+        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, dealt.withColumn("offset", F.col("sequence_id")).schema)
     )
 

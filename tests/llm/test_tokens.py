@@ -138,7 +138,7 @@ def test_each_placement_minimises_the_sum_of_squares():
         gaps[number] -= size
 
 
-def test_packed_sequences_hold_every_token_once(spark):
+def test_packed_sequences_hold_every_token_once(spark, monkeypatch):
     texts = ODD_TEXTS + [prose(n, n % 90) for n in range(1_500)] + ["a " * 255, "a " * 256]
     frame = documents(spark, list(enumerate(texts)), ("ids", "length", "offset"))
     packed = sequences.pack_pieces(
@@ -158,10 +158,12 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert sum(map(len, assembled.values())) == 4 * n_tokens
     assert len(assembled) <= 1.02 * n_tokens / 256
 
+    # Other input splits, and a task that takes two shards in turn, change nothing.
+    monkeypatch.setattr(sequences, "MAX_PACKING_TASKS", 2)
     again = sequences.pack_pieces(
         sequences.cut_into_pieces(frame.repartition(5), capacity=256), 3, 256
     )
-    assert again.exceptAll(packed).isEmpty()
+    assert again.rdd.getNumPartitions() == 2 and again.exceptAll(packed).isEmpty()
 
 
 def test_the_plan_lists_null_and_repeated_rows_too(spark, tmp_path):
