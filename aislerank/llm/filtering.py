@@ -176,6 +176,68 @@ COMPRESSION_BANDS = (
     (16384, 0.18, 0.62),
     (65536, 0.15, 0.58),
 )
+ZSTD_LEVEL = 3
+# Limits are fitted per class of lengths, four to each doubling, if it has this many distinct texts.
+CLASSES_PER_DOUBLING, MIN_CLASS_TEXTS = 4, 12
+# A repetitive text is this many deviations below the usual ratio, and at least this share of it.
+MIN_DEVIATIONS, MIN_SHORTFALL = 4.0, 0.07
+
+
+def fit_compression_bands(
+    documents: DataFrame, bands: tuple[tuple[int, float, float], ...] = COMPRESSION_BANDS
+) -> tuple[tuple[int, float, float], ...]:
+    """Raise the bands' lower limits to what is usual for each length among all the documents.
+
+    Limits that suit any prose let through text that is padded with symbols, which compresses only
+    a tenth better than its neighbours. A class's usual ratio is its median, and its deviation is
+    measured above that, where repetitive texts have no say. Equal texts count once, and each class
+    takes the median of itself and its four neighbours, so a group of near copies sets no limit.
+
+    Null and empty texts are ignored. Lengths with few texts keep the limits that were given, and
+    so do all lengths if there are no documents.
+    """
+
+    @F.arrow_udf("long")
+    def compressed_size(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compress = zstandard.ZstdCompressor(level=ZSTD_LEVEL, write_content_size=False).compress
+        for texts in text_slices(batches):
+            sizes = [len(compress(text)) for text in texts.cast(pa.large_binary()).to_pylist()]
+            yield pa.array(sizes, pa.int64())
+
+    # Texts are under 2 GB, so there are at most 125 classes, each with a few thousand ratios.
+    n_bytes = F.octet_length("text")
+    classes = (
+        documents.where(n_bytes >= bands[0][0])
+        .select(
+            F.xxhash64("text").alias("text_hash"),
+            F.round(CLASSES_PER_DOUBLING * F.log2(n_bytes)).cast("int").alias("number"),
+            F.round(compressed_size("text") / n_bytes, 3).alias("ratio"),
+        )
+        .distinct()
+        .groupBy("number")
+        .agg(F.count("*").alias("n"), F.percentile("ratio", [0.5, 0.84]).alias("levels"))
+        .where(F.col("n") >= MIN_CLASS_TEXTS)
+        .collect()
+    )
+    levels = {row.number: (row.levels[0], row.levels[1] - row.levels[0]) for row in classes}
+
+    fitted = {}
+    for number in levels:
+        around = [levels.get(number + step) for step in range(-2, 3)]
+        if None not in around:
+            usual, deviation = np.median(around, axis=0).tolist()
+            fitted[number] = usual - max(MIN_DEVIATIONS * deviation, MIN_SHORTFALL * usual)
+
+    lengths, lowest, highest = np.array(bands).T
+    places = CLASSES_PER_DOUBLING * np.log2(lengths)
+    return tuple(
+        (
+            round(2 ** (number / CLASSES_PER_DOUBLING)),
+            max(float(np.interp(number, places, lowest)), fitted.get(number, 0.0)),
+            float(np.interp(number, places, highest)),
+        )
+        for number in range(round(places[0]), max([round(places[-1]), *levels]) + 1)
+    )
 
 
 def _count_repeated_words(text: bytes) -> int:
@@ -211,7 +273,7 @@ def judge_quality(
 
     @F.arrow_udf("n_repeat_words long, ratio double, low double, high double, odd_chunks double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+        compress = zstandard.ZstdCompressor(level=ZSTD_LEVEL, write_content_size=False).compress
         chunk_low, chunk_high = (limit * CHUNK_BYTES for limit in band(CHUNK_BYTES))
 
         def measures(text: bytes) -> tuple:
@@ -258,7 +320,7 @@ def judge_quality(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its word counts and by how well it compresses."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return judge_quality(documents).select(
+    return judge_quality(documents, fit_compression_bands(documents)).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -104,6 +104,25 @@ def test_base_counts_equal_plain_counting(spark):
     assert filtering.judge_quality(documents(spark, [])).isEmpty()
 
 
+def test_fitted_bands_reject_padding_and_are_not_set_by_a_group_of_copies(spark):
+    rng = random.Random(4)
+    clean = [prose(n, round(2 ** rng.uniform(7, 12))) for n in range(900)]
+    padded = [prose(n, 500).replace(" ", "$$$ ") for n in range(1_000, 1_020)]
+    # A third of the rows are near copies of one text that compresses worse than prose.
+    hard = base64.encodebytes(rng.randbytes(2_000)).decode() + prose(2_000, 200)
+    copies = [f"{hard} {n}" for n in range(450)]
+    texts = [*clean, *padded, *copies, None, ""]
+    frame = documents(spark, list(enumerate(texts)), ("number", "ratio", "text_hash"))
+
+    def kept(bands: tuple) -> set:
+        return {row.text for row in filtering.judge_quality(frame, bands).collect() if row.kept}
+
+    assert kept(filtering.COMPRESSION_BANDS) >= {*clean, *padded}
+    assert kept(filtering.fit_compression_bands(frame)) - set(copies) == set(clean)
+    unfitted = filtering.fit_compression_bands(documents(spark, []))
+    assert set(filtering.COMPRESSION_BANDS) <= set(unfitted)
+
+
 def test_compression_rejects_what_word_counts_miss(spark):
     noise = base64.encodebytes(random.Random(0).randbytes(6_000)).decode()
     log = "".join(f"{n} ----------------------------------------\n" for n in range(300))
