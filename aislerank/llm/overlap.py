@@ -107,6 +107,8 @@ CHUNK_WINDOW = 10
 # words always has such a run.
 MIN_RUN_WORDS = 30
 DIGEST_BASE = 0x9E3779B97F4A7C15
+# Chunking needs about 30 bytes of working memory per byte of text, and is as fast in small slices.
+SLICE_BYTES = 2**19
 
 
 def chunk_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -178,7 +180,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def run_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, SLICE_BYTES):
             rows, _, _, digests = chunk_runs(texts)
             offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
             yield pa.ListArray.from_arrays(offsets, digests)
@@ -206,7 +208,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         row_type = pa.struct([("text", pa.string()), ("spans", spans), ("n_words", pa.int64())])
         for texts, repeated in batches:
-            for first, stop in slice_bounds(texts):
+            for first, stop in slice_bounds(texts, SLICE_BYTES):
                 rows, starts, ends, digests = chunk_runs(texts[first:stop].fill_null(""))
                 offsets = np.searchsorted(rows, np.arange(stop - first + 1))
                 results = [{"text": None, "spans": [], "n_words": 0}] * (stop - first)
