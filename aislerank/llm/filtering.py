@@ -177,24 +177,34 @@ COMPRESSION_BANDS = (
     (65536, 0.15, 0.58),
 )
 ZSTD_LEVEL = 3
-# Limits are fitted per class of lengths, four to each doubling, if it has this many distinct texts.
-CLASSES_PER_DOUBLING, MIN_CLASS_TEXTS = 4, 12
+# How far back that level looks for matches. Beyond it, longer texts compress no better.
+ZSTD_WINDOW_BYTES = 2**21
+# Lengths fall into classes, and neighbouring classes are pooled until they have enough texts.
+CLASSES_PER_DOUBLING, MIN_POOL_TEXTS, POOLS_PER_LIMIT = 4, 12, 5
 # A repetitive text is this many deviations below the usual ratio, and at least this share of it.
 MIN_DEVIATIONS, MIN_SHORTFALL = 4.0, 0.07
 
 
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    """The least value that has at least this share of all the weight at or below it."""
+    order = np.argsort(values)
+    return values[order[np.searchsorted(np.cumsum(weights[order]), share * weights.sum())]]
+
+
 def fit_compression_bands(
     documents: DataFrame, bands: tuple[tuple[int, float, float], ...] = COMPRESSION_BANDS
 ) -> tuple[tuple[int, float, float], ...]:
     """Raise the bands' lower limits to what is usual for each length among all the documents.
 
     Limits that suit any prose let through text that is padded with symbols, which compresses only
-    a tenth better than its neighbours. A class's usual ratio is its median, and its deviation is
-    measured above that, where repetitive texts have no say. Equal texts count once, and each class
-    takes the median of itself and its four neighbours, so a group of near copies sets no limit.
-
-    Null and empty texts are ignored. Lengths with few texts keep the limits that were given, and
-    so do all lengths if there are no documents.
+    a tenth better than its neighbours. Ratios are taken relative to one smooth trend over log
+    length, so that rare lengths can be pooled and the limits extend to both ends of any corpus.
+    A pool's usual ratio is its median, and its deviation is measured above that, where repetitive
+    texts have no say. Equal texts count once, and every length takes the median of the five pools
+    around it, or of all if there are fewer, so a pool that is full of near copies is outvoted.
+
+    Null texts and those shorter than the first band are ignored. If there are no others, the bands
+    are returned as given.
     """
 
     @F.arrow_udf("long")
@@ -206,7 +216,7 @@ def fit_compression_bands(
 
     # Texts are under 2 GB, so there are at most 125 classes, each with a few thousand ratios.
     n_bytes = F.octet_length("text")
-    classes = (
+    histogram = (
         documents.where(n_bytes >= bands[0][0])
         .select(
             F.xxhash64("text").alias("text_hash"),
@@ -214,30 +224,61 @@ def fit_compression_bands(
             F.round(compressed_size("text") / n_bytes, 3).alias("ratio"),
         )
         .distinct()
-        .groupBy("number")
-        .agg(F.count("*").alias("n"), F.percentile("ratio", [0.5, 0.84]).alias("levels"))
-        .where(F.col("n") >= MIN_CLASS_TEXTS)
+        .groupBy("number", "ratio")
+        .count()
         .collect()
     )
-    levels = {row.number: (row.levels[0], row.levels[1] - row.levels[0]) for row in classes}
-
-    fitted = {}
-    for number in levels:
-        around = [levels.get(number + step) for step in range(-2, 3)]
-        if None not in around:
-            usual, deviation = np.median(around, axis=0).tolist()
-            fitted[number] = usual - max(MIN_DEVIATIONS * deviation, MIN_SHORTFALL * usual)
+    if not histogram:
+        return bands
+    numbers, ratios, counts = np.array(histogram).T
 
+    # The trend follows the upper limits, and keeps their last slope up to the compressor's window.
     lengths, lowest, highest = np.array(bands).T
     places = CLASSES_PER_DOUBLING * np.log2(lengths)
-    return tuple(
-        (
-            round(2 ** (number / CLASSES_PER_DOUBLING)),
-            max(float(np.interp(number, places, lowest)), fitted.get(number, 0.0)),
-            float(np.interp(number, places, highest)),
-        )
-        for number in range(round(places[0]), max([round(places[-1]), *levels]) + 1)
-    )
+    window = max(CLASSES_PER_DOUBLING * np.log2(ZSTD_WINDOW_BYTES), places[-1])
+    classes = np.arange(round(places[0]), round(max(window, numbers.max())) + 1)
+    slope = np.log(np.interp(places[-1] - 1, places, highest) / highest[-1])
+    beyond = np.clip(classes, places[-1], window) - places[-1]
+    trend = np.interp(classes, places, highest) * np.exp(-slope * beyond)
+    positions = (numbers - classes[0]).astype(int)
+
+    # A corpus may gain less from length than that. Its steepness is the median slope between its
+    # classes (Theil and Sen), in which pairs that lie further apart weigh more.
+    seen = np.unique(positions)
+    in_class = positions == seen[:, None]
+    medians = [_weighted_quantile(ratios[own], counts[own], 0.5) for own in in_class]
+    # The ratio of a text that is all repeats may have been rounded to 0.
+    log_trend, log_medians = np.log(trend[seen]), np.log(np.maximum(medians, 0.001))
+    runs, rises = log_trend[:, None] - log_trend, log_medians[:, None] - log_medians
+    if (apart := runs > 0).any():
+        trend **= np.clip(_weighted_quantile(rises[apart] / runs[apart], runs[apart], 0.5), 0, 1)
+    relative = ratios / trend[positions]
+
+    # A pool ends once it has enough texts, provided that enough are left for another.
+    pools, pool, n_pooled, n_left = [], 0, 0, counts.sum()
+    for n_texts in np.bincount(positions, counts, len(classes)):
+        if min(n_pooled, n_left) >= MIN_POOL_TEXTS:
+            pool, n_pooled = pool + 1, 0
+        pools.append(pool)
+        n_pooled, n_left = n_pooled + n_texts, n_left - n_texts
+    pools = np.array(pools)
+
+    levels = []
+    for pool in np.unique(pools):
+        own = pools[positions] == pool
+        median, upper = (_weighted_quantile(relative[own], counts[own], q) for q in (0.5, 0.84))
+        levels.append((median, upper - median))
+
+    limits = []
+    for pool in range(len(levels)):
+        first = max(min(pool - POOLS_PER_LIMIT // 2, len(levels) - POOLS_PER_LIMIT), 0)
+        usual, deviation = np.median(levels[first : first + POOLS_PER_LIMIT], axis=0)
+        limits.append(usual - max(MIN_DEVIATIONS * deviation, MIN_SHORTFALL * usual))
+
+    fitted = np.maximum(np.array(limits)[pools] * trend, np.interp(classes, places, lowest))
+    class_bytes = np.round(2 ** (classes / CLASSES_PER_DOUBLING)).astype(int)
+    upper_limits = np.interp(classes, places, highest)
+    return tuple(zip(class_bytes.tolist(), fitted.tolist(), upper_limits.tolist()))
 
 
 def _count_repeated_words(text: bytes) -> int:

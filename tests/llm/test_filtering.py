@@ -123,6 +123,24 @@ def test_fitted_bands_reject_padding_and_are_not_set_by_a_group_of_copies(spark)
     assert set(filtering.COMPRESSION_BANDS) <= set(unfitted)
 
 
+@pytest.mark.parametrize(
+    "clean_lengths",
+    [
+        [*[round(2 ** (7 + n / 120)) for n in range(600)], 30_000, 300_000],
+        [4_000 + 50 * n for n in range(8)],
+        [200 * 2**n for n in range(8)],
+    ],
+    ids=["alone in its class", "small corpus of one length", "small corpus of many lengths"],
+)
+def test_a_long_padded_text_is_rejected_however_few_are_as_long(spark, clean_lengths):
+    clean = [prose(seed, n_words) for seed, n_words in enumerate(clean_lengths)]
+    # Padding made up for this test.
+    padded = prose(1_000, 8_000).replace(" ", "$$$ ")
+    frame = documents(spark, list(enumerate([*clean, padded])))
+    judged = filtering.judge_quality(frame, filtering.fit_compression_bands(frame)).collect()
+    assert {row.doc_id: row.reason for row in judged if not row.kept} == {len(clean): "repetitive"}
+
+
 def test_compression_rejects_what_word_counts_miss(spark):
     noise = base64.encodebytes(random.Random(0).randbytes(6_000)).decode()
     log = "".join(f"{n} ----------------------------------------\n" for n in range(300))
