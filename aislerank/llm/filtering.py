@@ -4,6 +4,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -301,8 +302,9 @@ def judge_quality(
 
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
     windows of three. Otherwise it is `repetitive` or `incompressible` if its `compression_ratio`
-    is outside the band for its length. It is `patchy` if too many of its whole chunks of 1,024
-    bytes are outside theirs, which finds junk that the rest of a long text would average out.
+    is outside the band for its length. It is `patchy` if too many of its bytes lie in chunks of
+    1,024 that are outside theirs, which finds junk that the rest of a long text would average out.
+    The last chunk is aligned to the end of the text, and a text shorter than a chunk has none.
 
     Null texts count as empty: all counts are 0, the ratio is null and the base rules fail. Each row
     is judged by its own text alone.
@@ -320,11 +322,14 @@ def judge_quality(
         def measures(text: bytes) -> tuple:
             if not text:
                 return 0, None, None, None, 0.0
-            starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+            last = len(text) - CHUNK_BYTES
+            starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
             sizes = [len(compress(text[start : start + CHUNK_BYTES])) for start in starts]
-            n_odd = sum(not chunk_low <= size <= chunk_high for size in sizes)
+            odd = [at for at, size in zip(starts, sizes) if not chunk_low <= size <= chunk_high]
+            # The last two chunks may overlap, and the bytes they share count once.
+            n_odd = sum(min(end - start, CHUNK_BYTES) for start, end in pairwise([*odd, len(text)]))
             ratio = len(compress(text)) / len(text)
-            return _count_repeated_words(text), ratio, *band(len(text)), n_odd / max(len(sizes), 1)
+            return _count_repeated_words(text), ratio, *band(len(text)), n_odd / len(text)
 
         shares = [(name, pa.float64()) for name in ["ratio", "low", "high", "odd_chunks"]]
         row_type = pa.struct([("n_repeat_words", pa.int64()), *shares])

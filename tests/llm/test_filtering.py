@@ -154,3 +154,13 @@ def test_compression_rejects_what_word_counts_miss(spark):
     judged = filtering.judge_quality(documents(spark, list(enumerate(reasons)))).collect()
     assert [row.reason for row in judged] == list(reasons.values())
     assert all(row.kept == (row.reason is None) for row in judged)
+
+
+def test_junk_counts_the_same_at_either_end_of_a_text(spark):
+    # Noise made up for this test.
+    noise = base64.b64encode(random.Random(0).randbytes(750)).decode()
+    clean = prose(1, 400)[:1_040]
+    texts = [noise + clean, clean + noise, noise + noise[::-1], clean, noise]
+    judged = filtering.judge_quality(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.reason for row in judged[:2]] == ["patchy", "patchy"]
+    assert [row.odd_chunk_share for row in judged] == [1_024 / 2_040, 1_024 / 2_040, 1, 0, 0]
