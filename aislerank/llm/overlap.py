@@ -167,15 +167,16 @@ def _cut_out(text: str, starts: np.ndarray, ends: np.ndarray) -> dict:
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Cut from `text` each passage that a document with a smaller `doc_id` has too.
+    """Cut from `text` each passage that it had earlier, or that a smaller `doc_id` has too.
 
     A shared passage of more than 50 words is always found, and one of fewer than 30 never is. Cuts
     follow chunk boundaries, so a few words may stay at either end. White space doesn't matter to a
-    match, and repeats within one document are left alone. Adds `removed_spans`, in code points of
-    the original text with the end excluded, and `n_removed_words`.
+    match, and a repeat within a text must start after its first occurrence ends. Adds
+    `removed_spans`, in code points of the original text with the end excluded, and
+    `n_removed_words`.
 
     Null and short texts stay as they are, and a whole copy ends up empty. Rows with the same id
-    don't cut each other, and a row without an id neither cuts nor is cut.
+    don't cut each other, and a row without an id is compared with nothing but itself.
     """
 
     @F.arrow_udf("array<long>")
@@ -202,7 +203,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .checkpoint()
     )
 
-    # Only digests were shuffled, so the texts that have repeats are chunked again to place them.
+    # Only digests were shuffled, so texts are chunked again to place those and their own repeats.
     @F.arrow_udf("text string, spans array<struct<start int, end int>>, n_words long")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -214,13 +215,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 results = [{"text": None, "spans": [], "n_words": 0}] * (stop - first)
                 for row in np.flatnonzero(np.diff(offsets)).tolist():
                     own = np.arange(offsets[row], offsets[row + 1])
-                    own = own[np.isin(digests[own], repeated[first + row].values)]
-                    results[row] = _cut_out(texts[first + row].as_py(), starts[own], ends[own])
+                    # Runs are in the order of the text, so `lead` has each digest's earliest.
+                    _, lead, same = np.unique(digests[own], return_index=True, return_inverse=True)
+                    is_repeat = starts[own] >= ends[own[lead[same]]]
+                    if (shared := repeated[first + row]).is_valid:
+                        is_repeat |= np.isin(digests[own], shared.values)
+                    if len(own := own[is_repeat]):
+                        results[row] = _cut_out(texts[first + row].as_py(), starts[own], ends[own])
                 yield pa.array(results, row_type)
 
     # Unmarked, the function would run a second time, in another worker, for a filter on its result.
-    digests, name = F.col("repeats.digests"), f"cut_{uuid.uuid4().hex}"
-    result = cut.asNondeterministic()(F.when(digests.isNotNull(), F.col("rows.text")), digests)
+    result = cut.asNondeterministic()(F.col("rows.text"), F.col("repeats.digests"))
+    name = f"cut_{uuid.uuid4().hex}"
     return (
         documents.alias("rows")
         .join(repeats.alias("repeats"), F.col("rows.doc_id") == F.col("repeats.doc_id"), "left")
@@ -237,7 +243,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the long passages that an earlier document has too."""
+    """Return every document without the long passages that occur earlier, in it or in another."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeated_passages(documents).select(
         "doc_id", "text", "removed_spans", "n_removed_words"

@@ -86,11 +86,33 @@ def test_long_passages_are_cut_from_all_but_their_first_document(spark):
         assert row.n_removed_words == len(removed) >= max(30, len(passage) - 30)
 
 
+def test_a_passage_repeated_within_a_text_stays_only_where_it_first_occurs(spark):
+    rows, heads = [], {}
+    for n in range(90):
+        passage = prose(10_000 + n, [51, 29, 200][n % 3])
+        head = f"{prose(n, n)} first {passage} between {prose(1_000 + n, 40)} second "
+        text = f"{head}{passage} third {passage} end"
+        rows.append((n if n % 2 else None, text))
+        heads[text] = head, len(passage.split())
+    # A later document has one of the passages too, and its first owner still keeps just one copy.
+    rows.append((500, prose(10_005, 200)))
+
+    frame = documents(spark, rows).withColumn("original", F.col("text"))
+    result = overlap.remove_repeated_passages(frame).collect()
+    assert len(result) == len(rows)
+    for row in result:
+        head, n_words = heads.get(row.original, ("", 200))
+        n_copies = 2 * (n_words > 50) if head else 1
+        assert row.text.startswith(head) and len(row.removed_spans) == n_copies
+        assert n_copies * max(30, n_words - 30) <= row.n_removed_words <= n_copies * n_words
+        assert len(words_of(row.text)) == len(words_of(row.original)) - row.n_removed_words
+
+
 def test_copies_and_odd_rows(spark):
     text, long_text = prose(1, 83), prose(2, 300_000)
     rows = [(5, text), (5, text), (None, text), (9, text), (9, prose(3, 60)), (1, None), (2, "")]
     rows += [(3, "again " * 500), (6, long_text), (7, f"{long_text}\n")]
     result = overlap.remove_repeated_passages(documents(spark, rows, ("removed_spans",))).collect()
-    rows[3], rows[-1] = (9, ""), (7, "")
+    rows[3], rows[-3], rows[-1] = (9, ""), (3, "again " * 30), (7, "")
     assert sorted([(row.doc_id, row.text) for row in result], key=str) == sorted(rows, key=str)
     assert overlap.remove_repeated_passages(documents(spark, [])).isEmpty()
