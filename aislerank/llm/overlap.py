@@ -17,7 +17,9 @@ from aislerank.llm.words import WORD, Words, slice_bounds, text_slices
 # Fingerprints
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+# All shingles are kept by default, since a short text has too few to sample. A smaller fraction
+# shrinks the sketches in proportion, and suits collections of long texts.
+KEPT_FRACTION = 1.0
 
 
 def fingerprint(text: Column, fraction: float = KEPT_FRACTION) -> Column:
@@ -62,7 +64,8 @@ def fingerprint_as_text(sketch: Column) -> Column:
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has too, from their fingerprints.
 
-    A text that kept no shingle is contained in an equal text and in no other.
+    It is exact if all shingles were kept. A text that kept no shingle is contained in an equal text
+    and in no other.
     """
     n_shared = F.size(F.array_intersect(part["hashes"], whole["hashes"]))
     is_equal = (part["digest"] == whole["digest"]).cast("double")

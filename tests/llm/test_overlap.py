@@ -30,10 +30,24 @@ def test_a_paragraph_is_found_in_its_book(spark):
         assert found == pytest.approx(wanted, rel=0.25 * (wanted < 1))
 
 
+def test_short_texts_are_found_in_edits_that_keep_half_of_them(spark):
+    pairs = []
+    for n_words in range(10, 50):
+        text, n_kept = prose(n_words, n_words), n_words // 2
+        edit = " ".join([*text.split()[:n_kept], "instead", prose(100 + n_words, n_kept)])
+        pairs.append((text, edit, (n_kept - 4) / (n_words - 4)))
+    frame = spark.createDataFrame(pairs, "part string, whole string, wanted double")
+    share = overlap.containment(
+        overlap.fingerprint(F.col("part")), overlap.fingerprint(F.col("whole"))
+    )
+    for wanted, found in frame.select("wanted", share).collect():
+        assert found == pytest.approx(wanted)
+
+
 def test_a_sketch_is_the_low_part_of_all_shingle_hashes(spark):
     texts = [prose(1, 4_000), "a b c d e " * 50, "two words", None]
     frame = documents(spark, [(None, text) for text in texts], ("fingerprint",))
-    rows = overlap.fingerprint_documents(frame).withColumn(
+    rows = overlap.fingerprint_documents(frame, 1 / 8).withColumn(
         "all", overlap.fingerprint(F.col("text"), 1)
     )
     for row, n_shingles in zip(rows.collect(), [3_996, 5, 1, 0]):
