@@ -4,7 +4,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, n_rounds: int = 20
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    n_rounds: int | None = None,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Spread the seeds' `trust` along the links and their `distrust` against them, per `host`.
 
@@ -85,7 +89,12 @@ def propagate_reputation(
     2004; Krishnan and Raj, 2006). Both are personalised PageRank: a host keeps what reaches it
     and passes `damping` of that on in equal parts. Scores are not scaled to sum to 1, so a seed
     has at least its own weight however large the graph is.
+
+    Rounds go on until all hosts together are owed at most `tolerance`. A caller who wants scores to
+    travel no more than a certain number of links can give that as `n_rounds`.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must be from 0 to below 1, and the tolerance positive")
     flows = (
         links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target")
         .union(links.select(F.lit("distrust"), "target", "source"))
@@ -96,10 +105,14 @@ def propagate_reputation(
     spark, path = links.sparkSession, new_run_directory(links.sparkSession, "reputation")
     arrived = seeds.unpivot("host", ["trust", "distrust"], "kind", "score")
     arrived = arrived.where(F.col("score") > 0)
-    for number in range(n_rounds + 1):
+    for number in count():
         arrived.write.parquet(f"{path}/round={number}")
         wave = spark.read.schema(arrived.schema).parquet(f"{path}/round={number}")
-        if wave.isEmpty():
+        # Each wave is at most `damping` of the one before, which bounds the sum of all later ones.
+        in_flight = wave.agg(F.sum("score")).first()[0] or 0.0
+        if not np.isfinite(in_flight):
+            raise ValueError("the seeds' weights must be finite")
+        if in_flight * damping / (1 - damping) <= tolerance or number == n_rounds:
             break
         share = (damping * F.col("score") / F.col("degree")).alias("share")
         shares = senders.join(wave, keys).select(*keys, "salts", share)

@@ -60,6 +60,16 @@ def test_reputation_is_personalised_pagerank_both_ways(spark):
         assert scores[name].tolist() == pytest.approx(expected.tolist())
 
 
+def test_reputation_converges_on_a_cycle_and_reaches_far_hosts(spark):
+    n = 24
+    ring = [(str(host), str((host + 1) % n)) for host in range(n)]
+    links = spark.createDataFrame(ring, "source string, target string")
+    seeds = spark.createDataFrame([("0", 1.0, 0.0)], ["host", "trust", "distrust"])
+    scores = {row.host: row.trust for row in filtering.propagate_reputation(links, seeds).collect()}
+    expected = {str(host): 0.85**host / (1 - 0.85**n) for host in range(n)}
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_linking_to_blocked_hosts_is_suspect_unless_trusted_hosts_vouch(spark):
     rows = [
         (1, "http://spam.test/", None),
