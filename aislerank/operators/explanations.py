@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -24,16 +23,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently, spread_over_cores
-from aislerank.functions.matrices import from_matrix, to_matrix
-from aislerank.functions.statistics import column_quantiles
-from aislerank.operators.models import (
-    Boosting,
-    LogisticRanker,
-    TreeRanker,
-    find_leaves,
-    fit_model,
-    unpack_trees,
-)
+from aislerank.operators.dependence import DEPENDENCE_FEATURES, dependence_grids, draw_pairs
+from aislerank.operators.models import Boosting, LogisticRanker, fit_model
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
     REGION_FEATURES,
@@ -47,6 +38,7 @@ from aislerank.operators.training import prepare_training
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
 from aislerank.sources import schemas
 from aislerank.sources.storage import KeyedTable, new_run_directory
+from aislerank.trees.inspection import shapley_values
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +48,6 @@ TEMPLATE = "template"
 TRAILING_ZEROS = r"(\.\d*[1-9])0+(?=e|$)|\.0+(?=e|$)"
 UNKNOWN_REGION_GLOSS = "the shopper's region is unknown to the marketplace"
 
-DEPENDENCE_FEATURES = ["p_popularity", "price_delta", "distance_km"]
-DEPENDENCE_STEPS = 100
-N_INDIVIDUAL_CURVES = 200
-SHAPLEY_CELLS_PER_STEP = 2**19
-
 STORED_CACHE = f"{schemas.EXPLANATION_CACHE}, first_written_at timestamp_ntz"
 
 PROMPT = """An online marketplace shows a product to %s.
@@ -198,7 +185,7 @@ def with_signals(pairs: DataFrame, ranker: Ranker, background: DataFrame) -> Dat
         )
     else:
         stored = spread_over_cores(pairs.checkpoint(), ["customer_unique_id"])
-        pairs = shapley_values(stored, ranker, background)
+        pairs = shapley_values(stored, ranker)
     signals = [
         F.struct(
             F.lit(place).alias("place"),
@@ -308,10 +295,9 @@ def partial_dependence(
     # A feature acts only through its few possible points, so each is tried once for all its steps.
     terms = {term.feature: (term.cuts, term.points) for term in test.ranker.terms}
     grid = []
-    for name, (low, high) in column_quantiles(pairs, DEPENDENCE_FEATURES, [0.05, 0.95]).items():
+    for name, values in dependence_grids(pairs).items():
         cuts, points = terms.get(name, ([], [0.0]))
-        for step in range(DEPENDENCE_STEPS if low is not None else 0):
-            value = low + step / (DEPENDENCE_STEPS - 1) * (high - low)
+        for step, value in enumerate(values):
             grid.append((name, step, value, points[bisect.bisect_right(cuts, value)]))
     steps = F.broadcast(
         spark.createDataFrame(grid, "feature string, step int, grid_value double, points double")
@@ -328,8 +314,7 @@ def partial_dependence(
     ]
     outcomes = F.inline(F.array(*trials))
     (
-        pairs.orderBy(F.xxhash64(F.lit(settings.seed), "customer_unique_id", "product_id"))
-        .limit(N_INDIVIDUAL_CURVES)
+        draw_pairs(pairs, settings.seed)
         .select("customer_unique_id", "product_id", outcomes)
         .join(steps, ["feature", "points"])
         .select("customer_unique_id", "product_id", "feature", "step", "grid_value", "score")
@@ -345,125 +330,9 @@ def partial_dependence(
     )
 
 
-def score_curves(pairs: DataFrame, ranker: Ranker, n_steps: int = 20) -> DataFrame:
-    """Each pair's `score` under any ranker, with one `feature` at a time set to each `grid_value`.
-
-    The grids are even steps from the 5th to the 95th percentile of `DEPENDENCE_FEATURES`. A pair's
-    rows are its individual curves, and their mean over the pairs is the partial dependence.
-    """
-    ranges = column_quantiles(pairs, DEPENDENCE_FEATURES, [0.05, 0.95])
-    grid = [
-        F.struct(F.lit(name).alias("feature"), F.lit(value).alias("grid_value"))
-        for name, (low, high) in ranges.items()
-        for value in np.linspace(low or 0.0, high or 0.0, n_steps).tolist()
-    ]
-    varied = pairs.select("*", F.inline(F.array_distinct(F.array(grid)))).withColumns(
-        {
-            name: F.when(F.col("feature") == name, F.col("grid_value")).otherwise(F.col(name))
-            for name in DEPENDENCE_FEATURES
-        }
-    )
-    return ranker.score(varied).select(
-        "customer_unique_id", "product_id", "feature", "grid_value", "score"
-    )
-
-
 # Contributions under boosted trees
 
 
-def _leaf_paths(model: TreeRanker, training_pairs: DataFrame) -> dict[str, np.ndarray]:
-    """Each leaf's `value` and, per feature on its path, the range that leads there.
-
-    A range is `low` < x <= `high`, and `share` is the part of the training pairs that its splits
-    let through. Short paths are padded with ranges that let everything through.
-    """
-    shared = training_pairs.sparkSession.sparkContext.broadcast(model.trees)
-
-    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["vector"])
-            for number, tree in enumerate(unpack_trees(shared.value)):
-                leaves, counts = np.unique(find_leaves(tree, matrix), return_counts=True)
-                yield pa.record_batch(
-                    {"tree": np.full(len(leaves), number), "node": leaves, "n": counts}
-                )
-
-    counts = (
-        training_pairs.select(F.array(model.features).alias("vector"))
-        .mapInArrow(count_leaves, "tree long, node long, n long")
-        .groupBy("tree", "node")
-        .agg(F.sum("n").alias("n"))
-        .collect()
-    )
-    reached = {(row.tree, row.node): row.n for row in counts}
-
-    values, paths = [], []
-    for number, tree in enumerate(unpack_trees(model.trees)):
-        # A leaf that none of the pairs reaches must still have a share to divide by.
-        cover = [reached.get((number, node), 1e-12) for node in range(len(tree["left"]))]
-        for node in np.flatnonzero(tree["left"] >= 0)[::-1]:
-            cover[node] = cover[tree["left"][node]] + cover[tree["right"][node]]
-        pending = [(0, {})]
-        while pending:
-            node, path = pending.pop()
-            feature, cut = tree["feature"][node], tree["threshold"][node]
-            left, right = tree["left"][node], tree["right"][node]
-            if left < 0:
-                values.append(tree["value"][node])
-                paths.append([(feature, *limits) for feature, limits in path.items()])
-                continue
-            low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
-            share /= cover[node]
-            pending.append((left, {**path, feature: (low, min(high, cut), share * cover[left])}))
-            pending.append((right, {**path, feature: (max(low, cut), high, share * cover[right])}))
-
-    depth = max(1, *map(len, paths))
-    padded = np.array([path + [(0, -np.inf, np.inf, 1.0)] * (depth - len(path)) for path in paths])
-    feature, low, high, share = padded.T
-    return {
-        "value": np.array(values),
-        "feature": feature.astype(int),
-        "low": low,
-        "high": high,
-        "share": share,
-    }
-
-
-def shapley_values(pairs: DataFrame, model: TreeRanker, training_pairs: DataFrame) -> DataFrame:
-    """Add the `base_value` and an array of exact `contributions` to the log-odds, one per feature.
-
-    Absent features are averaged out by the branch shares (Lundberg et al., 2020). A leaf's weight
-    is then a product with one factor per feature, whose Shapley value is the integral of a small
-    polynomial (Owen, 1972), and Gauss-Legendre quadrature gives that exactly.
-    """
-    paths = _leaf_paths(model, training_pairs)
-    base_value = float(paths["value"] @ paths["share"].prod(axis=0))
-    shared = pairs.sparkSession.sparkContext.broadcast(paths)
-
-    @F.arrow_udf("array<double>")
-    def attribute(vectors: pa.Array) -> pa.Array:
-        matrix, leaves = to_matrix(vectors), shared.value
-        feature, share = leaves["feature"], leaves["share"]
-        to_features = np.eye(matrix.shape[1])[feature.ravel()]
-        points, weights = np.polynomial.legendre.leggauss((len(feature) + 1) // 2)
-        size, parts = max(1, SHAPLEY_CELLS_PER_STEP // feature.size), []
-        for start in range(0, len(matrix), size):
-            values = matrix[start : start + size, feature]
-            effect = ((values > leaves["low"]) & (values <= leaves["high"])) - share
-            integral = 0
-            for point, weight in zip((points + 1) / 2, weights / 2):
-                factors = share + point * effect
-                integral = integral + weight * factors.prod(axis=1, keepdims=True) / factors
-            parts.append(
-                (leaves["value"] * effect * integral).reshape(len(values), -1) @ to_features
-            )
-        return from_matrix(np.vstack(parts))
-
-    return pairs.withColumns(
-        {"base_value": F.lit(base_value), "contributions": attribute(F.array(model.features))}
-    )
-
-
 def boosted_attributions(
     spark: SparkSession,
     data_dir: str,
@@ -489,7 +358,7 @@ def boosted_attributions(
         .checkpoint()
     )
     return (
-        shapley_values(spread_over_cores(best, ["customer_unique_id"]), model, data.training_pairs)
+        shapley_values(spread_over_cores(best, ["customer_unique_id"]), model)
         .select("*", F.posexplode("contributions").alias("place", "contribution"))
         .select(
             "customer_unique_id",

@@ -3,54 +3,44 @@
 Logistic regressions take Newton steps. One pass over the pairs serves every setting and fold, so a
 whole grid costs about ten passes, where separate L-BFGS fits would cost about two thousand.
 
-Forests and boosted trees are fitted by MLlib at every size, where each level of a tree is a pass
-over all executors. A fit is a long chain of short jobs, so those of a search run side by side. The
-fitted trees are stored as a plain table, which scoring and Shapley values read.
+Forests and boosted trees share their passes in the same way; `aislerank.trees` grows them.
 """
 
 import functools
 import itertools
 import json
-import logging
-import math
+import operator
 import random
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.functions.matrices import from_matrix, sum_over_batches, to_matrix
-from aislerank.sources.storage import new_run_directory, write_document
-
-log = logging.getLogger(__name__)
+from aislerank.sources.storage import read_document, write_document
+from aislerank.trees.boosting import Boosting, fit_boosted
+from aislerank.trees.ensemble import (
+    TREE_SCHEMA,
+    StoredTrees,
+    Tree,
+    TreeRanker,
+    feature_matrix,
+    find_leaves,
+    to_probabilities,
+)
+from aislerank.trees.forest import Forest, fit_forests
 
 N_FOLDS = 3
 NO_FOLD = -1
 MAX_NEWTON_STEPS = 50
-PAIRS_PER_PARTITION = 100_000
-N_BINS = 32
-# MLlib's deepest tree, which stands in for an unlimited one.
-MAX_TREE_DEPTH = 30
-# A model is broadcast for scoring, at 36 bytes per node.
-MAX_NODES = 10_000_000
-
-# One row per tree and one array entry per node. Node 0 is the root, and a leaf has no children
-# (-1). A row goes left if its feature is at most the threshold.
-TREE_SCHEMA = """
-    tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>,
-    value array<double>, gain array<double>
-"""
-NODE_FIELDS = ["feature", "threshold", "left", "right", "value", "gain"]
+
+SCORED_PAIR = ["customer_unique_id", "product_id", "label", "fold"]
 
 
 @dataclass(frozen=True)
@@ -65,25 +55,6 @@ class Logistic:
     sparse: bool = False
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A random forest. Without a `max_depth`, trees grow up to `MAX_TREE_DEPTH`."""
-
-    max_depth: int | None
-    n_trees: int = 300
-    min_leaf_rows: int = 5
-
-
-@dataclass(frozen=True)
-class Boosting:
-    max_depth: int = 4
-    learning_rate: float = 0.03
-    n_trees: int = 200
-    row_share: float = 0.9
-    feature_share: float = 0.7
-    positive_weight: float = 1.0
-
-
 Setting = Logistic | Forest | Boosting
 
 
@@ -135,87 +106,14 @@ class LogisticRanker:
         write_document(spark, f"{path}/model.json", json.dumps(model, indent=2))
 
 
-def unpack_trees(trees: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-    """Each row of a tree table as a dictionary of node arrays."""
-    for row in range(len(trees)):
-        yield {name: trees[name][row].values.to_numpy() for name in NODE_FIELDS}
-
-
-def find_leaves(tree: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """The node in which each row of the matrix ends."""
-    is_leaf, nodes = tree["left"] < 0, np.arange(len(tree["left"]))
-    children = np.column_stack([tree["left"], tree["right"]])
-    children = np.where(is_leaf[:, None], nodes[:, None], children).ravel()
-    feature, threshold = np.where(is_leaf, 0, tree["feature"]), tree["threshold"]
-    cells, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-    node = np.zeros(len(matrix), dtype=np.intp)
-    while not is_leaf.take(node).all():
-        goes_right = cells.take(starts + feature.take(node)) > threshold.take(node)
-        node = children.take(2 * node + goes_right)
-    return node
-
-
-def _probabilities(trees: Iterator[dict], matrix: np.ndarray, boosted: bool) -> np.ndarray:
-    """Boosted trees add up to log-odds, and a forest's trees to a probability."""
-    total = sum(tree["value"].take(find_leaves(tree, matrix)) for tree in trees)
-    return 1 / (1 + np.exp(-total)) if boosted else np.clip(total, 0, 1)
-
-
-@dataclass(frozen=True)
-class TreeRanker:
-    features: list[str]
-    trees: pa.Table
-    boosted: bool
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        shared, boosted = pairs.sparkSession.sparkContext.broadcast(self.trees), self.boosted
-
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(_probabilities(unpack_trees(shared.value), to_matrix(vectors), boosted))
-
-        return pairs.withColumn("score", predict(F.array(self.features)))
-
-    def depth(self) -> int:
-        """The number of splits on the longest path of any tree."""
-        deepest = 0
-        for tree in unpack_trees(self.trees):
-            level, depth = np.array([0]), 0
-            while len(level := level[tree["left"][level] >= 0]):
-                level, depth = np.append(tree["left"][level], tree["right"][level]), depth + 1
-            deepest = max(deepest, depth)
-        return deepest
-
-    def gains(self) -> dict[str, float]:
-        """Each feature's share of the gain of all splits; all 0 if no tree splits."""
-        is_split = pc.list_flatten(self.trees["left"]).to_numpy() >= 0
-        feature = pc.list_flatten(self.trees["feature"]).to_numpy()[is_split]
-        gain = pc.list_flatten(self.trees["gain"]).to_numpy()[is_split]
-        totals = np.bincount(feature, gain, len(self.features))
-        return dict(zip(self.features, (totals / (totals.sum() or 1.0)).tolist()))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(self.trees).write.mode("overwrite").parquet(f"{path}/trees")
-        model = {"family": "boosted" if self.boosted else "forest", "features": self.features}
-        write_document(spark, f"{path}/model.json", json.dumps(model, indent=2))
-
-
-def _check_size(n_nodes: int) -> None:
-    if n_nodes > MAX_NODES:
-        raise ValueError(
-            f"{n_nodes} tree nodes are too many to broadcast; limit the depth or enlarge the leaves"
-        )
-
-
 def load_model(spark: SparkSession, path: str) -> LogisticRanker | TreeRanker:
     """Read a ranker that was saved, with the order of its features."""
-    model = json.loads(spark.read.text(f"{path}/model.json", wholetext=True).first().value)
+    model = read_document(spark, f"{path}/model.json")
     family = model.pop("family")
     if family == "logistic":
         return LogisticRanker(**model)
-    trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees")
-    _check_size(trees.agg(F.sum(F.size("left"))).first()[0])
-    return TreeRanker(model["features"], trees.toArrow().sort_by("tree"), family == "boosted")
+    trees = StoredTrees(spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees"), model["n_nodes"])
+    return TreeRanker(model["features"], trees, family == "boosted")
 
 
 # Logistic regression
@@ -315,141 +213,86 @@ def fit_logistic(
     raise RuntimeError(f"the logistic regressions did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-# Trees
+# All families
 
 
-def _assemble(rows: DataFrame, features: list[str]) -> DataFrame:
-    """The pairs with a `features` vector, stored in an order that depends on the pairs alone.
+def fit_models(
+    rows: DataFrame, features: list[str], runs: list[tuple[Setting, int]], seed: int
+) -> list[LogisticRanker] | list[TreeRanker]:
+    """Fit a ranker per setting and fold left out, all of one family and in shared passes.
 
-    MLlib draws its samples by partition and position, and would otherwise fit another model
-    whenever the input is split differently.
+    The rows are checkpointed pairs that have the features, a `label` and a `fold`.
     """
-    n_rows, pair = rows.count(), ["customer_unique_id", "product_id"]
-    if n_rows == 0:
-        raise ValueError("there are no training pairs to grow trees on")
-    return (
-        VectorAssembler(inputCols=features, outputCol="features")
-        .transform(rows)
-        .select(*pair, "label", "fold", "features")
-        .repartition(math.ceil(n_rows / PAIRS_PER_PARTITION), *pair)
-        .sortWithinPartitions(*pair)
-        .checkpoint()
-    )
+    if isinstance(runs[0][0], Logistic):
+        return fit_logistic(rows, features, runs)
+    fit = fit_forests if isinstance(runs[0][0], Forest) else fit_boosted
+    return fit(rows, features, runs, seed)
 
 
-def _grow_trees(assembled: DataFrame, setting: Forest | Boosting, seed: int) -> Model:
-    """Fit MLlib's forest or boosted trees, and check that the model can be sent to the tasks."""
-    if isinstance(setting, Forest):
-        model = RandomForestClassifier(
-            numTrees=setting.n_trees,
-            maxDepth=setting.max_depth or MAX_TREE_DEPTH,
-            minInstancesPerNode=setting.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            maxBins=N_BINS,
-            cacheNodeIds=True,
-            seed=seed,
-        ).fit(assembled)
-    else:
-        model = GBTClassifier(
-            maxIter=setting.n_trees,
-            maxDepth=setting.max_depth,
-            stepSize=setting.learning_rate,
-            subsamplingRate=setting.row_share,
-            featureSubsetStrategy=str(float(setting.feature_share)),
-            weightCol="weight",
-            maxBins=N_BINS,
-            seed=seed,
-        ).fit(assembled.withColumn("weight", 1 + F.col("label") * (setting.positive_weight - 1)))
-    _check_size(model.totalNumNodes)
-    return model
-
-
-def _tree_table(spark: SparkSession, model: Model, setting: Forest | Boosting) -> pa.Table:
-    """An MLlib model's trees as `TREE_SCHEMA`, read from the nodes that it saves."""
-    if isinstance(setting, Forest):
-        weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
-        value = F.coalesce(F.get("impurityStats", 1), F.lit(0.0)) / weight / setting.n_trees
-    else:
-        # MLlib's trees predict half the log-odds, and its first tree is not shrunk.
-        shrinkage = F.when(F.col("tree") == 0, 1.0).otherwise(setting.learning_rate)
-        weight, value = F.col("impurityStats")[0], 2 * shrinkage * F.col("prediction")
-
-    path = new_run_directory(spark, "mllib_trees")
-    model.save(path)
-    node = F.struct(
-        "id",
-        F.col("split.featureIndex").alias("feature"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left"),
-        F.col("rightChild").alias("right"),
-        value.alias("value"),
-        (F.greatest("gain", F.lit(0.0)) * weight).alias("gain"),
-    )
-    return (
-        spark.read.parquet(f"{path}/data")
-        .select(F.col("treeID").alias("tree"), "nodeData.*")
-        .groupBy("tree")
-        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-        .select("tree", *[f"nodes.{name}" for name in NODE_FIELDS])
-        .toArrow()
-        .sort_by("tree")
-    )
+def fit_model(
+    rows: DataFrame, features: list[str], setting: Setting, seed: int
+) -> LogisticRanker | TreeRanker:
+    """Fit one ranker on all the rows."""
+    return fit_models(rows, features, [(setting, NO_FOLD)], seed)[0]
 
 
-# All families
+def _score_by_each(rows: DataFrame, models: list[LogisticRanker] | list[TreeRanker]) -> DataFrame:
+    """The pairs with an array of `scores`, one by each of the models, from a single pass."""
+    features = models[0].features
+    if isinstance(models[0], LogisticRanker):
+        weights = np.array([model.raw_weights() for model in models])
 
+        @F.arrow_udf("array<double>")
+        def predict(vectors: pa.Array) -> pa.Array:
+            margins = np.einsum("rf,sf->rs", to_matrix(vectors), weights[:, :-1]) + weights[:, -1]
+            return from_matrix(np.exp(-np.logaddexp(0, -margins)))
 
-def fit_model(
-    rows: DataFrame, features: list[str], setting: Setting, seed: int
-) -> LogisticRanker | TreeRanker:
-    """Fit a ranker on checkpointed pairs that have the features, a `label` and a `fold`."""
-    if isinstance(setting, Logistic):
-        return fit_logistic(rows, features, [(setting, NO_FOLD)])[0]
-    model = _grow_trees(_assemble(rows, features), setting, seed)
-    trees = _tree_table(rows.sparkSession, model, setting)
-    ranker = TreeRanker(features, trees, isinstance(setting, Boosting))
-    if setting.max_depth is None and ranker.depth() == MAX_TREE_DEPTH:
-        log.warning("some trees stopped at MLlib's greatest depth of %d", MAX_TREE_DEPTH)
-    return ranker
+        return rows.select(*SCORED_PAIR, predict(F.array(features)).alias("scores"))
 
+    boosted = models[0].boosted
 
-def cross_validate(
-    rows: DataFrame, features: list[str], grid: tuple[Setting, ...], seed: int
-) -> DataFrame:
-    """Score every pair under each `setting`, by its index, with a model that left its fold out.
+    def add_up(pairs: pa.Table, trees: Iterator[Tree]) -> pa.Table:
+        matrix = feature_matrix(pairs, features)
+        totals = [
+            sum(tree["value"].take(find_leaves(tree, matrix)) for tree in own)
+            for _, own in itertools.groupby(trees, lambda tree: tree["model"])
+        ]
+        scores = from_matrix(to_probabilities(np.column_stack(totals), boosted))
+        return pairs.select(SCORED_PAIR).append_column("scores", scores)
+
+    all_trees = functools.reduce(operator.add, [model.trees for model in models])
+    schema = f"{rows.select(SCORED_PAIR).schema.toDDL()}, scores array<double>"
+    return all_trees.map_pairs(rows.select(*SCORED_PAIR, *features), add_up, schema, len(features))
 
-    The grid is of one family. Returns a checkpoint with the pair, its `label`, `fold` and `score`.
+
+def search_grid(
+    rows: DataFrame, features: list[str], grid: tuple[Setting, ...], seed: int, refit: bool = True
+) -> tuple[DataFrame, list[LogisticRanker] | list[TreeRanker]]:
+    """Cross-validate a grid of one family and, in the same passes, refit it on all the rows.
+
+    Returns:
+        A checkpoint with every pair's `label`, `fold` and `score` under each `setting`, by its
+        index, from the model that left the pair's fold out; and each setting's refitted model.
     """
-    columns = ["customer_unique_id", "product_id", "label", "fold"]
-    folds = dict(rows.groupBy("fold").count().collect())
+    folds = sorted(fold for (fold,) in rows.select("fold").distinct().collect())
     if len(folds) < 2:
         raise ValueError("cross-validation needs training pairs in at least two folds")
-    runs = list(itertools.product(range(len(grid)), sorted(folds)))
-
-    if isinstance(grid[0], Logistic):
-        models = fit_logistic(rows, features, [(grid[index], fold) for index, fold in runs])
-        weights = np.zeros((max(folds) + 1, len(grid), len(features) + 1))
-        for (index, fold), model in zip(runs, models):
-            weights[fold, index] = model.raw_weights()
+    left_out = [*folds, NO_FOLD] if refit else folds
+    models = fit_models(rows, features, [(s, fold) for fold in left_out for s in grid], seed)
+    by_fold = {fold: models[n * len(grid) : (n + 1) * len(grid)] for n, fold in enumerate(left_out)}
 
-        @F.arrow_udf("array<double>")
-        def predict(vectors: pa.Array, row_folds: pa.Array) -> pa.Array:
-            own = weights[row_folds.to_numpy()]
-            margins = np.einsum("rf,rsf->rs", to_matrix(vectors), own[:, :, :-1]) + own[:, :, -1]
-            return from_matrix(np.exp(-np.logaddexp(0, -margins)))
+    def score_fold(fold: int) -> DataFrame:
+        return _score_by_each(rows.where(F.col("fold") == fold), by_fold[fold])
 
-        scores = F.posexplode(predict(F.array(features), "fold")).alias("setting", "score")
-        return rows.select(*columns, scores).checkpoint()
-
-    assembled = _assemble(rows, features)
+    scored = run_concurrently(rows.sparkSession, *[functools.partial(score_fold, f) for f in folds])
+    out_of_fold = functools.reduce(DataFrame.union, scored).select(
+        *SCORED_PAIR, F.posexplode("scores").alias("setting", "score")
+    )
+    return out_of_fold.checkpoint(), by_fold.get(NO_FOLD, [])
 
-    def run(index: int, fold: int) -> DataFrame:
-        model = _grow_trees(assembled.where(F.col("fold") != fold), grid[index], seed)
-        score = vector_to_array("probability")[1].alias("score")
-        scored = model.transform(assembled.where(F.col("fold") == fold))
-        return scored.select(F.lit(index).alias("setting"), *columns, score).checkpoint()
 
-    # The longest fits start first, so that none is left running alone at the end.
-    runs.sort(key=lambda run: -grid[run[0]].n_trees * (grid[run[0]].max_depth or MAX_TREE_DEPTH))
-    scored = run_concurrently(rows.sparkSession, *[functools.partial(run, *r) for r in runs])
-    return functools.reduce(DataFrame.unionByName, scored)
+def cross_validate(
+    rows: DataFrame, features: list[str], grid: tuple[Setting, ...], seed: int
+) -> DataFrame:
+    """The out-of-fold scores of `search_grid`, without its refits."""
+    return search_grid(rows, features, grid, seed, refit=False)[0]

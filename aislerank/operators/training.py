@@ -24,7 +24,6 @@ from aislerank.operators.models import (
     BOOSTING_SEARCH,
     FOREST_GRID,
     LOGISTIC_GRID,
-    MAX_TREE_DEPTH,
     N_FOLDS,
     NO_FOLD,
     Boosting,
@@ -37,6 +36,7 @@ from aislerank.operators.models import (
     fit_logistic,
     fit_model,
     load_model,
+    search_grid,
 )
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
@@ -273,7 +273,7 @@ class TunedRanker:
 def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed: int) -> TunedRanker:
     """Choose a setting and a threshold by cross-validation, refit, and save all under the path."""
     spark = data.pairs.sparkSession
-    out_of_fold = cross_validate(data.training_pairs, RANKER_FEATURES, grid, seed)
+    out_of_fold, refitted = search_grid(data.training_pairs, RANKER_FEATURES, grid, seed)
     fold_aucs = score_metrics(out_of_fold, ["setting", "fold"], threshold=0.5)
     cv_aucs = dict(fold_aucs.groupBy("setting").agg(F.avg("roc_auc")).collect())
     best = max(range(len(grid)), key=lambda index: cv_aucs[index] or 0.0)
@@ -282,11 +282,11 @@ def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed:
         thresholds = threshold_grid(out_of_fold.where(F.col("setting") == best))
         return thresholds.where(F.col("chosen")).first().tau
 
-    def refit() -> LogisticRanker | TreeRanker:
-        fit_model(data.training_pairs, RANKER_FEATURES, grid[best], seed).save(spark, path)
+    def store() -> LogisticRanker | TreeRanker:
+        refitted[best].save(spark, path)
         return load_model(spark, path)
 
-    tau, model = run_concurrently(spark, choose_threshold, refit)
+    tau, model = run_concurrently(spark, choose_threshold, store)
     scored = model.score(data.pairs).select("window_name", "label", "score").checkpoint()
     quality = {
         row.window_name: row for row in score_metrics(scored, ["window_name"], tau).collect()
@@ -305,9 +305,7 @@ def tune_ranker(data: TrainingData, grid: tuple[Setting, ...], path: str, seed:
         },
     }
     if isinstance(model, TreeRanker):
-        record["depth"] = {
-            "limit": grid[best].max_depth or MAX_TREE_DEPTH, "reached": model.depth()
-        }
+        record["depth"] = {"limit": grid[best].max_depth, "reached": model.depth()}
     write_document(spark, f"{path}/training.json", json.dumps(record, indent=2))
     log.info("chose %s: %s", grid[best], record["metrics"])
     return TunedRanker(model, tau, record)

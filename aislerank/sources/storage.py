@@ -63,6 +63,16 @@ def write_document(spark: SparkSession, path: str, text: str, replace: bool = Tr
     return True
 
 
+def read_document(spark: SparkSession, path: str) -> dict:
+    """The content of a JSON file."""
+    source = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark._jsc.hadoopConfiguration()).open(source)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def latest_commit(spark: SparkSession, location: str) -> tuple[int, dict | None]:
     """The number and content of the location's newest commit; (0, None) before the first."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/_commits/*.json")
@@ -72,12 +82,7 @@ def latest_commit(spark: SparkSession, location: str) -> tuple[int, dict | None]
         return 0, None
     # Hadoop sorts the matches by name, and the numbers are padded to one width.
     newest = commits[len(commits) - 1].getPath()
-    stream = files.open(newest)
-    try:
-        document = json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
-    return int(newest.getName().removesuffix(".json")), document
+    return int(newest.getName().removesuffix(".json")), read_document(spark, newest.toString())
 
 
 def commit(spark: SparkSession, location: str, number: int, document: dict) -> bool:

@@ -1,6 +1,5 @@
 """The jobs that store things: what they write, and how they behave on reruns and bad input."""
 
-import inspect
 import json
 import math
 from datetime import date, datetime
@@ -115,14 +114,6 @@ def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, d
         releases.roll_back(spark, registry)
 
 
-def test_a_review_searches_the_same_settings_as_a_retraining():
-    review, retraining = (
-        inspect.signature(job).parameters["grid"].default
-        for job in (audit.release_review, releases.retrain_and_promote)
-    )
-    assert review == retraining and len(review) > 1
-
-
 def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_dir, tmp_path):
     registry, output = str(tmp_path / "registry"), str(tmp_path / "review")
     review = audit.release_review(

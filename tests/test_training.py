@@ -1,6 +1,5 @@
 """Sampling by its laws, and the learners by their objectives and their held-out accuracy."""
 
-import itertools
 import json
 import logging
 import math
@@ -8,9 +7,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from aislerank.operators import explanations, fairness, models, training
@@ -18,36 +14,14 @@ from aislerank.operators.models import NO_FOLD, Boosting, Forest, Logistic
 from aislerank.operators.ranking import RANKER_FEATURES, candidate_matrix
 from aislerank.settings import DEFAULTS
 from tests.comparison import run_sql
+from tests.planted import FEATURES, PAIR, planted_pairs, roc_auc
 
-FEATURES = ["signal", "twin", "flag", "noise", "constant"]
-PAIR = ["customer_unique_id", "product_id"]
 SMALL_TREES = Boosting(3, 0.1, 40)
 
 
-def roc_auc(rows: pd.DataFrame) -> float:
-    n_pos = rows.label.sum()
-    ranks = rows.score.rank()[rows.label == 1].sum()
-    return (ranks - n_pos * (n_pos + 1) / 2) / (n_pos * (len(rows) - n_pos))
-
-
 @pytest.fixture(scope="module")
 def planted() -> pd.DataFrame:
-    """Pairs whose label follows two features; a third nearly repeats one of them."""
-    rng, n = np.random.default_rng(3), 1500
-    signal, flag = rng.normal(size=n), (rng.random(n) < 0.3).astype(float)
-    return pd.DataFrame(
-        {
-            "customer_unique_id": [f"u{number}" for number in range(n)],
-            "product_id": "p",
-            "label": (rng.logistic(size=n) < 2 * signal + 2 * flag - 2).astype("int32"),
-            "fold": (np.arange(n) % 3).astype("int32"),
-            "signal": 1000 * signal + 5000,
-            "twin": signal + rng.normal(scale=0.3, size=n),
-            "flag": flag,
-            "noise": rng.normal(size=n),
-            "constant": 0.1,
-        }
-    )
+    return planted_pairs()
 
 
 @pytest.fixture(scope="module")
@@ -104,75 +78,6 @@ def test_folds_are_scored_blind_and_models_reload(spark, rows, tmp_path, setting
     assert np.allclose(scores, honest.score[honest.fold == 0], atol=1e-9)
 
 
-@pytest.mark.parametrize(
-    "setting, learner",
-    [
-        (
-            Forest(4, 5),
-            lambda: RandomForestClassifier(numTrees=5, maxDepth=4, minInstancesPerNode=5),
-        ),
-        (Boosting(2, 0.2, 3, 1.0, 1.0), lambda: GBTClassifier(maxIter=3, maxDepth=2, stepSize=0.2)),
-    ],
-    ids=["forest", "boosted"],
-)
-def test_stored_trees_give_the_scores_of_mllib(rows, monkeypatch, setting, learner):
-    model = models.fit_model(rows, FEATURES, setting, 42)
-    in_order = rows.repartition(1).sortWithinPartitions(PAIR)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(in_order)
-    expected = learner().setSeed(42).fit(assembled).transform(assembled)
-    both = (
-        model.score(expected)
-        .select("score", vector_to_array("probability")[1].alias("wanted"))
-        .toPandas()
-    )
-    assert np.allclose(both.score, both.wanted)
-    assert model.gains()["constant"] == 0 and sum(model.gains().values()) == pytest.approx(1)
-    assert model.depth() == setting.max_depth
-
-    monkeypatch.setattr(models, "MAX_NODES", 5)
-    with pytest.raises(ValueError, match="too many to broadcast"):
-        models.fit_model(rows, FEATURES, setting, 42)
-
-
-def test_shapley_values_equal_the_sum_over_all_coalitions(rows, planted):
-    model = models.fit_model(rows, FEATURES, Boosting(4, 0.2, 5), 42)
-    matrix, n = planted[FEATURES].to_numpy(), len(FEATURES)
-
-    def expectation(tree, node, inside, row, known) -> float:
-        if tree["left"][node] < 0:
-            return tree["value"][node]
-        feature, cut = tree["feature"][node], tree["threshold"][node]
-        goes_left = matrix[:, feature] <= cut
-        share = row[feature] <= cut if feature in known else goes_left[inside].mean()
-        left = expectation(tree, tree["left"][node], inside & goes_left, row, known)
-        right = expectation(tree, tree["right"][node], inside & ~goes_left, row, known)
-        return share * left + (1 - share) * right
-
-    def worth(row, known) -> float:
-        everyone = np.ones(len(matrix), dtype=bool)
-        return sum(
-            expectation(t, 0, everyone, row, known) for t in models.unpack_trees(model.trees)
-        )
-
-    for pair in explanations.shapley_values(rows.limit(2), model, rows).collect():
-        row = [pair[name] for name in FEATURES]
-        worths = {
-            frozenset(known): worth(row, known)
-            for size in range(n + 1)
-            for known in itertools.combinations(range(n), size)
-        }
-        expected = [
-            sum(
-                (worths[known | {feature}] - value) / (n * math.comb(n - 1, len(known)))
-                for known, value in worths.items()
-                if feature not in known
-            )
-            for feature in range(n)
-        ]
-        assert pair.contributions == pytest.approx(expected, abs=1e-9)
-        assert pair.base_value == pytest.approx(worths[frozenset()])
-
-
 def test_uniform_negatives(spark, data_dir, monkeypatch):
     draws = training.uniform_negatives(spark, data_dir).toPandas().sort_values([PAIR[0], "draw"])
     bought = pd.DataFrame(
@@ -267,7 +172,7 @@ def test_trained_ranker_separates_holdout_purchases_and_records_its_search(
     assert len(record["search"]) == len(grid) and None not in record["metrics"].values()
     assert record["metrics"]["cv_auc"] == max(trial["cv_auc"] for trial in record["search"])
     if "depth" in record:
-        assert 0 < record["depth"]["reached"] <= record["depth"]["limit"] <= 30
+        assert 0 < record["depth"]["reached"] <= (record["depth"]["limit"] or math.inf)
 
     data = training.prepare_training(spark, data_dir, DEFAULTS)
     reloaded = models.load_model(spark, str(tmp_path / "ranker"))

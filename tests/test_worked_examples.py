@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.operators import explanations, fairness, features, monitoring
+from aislerank.operators import dependence, explanations, fairness, features, monitoring
 from aislerank.operators.models import LogisticRanker
 from aislerank.sources import schemas
 
@@ -61,18 +61,20 @@ def test_each_region_gets_its_own_threshold_for_the_common_rate(spark):
 
 
 def test_curves_and_contributions_of_a_logistic_ranker(spark):
-    names = explanations.DEPENDENCE_FEATURES
+    names = dependence.DEPENDENCE_FEATURES
     pairs = spark.createDataFrame(
         [("u", "a", 0.0, 1.0, 7.0), ("u", "b", 20.0, 3.0, 7.0)],
         ["customer_unique_id", "product_id", *names],
     )
     ranker = LogisticRanker(names, [0.1, -1.0, 0.0], 0.0, [0.0] * 3, [1.0] * 3)
 
-    # The 5th and 95th percentiles of 0 and 20 are 1 and 19; a constant has one step.
-    curves = explanations.score_curves(pairs, ranker, 3).where(F.col("product_id") == "a").collect()
-    margins = {(name, round(x, 6)): math.log(p / (1 - p)) for _, _, name, x, p in curves}
+    # The 5th and 95th percentiles of 0 and 20 are 1 and 19; a constant's steps are all alike.
+    grids = dependence.dependence_grids(pairs, n_steps=3)
+    first_pair = pairs.where(F.col("product_id") == "a")
+    curves = dependence.individual_curves(first_pair, ranker, grids).collect()
+    margins = {(name, round(x, 6)): math.log(p / (1 - p)) for _, _, name, _, x, p in curves}
     assert [margins["p_popularity", x] for x in (1, 10, 19)] == pytest.approx([-0.9, 0, 0.9])
-    assert margins["distance_km", 7] == pytest.approx(-1) and len(curves) == 7
+    assert margins["distance_km", 7] == pytest.approx(-1) and len(curves) == 9
 
     first, _ = explanations.with_signals(pairs, ranker, pairs).collect()
     assert [signal.contribution for signal in first.signals] == pytest.approx([-1, 1, 0])
