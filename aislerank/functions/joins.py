@@ -1,4 +1,4 @@
-"""A many-to-many join that survives keys which are hot on both sides."""
+"""Joins that survive hot keys: a many-to-many join, and a lookup."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,43 @@ ROWS_PER_LOOKUP_TILE = 250_000
 MAX_BROADCAST_GRIDS = 100_000
 
 
+def _settle(grids: DataFrame) -> DataFrame | None:
+    """Compute the crowded keys once: None without any, and broadcast if they are few enough."""
+    crowded = grids.limit(MAX_BROADCAST_GRIDS + 1).toArrow()
+    if len(crowded) == 0:
+        return None
+    if len(crowded) <= MAX_BROADCAST_GRIDS:
+        return F.broadcast(grids.sparkSession.createDataFrame(crowded, grids.schema))
+    return grids.checkpoint()
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    row_ids: list[str],
+    rows_per_tile: int | None = None,
+    how: str = "left",
+) -> DataFrame:
+    """Join the rows to a table that has one row per key, with no more than a tile of them per task.
+
+    The rows of a crowded key are hashed to tiles by their ids, and its row of the table is copied
+    to each. The rows are read twice, so they should be a checkpoint or a cheap view of one.
+    """
+    n_tiles = F.ceil(F.count("*") / (rows_per_tile or ROWS_PER_LOOKUP_TILE)).cast("int")
+    sizes = rows.groupBy(keys).agg(n_tiles.alias("n_tiles"))
+    crowded = _settle(sizes.where(F.col("n_tiles") > MAX_UNCUT_TILES))
+    if crowded is None:
+        return rows.join(table, keys, how)
+
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    dealt = rows.join(crowded, keys, "left").withColumn("tile", F.pmod(F.hash(*row_ids), n_tiles))
+    copies = table.join(crowded, keys, "left").withColumn(
+        "tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    )
+    return dealt.drop("n_tiles").join(copies.drop("n_tiles"), [*keys, "tile"], how).drop("tile")
+
+
 def cut_into_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -42,14 +79,9 @@ def cut_into_tiles(
         )
         .where(F.col("n_tile_rows").cast("long") * F.col("n_tile_columns") > MAX_UNCUT_TILES)
     )
-    crowded = grids.limit(MAX_BROADCAST_GRIDS + 1).toArrow()
-    if len(crowded) == 0:
+    if (grids := _settle(grids)) is None:
         single = {"tile_row": F.lit(0), "tile_column": F.lit(0)}
         return left.withColumns(single), right.withColumns(single)
-    if len(crowded) <= MAX_BROADCAST_GRIDS:
-        grids = F.broadcast(left.sparkSession.createDataFrame(crowded, grids.schema))
-    else:
-        grids = grids.checkpoint()
 
     n_rows, n_columns = F.coalesce("n_tile_rows", F.lit(1)), F.coalesce("n_tile_columns", F.lit(1))
     left_tiles = left.join(grids, key, "left").select(

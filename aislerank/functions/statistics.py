@@ -179,29 +179,73 @@ def bootstrap_interval(outcome: Column, seed: int) -> Column:
     )
 
 
-def mean_intervals(
-    rows: DataFrame, keys: list[str], column: str, seed: int, resamples: int = 1000
-) -> DataFrame:
-    """Each group's `n`, `mean` and 95% bootstrap interval `lo` to `hi`, for values from 0 to 1.
+def _resample_kinds(kinds: DataFrame, keys: list[str], seed: int, resamples: int) -> DataFrame:
+    """Each group's `n` units, the `mean` of their total `value` per `size`, and `lo` and `hi`.
 
-    As in `interval_from_counts`, resamples are drawn from counts: here of at most 10,001 narrow
-    bands of values, each of which stands for its own mean. Null values are skipped.
+    A row stands for `n` units of one kind. As in `interval_from_counts`, a resample is a
+    multinomial draw of the kinds, so its cost doesn't grow with the units.
     """
 
-    def resample(bands: pa.Table) -> pa.Table:
-        bands = bands.sort_by("value")
-        counts, values = bands["n"].to_numpy(), bands["value"].to_numpy()
+    def resample(own: pa.Table) -> pa.Table:
+        own = own.sort_by([("value", "ascending"), ("size", "ascending")])
+        counts, values, sizes = (own[name].to_numpy() for name in ("n", "value", "size"))
         n, draws = counts.sum(), np.random.default_rng(seed)
-        means = [draws.multinomial(n, counts / n) @ values / n for _ in range(resamples)]
+
+        def mean(drawn: np.ndarray) -> float:
+            return drawn / (drawn @ sizes) @ values
+
+        means = [mean(draws.multinomial(n, counts / n)) for _ in range(resamples)]
         lo, hi = np.quantile(means, [0.025, 0.975])
-        figures = {"n": [n], "mean": [counts @ values / n], "lo": [lo], "hi": [hi]}
-        return pa.table({key: bands[key][:1] for key in keys} | figures)
+        figures = {"n": [n], "mean": [mean(counts)], "lo": [lo], "hi": [hi]}
+        return pa.table({key: own[key][:1] for key in keys} | figures)
 
-    schema = f"{rows.select(keys).schema.toDDL()}, n long, mean double, lo double, hi double"
-    return (
+    schema = f"{kinds.select(keys).schema.toDDL()}, n long, mean double, lo double, hi double"
+    return kinds.groupBy(*keys).applyInArrow(resample, schema)
+
+
+def mean_intervals(
+    rows: DataFrame, keys: list[str], column: str, seed: int, resamples: int = 1000
+) -> DataFrame:
+    """Each group's `n`, `mean` and 95% bootstrap interval `lo` to `hi`, for values from -1 to 1.
+
+    The values are counted in at most 20,001 narrow bands, each of which stands for its own mean.
+    Null values are skipped.
+    """
+    # The bounds keep the mean of a band of equal values exact.
+    value = F.greatest(F.least(F.avg(column), F.max(column)), F.min(column))
+    bands = (
         rows.where(F.col(column).isNotNull())
         .groupBy(*keys, F.round(column, 4))
-        .agg(F.count("*").alias("n"), F.avg(column).alias("value"))
-        .groupBy(*keys)
-        .applyInArrow(resample, schema)
+        .agg(F.count("*").alias("n"), value.alias("value"), F.lit(1).alias("size"))
     )
+    return _resample_kinds(bands, keys, seed, resamples)
+
+
+def paired_intervals(
+    rows: DataFrame, keys: list[str], baseline: str, others: list[str], seed: int
+) -> DataFrame:
+    """Per group, `n` and a struct(mean, lo, hi) for the baseline column and each other one.
+
+    Those of the others are of their difference from the baseline within each row, which cancels
+    how much easier some persons are to serve than others.
+    """
+    differences = rows.withColumns({name: F.col(name) - F.col(baseline) for name in others})
+    values = differences.unpivot(keys, [baseline, *others], "subject", "outcome")
+    return (
+        mean_intervals(values, [*keys, "subject"], "outcome", seed)
+        .groupBy(*keys, "n")
+        .pivot("subject", [baseline, *others])
+        .agg(F.first(F.struct("mean", "lo", "hi")))
+    )
+
+
+def ratio_intervals(
+    units: DataFrame, keys: list[str], events: str, trials: str, seed: int, resamples: int = 1000
+) -> DataFrame:
+    """`mean_intervals` for the ratio of two summed counts, with whole units resampled.
+
+    A unit has no more events, of either sign, than trials. T trials in all then make at most about
+    1.3 T^(2/3) kinds of unit, and far fewer unless the units are laid out to that end.
+    """
+    kinds = units.groupBy(*keys, F.col(events).alias("value"), F.col(trials).alias("size"))
+    return _resample_kinds(kinds.agg(F.count("*").alias("n")), keys, seed, resamples)

@@ -411,6 +411,7 @@ def build_features(
     lines: DataFrame,
     catalog: DataFrame,
     homes: DataFrame,
+    centroids: DataFrame,
     settings: Settings,
 ) -> Features:
     """Compute and checkpoint all feature tables.
@@ -419,22 +420,18 @@ def build_features(
         lines: the result of `feature_lines`.
         catalog: the result of `complete_catalog`.
         homes: the result of `customer_geo`.
+        centroids: the result of `zip_centroids`.
     """
     sellers = spark.read.schema(schemas.SELLERS).parquet(f"{data_dir}/sellers.parquet")
     payments = spark.read.schema(schemas.ORDER_PAYMENTS).parquet(
         f"{data_dir}/order_payments.parquet"
     )
-
-    def locate() -> tuple[DataFrame, DataFrame]:
-        centroids = zip_centroids(spark, data_dir).checkpoint()
-        return centroids, describe_cold_start(lines, sellers, centroids, settings).checkpoint()
-
-    products, customers, active_sellers, shares, (centroids, fills) = run_concurrently(
+    products, customers, active_sellers, shares, fills = run_concurrently(
         spark,
         lambda: describe_products(lines, catalog).checkpoint(),
         lambda: describe_customers(lines, catalog, payments, settings).checkpoint(),
         lambda: describe_sellers(lines, sellers).checkpoint(),
         share_by_category(lines, catalog).checkpoint,
-        locate,
+        lambda: describe_cold_start(lines, sellers, centroids, settings).checkpoint(),
     )
     return Features(customers, products, active_sellers, shares, homes, centroids, fills)

@@ -4,7 +4,8 @@ A pair's features are looked up from the tables of the feature window and filled
 that were fixed with them, so no value depends on which other pairs are in the batch.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently, spread_over_cores
 from aislerank.functions.geography import REGION_SLUGS, great_circle_km
-from aislerank.functions.joins import cut_into_tiles
+from aislerank.functions.joins import cut_into_tiles, look_up
 from aislerank.operators.candidates import Candidates, Retrieval, build_retrieval, retrieve
-from aislerank.operators.cleaning import complete_catalog, customer_geo, purchases_in
+from aislerank.operators.cleaning import complete_catalog, customer_geo, purchases_in, zip_centroids
 from aislerank.operators.features import Features, build_features, feature_lines
+from aislerank.operators.models import load_model
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
 from aislerank.sources import schemas
+from aislerank.sources.storage import read_document, write_document
 
 CUSTOMER_COLUMNS = [
     "frequency",
@@ -87,6 +90,11 @@ class AdditiveRanker:
                 raise ValueError(f"{term.feature} in {path} needs one more point than cuts")
         return cls(sorted(terms, key=lambda term: term.feature_index))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        terms = spark.createDataFrame(self.terms, schemas.RANKER_TERMS)
+        terms.write.mode("overwrite").parquet(f"{path}/terms")
+        write_document(spark, f"{path}/model.json", json.dumps({"family": "additive"}))
+
     def points(self) -> dict[str, Column]:
         """The points that each feature earns, as plain expressions that Spark compiles."""
         earned = {}
@@ -103,6 +111,13 @@ class AdditiveRanker:
         return pairs.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
+def load_ranker(spark: SparkSession, path: str) -> Ranker:
+    """Read a ranker of any family from where it was saved."""
+    if read_document(spark, f"{path}/model.json")["family"] == "additive":
+        return AdditiveRanker.load(spark, f"{path}/terms")
+    return load_model(spark, path)
+
+
 def _cold_fills(features: Features) -> dict[str, float]:
     """What stands in for each missing feature: a constant of the feature window, or 0."""
     constants, unknown_category = run_concurrently(
@@ -174,8 +189,9 @@ def _with_product_features(
         .join(features.category_shares, "category", "left")
         .fillna({"line_share": 0.0})
     )
-    described = products if rows is None else rows.join(products, "product_id", "left")
-    return described.select(
+    if rows is not None:
+        products = look_up(rows, products, ["product_id"], ["customer_unique_id"])
+    return products.select(
         *(["product_id"] if rows is None else rows.columns),
         *[F.coalesce(n, F.lit(fills[f"p_{n}"])).alias(f"p_{n}") for n in PRODUCT_COLUMNS],
         *[F.coalesce(n, F.lit(fills[f"s_{n}"])).alias(f"s_{n}") for n in SELLER_COLUMNS],
@@ -228,7 +244,9 @@ def add_copurchase_signal(pairs: DataFrame, history: DataFrame, similarity: Data
 
 def pair_matrix(pairs: DataFrame, features: Features) -> DataFrame:
     """Add the ranker features to any pairs that have a `cf_signal`; unknown ids get the fills."""
-    fills = _cold_fills(features)
+    fills, pairs = run_concurrently(
+        pairs.sparkSession, lambda: _cold_fills(features), pairs.checkpoint
+    )
     joined = _with_customer_features(
         _with_product_features(pairs, features, fills), features, fills
     )
@@ -245,15 +263,20 @@ def candidate_matrix(candidates: Candidates, features: Features) -> DataFrame:
     broadcast, so the bulk of the pairs is never shuffled and best sellers skew no join.
     """
     fills = _cold_fills(features)
-    products, persons = run_concurrently(
+
+    def describe_lists() -> tuple[DataFrame, DataFrame]:
+        products = _with_product_features(None, features, fills).checkpoint()
+        personal = look_up(candidates.personal, products, ["product_id"], ["customer_unique_id"])
+        return products.join(F.broadcast(candidates.shared), "product_id"), personal
+
+    (shared, personal), persons = run_concurrently(
         candidates.routes.sparkSession,
-        lambda: _with_product_features(None, features, fills).checkpoint(),
+        describe_lists,
         lambda: _with_customer_features(candidates.routes, features, fills).checkpoint(),
     )
     persons = spread_over_cores(persons, ["customer_unique_id"])
-    shared = products.join(F.broadcast(candidates.shared), "product_id")
     cold = persons.join(F.broadcast(shared), "list_name").withColumn("cf_signal", F.lit(0.0))
-    warm = persons.join(candidates.personal.join(products, "product_id"), "customer_unique_id")
+    warm = persons.join(personal, "customer_unique_id")
     kept = ["customer_unique_id", "product_id", "route", "region", "stage1_rank"]
     return _with_pair_features(cold.unionByName(warm), fills).select(
         *kept, *RANKER_FEATURES, "category", F.col("median_price_w").alias("price_brl")
@@ -264,19 +287,36 @@ def both_stages(
     spark: SparkSession, data_dir: str, persons: DataFrame | None, settings: Settings
 ) -> tuple[Retrieval, Candidates | None, Features]:
     """Fit the first stage and the feature tables; meanwhile retrieve for the persons, if any."""
-    lines, catalog, homes = run_concurrently(
+    inputs = run_concurrently(
         spark,
         lambda: feature_lines(spark, data_dir, settings),
         lambda: complete_catalog(spark, data_dir).checkpoint(),
         customer_geo(spark, data_dir).checkpoint,
+        zip_centroids(spark, data_dir).checkpoint,
     )
+    return fit_both_stages(spark, data_dir, *inputs, persons, settings)
+
+
+def fit_both_stages(
+    spark: SparkSession,
+    data_dir: str,
+    lines: DataFrame,
+    catalog: DataFrame,
+    homes: DataFrame,
+    centroids: DataFrame,
+    persons: DataFrame | None,
+    settings: Settings,
+) -> tuple[Retrieval, Candidates | None, Features]:
+    """`both_stages` from the stored inputs of `build_features`, which several fits may share."""
 
     def first_stage() -> tuple[Retrieval, Candidates | None]:
         retrieval = build_retrieval(lines, catalog, homes, settings)
         return retrieval, None if persons is None else retrieve(persons, retrieval, settings)
 
     (retrieval, candidates), features = run_concurrently(
-        spark, first_stage, lambda: build_features(spark, data_dir, lines, catalog, homes, settings)
+        spark,
+        first_stage,
+        lambda: build_features(spark, data_dir, lines, catalog, homes, centroids, settings),
     )
     return retrieval, candidates, features
 
@@ -292,13 +332,14 @@ def logged_pair_matrix(
         .distinct()
         .withColumn("cf_signal", F.lit(0.0))
     )
-    lines, catalog = run_concurrently(
+    lines, catalog, centroids = run_concurrently(
         spark,
         lambda: feature_lines(spark, data_dir, settings),
         lambda: complete_catalog(spark, data_dir).checkpoint(),
+        zip_centroids(spark, data_dir).checkpoint,
     )
     homes = customer_geo(spark, data_dir)
-    features = build_features(spark, data_dir, lines, catalog, homes, settings)
+    features = build_features(spark, data_dir, lines, catalog, homes, centroids, settings)
     columns = ["customer_unique_id", "product_id", *PAIR_FEATURES, "p_category", "c_region"]
     return pair_matrix(pairs, features).select(columns), features
 
@@ -318,14 +359,24 @@ def ranker_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return matrix.select("customer_unique_id", "product_id", *RANKER_FEATURES)
 
 
-def rank_and_label(matrix: DataFrame, ranker: Ranker, purchases: DataFrame) -> DataFrame:
-    """Score a `candidate_matrix`, rank it within each person, and label what was bought."""
+def rank_candidates(matrix: DataFrame, ranker: Ranker, k: int | None = None) -> DataFrame:
+    """Add to a `candidate_matrix` each `score` and its `rank` within the person, up to k."""
     best_first = Window.partitionBy("customer_unique_id").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
+    ranked = ranker.score(matrix).withColumn("rank", F.row_number().over(best_first))
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
+
+
+def served_route() -> Column:
+    """The `route` as responses name it: personal candidates are 'two_stage' once ranked."""
+    return F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
+
+
+def rank_and_label(matrix: DataFrame, ranker: Ranker, purchases: DataFrame) -> DataFrame:
+    """Score a `candidate_matrix`, rank it within each person, and label what was bought."""
     return (
-        ranker.score(matrix)
-        .withColumn("rank", F.row_number().over(best_first))
+        rank_candidates(matrix, ranker)
         .join(purchases.withColumn("label", F.lit(1)), ["customer_unique_id", "product_id"], "left")
         .select(
             "customer_unique_id",
@@ -354,6 +405,10 @@ class Backtest:
     ranker: Ranker
     purchases: DataFrame
 
+    def of(self, purchases: DataFrame) -> "Backtest":
+        """The same recommender for just those of its persons who made the purchases."""
+        return replace(self, candidates=self.candidates.of(purchases), purchases=purchases)
+
     @cached_property
     def matrix(self) -> DataFrame:
         return candidate_matrix(self.candidates, self.features)
@@ -382,22 +437,13 @@ def scored_candidates(
 
 def recommend(candidates: Candidates, features: Features, ranker: Ranker, k: int) -> DataFrame:
     """Each person's best k candidates by the ranker, with the route and the product's context."""
-    best_first = Window.partitionBy("customer_unique_id").orderBy(
-        F.round("score", TIE_DECIMALS).desc(), "product_id"
-    )
-    route = F.when(F.col("route") == "hybrid_only", "two_stage").otherwise(F.col("route"))
-    return (
-        ranker.score(candidate_matrix(candidates, features))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select(
-            "customer_unique_id",
-            "rank",
-            "product_id",
-            "score",
-            route.alias("route"),
-            "category",
-            "price_brl",
-            F.col("p_popularity").cast("long").alias("popularity"),
-        )
+    return rank_candidates(candidate_matrix(candidates, features), ranker, k).select(
+        "customer_unique_id",
+        "rank",
+        "product_id",
+        "score",
+        served_route().alias("route"),
+        "category",
+        "price_brl",
+        F.col("p_popularity").cast("long").alias("popularity"),
     )

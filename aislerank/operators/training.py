@@ -243,6 +243,11 @@ class TrainingData:
     def holdout_pairs(self) -> DataFrame:
         return self.pairs.where(F.col("window_name") == "holdout")
 
+    @functools.cached_property
+    def holdout_matrix(self) -> DataFrame:
+        """The `candidate_matrix` of the holdout buyers, stored for the rankers that score it."""
+        return candidate_matrix(self.candidates, self.features).checkpoint()
+
 
 def prepare_training(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingData:
     """Build both stages' tables from the raw ones, and sample and encode the labelled pairs."""

@@ -68,6 +68,12 @@ RANKER_TERMS = """
     gloss string, absent_gloss string
 """
 
+# What a language model answered to prompts that began with the `cue`, their first two signals.
+WRITER_REPLIES = """
+    cue string, http_status bigint, model string,
+    blocks array<struct<kind: string, text: string>>
+"""
+
 # The nine tables that the marketplace exports.
 RAW_TABLES = {
     "market_orders": MARKET_ORDERS,

@@ -33,6 +33,16 @@ def new_run_directory(spark: SparkSession, job_name: str) -> str:
     return directory
 
 
+def stage(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder, and read it from there.
+
+    Unlike a checkpoint it is compressed, is read column by column, and tells the planner its size.
+    """
+    path = new_run_directory(frame.sparkSession, name)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def write_document(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
     """Write one text file that appears whole or not at all.
 

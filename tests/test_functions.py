@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,24 @@ from pyspark.sql import functions as F
 from aislerank.functions import joins, statistics, vector_search
 from aislerank.functions.geography import great_circle_km, region_of
 from aislerank.functions.metrics import rank_metrics, score_metrics
+from aislerank.operators import ranking, training
+from aislerank.settings import DEFAULTS
 from tests.comparison import assert_same_rows
 
 
+@contextmanager
+def shuffled_joins(spark):
+    """Plan as for large tables: nothing is broadcast unasked, and no partitions are merged."""
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 def test_distance_and_region(spark):
     points = [(-23.55, -46.63, -22.91, -43.17, "SP"), (10.0, 20.0, -10.0, -160.0, "sp")]
     frame = spark.createDataFrame(
@@ -108,6 +124,26 @@ def test_a_tiled_lookup_spreads_hot_keys_and_keeps_every_row(spark, monkeypatch,
     assert max(Counter((row.key, row.tile_row) for row in found).values()) < 25
 
 
+def test_pair_features_spread_a_product_that_has_half_the_pairs(spark, data_dir, monkeypatch):
+    data = training.prepare_training(spark, data_dir, DEFAULTS)
+    best_seller = data.retrieval.popularity_lists.first().product_id
+    pairs = data.pairs.select("customer_unique_id", "product_id", "cf_signal")
+    pairs = pairs.union(pairs.withColumn("product_id", F.lit(best_seller)))
+    whole = ranking.pair_matrix(pairs, data.features).toArrow().to_pylist()
+
+    looked_up = []
+
+    def look_up_and_record(*arguments):
+        looked_up.append(joins.look_up(*arguments, rows_per_tile=50))
+        return looked_up[-1]
+
+    monkeypatch.setattr(ranking, "look_up", look_up_and_record)
+    assert_same_rows(ranking.pair_matrix(pairs, data.features), whole)
+    with shuffled_joins(spark):
+        sizes = [n for _, n in looked_up[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < len(whole) / 4
+
+
 def test_rank_metrics_of_a_known_list(spark):
     lists = spark.createDataFrame(
         [(person, rank, product) for person in "uv" for rank, product in enumerate("ecia", 1)],
