@@ -153,11 +153,9 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per region how often a served top ten is followed by a purchase within a week."""
-    log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
-    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
-    requests = (
+def answered_requests(log: DataFrame) -> DataFrame:
+    """One row per answered request, with its caller, its time and the `top` ten products shown."""
+    return (
         log.where(F.col("http_status") == 200)
         .select(
             "request_id",
@@ -166,9 +164,12 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.slice("shown.product_id", 1, TOP_N).alias("top"),
         )
         .distinct()
-        .checkpoint()
     )
 
+
+def followed_by_purchase(spark: SparkSession, data_dir: str, slots: DataFrame) -> DataFrame:
+    """The slots whose `customer_unique_id` bought the `product_id` within a week of `served_at`."""
+    items = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{data_dir}/order_items.parquet")
     # The horizon ends in the calendar week after the request's. So a request hits if the last
     # purchase of its own week isn't before it, or the first of the next week is soon enough. With
     # those two times per week, the range join becomes a lookup that can't multiply rows.
@@ -185,14 +186,22 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     served = F.col("served_at")
-    hits = (
-        requests.select(
-            "*", week_start("served_at").alias("week_start"), F.explode("top").alias("product_id")
-        )
+    return (
+        slots.withColumn("week_start", week_start("served_at"))
         .join(chances, ["customer_unique_id", "product_id", "week_start"])
         .where(
             (F.col("last_this_week") >= served) | (F.col("first_next_week") < served + HIT_HORIZON)
         )
+        .select(slots.columns)
+    )
+
+
+def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per region how often a served top ten is followed by a purchase within a week."""
+    log = spark.read.schema(schemas.SERVE_LOG).parquet(f"{data_dir}/serve_log.parquet")
+    requests = answered_requests(log).checkpoint()
+    hits = (
+        followed_by_purchase(spark, data_dir, requests.withColumn("product_id", F.explode("top")))
         .groupBy("customer_unique_id")
         .agg(F.count_distinct("request_id").alias("n_hits"))
     )

@@ -1,6 +1,7 @@
 """Compare rows from Spark with rows from DuckDB or plain Python, whatever their order."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -9,17 +10,20 @@ from pyspark.sql import DataFrame
 from aislerank.definitions import with_definitions
 from aislerank.sources.schemas import RAW_TABLES
 
-INPUT_TABLES = [*RAW_TABLES, "serve_log", "explanation_cache", "ranker_terms"]
+INPUT_TABLES = [*RAW_TABLES, "serve_log", "explanation_cache", "ranker_terms", "writer_replies"]
 
 
-def run_sql(data_dir: str, statement: str) -> list[dict]:
-    """The rows of a statement that may read the input tables and the library's definitions."""
+def run_sql(data_dir: str, statement: str, rewrite: Callable[[str], str] = str) -> list[dict]:
+    """The rows of a statement that may read the input tables and the library's definitions.
+
+    `rewrite` may change the text of all those definitions first, for instance their dates.
+    """
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        result = database.sql(with_definitions(statement))
+        result = database.sql(rewrite(with_definitions(statement)))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
