@@ -6,7 +6,7 @@ import json
 import logging
 import tempfile
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import ModuleType
 
@@ -24,9 +24,20 @@ from aislerank.operators import (
     monitoring,
     profiling,
     ranking,
+    surrogates,
     training,
+    verification,
+)
+from aislerank.plans import (
+    audit,
+    backtests,
+    explainability,
+    registry,
+    releases,
+    responses,
+    serving,
+    shadow,
 )
-from aislerank.plans import audit, releases, serving
 from aislerank.settings import Settings
 from aislerank.sources import ingest
 from aislerank.streaming import jobs as streams
@@ -44,10 +55,17 @@ JOB_MODULES = [
     evaluation,
     fairness,
     explanations,
+    surrogates,
+    verification,
     monitoring,
     serving,
+    registry,
     releases,
+    responses,
     audit,
+    explainability,
+    backtests,
+    shadow,
     streams,
 ]
 
@@ -59,6 +77,9 @@ CONVERTERS = {
     int | None: int,
     float: float,
     date: date.fromisoformat,
+    tuple[date, ...]: lambda days: tuple(map(date.fromisoformat, days.split(","))),
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Settings: lambda path: Settings.from_document(json.loads(Path(path).read_text())),
 }
 

@@ -12,6 +12,7 @@ import logging
 import re
 import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Protocol
@@ -23,7 +24,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently, spread_over_cores
+from aislerank.functions.joins import look_up
 from aislerank.operators.dependence import DEPENDENCE_FEATURES, dependence_grids, draw_pairs
+from aislerank.operators.features import Features
 from aislerank.operators.models import Boosting, LogisticRanker, fit_model
 from aislerank.operators.ranking import (
     RANKER_FEATURES,
@@ -32,7 +35,9 @@ from aislerank.operators.ranking import (
     Backtest,
     Ranker,
     candidate_matrix,
+    rank_candidates,
     run_backtest,
+    served_route,
 )
 from aislerank.operators.training import prepare_training
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
@@ -45,6 +50,9 @@ log = logging.getLogger(__name__)
 N_EXPLAINED = 3
 N_SIGNALS = 5
 TEMPLATE = "template"
+# A call mostly waits for its answer, so a task keeps several in flight.
+CALLS_PER_TASK = 8
+OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 TRAILING_ZEROS = r"(\.\d*[1-9])0+(?=e|$)|\.0+(?=e|$)"
 UNKNOWN_REGION_GLOSS = "the shopper's region is unknown to the marketplace"
 
@@ -64,12 +72,21 @@ What weighed most in choosing it, strongest first:
 Write one sentence under 35 words that explains this recommendation to that shopper."""
 
 
-# Contributions under the saved ranker
+# Contributions
 
 
-def mean_points(matrix: DataFrame, ranker: AdditiveRanker) -> dict[str, float]:
-    """The points that each feature earns on average; 0 without rows."""
-    earned = matrix.select(*[points.alias(name) for name, points in ranker.points().items()])
+def fit_baseline(ranker: Ranker, population: DataFrame) -> dict[str, float]:
+    """What each feature's contribution is measured from: a mean over the pairs, or 0 without any.
+
+    That is its points under the saved ranker and its value under a logistic one. Trees need none,
+    since they store the branch shares of their training pairs.
+    """
+    if isinstance(ranker, AdditiveRanker):
+        earned = population.select([points.alias(name) for name, points in ranker.points().items()])
+    elif isinstance(ranker, LogisticRanker):
+        earned = population.select(ranker.features)
+    else:
+        return {}
     # The bounds keep the mean of a constant exact, so that it contributes exactly 0.
     means = earned.agg(
         *[F.greatest(F.least(F.avg(name), F.max(name)), F.min(name)) for name in earned.columns]
@@ -123,26 +140,23 @@ def global_attribution(
     )
 
 
-def break_down_cases(test: Backtest) -> DataFrame:
-    """The `with_signals` rows of the best pair of the first warm and the first cold customer."""
+def choose_cases(matrix: DataFrame, ranker: Ranker) -> DataFrame:
+    """The best pair of the first 'warm' and of the first 'cold' customer, by `case_name`."""
     case_name = F.when(F.col("route") == "hybrid_only", "warm").when(
         F.col("route") == "regional_popularity", "cold"
     )
     cases = (
-        test.candidates.routes.groupBy(case_name.alias("case_name"))
+        matrix.groupBy(case_name.alias("case_name"))
         .agg(F.min("customer_unique_id").alias("customer_unique_id"))
         .dropna()
     )
-    best_first = Window.partitionBy("case_name").orderBy(
-        F.round("score", TIE_DECIMALS).desc(), "product_id"
-    )
-    best = (
-        test.ranker.score(test.matrix.join(F.broadcast(cases), "customer_unique_id"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") == 1)
-    )
+    return rank_candidates(matrix.join(F.broadcast(cases), "customer_unique_id"), ranker, 1)
+
+
+def break_down(cases: DataFrame, ranker: Ranker, baseline: dict[str, float]) -> DataFrame:
+    """A row per case and feature, with its contribution."""
     return (
-        with_signals(best, test.ranker, test.matrix)
+        with_signals(cases, ranker, baseline)
         .select("*", F.inline("signals"))
         .select(
             "case_name",
@@ -159,23 +173,23 @@ def break_down_cases(test: Backtest) -> DataFrame:
 
 def local_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break down the best recommendation of one warm and one cold customer, feature by feature."""
-    return break_down_cases(run_backtest(spark, data_dir, settings))
+    test = run_backtest(spark, data_dir, settings)
+    baseline = fit_baseline(test.ranker, test.matrix)
+    return break_down(choose_cases(test.matrix, test.ranker), test.ranker, baseline)
 
 
-def with_signals(pairs: DataFrame, ranker: Ranker, background: DataFrame) -> DataFrame:
+def with_signals(pairs: DataFrame, ranker: Ranker, baseline: dict[str, float]) -> DataFrame:
     """Add `signals`: each feature's place, name, value and Shapley value under any ranker.
 
-    Contributions are measured from the mean over the `background` pairs, which is added as
-    `base_value`. They are in log-odds, except that a forest's are in probability.
+    Contributions are measured from `fit_baseline`, whose total is added as `base_value`. They are
+    in log-odds, except that a forest's are in probability.
     """
     if isinstance(ranker, AdditiveRanker):
-        means = mean_points(background, ranker)
         return pairs.withColumns(
-            {"base_value": F.lit(sum(means.values())), "signals": _signals(ranker, means)}
+            {"base_value": F.lit(sum(baseline.values())), "signals": _signals(ranker, baseline)}
         )
     if isinstance(ranker, LogisticRanker):
-        means = background.agg(*[F.avg(name) for name in ranker.features]).first()
-        means, weights = [mean or 0.0 for mean in means], ranker.raw_weights()
+        means, weights = [baseline[name] for name in ranker.features], ranker.raw_weights()
         terms = zip(ranker.features, means, weights.tolist())
         pairs = pairs.withColumns(
             {
@@ -198,16 +212,26 @@ def with_signals(pairs: DataFrame, ranker: Ranker, background: DataFrame) -> Dat
     return pairs.withColumn("signals", F.array(signals)).drop("contributions")
 
 
-def strongest_signals(test: Backtest, wording: list[Row] | None = None) -> DataFrame:
-    """The top recommendations, each with an array of its strongest `signals` put into words.
+def mean_attribution(pairs: DataFrame, ranker: Ranker, baseline: dict[str, float]) -> DataFrame:
+    """Each `feature` with its `mean_abs_contribution` over the pairs, under any ranker."""
+    return (
+        with_signals(pairs, ranker, baseline)
+        .select(F.inline("signals"))
+        .groupBy("feature")
+        .agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    )
+
+
+def name_signals(
+    pairs: DataFrame, ranker: Ranker, baseline: dict[str, float], wording: list[Row]
+) -> DataFrame:
+    """Rows of a `candidate_matrix`, each with an array of its strongest `signals` put into words.
 
     A flag that is 0 takes its absent wording, so that a gloss never asserts what isn't so.
 
     Args:
-        wording: each `feature` with its `gloss` and `absent_gloss`. An additive ranker has its own.
+        wording: each `feature` with its `gloss` and `absent_gloss`.
     """
-    ranker = test.ranker
-    wording = ranker.terms if isinstance(ranker, AdditiveRanker) else wording
     worded = F.lit([term.feature for term in wording])
     glosses = F.map_from_arrays(worded, F.lit([term.gloss for term in wording]))
     absent = F.lit([term.absent_gloss for term in wording]).cast("array<string>")
@@ -234,22 +258,26 @@ def strongest_signals(test: Backtest, wording: list[Row] | None = None) -> DataF
         note = F.format_string("%s=%s (%s%.2f)", name, digits, sign, contribution)
         return signal.dropFields("place").withField("gloss", gloss).withField("note", note)
 
-    best_first = Window.partitionBy("customer_unique_id").orderBy(
-        F.round("score", TIE_DECIMALS).desc(), "product_id"
-    )
     strongest = F.slice(F.sort_array(F.transform("signals", with_strength)), 1, N_SIGNALS)["signal"]
-    best = (
-        ranker.score(test.matrix)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= N_EXPLAINED)
-    )
     return (
-        with_signals(best, ranker, test.matrix)
+        with_signals(pairs, ranker, baseline)
         .select("customer_unique_id", "product_id", "route", "region", "signals")
         .withColumn("signals", F.transform(strongest, in_words))
     )
 
 
+def strongest_signals(
+    test: Backtest, wording: list[Row] | None = None, baseline: dict[str, float] | None = None
+) -> DataFrame:
+    """`name_signals` of everyone's top recommendations.
+
+    By default the wording is the saved ranker's own, and the baseline that of all the candidates.
+    """
+    baseline = fit_baseline(test.ranker, test.matrix) if baseline is None else baseline
+    best = rank_candidates(test.matrix, test.ranker, N_EXPLAINED)
+    return name_signals(best, test.ranker, baseline, wording or test.ranker.terms)
+
+
 def top_attributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -375,15 +403,15 @@ def boosted_attributions(
 # Sentences
 
 
-def build_prompts(test: Backtest, wording: list[Row] | None = None) -> DataFrame:
-    """A prompt for each top recommendation, with the facts that went into it. It holds no ids."""
-    habits = test.features.customer_features.select(
+def add_prompts(signalled: DataFrame, features: Features) -> DataFrame:
+    """Add to `name_signals` a `prompt`, which holds no ids, and the facts that went into it."""
+    habits = features.customer_features.select(
         "customer_unique_id", "frequency", "preferred_category"
     )
     context = F.struct(
         "category", F.col("median_price_w").alias("price_brl"), "popularity", "review_mean"
     )
-    products = test.features.product_features.select("product_id", context.alias("context"))
+    products = features.product_features.select("product_id", context.alias("context"))
 
     taste = F.when(
         F.col("preferred_category") != "",
@@ -423,8 +451,7 @@ def build_prompts(test: Backtest, wording: list[Row] | None = None) -> DataFrame
         "signal_lines",
     )
     return (
-        strongest_signals(test, wording)
-        .join(habits, "customer_unique_id", "left")
+        signalled.join(habits, "customer_unique_id", "left")
         .join(products, "product_id")
         .withColumns(
             {"shopper": shopper, "signal_lines": F.array_join(F.transform("signals", line), "\n")}
@@ -437,7 +464,8 @@ def explanation_prompts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assemble a grounded, anonymous prompt for each holdout buyer's top three recommendations."""
-    return build_prompts(run_backtest(spark, data_dir, settings)).select(
+    test = run_backtest(spark, data_dir, settings)
+    return add_prompts(strongest_signals(test), test.features).select(
         "customer_unique_id", "product_id", "shopper", "signal_lines", "prompt"
     )
 
@@ -456,6 +484,29 @@ def latest_entries(writes: DataFrame) -> DataFrame:
     )
 
 
+def stored_cache(spark: SparkSession, location: str, n_buckets: int = 16) -> KeyedTable:
+    """The table that holds the `latest_entries` of all writes that were merged into it."""
+    return KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
+
+
+def merge_new_writes(cache: KeyedTable, log_path: str) -> None:
+    """Merge the files of a log of writes that the cache has not seen; none if it is unreadable."""
+    folder, _, name = log_path.rstrip("/").rpartition("/")
+    try:
+        # A stream keeps track of the files it has read. As a pattern, the log may be a single file.
+        (
+            cache.spark.readStream.schema(schemas.EXPLANATION_CACHE)
+            .parquet(f"{folder}/{{{name}}}")
+            .writeStream.foreachBatch(lambda writes, _: cache.merge(writes))
+            .option("checkpointLocation", f"{cache.location}/_merged_files")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("merging no writes from %s: %s", log_path, str(error).partition("\n")[0])
+
+
 def read_cache_log(spark: SparkSession, path: str) -> DataFrame:
     """The `latest_entries` of a log of cache writes. A missing or unreadable log has none.
 
@@ -485,8 +536,8 @@ def explanation_cache_merge(
     writes = spark.read.schema(schemas.EXPLANATION_CACHE).parquet(
         f"{data_dir}/explanation_cache.parquet"
     )
-    location, written_at = f"{output_dir}/explanation_cache", F.col("written_at")
-    cache = KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
+    cache = stored_cache(spark, f"{output_dir}/explanation_cache", n_buckets)
+    written_at = F.col("written_at")
     cache.merge(writes.where(written_at < merge_from))
 
     later = writes.where(written_at >= merge_from)
@@ -559,10 +610,12 @@ class TemplateWriter:
 
 
 def write_sentences(prompts: DataFrame, writer: SentenceWriter, n_callers: int) -> DataFrame:
-    """Each distinct `prompt` with its `explanation`, which is null if the call failed.
+    """Add the writer's `model` and its `explanation`, which is null if the call failed.
 
-    The result is checkpointed, so that no later step repeats a call.
+    Each distinct `prompt` is sent once, with at most `n_callers` calls in flight. The sentences
+    are checkpointed, so that no later step repeats a call.
     """
+    n_threads = min(n_callers, CALLS_PER_TASK)
 
     def call(prompt: str) -> str | None:
         try:
@@ -572,20 +625,40 @@ def write_sentences(prompts: DataFrame, writer: SentenceWriter, n_callers: int)
             return None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sentences = [call(prompt) for prompt in batch["prompt"].to_pylist()]
-            yield batch.append_column("explanation", pa.array(sentences, pa.string()))
+        with ThreadPoolExecutor(n_threads) as pool:
+            for batch in batches:
+                sentences = list(pool.map(call, batch["prompt"].to_pylist()))
+                yield batch.append_column("explanation", pa.array(sentences, pa.string()))
+
+    distinct = prompts.select("prompt").distinct().repartition(n_callers // n_threads, "prompt")
+    sentences = distinct.mapInArrow(write, "prompt string, explanation string").checkpoint()
+    sentences = sentences.withColumn("model", F.lit(writer.model))
+    return look_up(prompts, sentences, ["prompt"], ["customer_unique_id"])
+
 
-    distinct = prompts.select("prompt").distinct().repartition(n_callers, "prompt")
-    return distinct.mapInArrow(write, "prompt string, explanation string").checkpoint()
+def replay_sentences(prompts: DataFrame, replies: DataFrame) -> DataFrame:
+    """`write_sentences` from a table of recorded replies, for use without a model service.
+
+    A reply is found by the prompt's first two signals. Its sentence is its first block of text,
+    with the product's category filled in and without outer white space. A reply that is missing,
+    failed, or has no such text or a blank one counts as a failed call.
+    """
+    first_text = F.get(F.filter("blocks", lambda block: block["kind"] == "text"), 0)["text"]
+    texts = replies.where(F.col("http_status") == 200).select(
+        "cue", "model", first_text.alias("explanation")
+    )
+    cued = prompts.withColumn("cue", F.substring_index("signal_lines", "\n", 2))
+    filled = F.replace("explanation", F.lit("{category}"), F.col("context.category"))
+    sentence = F.nullif(F.regexp_replace(filled, OUTER_WHITE_SPACE, ""), F.lit(""))
+    return look_up(cued, texts, ["cue"], ["customer_unique_id"]).withColumn("explanation", sentence)
 
 
 def explanation_sentences(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    writer: SentenceWriter = TemplateWriter(),
-    n_callers: int | None = None,
+    writer: SentenceWriter | None = None,
+    n_callers: int = 64,
     n_buckets: int = 16,
     prompts: DataFrame | None = None,
     settings: Settings = DEFAULTS,
@@ -597,17 +670,18 @@ def explanation_sentences(
     stand-in, which any other writer replaces. `n_callers` limits the calls in flight.
 
     Args:
-        prompts: what `build_prompts` returns; by default for the holdout buyers and saved ranker.
+        writer: by default, the recorded replies in `writer_replies` stand in for one.
+        prompts: what `add_prompts` returns; by default for the holdout buyers and saved ranker.
     """
     output_dir = output_dir or new_run_directory(spark, "explanation_sentences")
-    location = f"{output_dir}/explanation_cache"
-    cache = KeyedTable(spark, location, STORED_CACHE, ("cache_key",), latest_entries, n_buckets)
-    cache.merge(read_cache_log(spark, f"{data_dir}/explanation_cache.parquet"))
+    cache = stored_cache(spark, f"{output_dir}/explanation_cache", n_buckets)
+    merge_new_writes(cache, f"{data_dir}/explanation_cache.parquet")
     if prompts is None:
-        prompts = build_prompts(run_backtest(spark, data_dir, settings))
+        test = run_backtest(spark, data_dir, settings)
+        prompts = add_prompts(strongest_signals(test), test.features)
 
     is_stand_in, source = F.col("model").eqNullSafe(TEMPLATE), "live"
-    if writer.model == TEMPLATE:
+    if writer and writer.model == TEMPLATE:
         usable, source = cache.read(), TEMPLATE
     else:
         usable = cache.read().where(~is_stand_in)
@@ -624,18 +698,20 @@ def explanation_sentences(
 
     is_cached = F.col("explanation_source").isNotNull()
     missing = items.where(~is_cached).drop("explanation")
-    sentences = write_sentences(missing, writer, n_callers or spark.sparkContext.defaultParallelism)
-    written = missing.join(sentences, "prompt").withColumn(
+    if writer:
+        written = write_sentences(missing, writer, n_callers)
+    else:
+        recorded = spark.read.schema(schemas.WRITER_REPLIES)
+        written = replay_sentences(missing, recorded.parquet(f"{data_dir}/writer_replies.parquet"))
+    written = written.withColumn(
         "explanation_source", F.when(F.col("explanation").isNotNull(), source)
     )
     entries = written.where(F.col("explanation").isNotNull()).select(
         "cache_key",
         F.localtimestamp().alias("written_at"),
         "explanation",
-        F.lit(writer.model).alias("model"),
-        F.when(F.col("route") == "hybrid_only", "two_stage")
-        .otherwise(F.col("route"))
-        .alias("route"),
+        "model",
+        served_route().alias("route"),
         F.col("signals.note").alias("signals"),
         "context",
     )

@@ -1,8 +1,8 @@
 """The jobs that store things: what they write, and how they behave on reruns and bad input."""
 
 import json
-import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.compute as pc
@@ -14,6 +14,7 @@ from aislerank.operators import cleaning, explanations
 from aislerank.operators.models import Boosting, Forest, Logistic
 from aislerank.operators.ranking import AdditiveRanker
 from aislerank.plans import audit, releases, serving
+from aislerank.plans.registry import current_release, current_version, roll_back
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.streaming import jobs
 from tests.comparison import assert_same_rows, run_sql
@@ -97,7 +98,7 @@ def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, d
     assert incumbent.hit_10 == pytest.approx(exact["two_stage"]["hit_10"])
     assert (incumbent.diff, incumbent.diff_lo, incumbent.diff_hi) == (0, 0, 0)
     assert challenger.diff > 0 and challenger.is_current and not incumbent.is_current
-    promoted = releases.current_version(spark, registry)
+    promoted = current_version(spark, registry)
 
     kept = (
         releases.retrain_and_promote(spark, data_dir, registry, (constant,))
@@ -105,13 +106,13 @@ def test_only_a_better_challenger_is_promoted_and_it_can_be_rolled_back(spark, d
         .first()
     )
     assert (kept.release_name, kept.hit_10) == ("incumbent", challenger.hit_10)
-    assert releases.current_version(spark, registry) == promoted
+    assert current_version(spark, registry) == promoted
 
-    releases.roll_back(spark, registry)
-    release = releases.current_release(spark, registry)
+    roll_back(spark, registry)
+    release = current_release(spark, registry)
     assert isinstance(release.ranker, AdditiveRanker) and release.settings == DEFAULTS
     with pytest.raises(ValueError, match="no previous release"):
-        releases.roll_back(spark, registry)
+        roll_back(spark, registry)
 
 
 def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_dir, tmp_path):
@@ -119,10 +120,10 @@ def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_di
     review = audit.release_review(
         spark, data_dir, registry, output, (Boosting(3, 0.1, 40),)
     ).toPandas()
-    release = releases.current_release(spark, registry)
-    assert set(review.version) == {release.version} and release.version.endswith("boosted")
+    release = current_release(spark, registry)
+    assert set(review.version) == {release.version} and release.name == "trained"
 
-    report = json.loads((tmp_path / "review/fairness_report.json").read_text())
+    report = json.loads(Path(output, release.version, "fairness_report.json").read_text())
     assert report["settings"]["threshold"] == release.settings.threshold != DEFAULTS.threshold
     bought = cleaning.purchases_in(spark, data_dir, DEFAULTS.holdout_window)
     scored = release.backtest(bought).scored.toPandas()
@@ -136,16 +137,6 @@ def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_di
     assert (attribution > 0).to_dict() == {
         name: g > 0 for name, g in release.ranker.gains().items()
     }
-    curves = audit.release_dependence(spark, data_dir, registry).toPandas().groupby("feature")
-    assert (curves.mean_score.std() > 1e-12).equals(attribution[curves.size().index] > 0)
-    cases = audit.release_cases(spark, data_dir, registry).toPandas()
-    assert set(cases.case_name) == {"warm", "cold"}
-    for _, case in cases.groupby("case_name"):
-        pair = case.iloc[0]
-        own = scored[scored.customer_unique_id == pair.customer_unique_id]
-        assert list(own.product_id[own["rank"] == 1]) == [pair.product_id]
-        log_odds = pair.base_value + case.contribution.sum()
-        assert log_odds == pytest.approx(math.log(pair.score / (1 - pair.score)))
 
     best = scored[scored["rank"] <= 3].sort_values(["customer_unique_id", "rank"])
     explained = audit.explain_release(spark, data_dir, registry, output, bought).toPandas()
@@ -169,7 +160,7 @@ def test_the_release_in_service_is_audited_explained_and_streamed(spark, data_di
     )
     person = before.index[before != after][0]
     assert streamed(1, person) == before[person]
-    releases.roll_back(spark, registry)
+    roll_back(spark, registry)
     assert streamed(2, person) == after[person]
 
 

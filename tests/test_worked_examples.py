@@ -76,5 +76,6 @@ def test_curves_and_contributions_of_a_logistic_ranker(spark):
     assert [margins["p_popularity", x] for x in (1, 10, 19)] == pytest.approx([-0.9, 0, 0.9])
     assert margins["distance_km", 7] == pytest.approx(-1) and len(curves) == 9
 
-    first, _ = explanations.with_signals(pairs, ranker, pairs).collect()
+    baseline = explanations.fit_baseline(ranker, pairs)
+    first, _ = explanations.with_signals(pairs, ranker, baseline).collect()
     assert [signal.contribution for signal in first.signals] == pytest.approx([-1, 1, 0])
