@@ -1,5 +1,6 @@
 """Made-up prose, and small document tables of it."""
 
+import itertools
 import random
 import re
 
@@ -24,3 +25,47 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: tuple[str, ...]
     """A table of (doc_id, text) rows, with a column of junk under each clashing name."""
     schema = ", ".join(["doc_id long", "text string", *[f"`{name}` string" for name in clashing]])
     return spark.createDataFrame([(*row, *["junk"] * len(clashing)) for row in rows], schema)
+
+
+def shingles(text: str | None) -> set[tuple]:
+    words = [word.encode().lower() for word in words_of(text)]
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def all_pairs_groups(rows: list[tuple], percent: int) -> list[tuple]:
+    """Each row's id, set size, smallest linked id and whether that is its own, by brute force."""
+    sets = [shingles(text) for _, text in rows]
+    groups = [{place} for place in range(len(rows))]
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+            merged = groups[i] | groups[j]
+            for place in merged:
+                groups[place] = merged
+    smallest = [min({rows[place][0] for place in group} - {None}, default=None) for group in groups]
+    return [
+        (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, smallest)
+    ]
+
+
+def edited(text: str, n_edits: int, seed: int) -> str:
+    rng, words = random.Random(seed), text.split()
+    for edit in range(n_edits):
+        words[rng.randrange(len(words))] = f"edit{seed}x{edit}"
+    return " ".join(words)
+
+
+def awkward_rows() -> list[tuple]:
+    # Families on both sides of the threshold, a chain whose ends are unlike, and a large family.
+    texts = [
+        edited(prose(family, 150), n, 50 * family + n) for family in range(12) for n in range(9)
+    ]
+    road = prose(100, 700).split()
+    texts += [" ".join(road[start : start + 104]) for start in range(0, 590, 12)]
+    texts += [edited(prose(101, 100), 1 + n % 3, 1000 + n) for n in range(150)]
+    line = prose(102, 74).split()
+    texts += [" ".join(line), " ".join(line[:57]), " ".join(line[18:]), " ".join(line[:56]).upper()]
+    texts += [None, None, "", " \n", "a b", "A\tb ", "b a", "é", "É", "x x x x x", "x " * 9]
+    texts += [prose(103, 60_000), edited(prose(103, 60_000), 300, 1)] + [prose(104, 40)] * 30
+    random.Random(0).shuffle(texts)
+    odd_ids = [(7, prose(105, 30)), (3, texts[8]), (None, prose(104, 40)), (None, "z")]
+    return [*enumerate(texts, -5), *odd_ids]
