@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +54,26 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _deal(keys: np.ndarray, n_buckets: int, **arrays: np.ndarray) -> pa.Table:
-    """The arrays as lists, with a row per `bucket`. That shuffles far less than a row per entry."""
+    """A row per `bucket` of the keys, with its part of each array as compressed differences.
+
+    That shuffles about nine bytes per token, where a row for each would take over twenty.
+    """
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    offsets = np.append(starts, len(keys)).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(offsets, a[order]) for name, a in arrays.items()}
-    return pa.table({"bucket": buckets[order[starts]].astype(np.int64), **lists})
+    columns = {"bucket": buckets[order[starts]].astype(np.int64)}
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for name, values in arrays.items():
+        steps = np.diff(values[order], prepend=0)
+        steps[starts] = values[order[starts]]
+        columns[name] = pa.array(map(compress, np.split(steps, starts)[1:]), pa.binary())
+    return pa.table(columns)
+
+
+def _gather(dealt: pa.Table, name: str) -> np.ndarray:
+    """One of the arrays of `_deal`, from all rows of a bucket."""
+    parts = map(zstandard.ZstdDecompressor().decompress, dealt[name].to_pylist())
+    return np.concatenate([NO_NUMBERS, *[np.frombuffer(part, np.int64).cumsum() for part in parts]])
 
 
 # Signatures
@@ -135,14 +149,14 @@ def sign_sets(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
                 yield from _deal(tokens, n_buckets, nodes=nodes, tokens=tokens).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
-        tokens = _flat(bucket, "tokens")
+        tokens = _gather(bucket, "tokens")
         codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
         counts = np.bincount(codes)[codes]
-        nodes, tokens, counts = (a[counts > 1] for a in (_flat(bucket, "nodes"), tokens, counts))
+        nodes, tokens, counts = (a[counts > 1] for a in (_gather(bucket, "nodes"), tokens, counts))
         return _deal(nodes, n_buckets, nodes=nodes, tokens=tokens, counts=counts)
 
     def sign(shared: pa.Table, own: pa.Table) -> pa.Table:
-        nodes, tokens, counts = (_flat(shared, name) for name in ("nodes", "tokens", "counts"))
+        nodes, tokens, counts = (_gather(shared, name) for name in ("nodes", "tokens", "counts"))
         order = np.argsort(nodes)
         numbers, own_sizes = own["node"].to_numpy(), own["size"].to_numpy()
         starts, ends = (np.searchsorted(nodes[order], numbers, side) for side in ("left", "right"))
@@ -157,11 +171,11 @@ def sign_sets(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
         arrays = {name: pa.array(column, pa.list_(pa.int64())) for name, column in lists.items()}
         return pa.table({"node": numbers[may_link], "size": own_sizes[may_link], **arrays})
 
-    postings = "bucket long, nodes array<long>, tokens array<long>"
+    postings = "bucket long, nodes binary, tokens binary"
     signed = (
         texts.mapInArrow(post, postings)
         .groupBy("bucket")
-        .applyInArrow(count, f"{postings}, counts array<long>")
+        .applyInArrow(count, f"{postings}, counts binary")
         .groupBy("bucket")
         .cogroup(sizes.withColumn("bucket", F.pmod("node", F.lit(n_buckets))).groupBy("bucket"))
         .applyInArrow(
