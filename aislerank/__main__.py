@@ -21,6 +21,7 @@ from aislerank.operators import (
     factorization,
     fairness,
     features,
+    mapping,
     monitoring,
     profiling,
     ranking,
@@ -47,6 +48,7 @@ JOB_MODULES = [
     cleaning,
     profiling,
     exploration,
+    mapping,
     features,
     candidates,
     factorization,

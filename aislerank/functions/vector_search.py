@@ -1,18 +1,19 @@
 """Find each query's best products by inner product, without making a row of every pair.
 
-Products carry a `category`, a `category_weight` and a dense `vector`. Queries carry `affinities`,
-a map from category to weight, and a `vector` of the same length. A pair's score is
+Products carry a `category`, a `category_weight` of at least 0 and a dense `vector`. Queries carry
+`affinities`, a map from category to weight, and a `vector` of the same length. A pair's score is
 
     affinities[category] * category_weight + query vector . product vector
 
 which is the inner product with one-hot categories, without their zeros being stored.
 
-A catalog that passes a size check is broadcast and scored in full. A larger one is sorted into
-cells of similar products. Each query is first shuffled to its most promising cells, which tells it
-a score to beat, and then to those cells only whose bounding cone allows such a score.
+A catalog that passes a size check is broadcast, and each task searches it block by block with an
+early stop. A larger one is indexed by the same idea one level up. It is sorted into cells of
+similar products twice, across the categories and within each. A query is first shuffled to its most
+promising cells, which tells it a score to beat, and then only to those whose cone allows that score.
 
-The approximate search is the same at every size. It makes small cells twice, within the categories
-and across them, and a query visits only its most promising ones of each kind.
+The approximate search is the exact one with narrower cones. It never costs more, and its scores are
+true ones, but it may miss a product on the rim of a cone.
 """
 
 import math
@@ -27,80 +28,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from aislerank.functions.block_search import (
+    SCORES_PER_STEP,
+    TIE_MARGIN,
+    BlockSearch,
+    affinity_entries,
+    bound_scores,
+    split_into_cones,
+)
 from aislerank.functions.concurrency import spread_over_cores
 from aislerank.functions.joins import cut_into_tiles
 from aislerank.functions.matrices import from_matrix, to_matrix
 from aislerank.functions.statistics import running_totals
 from aislerank.settings import TIE_DECIMALS
 
-# Shuffling a query to all its cells costs about as much as scoring this many products.
-MAX_FULL_SCAN_PRODUCTS = 250_000
+MAX_BROADCAST_PRODUCTS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
-PRODUCTS_PER_CELL = 2048
-CELLS_PER_BLOCK = 32
-# A probe scores this many products per place on the list and, if it is the last, this many cells.
-PROBED_PER_PLACE, SPARE_CELLS = 4, 8
-ROWS_PER_DENSE_TILE = 4096
-SCORES_PER_STEP = 2**18
-
-# Bounds are relaxed by this much, so that rounding never hides a product that ties.
-TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
-
-
-def _steps(
-    queries: pa.Table, categories: pa.ChunkedArray
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """The queries in cache-sized parts, each with its vectors and its affinity per category."""
-    known = pc.unique(categories)
-    places = pc.index_in(categories, known).to_numpy()
-    entry_type = pa.list_(pa.struct([("key", pa.string()), ("value", pa.float64())]))
-    size = max(1, SCORES_PER_STEP // len(categories))
-    for start in range(0, len(queries), size):
-        part = queries.slice(start, size)
-        entries = part["affinities"].combine_chunks().cast(entry_type)
-        names, weights = entries.flatten().flatten()
-        # Categories that were not asked for go to one spare column.
-        affinities = np.zeros((len(part), len(known) + 1))
-        columns = pc.index_in(names, known).fill_null(len(known)).to_numpy()
-        affinities[pc.list_parent_indices(entries).to_numpy(), columns] = weights.to_numpy()
-        yield part, to_matrix(part["vector"]), affinities.take(places, axis=1)
-
-
-def _best_products(
-    queries: pa.Table, products: pa.Table, keys: list[str], k: int
-) -> Iterator[pa.RecordBatch]:
-    """Each query's k best among the products, leaving out those below its `floor`."""
-    if not len(products):
-        return
-    products = products.sort_by("product_id")
-    vectors, weights = to_matrix(products["vector"]), products["category_weight"].to_numpy()
-    k = min(k, len(products))
-    runs = np.arange(0, len(products), max(1, len(products) // (8 * k)))
-    for part, query_vectors, affinities in _steps(queries, products["category"]):
-        scores = query_vectors @ vectors.T
-        scores += affinities * weights
-        # The k-th best of the runs' maxima is a cheap, close lower bound on the k-th best score.
-        peaks = np.maximum.reduceat(scores, runs, axis=1)
-        last = np.maximum(np.partition(peaks, -k, axis=1)[:, -k], part["floor"].to_numpy())
-        rows, columns = np.nonzero(scores >= last[:, None] - TIE_MARGIN)
-        order = np.lexsort((columns, -scores[rows, columns].round(TIE_DECIMALS), rows))
-        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        rows, columns = rows[order][ranks <= k], columns[order][ranks <= k]
-        yield from (
-            part.select(keys)
-            .take(rows)
-            .append_column("rank", pa.array(ranks[ranks <= k], pa.int32()))
-            .append_column("product_id", products["product_id"].take(columns))
-            .append_column("score", pa.array(scores[rows, columns]))
-            .to_batches()
-        )
+PRODUCTS_PER_CELL = 8192
+CELLS_PER_RUN = 8
+ROWS_PER_DENSE_TILE = 8192
+# The share of each cone's angle that the approximate search trusts.
+APPROXIMATE_OPENING = 0.6
+
+CONE = ["half_angle", "min_length", "max_length"]
 
 
 def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """One row per cell: its `products`, and the cone and the range of lengths that hold them."""
+    """One row per `cell`: its `products`, and the cone and the range of lengths that hold them.
+
+    A cell's `shelf` is '*' if it was made across the categories, or else '=' and its category. One
+    that has its whole shelf is named after it.
+    """
     # Of any number of identical listings, only the k smallest ids can ever be listed.
     copies = Window.partitionBy("category", "category_weight", "vector").orderBy("product_id")
-    squared_length = F.aggregate("vector", F.col("category_weight") ** 2, lambda s, x: s + x * x)
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     orthant = F.aggregate(
         F.slice("vector", 1, 12), F.lit(0), lambda s, x: 2 * s + (x > 0).cast("int")
     )
@@ -109,100 +70,100 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
         .where(F.col("copy") <= k)
         .select(
             *products.columns,
+            F.explode(F.array(F.lit("*"), F.concat(F.lit("="), "category"))).alias("shelf"),
             F.round(F.log2(squared_length + 1e-30)).alias("magnitude"),
             orthant.alias("orthant"),
             F.get("vector", 0).alias("lead"),
             F.lit(1).alias("n"),
         )
     )
-    # This order keeps similar products together, and cutting it by position bounds every block.
+    # This order keeps similar products together, and cutting it by position bounds every run.
     order = ["magnitude", "orthant", "lead", "product_id"]
-    block_number = F.floor(F.col("n_before") / (cell_size * CELLS_PER_BLOCK))
-    blocks = running_totals(located, ["category"], order, ["n"]).withColumn("block", block_number)
-
-    def split_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("product_id").select(
-            ["product_id", "category", "category_weight", "vector"]
-        )
-        points = np.column_stack([block["category_weight"].to_numpy(), to_matrix(block["vector"])])
-        lengths = np.linalg.norm(points, axis=1)
-        directions = points / np.maximum(lengths, 1e-300)[:, None]
-        coordinates = np.column_stack([np.log2(lengths + 1e-15), directions])
-        pending, cells = [np.arange(len(block))], []
-        while pending:
-            members = pending.pop()
-            if len(members) > cell_size:
-                widest = coordinates[members].var(axis=0).argmax()
-                order = np.argsort(coordinates[members, widest], kind="stable")
-                pending += np.array_split(members[order], 2)
-            else:
-                cells.append(members)
-
-        axes = np.array([directions[members].sum(axis=0) for members in cells])
-        axes /= np.maximum(np.linalg.norm(axes, axis=1, keepdims=True), 1e-300)
-        cosines = [(directions[members] @ axis).min() for members, axis in zip(cells, axes)]
-        firsts = [members.min() for members in cells]
+    run_number = F.floor(F.col("n_before") / (cell_size * CELLS_PER_RUN))
+    runs = running_totals(located, ["shelf"], order, ["n"]).withColumn("run", run_number)
+
+    def split_run(run: pa.Table) -> pa.Table:
+        shelf, is_whole = run["shelf"][0].as_py(), run["n_total"][0].as_py() <= cell_size
+        run = run.sort_by("product_id").select(["product_id", "category", "category_weight", "vector"])
+        weights = run["category_weight"].to_numpy() * (shelf != "*")
+        cells, cones = split_into_cones(np.column_stack([weights, to_matrix(run["vector"])]), cell_size)
+        firsts = run["product_id"].take([members.min() for members in cells]).to_pylist()
         offsets = np.cumsum([0] + [len(members) for members in cells], dtype=np.int32)
-        listed = block.take(np.concatenate(cells)).to_struct_array().combine_chunks()
+        listed = run.take(np.concatenate(cells)).to_struct_array().combine_chunks()
         return pa.table(
             {
-                "cell": block["product_id"].take(firsts),
-                "category": block["category"].take(firsts),
-                "size": np.diff(offsets),
-                "axis": from_matrix(axes),
-                "half_angle": np.arccos(np.clip(np.array(cosines) - 1e-12, -1, 1)),
-                "min_length": [lengths[members].min() for members in cells],
-                "max_length": [lengths[members].max() for members in cells],
+                "cell": [shelf if is_whole else f"/{shelf[0]}{first}" for first in firsts],
+                "shelf": [shelf] * len(cells),
+                "axis": from_matrix(cones["axis"]),
+                **{name: cones[name] for name in CONE},
                 "products": pa.ListArray.from_arrays(offsets, listed),
             }
         )
 
-    return blocks.groupBy("category", "block").applyInArrow(
-        split_block,
-        """cell string, category string, size int, axis array<double>, half_angle double,
-        min_length double, max_length double, products array<struct<product_id: string,
-        category: string, category_weight: double, vector: array<double>>>""",
+    return runs.groupBy("shelf", "run").applyInArrow(
+        split_run,
+        """cell string, shelf string, axis array<double>, half_angle double, min_length double,
+        max_length double, products array<struct<product_id: string, category: string,
+        category_weight: double, vector: array<double>>>""",
     )
 
 
-def _choose_cells(
-    queries: DataFrame, cones: Broadcast, n_wanted: int, exhaustive: bool
-) -> DataFrame:
-    """Copy each query once per `cell` to visit.
+def index_products(products: DataFrame, k: int) -> DataFrame:
+    """What `top_products` searches for up to k: stored cells, or a small catalog as it is.
 
-    These are its most promising cells, enough of them for `n_wanted` products. If `exhaustive`,
-    they are also all cells whose cone reaches the query's `floor`.
+    An index can be written and read like any table, and indexing it again changes nothing.
     """
+    if "shelf" in products.columns:
+        return products
+    text_bytes = F.octet_length("product_id") + F.octet_length("category")
+    n_products, row_bytes = products.agg(
+        F.count("*"), F.coalesce(F.max(8 * F.size("vector") + text_bytes + 64), F.lit(1))
+    ).first()
+    max_rows = MAX_BROADCAST_BYTES // row_bytes
+    if n_products <= min(MAX_BROADCAST_PRODUCTS, max_rows):
+        return products
+    # Cells grow with the catalog, so that the cones of divided shelves can always be broadcast.
+    cell_size = max(PRODUCTS_PER_CELL, math.ceil(8 * n_products / max_rows))
+    return _build_cells(products, k, cell_size).checkpoint()
+
+
+def _choose_cells(queries: DataFrame, divided: Broadcast, opening: float | None) -> DataFrame:
+    """Copy each query once per `cell` to visit: across the categories, and within its own.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = cones.value
-        axes, sizes = to_matrix(cells["axis"]), cells["size"].to_numpy()
-        shortest, longest = cells["min_length"].to_numpy(), cells["max_length"].to_numpy()
-        angles = cells["half_angle"].to_numpy()
-        cosines, sines = np.cos(angles), np.sin(angles)
+    These are the cells whose cone reaches the query's `floor` or, without an `opening`, the most
+    promising one of each kind. A category of a single cell is always visited and needs no cone, so
+    there may be any number of those.
+    """
+
+    def choose(part: pa.Table, cells: pa.Table) -> pa.Table:
+        cones = {"axis": to_matrix(cells["axis"])} | {name: cells[name].to_numpy() for name in CONE}
+        shelves = cells["shelf"].combine_chunks().dictionary_encode()
+        is_across = pc.equal(cells["shelf"], "*").to_numpy()
+        rows, names, weights = affinity_entries(part)
+        names = pc.binary_join_element_wise("=", names, "")
+        codes = pc.index_in(names, shelves.dictionary).fill_null(-1).to_numpy()
+        # The categories of a single cell go to one spare column.
+        affinities = np.full((len(part), len(shelves.dictionary) + 1), np.nan)
+        affinities[rows, codes] = weights
+        affinities = np.where(is_across, 0.0, affinities[:, shelves.indices.to_numpy()])
+
+        bounds = bound_scores(cones, to_matrix(part["vector"]), affinities, opening or 0.0)
+        chosen = bounds > part["floor"].to_numpy()[:, None] - TIE_MARGIN
+        if opening is None:
+            best = [np.where(own, bounds, -np.inf).argmax(axis=1) for own in (is_across, ~is_across)]
+            chosen &= (np.arange(len(cells)) == np.array(best)[:, :, None]).any(axis=0)
+        visitors, visited = np.nonzero(chosen)
+        targets = pa.chunked_array([*cells["cell"].take(visited).chunks, names.filter(codes < 0)])
+        return part.take(np.append(visitors, rows[codes < 0])).append_column("cell", targets)
+
+    def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = max(1, SCORES_PER_STEP // 16 // len(divided.value))
         for batch in batches:
-            for part, vectors, affinities in _steps(pa.table(batch), cells["category"]):
-                along = vectors @ axes[:, 1:].T + affinities * axes[:, 0]
-                estimates, n = -along * longest, min(n_wanted, len(cells))
-                near = np.argpartition(estimates, n - 1, axis=1)[:, :n]
-                order = np.take_along_axis(estimates, near, axis=1).argsort(axis=1)
-                near = np.take_along_axis(near, order, axis=1)
-                chosen = np.zeros(along.shape, dtype=bool)
-                n_before = sizes[near].cumsum(axis=1) - sizes[near]
-                np.put_along_axis(chosen, near, n_before < n_wanted, 1)
-                if exhaustive:
-                    length = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + affinities**2)
-                    across = np.sqrt(np.maximum(length**2 - along**2, 0))
-                    inside = along >= length * cosines
-                    reach = np.where(inside, length, along * cosines + across * sines)
-                    bounds = reach * np.where(reach > 0, longest, shortest)
-                    chosen |= bounds >= part["floor"].to_numpy()[:, None] - TIE_MARGIN
-                rows, columns = np.nonzero(chosen)
-                visits = part.take(rows).append_column("cell", cells["cell"].take(columns))
-                yield from visits.to_batches()
+            for start in range(0, len(batch), size):
+                yield from choose(pa.table(batch.slice(start, size)), divided.value).to_batches()
 
     # Choosing again for each use is cheaper than storing a copy of the query for every visit.
-    return queries.mapInArrow(choose, queries.withColumn("cell", F.lit("")).schema)
+    return queries.mapInArrow(choose_all, queries.withColumn("cell", F.lit("")).schema)
 
 
 def _result_schema(queries: DataFrame, keys: list[str]) -> StructType:
@@ -210,11 +171,13 @@ def _result_schema(queries: DataFrame, keys: list[str]) -> StructType:
     return schema.add("rank", "integer").add("product_id", "string").add("score", "double")
 
 
-def search_cells(visits: DataFrame, products: DataFrame, keys: list[str], k: int) -> DataFrame:
+def search_cells(
+    visits: DataFrame, products: DataFrame, keys: list[str], k: int, opening: float = 1.0
+) -> DataFrame:
     """Each query's best k among the products of the cells that it visits.
 
     Both frames have a `cell`, and visits also the `floor` below which no score is wanted. Pairs are
-    scored as dense tiles inside tasks, so only each tile's best ever become rows.
+    scored tile by tile inside tasks, so only each tile's best ever become rows.
     """
     schema = _result_schema(visits, keys)
     query_tiles, product_tiles = cut_into_tiles(
@@ -223,7 +186,9 @@ def search_cells(visits: DataFrame, products: DataFrame, keys: list[str], k: int
     arrow_schema = to_arrow_schema(schema)
 
     def score_tile(tile_queries: pa.Table, tile_products: pa.Table) -> pa.Table:
-        batches = _best_products(tile_queries, tile_products, keys, k)
+        if not len(tile_queries) or not len(tile_products):
+            return arrow_schema.empty_table()
+        batches = BlockSearch(tile_products).best(tile_queries, keys, k, opening)
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
 
     tile = ["cell", "tile_row", "tile_column"]
@@ -246,58 +211,27 @@ def top_products(
 ) -> DataFrame:
     """Each query's keys with the `rank`, `product_id` and `score` of its best k products.
 
-    Both frames should be checkpoints or cheap views of them. Without `exact`, a query scores only
-    a number of products that grows with the square root of the catalog, and may miss a few.
+    Both frames should be checkpoints or cheap views of them. The products may have been indexed
+    beforehand by `index_products`.
     """
-    context = queries.sparkSession.sparkContext
+    context, opening = queries.sparkSession.sparkContext, 1.0 if exact else APPROXIMATE_OPENING
     queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
-    queries = spread_over_cores(queries, keys)
-
-    text_bytes = F.octet_length("product_id") + F.octet_length("category")
-    n_products, row_bytes = products.agg(
-        F.count("*"), F.coalesce(F.max(8 * F.size("vector") + text_bytes + 64), F.lit(0))
-    ).first()
-    is_small = n_products <= min(MAX_FULL_SCAN_PRODUCTS, MAX_BROADCAST_BYTES // max(row_bytes, 1))
-    if n_products == 0 or exact and is_small:
-        catalog = context.broadcast(products.toArrow())
+    queries, index = spread_over_cores(queries, keys), index_products(products, k)
+    if "shelf" not in index.columns:
+        catalog = context.broadcast(index.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_products(pa.table(batch), catalog.value, keys, k)
+            search = None
+            for batch in batches if len(catalog.value) else ():
+                search = search or BlockSearch(catalog.value)
+                yield from search.best(pa.table(batch), keys, k, opening)
 
         return queries.mapInArrow(scan, _result_schema(queries, keys))
 
-    # Cells grow with the catalog, so that their cones stay small enough to broadcast.
-    max_cells = MAX_BROADCAST_BYTES // row_bytes
-    least_size = PRODUCTS_PER_CELL if exact else math.ceil(math.sqrt(n_products) / 2)
-    cell_size = max(least_size, math.ceil(4 * n_products / max_cells))
-    cells = _build_cells(products, k, cell_size).checkpoint()
-    if cells.count() > max_cells:
-        # Cells never mix categories, so a catalog with very many of them can't be pruned.
-        everything = {"cell": F.lit("all")}
-        return search_cells(
-            queries.withColumns(everything), products.withColumns(everything), keys, k
-        )
-
-    cones = context.broadcast(cells.drop("products").toArrow().sort_by("cell"))
-    shelved = cells.select("cell", F.inline("products"))
-    n_wanted = PROBED_PER_PLACE * k
-    visits = _choose_cells(queries, cones, n_wanted, False)
-    if not exact:
-        # Most of a list is often from other categories, where only the dense part counts.
-        blind = products.withColumns({"category": F.lit(""), "category_weight": F.lit(0.0)})
-        mixed = _build_cells(blind, k, cell_size).withColumn("cell", F.concat(F.lit("*"), "cell"))
-        mixed = mixed.checkpoint()
-        cones = context.broadcast(mixed.drop("products").toArrow().sort_by("cell"))
-        members = mixed.select("cell", F.explode("products.product_id").alias("product_id"))
-        return search_cells(
-            visits.union(_choose_cells(queries, cones, n_wanted + SPARE_CELLS * cell_size, False)),
-            shelved.unionByName(members.join(products, "product_id")),
-            keys,
-            k,
-        )
-
-    probed = search_cells(visits, shelved, keys, k)
+    has_cone = (F.col("shelf") == "*") | (F.col("cell") != F.col("shelf"))
+    divided = context.broadcast(index.where(has_cone).drop("products").toArrow().sort_by("cell"))
+    shelved = index.select("cell", F.inline("products"))
+    probed = search_cells(_choose_cells(queries, divided, None), shelved, keys, k, opening)
     floors = probed.where(F.col("rank") == k).select(*keys, F.col("score").alias("to_beat"))
     informed = (
         queries.join(floors, keys, "left")
@@ -305,5 +239,5 @@ def top_products(
         .drop("to_beat")
         .checkpoint()
     )
-    visits = _choose_cells(spread_over_cores(informed, keys), cones, n_wanted, True)
-    return search_cells(visits, shelved, keys, k)
+    visits = _choose_cells(spread_over_cores(informed, keys), divided, opening)
+    return search_cells(visits, shelved, keys, k, opening)

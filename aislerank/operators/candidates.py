@@ -19,9 +19,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislerank.functions.block_search import TIE_MARGIN
 from aislerank.functions.concurrency import run_concurrently
-from aislerank.functions.joins import cut_into_tiles
-from aislerank.functions.vector_search import TIE_MARGIN, search_cells, top_products
+from aislerank.functions.joins import ROWS_PER_LOOKUP_TILE, cut_into_tiles, look_up
+from aislerank.functions.vector_search import index_products, search_cells, top_products
 from aislerank.operators.cleaning import buyer_lines, complete_catalog, customer_geo, purchases_in
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
 from aislerank.sources import schemas
@@ -45,6 +46,7 @@ class Retrieval:
     history: DataFrame
     copurchase_similarity: DataFrame
     content_vectors: DataFrame
+    content_index: DataFrame
     product_popularity: DataFrame
     popularity_lists: DataFrame
     customer_geo: DataFrame
@@ -325,7 +327,9 @@ def reach_products(
         .groupBy(F.col("product_id").alias("anchor"))
         .agg(F.collect_list("other_product_id").alias("head"))
     )
-    from_anchor = anchors.join(heads, "anchor").select(
+    # Each of a best seller's many profiles becomes `depth` rows, so its tiles are that much smaller.
+    headed = look_up(anchors, heads, ["anchor"], ["profile"], ROWS_PER_LOOKUP_TILE // depth)
+    from_anchor = headed.select(
         "profile", "anchor", F.explode("head").alias("product_id"), F.lit(0.0).alias("via_others")
     )
 
@@ -447,17 +451,15 @@ def content_tastes(baskets: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def best_by_content(
-    tastes: DataFrame, vectors: DataFrame, k: int, exact: bool = True
-) -> DataFrame:
-    """Each profile's best k products of the whole catalog by likeness to its taste."""
+def index_catalog(vectors: DataFrame, k: int) -> DataFrame:
+    """The content vectors as an index in which the best k for any taste can be found."""
     products = vectors.select(
         "product_id",
         "category",
         F.col("w_category").alias("category_weight"),
         F.array(ATTRIBUTE_WEIGHTS).alias("vector"),
     )
-    return top_products(tastes, products, ["profile"], k, exact)
+    return index_products(products, k)
 
 
 def content_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -468,7 +470,8 @@ def content_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         lambda: shared_profiles(feature_history(spark, data_dir, settings)),
     )
     tastes = content_tastes(baskets, vectors).checkpoint()
-    best = best_by_content(tastes, vectors, settings.list_length)
+    k = settings.list_length
+    best = top_products(tastes, index_catalog(vectors, k), ["profile"], k)
     return members.join(best, "profile").drop("profile")
 
 
@@ -589,6 +592,7 @@ def best_by_blend(
     k: int,
     weights: list[float],
     exact: bool = True,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Each profile's best k products by the blend of its two standardised scores.
 
@@ -598,16 +602,20 @@ def best_by_blend(
     of the anchor at best, so the second step searches only the neighbours strong enough to make up
     the difference.
 
-    Without `exact` there is no second step. The first then probes only a few cells of the catalog
-    and blends only the strongest co-purchase scores, so a profile's candidates are bounded.
+    Without `exact` there is no second step. The first then searches the catalog approximately and
+    blends only the strongest co-purchase scores, so a profile's candidates are bounded.
+
+    Args:
+        index: a stored `index_catalog` of the vectors, which is otherwise built here.
     """
     spark, depth = baskets.sparkSession, k if exact else NEIGHBOURS_PER_PLACE * k
 
     def by_content() -> tuple[DataFrame, DataFrame]:
         tastes = content_tastes(baskets, vectors).checkpoint()
+        catalog = index_catalog(vectors, k) if index is None else index
         return run_concurrently(
             spark,
-            lambda: best_by_content(tastes, vectors, k, exact).checkpoint(),
+            lambda: top_products(tastes, catalog, ["profile"], k, exact).checkpoint(),
             lambda: tastes.join(content_moments(tastes, vectors), "profile"),
         )
 
@@ -734,13 +742,17 @@ def build_retrieval(
         buyers = count_buyers(history, catalog).checkpoint()
         return rate_popularity(buyers), best_sellers(lines, buyers, settings).checkpoint()
 
-    similarity, vectors, (popularity, lists) = run_concurrently(
+    def by_content() -> tuple[DataFrame, DataFrame]:
+        vectors = embed_catalog(catalog).checkpoint()
+        return vectors, index_catalog(vectors, settings.list_length)
+
+    similarity, (vectors, index), (popularity, lists) = run_concurrently(
         lines.sparkSession,
         lambda: cosine_similarity(history).checkpoint(),
-        lambda: embed_catalog(catalog).checkpoint(),
+        by_content,
         by_popularity,
     )
-    return Retrieval(history, similarity, vectors, popularity, lists, homes)
+    return Retrieval(history, similarity, vectors, index, popularity, lists, homes)
 
 
 def route_persons(
@@ -785,6 +797,7 @@ def retrieve(persons: DataFrame, retrieval: Retrieval, settings: Settings) -> Ca
         settings.list_length,
         [settings.blend_weight],
         settings.exact_search,
+        retrieval.content_index,
     )
     stage1_rank = (F.col("rank") - 1).alias("stage1_rank")
     personal = members.join(best, "profile").select(

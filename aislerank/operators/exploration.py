@@ -272,16 +272,21 @@ def feature_describe(
     )
 
 
-def _standardised_vectors(frame: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
-    """A `vector` of the columns that vary, standardised with nulls at 0, and their names."""
+def standardise(frame: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Each of the columns that varies, in deviations from its mean and with nulls at 0."""
     scales = frame.agg(
         *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns]
     ).first()
-    standardised = {
+    return {
         name: F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
         for name, (mean, deviation, varies) in zip(columns, scales)
         if varies
     }
+
+
+def _standardised_vectors(frame: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """A `vector` of the standardised columns that vary, and their names."""
+    standardised = standardise(frame, columns)
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="vector")
     return assembler.transform(frame.withColumns(standardised)).select("vector"), list(standardised)
 

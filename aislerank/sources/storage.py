@@ -165,6 +165,11 @@ class KeyedTable:
             rows = self._rows(state["parts"], buckets).join(keys_of, list(self.keys), "left_semi")
         return self.combine(rows) if len(state["parts"]) > 1 else rows
 
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether a stream's batch with this number is in the table already."""
+        _, state = latest_commit(self.spark, self.location)
+        return state is not None and batch_id <= state["batch_id"]
+
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch, without losing what other writers merge at the same time.
 

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.functions import joins, statistics, vector_search
+from aislerank.functions import block_search, joins, statistics, vector_search
 from aislerank.functions.geography import great_circle_km, region_of
+from aislerank.functions.matrices import from_matrix
 from aislerank.functions.metrics import rank_metrics, score_metrics
 from aislerank.operators import ranking, training
 from aislerank.settings import DEFAULTS
+from aislerank.sources.storage import stage
 from tests.comparison import assert_same_rows
 
 
@@ -175,14 +177,15 @@ def test_score_metrics_with_ties_and_with_one_class(spark):
     )
 
 
-@pytest.mark.parametrize("strategy", ["full scan", "cells", "too many categories"])
+@pytest.mark.parametrize("strategy", ["broadcast", "cells", "a cell per category"])
 def test_top_products_equal_brute_force(spark, monkeypatch, strategy):
-    if strategy != "full scan":
-        monkeypatch.setattr(vector_search, "MAX_FULL_SCAN_PRODUCTS", 0)
+    monkeypatch.setattr(block_search, "PRODUCTS_PER_BLOCK", 32 if strategy == "broadcast" else 4)
+    if strategy != "broadcast":
+        monkeypatch.setattr(vector_search, "MAX_BROADCAST_PRODUCTS", 0)
         monkeypatch.setattr(vector_search, "PRODUCTS_PER_CELL", 16)
-        monkeypatch.setattr(vector_search, "CELLS_PER_BLOCK", 4)
+        monkeypatch.setattr(vector_search, "CELLS_PER_RUN", 4)
         monkeypatch.setattr(vector_search, "ROWS_PER_DENSE_TILE", 10)
-    if strategy == "too many categories":
+    if strategy == "a cell per category":
         monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 300)
 
     # A third of the products are copies of one listing, some have no length, and so has one query.
@@ -215,5 +218,43 @@ def test_top_products_equal_brute_force(spark, monkeypatch, strategy):
             {"query": query, "rank": rank, "product_id": ids[p], "score": float(scores[p])}
             for rank, p in enumerate(best, 1)
         ]
-    found = vector_search.top_products(queries, spark.createDataFrame(products), ["query"], k)
-    assert_same_rows(found, expected)
+    index = stage(vector_search.index_products(spark.createDataFrame(products), k), "index")
+    assert_same_rows(vector_search.top_products(queries, index, ["query"], k), expected)
+
+
+def test_the_share_of_the_catalog_that_is_scored_falls_as_it_grows():
+    rng, k, shares = np.random.default_rng(0), 50, []
+    for n_products in (3_000, 30_000, 300_000):
+        points = np.column_stack([np.ones(n_products), rng.exponential(size=(n_products, 7)) - 1])
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        weights, vectors, kinds = points[:, 0], points[:, 1:], rng.geometric(0.06, n_products)
+        products = {
+            "product_id": np.arange(n_products),
+            "category": kinds.astype(str),
+            "category_weight": weights,
+            "vector": from_matrix(vectors),
+        }
+        tastes = [{str(kind): weight} for kind, weight in zip(kinds[:100], weights)]
+        queries = {
+            "query": np.arange(100),
+            "affinities": pa.array(tastes, pa.map_(pa.string(), pa.float64())),
+            "vector": from_matrix(vectors[:100]),
+            "floor": np.full(100, -np.inf),
+        }
+        dense = np.array(
+            [
+                np.sort(vectors @ vectors[q] + (kinds == kinds[q]) * weights * weights[q])[: -k - 1 : -1]
+                for q in range(100)
+            ]
+        )
+
+        search, found = block_search.BlockSearch(pa.table(products)), []
+        for opening in (1.0, vector_search.APPROXIMATE_OPENING):
+            search.n_scored = 0
+            best = pa.Table.from_batches(search.best(pa.table(queries), ["query"], k, opening))
+            found.append(best["score"].to_numpy().reshape(100, k))
+            shares.append(search.n_scored / 100 / n_products)
+        assert np.allclose(found[0], dense, rtol=0, atol=2e-9)
+        assert (found[1] >= dense[:, -1:] - 1e-9).mean() >= 0.93
+    exact, approximate = np.reshape(shares, (3, 2)).T
+    assert exact[0] > 2 * exact[1] > 4 * exact[2] and approximate[2] < exact[2] / 2
