@@ -4,28 +4,29 @@
    node from then on, however many copies there are.
 2. Nodes that agree in a whole band of registers share a bucket. Within a bucket, the likelihood
    estimate of the similarity links those that could be alike into neighbourhoods.
-3. Within a neighbourhood, full sets are compared. The components of these links are the result.
+3. Within a neighbourhood, full sets are compared, behind an exact filter on their rarest shingles
+   and their sizes. Pages of one template that differ too much are so told apart at a linear cost.
 
 Neither step lists the pairs in a group. Each emits a spanning forest, which has fewer edges than
 the group has members and connects exactly what all of its links would.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislerank.functions.hashing import scramble
+from aislerank.llm.components import connected_components
 from aislerank.llm.salting import join_summary, summarise_groups
-from aislerank.llm.words import Words, text_slices
-from aislerank.sources.storage import new_run_directory
+from aislerank.llm.shingles import shingle_sets
+from aislerank.llm.similarity_join import link_sets, sign_sets
+from aislerank.llm.words import text_slices
 
-SHINGLE_WORDS = 5
 # A pair with a similarity of 0.75 shares none of these bands with a chance of 2 in 100,000, and one
 # with 0.8 with a chance of 1 in 10 million.
 N_BANDS, REGISTERS_PER_BAND = 40, 5
@@ -35,45 +36,12 @@ BASE, RATE, MAX_REGISTER = 1.001, 20.0, 2**16 - 1
 # Pairs are verified unless their estimate is this many standard errors below the threshold.
 SAFETY_MARGIN = 5.0
 
-# A block holds about this many shingles or registers, and a task never more than two blocks.
-BLOCK_WEIGHT = 1_000_000
-MEMBER_WEIGHT = 1_000
-MAX_BROADCAST_CANDIDATES = 2_000_000
+# Estimates are made within buckets of up to this many nodes. A larger one goes to the exact step.
+MAX_ESTIMATED_BUCKET = 1_000
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-# Given a tile's rows, makes a test of one member against an array of others.
-LinkTest = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
-
-
-# Shingles and registers
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, which makes related numbers look independent."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes, with A to Z in lower case.
-
-    A text of fewer than five words has them all as its one shingle, and one without has none.
-    """
-    words = Words.split(pc.ascii_lower(texts))
-    hashes, lengths = words.vocabulary_hashes()[words.codes], np.diff(words.offsets)
-    words_left = np.repeat(words.offsets[1:], lengths) - np.arange(len(hashes))
-    padded, shingles = np.pad(hashes, (0, SHINGLE_WORDS)), np.zeros_like(hashes)
-    for ahead in range(SHINGLE_WORDS):
-        following = padded[ahead : ahead + len(hashes)] * (words_left > ahead)
-        shingles = shingles * GOLDEN_RATIO + following
-
-    sets = []
-    for start, length in zip(words.offsets.tolist(), lengths.tolist()):
-        own = np.sort(shingles[start : start + max(length - SHINGLE_WORDS + 1, min(length, 1))])
-        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-    return sets
+# Registers
 
 
 def set_sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -89,7 +57,7 @@ def set_sketches(sets: list[np.ndarray]) -> np.ndarray:
     n_sent = 0
     while len(seeds):
         steps = np.arange(n_sent + 1, 2 * n_sent + 2, dtype=np.uint64)
-        draws = _mix(seeds + steps[:, None] * GOLDEN_RATIO)
+        draws = scramble(seeds, steps[:, None])
         gaps = -np.log(((draws >> 24) + 0.5) / 2**40) / (RATE * N_REGISTERS)
         points = levels + gaps.cumsum(axis=0)
         registers = ((draws & 2**24 - 1) * N_REGISTERS >> 24).astype(np.intp)
@@ -138,233 +106,91 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     ).select("doc_id", "text_hash", "sketch.*")
 
 
-# Links within groups
+# The search
+
 
+def _cluster_bucket(bucket: pa.Table, percent: int) -> pa.Table:
+    """Edges from each `node` to the smallest `root` it reaches by pairs that could be alike.
 
-def _could_be_alike(percent: int) -> LinkTest:
-    """Passes the pairs whose sizes allow the similarity and whose sketches don't rule it out."""
+    Those are the pairs whose sizes allow the similarity and whose sketches don't rule it out. A
+    node is tested only against those not reached yet, so near copies take about one test each.
+    """
     similarity = percent / 100
     least = similarity - SAFETY_MARGIN * math.sqrt(similarity * (1 - similarity) / N_REGISTERS)
+    bucket = bucket.sort_by("node")
+    nodes, sizes = bucket["node"].to_numpy(), bucket["size"].to_numpy()
+    sketches = np.frombuffer(b"".join(bucket["registers"].to_numpy()), "<u2")
+    sketches = sketches.reshape(len(bucket), N_REGISTERS)
 
-    def prepare(tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        sizes = tile["n_shingles"].to_numpy()
-        sketches = np.frombuffer(b"".join(tile["registers"].to_numpy()), "<u2")
-        sketches = sketches.reshape(len(tile), N_REGISTERS)
-
-        def passes(one: int, others: np.ndarray) -> np.ndarray:
-            size, their = sizes[one], sizes[others]
-            estimates = estimate_similarity(sketches[one], size, sketches[others], their)
-            fit = 100 * np.minimum(size, their) >= percent * np.maximum(size, their)
-            return fit & (estimates >= least - 1e-9)
-
-        return passes
-
-    return prepare
-
-
-def _are_alike(percent: int) -> LinkTest:
-    """Passes the pairs whose full sets have the similarity."""
-
-    def prepare(tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        sizes = tile["n_shingles"].to_numpy()
-        shingles = pa.array(np.frombuffer(b"".join(tile["shingles"].to_numpy()), "<u8"))
-        encoded = shingles.dictionary_encode()
-        sets = np.split(encoded.indices.to_numpy(), np.cumsum(sizes)[:-1])
-
-        def passes(one: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(encoded.dictionary), bool)
-            is_own[sets[one]] = True
-            common = np.array([np.count_nonzero(is_own.take(sets[other])) for other in others])
-            return 100 * common >= percent * (sizes[one] + sizes[others] - common)
-
-        return passes
-
-    return prepare
-
-
-def _cluster_tile(tile: pa.Table, test: LinkTest) -> pa.Table:
-    """Give each node the smallest node that it reaches within the tile as its `root`.
-
-    A breadth-first search tests a node only against those not reached yet, so a tile of near
-    copies takes about one test per member.
-    """
-    tile = tile.sort_by("node")
-    nodes, passes = tile["node"].to_numpy(), test(tile)
     roots, unreached = nodes.copy(), np.arange(len(nodes))
     while len(unreached) > 1:
         queue, unreached = [unreached[0]], unreached[1:]
         while queue and len(unreached):
-            member = queue.pop()
-            linked = passes(member, unreached)
-            roots[unreached[linked]] = roots[member]
+            size, their = sizes[one := queue.pop()], sizes[unreached]
+            estimates = estimate_similarity(sketches[one], size, sketches[unreached], their)
+            fit = 100 * np.minimum(size, their) >= percent * np.maximum(size, their)
+            linked = fit & (estimates >= least - 1e-9)
+            roots[unreached[linked]] = roots[one]
             queue.extend(unreached[linked][::-1])
             unreached = unreached[~linked]
-    return tile.select(["group", "node"]).append_column("root", pa.array(roots))
-
-
-def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
-    """Edges (`node`, `root`) that connect whatever the passing pairs within any group connect.
+    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    A group is cut into blocks of bounded weight, and most are one block. Every block is clustered
-    together with the group's first node, which joins up a large group of near copies in linear
-    time. The members that this leaves apart are then tested against all blocks, tile by tile, so
-    that no link is lost.
 
-    Args:
-        members: `group`, `node` and `weight`, checkpointed.
-        payloads: `node` and the columns that the test reads.
-    """
-    sizes = summarise_groups(
-        members,
-        ["group"],
-        ["node"],
-        F.min("node").alias("pivot"),
-        F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("n_blocks"),
-    )
-    members = (
-        join_summary(members, sizes, ["group"], ["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
-        .checkpoint()
-    )
-    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    own_blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array("block"))
-    schema = "group long, node long, root long"
-    clustered = (
-        members.join(payloads, "node")
-        .select("group", F.explode(own_blocks).alias("tile"), *payloads.columns)
-        .groupBy("group", "tile")
-        .applyInArrow(lambda tile: _cluster_tile(tile, test), schema)
-        .checkpoint()
-    )
-    edges = clustered.select("node", "root")
-
-    large = members.where(F.col("n_blocks") > 1)
-    if not large.isEmpty():
-        # The pivot is its own root in every block, so it comes back once per block.
-        large = (
-            large.join(clustered.distinct(), ["group", "node"])
-            .withColumn("is_apart", F.col("root") != F.col("pivot"))
-            .checkpoint()
-        )
-        n_strips = F.ceil(F.sum(F.when(F.col("is_apart"), F.col("weight"))) / BLOCK_WEIGHT)
-        strips = summarise_groups(
-            large, ["group"], ["node"], n_strips.cast("int").alias("n_strips")
-        )
-        large = join_summary(large, strips.dropna(), ["group"], ["node"])
-        across = large.where(F.col("is_apart")).select(
-            "group",
-            "node",
-            F.pmod(F.hash("node"), "n_strips").alias("strip"),
-            F.explode(every_block).alias("block"),
-        )
-        every_strip = F.sequence(F.lit(0), F.col("n_strips") - 1)
-        down = large.select("group", "node", F.explode(every_strip).alias("strip"), "block")
-        remaining = (
-            across.union(down)
-            .join(payloads, "node")
-            .groupBy("group", "strip", "block")
-            .applyInArrow(lambda tile: _cluster_tile(tile, test), schema)
-        )
-        edges = edges.union(remaining.select("node", "root"))
-    return edges.where(F.col("node") != F.col("root"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that has an edge, with the smallest node of its component as its `root`.
+def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
+    """Group the nodes by chains of pairs that share a band and could be alike: `node`, `root`.
 
-    Alternates the large-star and small-star steps of Kiveris and others (2014) until the graph is
-    a set of stars. Edges are (`node`, `root`) with the smaller end as the root.
+    Estimates in a crowded bucket could cost the square of its size. All of its nodes are taken as
+    neighbours instead, which loses no link.
     """
-    spark, path = edges.sparkSession, new_run_directory(edges.sparkSession, "components")
-    for step in itertools.count():
-        # A checkpoint would keep the planner's size estimate, which every self-join squares.
-        edges.distinct().write.parquet(f"{path}/{step}")
-        edges = spark.read.schema("node long, root long").parquet(f"{path}/{step}")
-        both_ways = edges.union(edges.select("root", "node"))
-        is_down = F.col("root") < F.col("node")
-        if step % 2 == 0:
-            tangled = (
-                both_ways.groupBy("node")
-                .agg(F.count_if(is_down).alias("n_roots"), F.count("*").alias("degree"))
-                .where((F.col("n_roots") > 0) & (F.col("degree") > 1))
-            )
-            if tangled.isEmpty():
-                return edges.union(edges.select("root", "root").distinct())
-            # Large star: a node's larger neighbours move to the smallest that it knows.
-            least = F.least("node", F.min("root")).alias("least")
-            summary = summarise_groups(both_ways, ["node"], ["root"], least)
-            moved = join_summary(both_ways.where(~is_down), summary, ["node"], ["root"])
-            edges = moved.select(F.col("root").alias("node"), F.col("least").alias("root"))
-        else:
-            # Small star: a node and its smaller neighbours move to the smallest of these.
-            summary = summarise_groups(edges, ["node"], ["root"], F.min("root").alias("least"))
-            end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-            edges = join_summary(edges, summary, ["node"], ["root"]).select(
-                end.alias("node"), F.col("least").alias("root")
-            )
-
-
-# The whole search
-
-
-def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
-    """Group the nodes by chains of pairs that share a band and could be alike: `node`, `root`."""
     width = 2 * REGISTERS_PER_BAND
     band_values = F.substring("registers", F.col("band") * width + 1, F.lit(width))
     bands = nodes.withColumn("band", F.explode(F.lit(list(range(N_BANDS))))).select(
-        F.xxhash64("band", band_values).alias("group"), "node"
+        F.xxhash64("band", band_values).alias("bucket"), "node"
     )
     # Two near copies meet in most bands, and one of the buckets with the same members is enough.
     buckets = (
         summarise_groups(
             bands,
-            ["group"],
+            ["bucket"],
             ["node"],
-            F.count("*").alias("size"),
+            F.count("*").alias("n_members"),
+            F.min("node").alias("root"),
             F.bit_xor(F.xxhash64("node")).alias("members"),
         )
-        .where(F.col("size") > 1)
-        .groupBy("members", "size", "salts")
-        .agg(F.min("group").alias("group"))
-        .select("group", "salts")
+        .where(F.col("n_members") > 1)
+        .groupBy("members", "n_members", "root", "salts")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("members")
     )
-    members = join_summary(bands, buckets, ["group"], ["node"])
-    edges = link_within_groups(
-        members.withColumn("weight", F.lit(MEMBER_WEIGHT)).checkpoint(),
-        nodes.select("node", "n_shingles", "registers"),
-        _could_be_alike(percent),
+    members = join_summary(bands, buckets, ["bucket"], ["node"]).checkpoint()
+    is_crowded = F.col("n_members") > MAX_ESTIMATED_BUCKET
+    estimated = (
+        members.where(~is_crowded)
+        .select("bucket", "node")
+        .join(nodes.select("node", "size", "registers"), "node")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _cluster_bucket(bucket, percent), "node long, root long")
     )
-    return connected_components(edges)
+    crowded = members.where(is_crowded & (F.col("node") != F.col("root"))).select("node", "root")
+    return connected_components(estimated.union(crowded))
 
 
-def _full_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The `shingles` of each candidate node, made anew from the text of its first document."""
-
-    @F.arrow_udf("digest binary, shingles binary")
-    def shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            sets = shingle_sets(texts)
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array([xxhash.xxh3_128_digest(elements) for elements in sets]),
-                    pa.array([elements.astype("<u8").tobytes() for elements in sets]),
-                ],
-                names=["digest", "shingles"],
-            )
-
+def _verify(documents: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """The `root` that links on full sets give each `node` within its neighbourhood, its `scope`."""
+    sources = candidates.select("node", "scope", "source_id", "source_hash")
     if candidates.count() <= MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    # An id may be on several rows, so the digest picks the text and one copy of it stays. Marking
-    # the function keeps the planner from making it a join key, and so running it on all texts.
-    return (
+        sources = F.broadcast(sources)
+    # An id may be on several rows, so the hash picks the text and one copy of it stays.
+    is_source = F.col("doc_id").eqNullSafe(F.col("source_id")) & (
+        F.xxhash64("text") == F.col("source_hash")
+    )
+    texts = (
         documents.select("doc_id", "text")
-        .join(candidates, F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .withColumn("found", shingle.asNondeterministic()("text"))
-        .where(F.col("found.digest") == F.col("digest"))
-        .select("node", "n_shingles", "found.shingles")
+        .join(sources, is_source)
+        .select("node", "scope", "text")
         .dropDuplicates(["node"])
-        .checkpoint()
     )
+    return link_sets(sign_sets(texts, candidates.select("node", "size"), percent), percent)
 
 
 def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -374,7 +200,8 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     its group), `kept` (whether that is its own) and `text_hash`, the `xxhash64` that tells apart
     rows with one id. Other columns are ignored. Texts that are null or have no words are linked
     with nothing. Rows with a repeated or null id are each judged by their own text; a group that
-    has only null ids gets a null `component_id` and is kept.
+    has only null ids gets a null `component_id` and is kept. An empty table gives no rows. A text
+    is held whole by one task, which takes about 30 bytes of memory per byte of it.
     """
     if not 75 <= percent <= 100:
         raise ValueError("the bands are laid out for similarities from 75 to 100 percent")
@@ -386,28 +213,23 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
             ["digest"],
             ["doc_id"],
             F.min("doc_id").alias("first_id"),
-            F.first("n_shingles").alias("n_shingles"),
+            F.min(F.struct("doc_id", "text_hash")).alias("source"),
+            F.first("n_shingles").alias("size"),
             F.first("registers").alias("registers"),
         )
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-
     candidates = (
         _neighbourhoods(nodes, percent)
-        .join(nodes.drop("registers", "salts"), "node")
-        .withColumnRenamed("root", "group")
+        .join(nodes, "node")
+        .select("node", "root", "size", "source.*")
+        .toDF("node", "scope", "size", "source_id", "source_hash")
         .checkpoint()
     )
-    weight = (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
-    links = link_within_groups(
-        candidates.select("group", "node", weight),
-        _full_sets(documents, candidates.drop("group")),
-        _are_alike(percent),
-    )
 
     rooted = (
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(_verify(documents, candidates, percent), "node", "left")
         .select("digest", "salts", "first_id", F.coalesce("root", "node").alias("root"))
         .checkpoint()
     )

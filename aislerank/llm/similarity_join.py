@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.hashing import scramble
 from aislerank.functions.joins import cut_into_tiles, look_up
-from aislerank.llm.near_duplicates import connected_components, shingle_sets
+from aislerank.llm.components import connected_components
 from aislerank.llm.salting import join_summary, summarise_groups
+from aislerank.llm.shingles import shingle_sets
 from aislerank.llm.words import slice_bounds, text_slices
 from aislerank.sources.storage import stage
 
@@ -133,7 +134,8 @@ def sign_sets(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The stored `size`, shared `tokens`, `signatures` and `reaches` of each node that may link.
 
     Args:
-        texts: one `text` per `node`.
+        texts: one `text` per `node`. If they have a `scope`, tokens are counted within it, and
+            nodes of different scopes share none.
         sizes: the stored `size` of each node's set.
     """
     n_tokens = sizes.agg(F.sum("size")).first()[0] or 0
@@ -144,8 +146,11 @@ def sign_sets(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for start, stop in slice_bounds(batch["text"]):
                 sets = shingle_sets(batch["text"][start:stop])
-                tokens = np.concatenate(sets).view(np.int64)
-                nodes = batch["node"][start:stop].to_numpy().repeat(list(map(len, sets)))
+                tokens, lengths = np.concatenate(sets), list(map(len, sets))
+                if "scope" in batch.column_names:
+                    tokens = scramble(tokens, batch["scope"][start:stop].to_numpy().repeat(lengths))
+                tokens = tokens.view(np.int64)
+                nodes = batch["node"][start:stop].to_numpy().repeat(lengths)
                 yield from _deal(tokens, n_buckets, nodes=nodes, tokens=tokens).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:

@@ -3,19 +3,39 @@
 import numpy as np
 import pytest
 
-from aislerank.llm import near_duplicates
-from tests.llm.corpus import all_pairs_groups, awkward_rows, documents
+from aislerank.llm import near_duplicates, similarity_join
+from tests.llm.corpus import all_pairs_groups, awkward_rows, documents, prose
 
 
-@pytest.mark.parametrize("block_weight", [1_000_000, 40_000], ids=["whole", "in tiles"])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_weight):
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", block_weight)
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", block_weight - 40_000)
+@pytest.mark.parametrize("crowded", [False, True], ids=["production", "small buckets and blocks"])
+def test_groups_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(near_duplicates, "MAX_ESTIMATED_BUCKET", 5)
+        monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", 0)
+        monkeypatch.setattr(similarity_join, "BLOCK_WEIGHT", 20_000)
     rows = awkward_rows()
-    found = near_duplicates.find_near_duplicates(documents(spark, rows, ("digest", "node", "kept")))
-    assert sorted([row[:4] for row in found.collect()], key=str) == sorted(
-        all_pairs_groups(rows, 75), key=str
-    )
+    table = documents(spark, rows, ("digest", "node", "kept", "scope"))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = near_duplicates.near_duplicate_groups(spark, str(tmp_path)).collect()
+    assert sorted([row[:4] for row in found], key=str) == sorted(all_pairs_groups(rows, 75), key=str)
+
+
+def test_pages_of_one_template_are_told_apart_at_a_linear_cost(spark, monkeypatch):
+    n_placed, link_tiles = [], similarity_join._link_tiles
+
+    def count_and_link(placed, signed, percent):
+        n_placed.append(placed.count())
+        return link_tiles(placed, signed, percent)
+
+    monkeypatch.setattr(similarity_join, "_link_tiles", count_and_link)
+    monkeypatch.setattr(similarity_join, "BLOCK_WEIGHT", 50_000)
+    monkeypatch.setattr(near_duplicates, "MAX_ESTIMATED_BUCKET", 100)
+    # Any two of these have a similarity of 0.70, but for one true near copy.
+    rows = [(n, f"{prose(0, 144)} page{n} {prose(1 + n, 29)}") for n in range(1_500)]
+    rows.append((9_000, f"{rows[7][1]} more"))
+    found = near_duplicates.find_near_duplicates(documents(spark, rows)).collect()
+    assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(9_000, 7)]
+    assert len(rows) <= sum(n_placed) < 1.1 * len(rows)
 
 
 def test_no_documents_give_no_rows(spark):
