@@ -17,9 +17,8 @@ from aislerank.llm.words import WORD, Words, slice_bounds, text_slices
 # Fingerprints
 
 SHINGLE_WORDS = 5
-# All shingles are kept by default, since a short text has too few to sample. A smaller fraction
-# shrinks the sketches in proportion, and suits collections of long texts.
-KEPT_FRACTION = 1.0
+# A sketch then takes two bytes per word. A shared run of 20 words shows in it 99 times in 100.
+KEPT_FRACTION = 1 / 4
 
 
 def fingerprint(text: Column, fraction: float = KEPT_FRACTION) -> Column:
@@ -51,7 +50,10 @@ def fingerprint(text: Column, fraction: float = KEPT_FRACTION) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, fraction: float = KEPT_FRACTION) -> DataFrame:
-    """Add the `fingerprint` of each row's own text. Equal texts get equal ones."""
+    """Add or replace the `fingerprint` of each row's own whole text; no rows give none.
+
+    Equal texts get equal ones, whatever their ids.
+    """
     return documents.withColumn("fingerprint", fingerprint(F.col("text"), fraction))
 
 
@@ -64,8 +66,9 @@ def fingerprint_as_text(sketch: Column) -> Column:
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has too, from their fingerprints.
 
-    It is exact if all shingles were kept. A text that kept no shingle is contained in an equal text
-    and in no other.
+    It is unbiased, and its error depends on the first text alone: about the square root of
+    share * (1 - share) / n for n kept hashes. A text that kept no shingle is contained in an equal
+    text and in no other.
     """
     n_shared = F.size(F.array_intersect(part["hashes"], whole["hashes"]))
     is_equal = (part["digest"] == whole["digest"]).cast("double")
@@ -178,8 +181,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     `removed_spans`, in code points of the original text with the end excluded, and
     `n_removed_words`.
 
-    Null and short texts stay as they are, and a whole copy ends up empty. Rows with the same id
-    don't cut each other, and a row without an id is compared with nothing but itself.
+    Words end at ASCII white space, so a text in a script without it counts as a few long words.
+    Null texts and those of under 30 words stay as they are, and a whole copy of any other ends up
+    empty. Rows with the same id don't cut each other, and a row without an id is compared with
+    nothing but itself. An empty table gives no rows. A text is held whole by one task, which takes
+    about 30 bytes of memory per byte of it.
     """
 
     @F.arrow_udf("array<long>")

@@ -1,12 +1,14 @@
 """Fingerprints by their set laws, and passage removal on planted passages."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aislerank.llm import overlap
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, prose, shingles, words_of
 
 
 def test_a_paragraph_is_found_in_its_book(spark):
@@ -30,18 +32,19 @@ def test_a_paragraph_is_found_in_its_book(spark):
         assert found == pytest.approx(wanted, rel=0.25 * (wanted < 1))
 
 
-def test_short_texts_are_found_in_edits_that_keep_half_of_them(spark):
-    pairs = []
-    for n_words in range(10, 50):
-        text, n_kept = prose(n_words, n_words), n_words // 2
-        edit = " ".join([*text.split()[:n_kept], "instead", prose(100 + n_words, n_kept)])
-        pairs.append((text, edit, (n_kept - 4) / (n_words - 4)))
+def test_estimates_follow_the_true_containment_in_a_far_longer_text(spark):
+    book = prose(1, 20_000)
+    words, in_book, pairs = book.split(), shingles(book), []
+    for n in range(60):
+        part = " ".join([*words[300 * n :][: 20 + 6 * n], prose(100 + n, 380 - 6 * n)])
+        pairs.append((part, book, len(shingles(part) & in_book) / len(shingles(part))))
     frame = spark.createDataFrame(pairs, "part string, whole string, wanted double")
-    share = overlap.containment(
-        overlap.fingerprint(F.col("part")), overlap.fingerprint(F.col("whole"))
-    )
-    for wanted, found in frame.select("wanted", share).collect():
-        assert found == pytest.approx(wanted)
+    part, whole = overlap.fingerprint(F.col("part")), overlap.fingerprint(F.col("whole"))
+    found = frame.select("wanted", overlap.containment(part, whole), F.size(part["hashes"]))
+    wanted, estimates, n_kept = np.array(found.collect()).T
+    errors = (estimates - wanted) / np.sqrt(wanted * (1 - wanted) / n_kept)
+    assert n_kept.mean() == pytest.approx(396 / 4, rel=0.05)
+    assert abs(errors.mean()) < 0.35 and 0.5 < errors.std() < 1.2 and abs(errors).max() < 3.5
 
 
 def test_a_sketch_is_the_low_part_of_all_shingle_hashes(spark):
@@ -122,9 +125,38 @@ def test_a_passage_repeated_within_a_text_stays_only_where_it_first_occurs(spark
         assert len(words_of(row.text)) == len(words_of(row.original)) - row.n_removed_words
 
 
+def test_removed_words_lie_between_the_bounds_of_a_plain_search(spark, tmp_path):
+    rng, passages = random.Random(0), [prose(n, 150).split() for n in range(12)]
+    texts = []
+    for n in range(80):
+        parts = [rng.choice(passages)[rng.randrange(60) :][: rng.randrange(150)] for _ in range(3)]
+        texts.append(" ".join(f"own{n}x{i} {' '.join(part)}" for i, part in enumerate(parts)))
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = sorted(overlap.deduplicated_texts(spark, str(tmp_path)).collect())
+
+    def repeats(length: int) -> list[list[int]]:
+        """For each text, the starts of its runs of words that have occurred whole before."""
+        seen, found = set(), []
+        for words in map(words_of, texts):
+            runs = [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+            own = {run: i for i, run in reversed(list(enumerate(runs)))}
+            found.append([i for i, run in enumerate(runs) if run in seen or own[run] + length <= i])
+            seen.update(runs)
+        return found
+
+    for row, text, may_go, must_shrink in zip(result, texts, repeats(30), repeats(51), strict=True):
+        spans = [(len(words_of(text[:a])), len(words_of(text[:b]))) for a, b in row.removed_spans]
+        removed = {place for span in spans for place in range(*span)}
+        assert removed <= {start + k for start in may_go for k in range(30)}
+        assert all(len(removed & {*range(start, start + 51)}) >= 30 for start in must_shrink)
+        assert words_of(row.text) == [w for i, w in enumerate(words_of(text)) if i not in removed]
+    assert sum(map(bool, repeats(51))) > 40
+
+
 def test_copies_and_odd_rows(spark):
     text, long_text = prose(1, 83), prose(2, 300_000)
     rows = [(5, text), (5, text), (None, text), (9, text), (9, prose(3, 60)), (1, None), (2, "")]
+    rows += [(10, "字" * 20_000), (11, "字" * 20_000)]
     rows += [(3, "again " * 500), (6, long_text), (7, f"{long_text}\n")]
     result = overlap.remove_repeated_passages(documents(spark, rows, ("removed_spans",))).collect()
     rows[3], rows[-3], rows[-1] = (9, ""), (3, "again " * 30), (7, "")
