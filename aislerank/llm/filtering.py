@@ -34,6 +34,8 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+# A host with more links than this has them stored in several pieces.
+LINKS_PER_PIECE = 10_000
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The host of an anchor that names one. Relative links stay on their host and say nothing.
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -76,6 +78,54 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def _link_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `kind` and `host` with its `targets` and `degree`, and `n_pieces` for those with several.
+
+    The lists are cached in the partitions and order that a join on their key wants. A lost
+    executor's part is made again from a checkpoint.
+    """
+    flows = (
+        links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target")
+        .union(links.select(F.lit("distrust"), "target", "source"))
+        .checkpoint()
+    )
+    keys = ["kind", "host"]
+    hubs = (
+        summarise_groups(flows, keys, ["target"], F.count("*").alias("degree"))
+        .where(F.col("degree") > LINKS_PER_PIECE)
+        .withColumn("n_pieces", F.ceil(F.col("degree") / LINKS_PER_PIECE))
+        .checkpoint()
+    )
+    of_hubs = join_summary(flows, hubs, keys, ["target"])
+    others = join_summary(flows, hubs, keys, ["target"], "left_anti")
+    lists = (
+        of_hubs.unionByName(others, allowMissingColumns=True)
+        .withColumn("piece", F.pmod(F.xxhash64("target"), F.coalesce("n_pieces", F.lit(1))))
+        .groupBy(*keys, "piece")
+        .agg(
+            F.collect_list("target").alias("targets"),
+            F.coalesce(F.max("degree"), F.count("*")).alias("degree"),
+        )
+        .checkpoint()
+        .repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "piece")
+        .sortWithinPartitions(*keys, "piece")
+    )
+    return lists.cache(), hubs.select(*keys, "n_pieces")
+
+
+def _pass_on(wave: DataFrame, lists: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """The next wave. Only the scores are shuffled: to the link lists, and then to their targets."""
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1))
+    return (
+        wave.join(hubs, ["kind", "host"], "left")
+        .withColumn("piece", every_piece)
+        .join(lists.hint("merge"), ["kind", "host", "piece"])
+        .select("kind", F.explode("targets").alias("host"), "score", "degree")
+        .groupBy("kind", "host")
+        .agg(F.sum(damping * F.col("score") / F.col("degree")).alias("score"))
+    )
+
+
 def propagate_reputation(
     links: DataFrame,
     seeds: DataFrame,
@@ -90,37 +140,29 @@ def propagate_reputation(
     and passes `damping` of that on in equal parts. Scores are not scaled to sum to 1, so a seed
     has at least its own weight however large the graph is.
 
-    Rounds go on until all hosts together are owed at most `tolerance`. A caller who wants scores to
+    Rounds go on until all hosts together are owed at most `tolerance` per unit of seed weight. By
+    default that takes at most 96 of them, on a graph of any size. A caller who wants scores to
     travel no more than a certain number of links can give that as `n_rounds`.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must be from 0 to below 1, and the tolerance positive")
-    flows = (
-        links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target")
-        .union(links.select(F.lit("distrust"), "target", "source"))
-        .checkpoint()
-    )
-    keys = ["kind", "host"]
-    senders = summarise_groups(flows, keys, ["target"], F.count("*").alias("degree")).checkpoint()
     spark, path = links.sparkSession, new_run_directory(links.sparkSession, "reputation")
     arrived = seeds.unpivot("host", ["trust", "distrust"], "kind", "score")
-    arrived = arrived.where(F.col("score") > 0)
-    for number in count():
-        arrived.write.parquet(f"{path}/round={number}")
-        wave = spark.read.schema(arrived.schema).parquet(f"{path}/round={number}")
-        # Each wave is at most `damping` of the one before, which bounds the sum of all later ones.
-        in_flight = wave.agg(F.sum("score")).first()[0] or 0.0
-        if not np.isfinite(in_flight):
-            raise ValueError("the seeds' weights must be finite")
-        if in_flight * damping / (1 - damping) <= tolerance or number == n_rounds:
-            break
-        share = (damping * F.col("score") / F.col("degree")).alias("share")
-        shares = senders.join(wave, keys).select(*keys, "salts", share)
-        arrived = (
-            join_summary(flows, shares, keys, ["target"])
-            .groupBy("kind", F.col("target").alias("host"))
-            .agg(F.sum("share").alias("score"))
-        )
+    arrived, weights = arrived.where(F.col("score") > 0), []
+    lists, hubs = _link_lists(links)
+    try:
+        for number in count():
+            arrived.write.parquet(f"{path}/round={number}")
+            wave = spark.read.schema(arrived.schema).parquet(f"{path}/round={number}")
+            weights.append(wave.agg(F.sum("score")).first()[0] or 0.0)
+            if not np.isfinite(weights[0]):
+                raise ValueError("the seeds' weights must be finite")
+            # Each wave is at most `damping` of the one before, which bounds all later ones together.
+            if weights[-1] * damping / (1 - damping) <= tolerance * weights[0] or number == n_rounds:
+                break
+            arrived = _pass_on(wave, lists, hubs, damping)
+    finally:
+        lists.unpersist()
     return (
         spark.read.schema(arrived.schema)
         .parquet(path)
@@ -142,7 +184,8 @@ def judge_pages(
     The rules make the seeds: a host starts with the share of its pages that they allow as trust,
     and the share that they block as distrust. A page that no rule fits is blocked if its host ends
     with at least `min_distrust`, and more of that than of trust. Pages without a host are allowed,
-    null html has no links, and repeated rows are kept and count towards their host's shares.
+    null html has no links, and repeated rows are kept and count towards their host's shares. Urls
+    and pages are read whole at any length, and an empty table gives no rows.
     """
     ruled = apply_url_rules(pages, rules)
     spread_by = ["page_id", "url"]
@@ -320,7 +363,8 @@ def judge_quality(
     The last chunk is aligned to the end of the text, and a text shorter than a chunk has none.
 
     Null texts count as empty: all counts are 0, the ratio is null and the base rules fail. Each row
-    is judged by its own text alone.
+    is judged by its own text alone, and an empty table gives no rows. A text is held whole by one
+    task, which takes about 40 bytes of memory per byte of it.
     """
     lengths, lowest, highest = np.array(bands).T
 

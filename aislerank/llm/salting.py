@@ -25,11 +25,12 @@ def summarise_groups(
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: list[str]
+    rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
     """The rows of the groups that are in the summary, with its columns added or replaced.
 
     The summary may have been filtered or given more columns since `summarise_groups` made it.
+    With `how="left_anti"`, the result is the rows of all other groups instead.
     """
     added = [name for name in summary.columns if name not in [*keys, "salts"]]
     in_use = F.filter(F.lit(list(range(N_SALTS))), lambda salt: F.bit_get("salts", salt) == 1)
@@ -39,6 +40,6 @@ def join_summary(
     return (
         rows.drop(*added)
         .alias("rows")
-        .join(copies.alias("summary"), [*same_group, own_salt == F.col("summary.salt")])
-        .select("rows.*", *[f"summary.{name}" for name in added])
+        .join(copies.alias("summary"), [*same_group, own_salt == F.col("summary.salt")], how)
+        .select("rows.*", *[f"summary.{name}" for name in added if how != "left_anti"])
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from aislerank.llm import filtering
 from aislerank.llm.filtering import UrlRule
@@ -40,7 +41,9 @@ def test_the_longest_rule_wins_and_odd_urls_are_defined(spark):
     assert filtering.judge_pages(pages(spark, [])).isEmpty()
 
 
-def test_reputation_is_personalised_pagerank_both_ways(spark):
+@pytest.mark.parametrize("links_per_piece", [10_000, 4], ids=["whole lists", "hubs in pieces"])
+def test_reputation_is_personalised_pagerank_both_ways(spark, monkeypatch, links_per_piece):
+    monkeypatch.setattr(filtering, "LINKS_PER_PIECE", links_per_piece)
     rng, n, n_rounds = np.random.default_rng(0), 30, 4
     linked = (rng.random((n, n)) < 0.1) & ~np.eye(n, dtype=bool)
     linked[1:, 0] = True
@@ -70,6 +73,28 @@ def test_reputation_converges_on_a_cycle_and_reaches_far_hosts(spark):
     assert scores == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_round_leaves_the_links_where_they_are(spark):
+    links = spark.range(20_000).selectExpr("string(id % 5000) source", "string(id) target")
+    wave = spark.createDataFrame([("trust", "1", 1.0)], "kind string, host string, score double")
+    lists, hubs = filtering._link_lists(links)
+    arrived = filtering._pass_on(wave, lists, hubs, 0.8)
+    assert [row.score for row in arrived.collect()] == [0.2] * 4
+    plan = arrived._jdf.queryExecution().executedPlan().toString()
+    join = next(part for part in plan.split("SortMergeJoin")[1:] if "TableCacheQueryStage" in part)
+    way_to_links = join[: join.index("TableCacheQueryStage")].splitlines()[-4:]
+    assert not any("Exchange" in line and ":" not in line[:30] for line in way_to_links)
+    lists.unpersist()
+
+
+def test_the_job_reads_very_long_urls_and_pages(spark, tmp_path):
+    html = "<p>filler</p>" * 200_000 + '<a href="//spam.net/">'
+    rows = [(1, "http://spam.net/" + "x" * 10**6, None), (2, "http://farm.test/", html)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    first, second = sorted(filtering.url_verdicts(spark, str(tmp_path)).collect())
+    assert (len(first.path), first.rule, first.verdict) == (10**6 + 1, "net/", "block")
+    assert (second.rule, second.verdict, second.distrust) == (None, "block", 0.85)
+
+
 def test_linking_to_blocked_hosts_is_suspect_unless_trusted_hosts_vouch(spark):
     rows = [
         (1, "http://spam.test/", None),
@@ -174,3 +199,34 @@ def test_junk_counts_the_same_at_either_end_of_a_text(spark):
     judged = filtering.judge_quality(documents(spark, list(enumerate(texts)))).collect()
     assert [row.reason for row in judged[:2]] == ["patchy", "patchy"]
     assert [row.odd_chunk_share for row in judged] == [1_024 / 2_040, 1_024 / 2_040, 1, 0, 0]
+
+
+def test_the_job_gives_the_verdicts_of_a_plain_loop(spark, tmp_path):
+    rng = random.Random(5)
+    noise = [" ".join(base64.b85encode(rng.randbytes(12)).decode() for _ in range(n)) for n in (400, 150)]
+    texts = [prose(n, 60 + 9 * n) for n in range(120)] + [None, "short", noise[0]]
+    texts += [f"{prose(200, 700)} {noise[1]}", " ".join(f"{'-' * 30}{n}" for n in range(300))]
+    table = documents(spark, list(enumerate(texts)))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    lengths, *limits = np.array(filtering.fit_compression_bands(table)).T
+
+    def ratio(data: bytes) -> float:
+        return len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / len(data)
+
+    def fault(data: bytes) -> str | None:
+        low, high = (np.interp(np.log(len(data)), np.log(lengths), ends) for ends in limits)
+        return "repetitive" if ratio(data) < low else "incompressible" if ratio(data) > high else None
+
+    def reason(text: str | None) -> str | None:
+        n_words, *_, n_repeated = base_counts(text)
+        if n_words < 50 or 2 * n_repeated > n_words:
+            return "base"
+        data = text.encode()
+        starts = {min(at, len(data) - 1024) for at in range(0, len(data), 1024) if len(data) >= 1024}
+        odd = {at + k for at in starts if fault(data[at : at + 1024]) for k in range(1024)}
+        return fault(data) or ("patchy" if len(odd) > 0.3 * len(data) else None)
+
+    judged = sorted(filtering.quality_verdicts(spark, str(tmp_path)).collect())
+    assert [(row.reason, row.kept) for row in judged] == [(reason(t), not reason(t)) for t in texts]
+    assert {row.reason for row in judged} >= {None, "base", "repetitive", "incompressible"}
+    assert [row.compression_ratio for row in judged] == [t and ratio(t.encode()) for t in texts]
