@@ -1,7 +1,9 @@
 """From documents to training sequences: how many tokens there are, and how to pack them."""
 
+import json
 import math
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -23,20 +25,56 @@ DOCUMENTS_PER_SHARD = 8_000
 # A large corpus has millions of shards, which would be too many partitions for one shuffle.
 MAX_PACKING_TASKS = 50_000
 
-# A text that tells whether a tokenizer minds white space, case, or punctuation after a word.
-PROBE = " It's  a\tProbe,\n\nof 42 WORDS!! \r\nÉté. ."
+# Steps of a `tokenizers` definition that are known never to look across white space.
+LOCAL_NORMALISERS = [
+    *({"type": name} for name in ["NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"]),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+WHITE_SPACE_SPLITS = [{"type": name} for name in ["Whitespace", "WhitespaceSplit", "BertPreTokenizer"]]
+WORD_AND_PUNCTUATION_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+LOCAL_PRE_TOKENIZERS = {"ByteLevel", "Digits", "Punctuation"}
 LATIN_WORD_AND_PUNCTUATION = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]*)$"
 
 
 # Tokenizing
 
 
+def unit_of_encoding(definition: dict) -> str:
+    """What a tokenizer's steps allow to be encoded by itself: the `text`, a `word` or its `form`.
+
+    Words are independent if white space is dropped before anything else looks at it. Their forms
+    are if case is folded too, and punctuation parted from letters. Any unknown step means texts.
+    """
+
+    def steps(part: str, parts: str) -> list[dict]:
+        return definition[part].get(parts, [definition[part]]) if definition.get(part) else []
+
+    normalisers, splits = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    added = [token["content"] for token in definition.get("added_tokens", [])]
+    if (
+        any(step not in LOCAL_NORMALISERS for step in normalisers)
+        or next(iter(splits), None) not in [*WHITE_SPACE_SPLITS, WORD_AND_PUNCTUATION_SPLIT]
+        or any(step["type"] not in LOCAL_PRE_TOKENIZERS for step in splits[1:])
+        or any(re.search(r"\s", token) for token in added)
+        or definition["model"].get("dropout")
+    ):
+        return "text"
+    # An added token that could be part of a word and its punctuation would be folded or parted.
+    may_be_folded = any(re.fullmatch(r"\w*[\W_]*", token) for token in added)
+    parts_forms = splits[0] == WORD_AND_PUNCTUATION_SPLIT and {"type": "Lowercase"} in normalisers
+    return "form" if parts_forms and not may_be_folded else "word"
+
+
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids, without added special tokens.
 
-    If the tokenizer drops white space, each distinct word is encoded once, which is many times
-    faster. If it also folds case and parts words from punctuation, the forms of a word share one
-    encoding. Other tokenizers get whole texts.
+    Where `unit_of_encoding` allows, each distinct word or form is encoded once, which is many times
+    faster than encoding whole texts.
     """
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,17 +90,17 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
             parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return pa.concat_arrays(parts)
 
-    by_words, probe = WordEncoder(encode), pa.array([PROBE])
+    unit, by_words = unit_of_encoding(json.loads(definition)), WordEncoder(encode)
+    if unit == "text":
+        return encode
 
     def encode_forms(words: pa.Array) -> pa.ListArray:
         parted = pc.replace_substring_regex(words, LATIN_WORD_AND_PUNCTUATION, r"\1 \2")
         plain = pc.if_else(pc.not_equal(parted, words), pc.utf8_lower(parted), words)
         return by_words(Words.split(plain))
 
-    for shortcut in (WordEncoder(encode_forms, max_words=400_000), by_words):
-        if shortcut(Words.split(probe)).equals(encode(probe)):
-            return lambda texts: shortcut(Words.split(texts))
-    return encode
+    shortcut = WordEncoder(encode_forms, max_words=400_000) if unit == "form" else by_words
+    return lambda texts: shortcut(Words.split(texts))
 
 
 def _share_tokenizer(spark: SparkSession, path: str | None) -> Callable[[], Callable]:
@@ -89,9 +127,10 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
     """Count the documents of each encoded `length`, with sums over the longer ones.
 
     Returns `length`, `n_documents`, `documents_from` and `tokens_from` (over this length and all
-    greater ones), `total_documents`, `total_tokens`, and `truncated_tokens`, which is what a
-    context limit of this length would keep. Null texts have length 0, repeated rows count each
-    time, other columns are ignored, and no documents give no rows.
+    greater ones), `total_documents`, `total_tokens`, `truncated_tokens`, which is what a context
+    limit of this length would keep, and `quantile`, the share of the documents that fit in it.
+    Null texts have length 0, repeated rows count each time, other columns are ignored, and no
+    documents give no rows. A text and its ids are held whole by one task.
 
     A corpus of T tokens has fewer than the square root of 2T distinct lengths. Even so the suffix
     sums run in blocks, and only one subtotal per block meets in a single window.
@@ -127,6 +166,7 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
     )
     from_here = Window.partitionBy("block").orderBy(F.desc("length"))
     of_shorter = F.col("total_tokens") - F.col("tokens_from")
+    n_fitting = F.col("total_documents") - F.col("documents_from") + F.col("n_documents")
     return (
         counts.join(blocks, "block")
         .select(
@@ -137,22 +177,28 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
             "total_tokens",
         )
         .withColumn("truncated_tokens", of_shorter + F.col("length") * F.col("documents_from"))
+        .withColumn("quantile", n_fitting / F.col("total_documents"))
     )
 
 
 def length_quantiles(histogram: DataFrame, shares: list[float]) -> DataFrame:
-    """For each `share`, the least `length` that at least that share of the documents fits in."""
-    n_fitting = F.col("total_documents") - F.col("documents_from") + F.col("n_documents")
+    """For each `share`, the least `length` that at least that share of the documents fits in.
+
+    An empty histogram gives no rows.
+    """
     return (
         histogram.withColumn("share", F.explode(F.lit([float(share) for share in shares])))
-        .where(n_fitting / F.col("total_documents") >= F.col("share"))
+        .where(F.col("quantile") >= F.col("share"))
         .groupBy("share")
         .agg(F.min("length").alias("length"))
     )
 
 
 def truncated_totals(histogram: DataFrame, limits: list[int]) -> DataFrame:
-    """For each context `limit`, the `kept_tokens` after truncation and the `n_cut` documents."""
+    """For each context `limit`, the `kept_tokens` after truncation and the `n_cut` documents.
+
+    An empty histogram gives no rows.
+    """
     is_cut = F.col("length") > F.col("limit")
     n_cut = F.max(F.when(is_cut, F.col("documents_from")).otherwise(0))
     tokens_of_cut = F.max(F.when(is_cut, F.col("tokens_from")).otherwise(0))
@@ -184,7 +230,8 @@ def cut_into_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned
     32-bit integers. A null or empty text is one piece with just the end id. Every row gets its own
-    pieces, also with a null or repeated id, and other columns are ignored.
+    pieces, also with a null or repeated id. Other columns are ignored, and an empty table gives no
+    rows. A text and its ids are held whole by one task.
     """
     encoder = _share_tokenizer(documents.sparkSession, tokenizer_path)
 

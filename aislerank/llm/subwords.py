@@ -297,7 +297,8 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids`, the same as SentencePiece gives, and `round_trips`: if they decode to the text.
 
     Every text does, unless it has SentencePiece's own mark for a space, which comes back as one.
-    Null and empty texts have no ids. Each row is encoded from its own whole text.
+    Null and empty texts have no ids, and an empty table gives no rows. Each row is encoded from its
+    own text, which one task holds whole.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -1,5 +1,6 @@
 """Encoding against the tokenizers' own libraries, and counting and packing against brute force."""
 
+import json
 import os
 import random
 import zlib
@@ -89,6 +90,39 @@ def test_encoding_by_words_changes_no_id(spark):
     assert [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in pieces] == ids_of(texts)
 
 
+@pytest.mark.parametrize(
+    "change, unit",
+    [
+        ({}, "form"),
+        ({"normalizer": None}, "word"),
+        ({"pre_tokenizer": {"type": "WhitespaceSplit"}}, "word"),
+        ({"pre_tokenizer": None}, "text"),
+        ({"normalizer": {"type": "Replace", "pattern": {"String": "ba be"}, "content": "x"}}, "text"),
+    ],
+    ids=["as given", "cased", "split at blanks", "not split", "joins two words"],
+)
+def test_only_known_steps_allow_encoding_by_words(change, unit):
+    definition = json.loads((FOLDER / sequences.DEFAULT_TOKENIZER).read_text("utf-8")) | change
+    texts = ["Ba be ba be, BA!", "It's  so.\n\nÉté", prose(0, 300)]
+    plain = Tokenizer.from_str(json.dumps(definition))
+    assert sequences.unit_of_encoding(definition) == unit
+    assert sequences._text_encoder(json.dumps(definition))(pa.array(texts)).to_pylist() == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts
+    ]
+
+
+@pytest.mark.parametrize("texts", [[], [None, prose(1, 50), prose(1, 50)]], ids=["empty", "some"])
+def test_the_jobs_read_a_folder_of_documents(spark, tmp_path, texts):
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = sorted(subwords.sentencepiece_ids(spark, str(tmp_path)).collect())
+    assert [row.ids for row in encoded] == [LIBRARY.encode(text or "") for text in texts]
+    histogram = sequences.token_length_histogram(spark, str(tmp_path))
+    counts = {row.length: row.n_documents for row in histogram.collect()}
+    assert counts == Counter(map(len, ids_of(texts)))
+    assert sequences.length_quantiles(histogram, [0.5]).count() == bool(texts)
+    assert sequences.truncated_totals(histogram, [10]).count() == bool(texts)
+
+
 def test_a_full_memory_of_words_changes_no_id():
     encode = WordEncoder(
         lambda new: pa.array([list(w.as_py().encode()) for w in new], pa.list_(pa.int32())), 50
@@ -102,7 +136,7 @@ def test_a_full_memory_of_words_changes_no_id():
 
 @pytest.mark.parametrize("name", [sequences.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_suffix_sums_answer_every_limit(spark, name):
-    texts = ODD_TEXTS + [prose(n, n % 37 * 30) for n in range(100)]
+    texts = ODD_TEXTS + [prose(n, n % 37 * 30) for n in range(100)] + [prose(0, 200_000)]
     lengths = np.array([len(ids) for ids in ids_of(texts, name)])
     frame = documents(spark, [(1, text) for text in texts], ("length", "block"))
     histogram = sequences.length_histogram(frame, str(FOLDER / name)).checkpoint()
@@ -114,6 +148,7 @@ def test_suffix_sums_answer_every_limit(spark, name):
         assert (row.documents_from, row.tokens_from) == (len(longer), longer.sum())
         assert (row.total_documents, row.total_tokens) == (len(lengths), lengths.sum())
         assert row.truncated_tokens == np.minimum(lengths, row.length).sum()
+        assert row.quantile == pytest.approx((lengths <= row.length).mean())
     for limit, kept, n_cut in sequences.truncated_totals(histogram, [0, 1, 777, 10**6]).collect():
         assert (kept, n_cut) == (np.minimum(lengths, limit).sum(), (lengths > limit).sum())
     for share, length in sequences.length_quantiles(histogram, [0, 0.5, 0.99, 1]).collect():
