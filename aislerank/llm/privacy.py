@@ -387,7 +387,8 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Add `personal_spans`, as `SpanClassifier.spans` describes them.
 
-    Each row is judged by its own whole text, so ids may be null or repeated.
+    Each row is judged by its own whole text, so ids may be null or repeated. An empty table gives
+    no rows.
     """
     return documents.withColumn("personal_spans", classifier.spans(F.col("text")))
 
@@ -395,7 +396,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
 def redact_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Replace each span in `text` by its kind, like `[EMAIL]`; overlapping spans share one mark.
 
-    Texts without spans, null ones included, stay as they are.
+    Texts without spans, null ones included, stay as they are. An empty table gives no rows.
     """
 
     def marked(spans: Column, reach: Column, wide: Column) -> Column:

@@ -301,7 +301,7 @@ class ToxicityModel:
         """Add `log_ratio`, `score` (the chance of being toxic) and `predicted` (1 from 0.7 on).
 
         Only the text counts, and all of it. Null and empty texts have a log ratio of 0, and equal
-        texts get equal scores.
+        texts get equal scores. An empty table gives no rows, and one task holds a text whole.
         """
         log_odds = self.slope * _evidence() + self.intercept
         return (

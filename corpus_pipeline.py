@@ -2,6 +2,10 @@
 
 Each stage reads what the one before it kept. Its result is written as Parquet in the cluster's
 shared folder, so a lost executor never costs more than tasks of the running stage.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. All but the last
+pass other columns through untouched, even those named like one of their own working columns. Only
+the search for near copies merges repeated rows; the other stages treat each copy alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +15,7 @@ from aislerank.llm import near_duplicates, overlap, privacy, sequences, toxicity
 from aislerank.sources.storage import new_run_directory
 
 # Texts go to Python in batches of this size. The default of 64 MB is held twice over per core, and
-# outside the heap. A stage's result is lazy, so the setting stays in the session.
+# outside the heap. A stage's result is lazy, so the setting outlasts it until `run` ends.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 
@@ -100,7 +104,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in the folder, and return the packed pieces."""
     output_dir = new_run_directory(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs

@@ -56,7 +56,9 @@ def test_each_stage_takes_effect(spark, corpus_dir, tmp_path):
     assert (changed(1), changed(2), changed(3)) == ({1_002}, {1_004}, {1_005})
     assert texts[-1][1_005].endswith(" [EMAIL]") and len(texts[-1][1_004].split()) < 230
 
+    spark.conf.set(corpus_pipeline.ARROW_BATCH_SETTING, "64MB")
     packed = corpus_pipeline.run(spark, corpus_dir).collect()
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "64MB"
     assert {row.doc_id for row in packed} == set(texts[-1])
     assert all(len(row.ids) == 4 * row.length <= 4 * (4_096 - row.offset) for row in packed)
 

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aislerank.llm import privacy
@@ -127,3 +128,27 @@ def test_without_candidates_only_base_spans_are_found(spark):
     (row,) = privacy.find_personal_data(frame, classifier).collect()
     assert [span.kind for span in row.personal_spans] == ["email"]
     assert privacy.redact_personal_data(documents(spark, []), classifier).isEmpty()
+
+
+def test_reliabilities_are_those_of_a_plain_loop_and_near_the_planted_ones(spark):
+    rng, n, n_labelers = np.random.default_rng(0), 20_000, len(privacy.LABELERS)
+    planted, is_personal = np.linspace(0.7, 0.95, n_labelers), rng.random(n) < 0.6
+    is_right, speaks = rng.random((n, n_labelers)) < planted, rng.random((n, n_labelers)) < 0.9
+    votes = np.where(is_right == is_personal[:, None], 1, -1) * speaks
+    is_base, has_support = is_personal & (rng.random(n) < 0.2), votes.max(axis=1) > 0
+
+    expected, prior = np.full(n_labelers, privacy.PRIOR_RIGHT / privacy.PRIOR_VOTES), 0.5
+    for _ in range(200):
+        odds = prior / (1 - prior) * ((expected / (1 - expected)) ** votes).prod(axis=1)
+        chance = np.where(is_base, 1.0, has_support * odds / (1 + odds))
+        n_right = chance @ (votes > 0) + (1 - chance) @ (votes < 0)
+        expected = (n_right + privacy.PRIOR_RIGHT) / (speaks.sum(axis=0) + privacy.PRIOR_VOTES)
+        undecided = chance[has_support & ~is_base]
+        prior = (undecided.sum() + privacy.PRIOR_VOTES / 2) / (len(undecided) + privacy.PRIOR_VOTES)
+
+    rows = [(privacy.KINDS[0], *row) for row in zip(is_base.tolist(), votes.tolist())]
+    candidates = spark.createDataFrame(rows, "kind string, is_base boolean, votes array<int>")
+    patterns = candidates.groupBy(candidates.columns).count().checkpoint()
+    found = list(privacy._estimate_reliabilities(patterns)[0].values())
+    assert found == pytest.approx(expected.tolist(), abs=0.002)
+    assert found == pytest.approx(planted.tolist(), abs=0.02)
