@@ -54,27 +54,32 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
-def _deal(keys: np.ndarray, n_buckets: int, **arrays: np.ndarray) -> pa.Table:
-    """A row per `bucket` of the keys, with its part of each array as compressed differences.
+def _deal(keys: np.ndarray, n_buckets: int, nodes: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+    """A row per `bucket` of the keys, with its part of the nodes and of each other array.
 
-    That shuffles about nine bytes per token, where a row for each would take over twenty.
+    Nodes are stored as differences, and all numbers are compressed byte plane by byte plane. That
+    shuffles under eight bytes per token, where a row for each would take over twenty.
     """
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    steps = np.diff(nodes[order], prepend=0)
+    steps[starts] = nodes[order[starts]]
     columns = {"bucket": buckets[order[starts]].astype(np.int64)}
     compress = zstandard.ZstdCompressor(level=1).compress
-    for name, values in arrays.items():
-        steps = np.diff(values[order], prepend=0)
-        steps[starts] = values[order[starts]]
-        columns[name] = pa.array(map(compress, np.split(steps, starts)[1:]), pa.binary())
+    for name, values in ({"nodes": steps} | {name: a[order] for name, a in arrays.items()}).items():
+        parts = np.split(values.view(np.uint8).reshape(-1, 8), starts)[1:]
+        columns[name] = pa.array([compress(part.T.tobytes()) for part in parts], pa.binary())
     return pa.table(columns)
 
 
 def _gather(dealt: pa.Table, name: str) -> np.ndarray:
     """One of the arrays of `_deal`, from all rows of a bucket."""
-    parts = map(zstandard.ZstdDecompressor().decompress, dealt[name].to_pylist())
-    return np.concatenate([NO_NUMBERS, *[np.frombuffer(part, np.int64).cumsum() for part in parts]])
+    parts = [NO_NUMBERS]
+    for planes in map(zstandard.ZstdDecompressor().decompress, dealt[name].to_pylist()):
+        values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+        parts.append(values.cumsum() if name == "nodes" else values)
+    return np.concatenate(parts)
 
 
 # Signatures
@@ -149,16 +154,16 @@ def sign_sets(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
                 tokens, lengths = np.concatenate(sets), list(map(len, sets))
                 if "scope" in batch.column_names:
                     tokens = scramble(tokens, batch["scope"][start:stop].to_numpy().repeat(lengths))
-                tokens = tokens.view(np.int64)
                 nodes = batch["node"][start:stop].to_numpy().repeat(lengths)
-                yield from _deal(tokens, n_buckets, nodes=nodes, tokens=tokens).to_batches()
+                # The bucket's number is the remainder, so the quotient is all that has to travel.
+                yield from _deal(tokens, n_buckets, nodes, tokens=tokens // n_buckets).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
-        tokens = _gather(bucket, "tokens")
+        tokens = _gather(bucket, "tokens") * n_buckets + bucket["bucket"][0].as_py()
         codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
         counts = np.bincount(codes)[codes]
         nodes, tokens, counts = (a[counts > 1] for a in (_gather(bucket, "nodes"), tokens, counts))
-        return _deal(nodes, n_buckets, nodes=nodes, tokens=tokens, counts=counts)
+        return _deal(nodes, n_buckets, nodes, tokens=tokens, counts=counts)
 
     def sign(shared: pa.Table, own: pa.Table) -> pa.Table:
         nodes, tokens, counts = (_gather(shared, name) for name in ("nodes", "tokens", "counts"))
@@ -417,6 +422,7 @@ def join_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     rows = documents.select("doc_id", text_digest, measure("text").alias("set"))
     rows = rows.select("doc_id", "text_digest", "set.*").checkpoint()
     has_words = F.col("size") > 0
+    # Nodes are numbered in the order in which their texts will be read, so their differences are small.
     nodes = (
         summarise_groups(
             rows.where(has_words),
@@ -425,6 +431,8 @@ def join_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
             F.min("doc_id").alias("first_id"),
             F.min("text_digest").alias("text_digest"),
         )
+        .repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_digest")
+        .sortWithinPartitions("text_digest")
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
