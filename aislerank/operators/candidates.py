@@ -7,13 +7,17 @@ else gets the best sellers of their region or, failing that, of the marketplace.
 The lists are exact over the whole catalog, yet no job makes a row per person and product:
 
 - Persons with the same history share one profile, which is scored once.
-- Of a profile's products, the one with most neighbours is its anchor. Only the strongest of the
-  anchor's neighbours are fetched, so a best seller doesn't multiply its buyers by its neighbours.
+- A profile's anchors are its product with most neighbours, and a few more if their lists are long.
+  Only the strongest of an anchor's neighbours are fetched, so a best seller doesn't multiply its
+  buyers by its neighbours.
+- Further down, only the neighbours that two anchors share can add up. They are found once per pair
+  of products, and also give the inner product of the two lists.
 - Best sellers that many profiles have together act as one anchor, with one summed list.
 - The mean and spread that standardise each score follow from sums over the catalog.
 """
 
 import logging
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +38,10 @@ HEAD_QUANTILE = 0.9
 NEIGHBOURS_PER_PLACE = 2
 # Few profiles have more than this many best sellers in common.
 MAX_MERGED_PRODUCTS = 4
+# Every anchor costs a lookup per reached product. That pays for a few lists that are this many
+# times as long as their heads; all others are read in full.
+MAX_ANCHORS = 4
+HEADS_PER_LONG_LIST = 4
 
 # The content vector's entry for each listing attribute.
 ATTRIBUTE_WEIGHTS = [name.replace("product_", "w_") for name in schemas.PRODUCT_ATTRIBUTES]
@@ -231,10 +239,10 @@ def merge_best_sellers(
 ) -> tuple[DataFrame, DataFrame]:
     """The baskets and similarities, with best sellers that often go together as one product.
 
-    Only an anchor's neighbours are pruned, so every buyer of two best sellers would fetch all those
-    of the second. Such a set gets one list of summed similarities instead, which leaves all scores
-    as they are. A profile merges the longest run of its widest products for which the rows saved,
-    over all profiles with that run, outnumber the rows of the new list.
+    Products that are often bought together have many neighbours in common, which every buyer of
+    both would have to fetch. Such a set gets one list of summed similarities instead, which leaves
+    all scores as they are. A profile merges the longest run of its widest products for which the
+    rows saved, over all profiles with that run, outnumber the rows of the new list.
     """
     similarity = similarity.select("product_id", "other_product_id", "similarity")
     widths = similarity.groupBy("product_id").agg(F.count("*").alias("width"))
@@ -284,40 +292,70 @@ def merge_best_sellers(
     )
 
 
-def choose_anchors(baskets: DataFrame, similarity: DataFrame) -> DataFrame:
-    """Each profile's `anchor` with statistics of its neighbours, and its total score `cf_sum`."""
+def choose_anchors(
+    baskets: DataFrame, similarity: DataFrame, long_from: float = math.inf
+) -> DataFrame:
+    """Each profile's total score `cf_sum`, and its `anchors` with statistics of their neighbours.
+
+    The anchors come widest first. All but the first have more than `long_from` neighbours.
+    """
     neighbourhoods = similarity.groupBy("product_id").agg(
         F.count("*").alias("n_neighbours"),
         F.sum("similarity").alias("total"),
-        F.sum(F.col("similarity") ** 2).alias("anchor_squares"),
+        F.sum(F.col("similarity") ** 2).alias("squares"),
         F.min("similarity").alias("weakest"),
         F.max("similarity").alias("strongest"),
     )
-    widest = F.struct(
-        "n_neighbours",
-        F.col("product_id").alias("anchor"),
-        "anchor_squares",
-        "weakest",
-        "strongest",
+    listed = baskets.join(neighbourhoods, "product_id")
+    anchor = F.struct(
+        "n_neighbours", F.col("product_id").alias("anchor"), "squares", "weakest", "strongest"
     )
-    return (
-        baskets.join(neighbourhoods, "product_id")
+    widest_first = Window.partitionBy("profile").orderBy(F.desc("n_neighbours"), "product_id")
+    chosen = (
+        listed.withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") <= MAX_ANCHORS)
+        .where((F.col("place") == 1) | (F.col("n_neighbours") > long_from))
         .groupBy("profile")
-        .agg(F.max(widest).alias("widest"), F.sum("total").alias("cf_sum"))
-        .select("profile", "widest.*", "cf_sum")
+        .agg(F.sort_array(F.collect_list(anchor), asc=False).alias("anchors"))
     )
+    return chosen.join(listed.groupBy("profile").agg(F.sum("total").alias("cf_sum")), "profile")
+
+
+def common_neighbours(pairs: DataFrame, similarity: DataFrame) -> DataFrame:
+    """Each `pair` with every `product_id` that neighbours both its `wider` and `narrower` product.
+
+    The narrower list is walked and the wider one only probed, once for each distinct pair.
+    """
+    one, neighbour = F.col("product_id"), F.col("other_product_id").alias("product_id")
+    walkers, walked = cut_into_tiles(
+        pairs.select("pair", "wider", "narrower").distinct().checkpoint(),
+        similarity.select(one.alias("narrower"), neighbour),
+        "narrower",
+        ["wider"],
+        ["product_id"],
+    )
+    return (
+        walkers.join(walked, ["narrower", "tile_row", "tile_column"])
+        .join(similarity.select(one.alias("wider"), neighbour), ["wider", "product_id"], "left_semi")
+        .select("pair", "product_id")
+    )
+
+
+def _anchor_ids(anchors: DataFrame) -> DataFrame:
+    return anchors.select("profile", F.col("anchors.anchor").alias("anchor_ids"))
 
 
 def reach_products(
     baskets: DataFrame, anchors: DataFrame, similarity: DataFrame, depth: int
 ) -> DataFrame:
-    """The `depth` strongest neighbours of each anchor, and all those of the other products.
+    """Each anchor's `depth` strongest neighbours, those of two anchors, and all of other products.
 
-    Returns `profile`, `anchor`, `product_id` and the similarity `via_others`, once per way in which
-    the product is reached. A product that is left out scores by the anchor alone, and so falls
-    behind the `depth` neighbours that are in.
+    Returns `profile`, `anchor_ids`, `product_id` and the similarity `via_others`, once per way in
+    which the product is reached. A product that is left out scores by one anchor alone, and so
+    falls behind the `depth` neighbours of that anchor that are in.
     """
-    anchors = anchors.select("profile", "anchor")
+    anchors, keys = _anchor_ids(anchors), ["profile", "anchor_ids"]
+    no_others = F.lit(0.0).alias("via_others")
     strongest_first = Window.partitionBy("product_id").orderBy(
         F.round("similarity", TIE_DECIMALS).desc(), "other_product_id"
     )
@@ -328,26 +366,44 @@ def reach_products(
         .agg(F.collect_list("other_product_id").alias("head"))
     )
     # Each of a best seller's many profiles becomes `depth` rows, so its tiles are that much smaller.
-    headed = look_up(anchors, heads, ["anchor"], ["profile"], ROWS_PER_LOOKUP_TILE // depth)
-    from_anchor = headed.select(
-        "profile", "anchor", F.explode("head").alias("product_id"), F.lit(0.0).alias("via_others")
-    )
+    each_anchor = anchors.withColumn("anchor", F.explode("anchor_ids"))
+    headed = look_up(each_anchor, heads, ["anchor"], ["profile"], ROWS_PER_LOOKUP_TILE // depth)
+    from_heads = headed.select(*keys, F.explode("head").alias("product_id"), no_others)
 
-    others = baskets.join(anchors, "profile").where(F.col("product_id") != F.col("anchor"))
+    is_anchor = F.array_contains("anchor_ids", F.col("product_id"))
     others, neighbours = cut_into_tiles(
-        others, similarity, "product_id", ["profile"], ["other_product_id"]
+        baskets.join(anchors, "profile").where(~is_anchor),
+        similarity,
+        "product_id",
+        ["profile"],
+        ["other_product_id"],
     )
     from_others = others.join(neighbours, ["product_id", "tile_row", "tile_column"]).select(
-        "profile",
-        "anchor",
+        *keys,
         F.col("other_product_id").alias("product_id"),
         F.col("similarity").alias("via_others"),
     )
-    return from_anchor.unionByName(from_others)
+    reached = from_heads.unionByName(from_others)
+
+    pairs = (
+        anchors.select(*keys, F.posexplode("anchor_ids").alias("place", "wider"))
+        .withColumn("narrower", F.explode(F.slice("anchor_ids", F.col("place") + 2, MAX_ANCHORS)))
+        .withColumn("pair", F.to_json(F.array("wider", "narrower")))
+    )
+    if pairs.isEmpty():
+        return reached
+    holders, common = cut_into_tiles(
+        pairs, common_neighbours(pairs, similarity).checkpoint(), "pair", ["profile"], ["product_id"]
+    )
+    from_pairs = holders.join(common, ["pair", "tile_row", "tile_column"])
+    return reached.unionByName(from_pairs.select(*keys, "product_id", no_others))
 
 
 def score_reached(reached: DataFrame, similarity: DataFrame) -> DataFrame:
-    """Sum `reach_products` to each pair's co-purchase score `cf`, of which `via_anchor` is part."""
+    """Sum `reach_products` to each pair's co-purchase score `cf`.
+
+    `anchor_squares` is the part of its square that the anchors' own sums of squares hold.
+    """
     anchor_similarity = similarity.select(
         F.col("product_id").alias("anchor"),
         F.col("other_product_id").alias("product_id"),
@@ -355,14 +411,14 @@ def score_reached(reached: DataFrame, similarity: DataFrame) -> DataFrame:
     )
     via_anchor = F.coalesce("via_anchor", F.lit(0.0))
     return (
-        reached.groupBy("profile", "anchor", "product_id")
+        reached.groupBy("profile", "anchor_ids", "product_id")
         .agg(F.sum("via_others").alias("via_others"))
+        .withColumn("anchor", F.explode_outer("anchor_ids"))
         .join(anchor_similarity, ["anchor", "product_id"], "left")
-        .select(
-            "profile",
-            "product_id",
-            via_anchor.alias("via_anchor"),
-            (via_anchor + F.col("via_others")).alias("cf"),
+        .groupBy("profile", "product_id")
+        .agg(
+            F.sum(via_anchor**2).alias("anchor_squares"),
+            (F.sum(via_anchor) + F.max("via_others")).alias("cf"),
         )
     )
 
@@ -370,7 +426,7 @@ def score_reached(reached: DataFrame, similarity: DataFrame) -> DataFrame:
 def best_by_copurchase(baskets: DataFrame, similarity: DataFrame, k: int) -> DataFrame:
     """Each profile's best k products by summed similarity, among those that score at all."""
     baskets, similarity = merge_best_sellers(baskets, similarity, k)
-    anchors = choose_anchors(baskets, similarity).checkpoint()
+    anchors = choose_anchors(baskets, similarity, HEADS_PER_LONG_LIST * k).checkpoint()
     best_first = Window.partitionBy("profile").orderBy(
         F.round("cf", TIE_DECIMALS).desc(), "product_id"
     )
@@ -535,7 +591,7 @@ def _mean_and_scale(total: Column, squares: Column, n_products: int) -> tuple[Co
 def _latecomers(
     last_places: DataFrame, similarity: DataFrame, vectors: DataFrame, k: int
 ) -> DataFrame:
-    """The anchor's neighbours that beat a list's last `score` by their anchor similarity alone.
+    """The anchors' neighbours that beat a list's last `score` by one anchor's similarity alone.
 
     Neighbours are grouped into cells by anchor and tier of similarity. A list visits the tiers
     strong enough to matter, where the similarity is just one more entry of the product's vector.
@@ -550,7 +606,8 @@ def _latecomers(
     tiers = F.sequence(tier(F.col("strongest")), tier(F.greatest(needed, "weakest")))
     scaled_taste = F.transform("vector", lambda entry: content_factor * entry)
     visits = (
-        last_places.where((F.col("n_neighbours") > k) & (needed <= F.col("strongest")))
+        last_places.select("*", F.inline("anchors"))
+        .where((F.col("n_neighbours") > k) & (needed <= F.col("strongest")))
         .withColumn("tier", F.explode(tiers))
         .select(
             "weight",
@@ -599,7 +656,7 @@ def best_by_blend(
     Returns `weight`, `profile`, `rank`, `product_id`, `score` and `cf`, a list per co-purchase
     weight. This is Fagin's threshold algorithm in two steps. The first scores the products that
     either signal favours. Any other product has at most the k-th content score and is a neighbour
-    of the anchor at best, so the second step searches only the neighbours strong enough to make up
+    of one anchor at best, so the second step searches only the neighbours strong enough to make up
     the difference.
 
     Without `exact` there is no second step. The first then searches the catalog approximately and
@@ -621,24 +678,25 @@ def best_by_blend(
 
     def by_copurchase() -> tuple[DataFrame, DataFrame, DataFrame]:
         merged, neighbours = merge_best_sellers(baskets, similarity, depth)
-        anchors = choose_anchors(merged, neighbours).checkpoint()
+        anchors = choose_anchors(merged, neighbours, HEADS_PER_LONG_LIST * depth).checkpoint()
         return neighbours, anchors, reach_products(merged, anchors, neighbours, depth)
 
     (nearest, tastes), (similarity, anchors, reached), n_products = run_concurrently(
         spark, by_content, by_copurchase, vectors.count
     )
-    also_near = nearest.join(anchors, "profile", "left").select(
-        "profile", "anchor", "product_id", F.lit(0.0).alias("via_others")
+    also_near = nearest.join(_anchor_ids(anchors), "profile", "left").select(
+        "profile", "anchor_ids", "product_id", F.lit(0.0).alias("via_others")
     )
     favoured = score_reached(reached.unionByName(also_near), similarity).checkpoint()
 
-    # Products that were not reached add only their anchor similarity to the sum of squares.
+    # Products that were not reached add only one anchor's similarity to the sum of squares.
     beyond_anchor = favoured.groupBy("profile").agg(
-        F.sum(F.col("cf") ** 2 - F.col("via_anchor") ** 2).alias("other_squares")
+        F.sum(F.col("cf") ** 2 - F.col("anchor_squares")).alias("other_squares")
     )
+    of_anchors = F.aggregate("anchors.squares", F.lit(0.0), lambda total, term: total + term)
     last_near = nearest.groupBy("profile").agg(F.min("score").alias("content_bound"))
     cf_mean, cf_scale = _mean_and_scale(
-        F.col("cf_sum"), F.col("anchor_squares") + F.col("other_squares"), n_products
+        F.col("cf_sum"), of_anchors + F.col("other_squares"), n_products
     )
     content_mean, content_scale = _mean_and_scale(
         F.col("content_sum"), F.col("content_squares"), n_products
