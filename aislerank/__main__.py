@@ -137,7 +137,12 @@ def main(arguments: list[str] | None = None, modules: list[ModuleType] = JOB_MOD
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislerank").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"aislerank {job.__name__}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"aislerank {job.__name__}")
+        # Spark then removes each of its checkpoints once no frame refers to it.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     if job.__module__ == streams.__name__:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if spark.sparkContext.getCheckpointDir() is None:

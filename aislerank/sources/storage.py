@@ -43,6 +43,28 @@ def stage(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Iterates:
+    """The successive states of an iteration, of which only the newest takes up storage.
+
+    Each is a table in a folder that this object makes for itself. A checkpoint could not be removed,
+    and would keep the planner's size estimate, which every self-join of an iteration squares.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._n_stored = spark, new_run_directory(spark, name), 0
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state and read it back. Frames over the one before it become unusable."""
+        path = f"{self._folder}/{self._n_stored}"
+        state.write.option("parquet.enable.dictionary", False).parquet(path)
+        # Only now can no task that is run again need the older table.
+        if self._n_stored:
+            older = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._n_stored - 1}")
+            older.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(older, True)
+        self._n_stored += 1
+        return self._spark.read.schema(state.schema).parquet(path)
+
+
 def write_document(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
     """Write one text file that appears whole or not at all.
 

@@ -210,3 +210,20 @@ def test_profile_documents_quote_no_review_and_sketches_are_close(spark, tiny_di
     overview = json.loads((tmp_path / "data_overview.json").read_text())
     assert sum(overview["orders_per_month"].values()) == overview["n_orders"] == summary.n_orders
     assert datetime.fromisoformat(overview["first_order"]) == summary.first_order
+
+
+def test_an_iteration_keeps_only_its_newest_state_and_survives_a_failed_step(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(storage, "new_run_directory", lambda _, name: f"{tmp_path}/{name}")
+    (tmp_path / "neighbour").mkdir()
+    states = storage.Iterates(spark, "doubling")
+    state = states.advance(spark.range(3))
+    for _ in range(2):
+        state = states.advance(state.select((2 * F.col("id")).alias("id")))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["doubling", "neighbour"]
+    assert [path.name for path in (tmp_path / "doubling").iterdir()] == ["2"]
+
+    with pytest.raises(Exception, match="a failing step"):
+        states.advance(state.where(F.assert_true(F.col("id") < 0, "a failing step").isNull()))
+    assert sorted(row.id for row in state.collect()) == [0, 4, 8]
