@@ -60,7 +60,7 @@ def bound_scores(
 
     Args:
         affinities: each query's affinity per cone; NaN for a cone that it has no business in.
-        opening: the share of each cone's angle that counts. Below 1, the rim may be missed.
+        opening: the share of each cone's angle that counts. At 0, only its axis does.
     """
     along = vectors @ cones["axis"][:, 1:].T + affinities * cones["axis"][:, 0]
     squares = (vectors**2).sum(axis=1, keepdims=True) + affinities**2
@@ -115,7 +115,7 @@ class BlockSearch:
             return np.where(np.isnan(own), scores, -np.inf)
         return np.fmax(scores + own * weights, -np.inf)
 
-    def _search(self, queries: pa.Table, k: int, opening: float) -> list[np.ndarray]:
+    def _search(self, queries: pa.Table, k: int) -> list[np.ndarray]:
         """The row, product and score of each query's best k, in order."""
         vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy().copy()
         rows, names, weights = affinity_entries(queries)
@@ -125,7 +125,7 @@ class BlockSearch:
         by_shelf = np.full((len(queries), self.shelf_of.max() + 1), np.nan)
         affinities[rows, codes], by_shelf[:, 0] = weights, 0.0
         np.fmax.at(by_shelf, (rows, self.shelf_of[codes]), weights)
-        bounds = bound_scores(self.cones, vectors, by_shelf[:, self.cones["shelf"]], opening)
+        bounds = bound_scores(self.cones, vectors, by_shelf[:, self.cones["shelf"]], 1.0)
         order = np.argsort(-bounds, axis=1)
         bounds = np.take_along_axis(bounds, order, axis=1)
         places = np.concatenate([block[0] for block in self.blocks])
@@ -158,26 +158,25 @@ class BlockSearch:
                 found = _keep_best(*found, floors, k)
         return _keep_best(*found, floors, k)
 
-    def best(
-        self, queries: pa.Table, keys: list[str], k: int, opening: float = 1.0
-    ) -> Iterator[pa.RecordBatch]:
+    def best(self, queries: pa.Table, keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
         """Each query's k best products with `rank` and `score`, but none below its `floor`."""
         width = max(len(self.blocks), len(self.categories), MAX_BLOCKS_PER_WAVE * PRODUCTS_PER_BLOCK)
         size = max(1, SCORES_PER_STEP // width)
         for start in range(0, len(queries), size):
             part = queries.slice(start, size)
-            rows, products, scores = self._search(part, k, opening)
+            rows, products, scores = self._search(part, k)
             yield from (
                 part.select(keys)
                 .take(rows)
-                .append_column("rank", pa.array(_ranks(rows), pa.int32()))
+                .append_column("rank", pa.array(places_in_rows(rows), pa.int32()))
                 .append_column("product_id", self.ids.take(products))
                 .append_column("score", pa.array(scores))
                 .to_batches()
             )
 
 
-def _ranks(rows: np.ndarray) -> np.ndarray:
+def places_in_rows(rows: np.ndarray) -> np.ndarray:
+    """For sorted row numbers, the place of each among its equals, from 1."""
     return np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
 
 
@@ -186,5 +185,5 @@ def _keep_best(
 ) -> list[np.ndarray]:
     kept = np.flatnonzero(scores > floors[rows] - TIE_MARGIN)
     kept = kept[np.lexsort((products[kept], -scores[kept].round(TIE_DECIMALS), rows[kept]))]
-    kept = kept[_ranks(rows[kept]) <= k]
+    kept = kept[places_in_rows(rows[kept]) <= k]
     return [rows[kept], products[kept], scores[kept]]

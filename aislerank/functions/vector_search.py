@@ -12,8 +12,7 @@ early stop. A larger one is indexed by the same idea one level up. It is sorted
 similar products twice, across the categories and within each. A query is first shuffled to its most
 promising cells, which tells it a score to beat, and then only to those whose cone allows that score.
 
-The approximate search is the exact one with narrower cones. It never costs more, and its scores are
-true ones, but it may miss a product on the rim of a cone.
+The lists are exact. `quantised_search` finds nearly the same ones at a fraction of the cost.
 """
 
 import math
@@ -47,17 +46,16 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 PRODUCTS_PER_CELL = 8192
 CELLS_PER_RUN = 8
 ROWS_PER_DENSE_TILE = 8192
-# The share of each cone's angle that the approximate search trusts.
-APPROXIMATE_OPENING = 0.6
 
 CONE = ["half_angle", "min_length", "max_length"]
 
 
-def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
+def build_cells(products: DataFrame, k: int, cell_size: int, run_size: int) -> DataFrame:
     """One row per `cell`: its `products`, and the cone and the range of lengths that hold them.
 
     A cell's `shelf` is '*' if it was made across the categories, or else '=' and its category. One
-    that has its whole shelf is named after it.
+    that has its whole shelf is named after it. A `run` is some neighbouring cells that one task
+    divides, and is named after the first of them.
     """
     # Of any number of identical listings, only the k smallest ids can ever be listed.
     copies = Window.partitionBy("category", "category_weight", "vector").orderBy("product_id")
@@ -79,7 +77,7 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
     )
     # This order keeps similar products together, and cutting it by position bounds every run.
     order = ["magnitude", "orthant", "lead", "product_id"]
-    run_number = F.floor(F.col("n_before") / (cell_size * CELLS_PER_RUN))
+    run_number = F.floor(F.col("n_before") / run_size)
     runs = running_totals(located, ["shelf"], order, ["n"]).withColumn("run", run_number)
 
     def split_run(run: pa.Table) -> pa.Table:
@@ -90,10 +88,12 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
         firsts = run["product_id"].take([members.min() for members in cells]).to_pylist()
         offsets = np.cumsum([0] + [len(members) for members in cells], dtype=np.int32)
         listed = run.take(np.concatenate(cells)).to_struct_array().combine_chunks()
+        names = [shelf if is_whole else f"/{shelf[0]}{first}" for first in firsts]
         return pa.table(
             {
-                "cell": [shelf if is_whole else f"/{shelf[0]}{first}" for first in firsts],
+                "cell": names,
                 "shelf": [shelf] * len(cells),
+                "run": [min(names)] * len(cells),
                 "axis": from_matrix(cones["axis"]),
                 **{name: cones[name] for name in CONE},
                 "products": pa.ListArray.from_arrays(offsets, listed),
@@ -102,9 +102,9 @@ def _build_cells(products: DataFrame, k: int, cell_size: int) -> DataFrame:
 
     return runs.groupBy("shelf", "run").applyInArrow(
         split_run,
-        """cell string, shelf string, axis array<double>, half_angle double, min_length double,
-        max_length double, products array<struct<product_id: string, category: string,
-        category_weight: double, vector: array<double>>>""",
+        """cell string, shelf string, run string, axis array<double>, half_angle double,
+        min_length double, max_length double, products array<struct<product_id: string,
+        category: string, category_weight: double, vector: array<double>>>""",
     )
 
 
@@ -124,37 +124,59 @@ def index_products(products: DataFrame, k: int) -> DataFrame:
         return products
     # Cells grow with the catalog, so that the cones of divided shelves can always be broadcast.
     cell_size = max(PRODUCTS_PER_CELL, math.ceil(8 * n_products / max_rows))
-    return _build_cells(products, k, cell_size).checkpoint()
+    return build_cells(products, k, cell_size, cell_size * CELLS_PER_RUN).checkpoint()
 
 
-def _choose_cells(queries: DataFrame, divided: Broadcast, opening: float | None) -> DataFrame:
+def broadcast_cones(index: DataFrame) -> Broadcast:
+    """The cones of the cells across the categories, and of the categories of several cells.
+
+    A category of a single cell is always visited and needs no cone, so there may be any number of
+    those. The size of the cells bounds the number of the others.
+    """
+    has_cone = (F.col("shelf") == "*") | (F.col("cell") != F.col("shelf"))
+    cones = index.where(has_cone).select("cell", "shelf", "run", "axis", *CONE).toArrow()
+    return index.sparkSession.sparkContext.broadcast(cones.sort_by("cell"))
+
+
+def bound_cells(
+    queries: pa.Table, cells: pa.Table, opening: float
+) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Each query's `bound_scores` and affinity in each of the cells of `broadcast_cones`.
+
+    Also returns the `row`, `cell` and `affinity` of the queries' categories that have no cone.
+    """
+    cones = {"axis": to_matrix(cells["axis"])} | {name: cells[name].to_numpy() for name in CONE}
+    shelves = cells["shelf"].combine_chunks().dictionary_encode()
+    is_across = pc.equal(cells["shelf"], "*").to_numpy()
+    rows, names, weights = affinity_entries(queries)
+    names = pc.binary_join_element_wise("=", names, "")
+    codes = pc.index_in(names, shelves.dictionary).fill_null(-1).to_numpy()
+    # The categories of a single cell go to one spare column.
+    affinities = np.full((len(queries), len(shelves.dictionary) + 1), np.nan)
+    affinities[rows, codes] = weights
+    affinities = np.where(is_across, 0.0, affinities[:, shelves.indices.to_numpy()])
+    whole = pa.table({"row": rows, "cell": names, "affinity": weights}).filter(codes < 0)
+    return bound_scores(cones, to_matrix(queries["vector"]), affinities, opening), affinities, whole
+
+
+def _choose_cells(queries: DataFrame, divided: Broadcast, only_best: bool) -> DataFrame:
     """Copy each query once per `cell` to visit: across the categories, and within its own.
 
-    These are the cells whose cone reaches the query's `floor` or, without an `opening`, the most
-    promising one of each kind. A category of a single cell is always visited and needs no cone, so
-    there may be any number of those.
+    These are the cells whose cone reaches the query's `floor` or, with `only_best`, the most
+    promising one of each kind.
     """
 
     def choose(part: pa.Table, cells: pa.Table) -> pa.Table:
-        cones = {"axis": to_matrix(cells["axis"])} | {name: cells[name].to_numpy() for name in CONE}
-        shelves = cells["shelf"].combine_chunks().dictionary_encode()
-        is_across = pc.equal(cells["shelf"], "*").to_numpy()
-        rows, names, weights = affinity_entries(part)
-        names = pc.binary_join_element_wise("=", names, "")
-        codes = pc.index_in(names, shelves.dictionary).fill_null(-1).to_numpy()
-        # The categories of a single cell go to one spare column.
-        affinities = np.full((len(part), len(shelves.dictionary) + 1), np.nan)
-        affinities[rows, codes] = weights
-        affinities = np.where(is_across, 0.0, affinities[:, shelves.indices.to_numpy()])
-
-        bounds = bound_scores(cones, to_matrix(part["vector"]), affinities, opening or 0.0)
+        bounds, _, whole = bound_cells(part, cells, 0.0 if only_best else 1.0)
         chosen = bounds > part["floor"].to_numpy()[:, None] - TIE_MARGIN
-        if opening is None:
+        if only_best:
+            is_across = pc.equal(cells["shelf"], "*").to_numpy()
             best = [np.where(own, bounds, -np.inf).argmax(axis=1) for own in (is_across, ~is_across)]
             chosen &= (np.arange(len(cells)) == np.array(best)[:, :, None]).any(axis=0)
         visitors, visited = np.nonzero(chosen)
-        targets = pa.chunked_array([*cells["cell"].take(visited).chunks, names.filter(codes < 0)])
-        return part.take(np.append(visitors, rows[codes < 0])).append_column("cell", targets)
+        targets = [*cells["cell"].take(visited).chunks, *whole["cell"].chunks]
+        copies = part.take(np.append(visitors, whole["row"]))
+        return copies.append_column("cell", pa.chunked_array(targets, pa.string()))
 
     def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = max(1, SCORES_PER_STEP // 16 // len(divided.value))
@@ -166,20 +188,19 @@ def _choose_cells(queries: DataFrame, divided: Broadcast, opening: float | None)
     return queries.mapInArrow(choose_all, queries.withColumn("cell", F.lit("")).schema)
 
 
-def _result_schema(queries: DataFrame, keys: list[str]) -> StructType:
+def result_schema(queries: DataFrame, keys: list[str]) -> StructType:
+    """The queries' keys, with the `rank`, `product_id` and `score` of a listed product."""
     schema = StructType([StructField(key, queries.schema[key].dataType) for key in keys])
     return schema.add("rank", "integer").add("product_id", "string").add("score", "double")
 
 
-def search_cells(
-    visits: DataFrame, products: DataFrame, keys: list[str], k: int, opening: float = 1.0
-) -> DataFrame:
+def search_cells(visits: DataFrame, products: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Each query's best k among the products of the cells that it visits.
 
     Both frames have a `cell`, and visits also the `floor` below which no score is wanted. Pairs are
     scored tile by tile inside tasks, so only each tile's best ever become rows.
     """
-    schema = _result_schema(visits, keys)
+    schema = result_schema(visits, keys)
     query_tiles, product_tiles = cut_into_tiles(
         visits, products, "cell", keys, ["product_id"], ROWS_PER_DENSE_TILE
     )
@@ -188,7 +209,7 @@ def search_cells(
     def score_tile(tile_queries: pa.Table, tile_products: pa.Table) -> pa.Table:
         if not len(tile_queries) or not len(tile_products):
             return arrow_schema.empty_table()
-        batches = BlockSearch(tile_products).best(tile_queries, keys, k, opening)
+        batches = BlockSearch(tile_products).best(tile_queries, keys, k)
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
 
     tile = ["cell", "tile_row", "tile_column"]
@@ -206,32 +227,28 @@ def search_cells(
     )
 
 
-def top_products(
-    queries: DataFrame, products: DataFrame, keys: list[str], k: int, exact: bool = True
-) -> DataFrame:
+def top_products(queries: DataFrame, products: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Each query's keys with the `rank`, `product_id` and `score` of its best k products.
 
     Both frames should be checkpoints or cheap views of them. The products may have been indexed
     beforehand by `index_products`.
     """
-    context, opening = queries.sparkSession.sparkContext, 1.0 if exact else APPROXIMATE_OPENING
     queries = queries.select(*keys, "affinities", "vector", F.lit(-math.inf).alias("floor"))
     queries, index = spread_over_cores(queries, keys), index_products(products, k)
     if "shelf" not in index.columns:
-        catalog = context.broadcast(index.toArrow())
+        catalog = queries.sparkSession.sparkContext.broadcast(index.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = None
             for batch in batches if len(catalog.value) else ():
                 search = search or BlockSearch(catalog.value)
-                yield from search.best(pa.table(batch), keys, k, opening)
+                yield from search.best(pa.table(batch), keys, k)
 
-        return queries.mapInArrow(scan, _result_schema(queries, keys))
+        return queries.mapInArrow(scan, result_schema(queries, keys))
 
-    has_cone = (F.col("shelf") == "*") | (F.col("cell") != F.col("shelf"))
-    divided = context.broadcast(index.where(has_cone).drop("products").toArrow().sort_by("cell"))
+    divided = broadcast_cones(index)
     shelved = index.select("cell", F.inline("products"))
-    probed = search_cells(_choose_cells(queries, divided, None), shelved, keys, k, opening)
+    probed = search_cells(_choose_cells(queries, divided, only_best=True), shelved, keys, k)
     floors = probed.where(F.col("rank") == k).select(*keys, F.col("score").alias("to_beat"))
     informed = (
         queries.join(floors, keys, "left")
@@ -239,5 +256,5 @@ def top_products(
         .drop("to_beat")
         .checkpoint()
     )
-    visits = _choose_cells(spread_over_cores(informed, keys), divided, opening)
-    return search_cells(visits, shelved, keys, k, opening)
+    visits = _choose_cells(spread_over_cores(informed, keys), divided, only_best=False)
+    return search_cells(visits, shelved, keys, k)

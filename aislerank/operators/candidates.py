@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from aislerank.functions.block_search import TIE_MARGIN
 from aislerank.functions.concurrency import run_concurrently
 from aislerank.functions.joins import ROWS_PER_LOOKUP_TILE, cut_into_tiles, look_up
+from aislerank.functions.quantised_search import is_quantised, quantise_products, shortlist_products
 from aislerank.functions.vector_search import index_products, search_cells, top_products
 from aislerank.operators.cleaning import buyer_lines, complete_catalog, customer_geo, purchases_in
 from aislerank.settings import DEFAULTS, TIE_DECIMALS, Settings
@@ -507,15 +508,15 @@ def content_tastes(baskets: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def index_catalog(vectors: DataFrame, k: int) -> DataFrame:
-    """The content vectors as an index in which the best k for any taste can be found."""
+def index_catalog(vectors: DataFrame, k: int, exact: bool = True) -> DataFrame:
+    """The content vectors as an index of the best k for any taste; unless `exact`, a quantised one."""
     products = vectors.select(
         "product_id",
         "category",
         F.col("w_category").alias("category_weight"),
         F.array(ATTRIBUTE_WEIGHTS).alias("vector"),
     )
-    return index_products(products, k)
+    return index_products(products, k) if exact else quantise_products(products, k)
 
 
 def content_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -659,20 +660,27 @@ def best_by_blend(
     of one anchor at best, so the second step searches only the neighbours strong enough to make up
     the difference.
 
-    Without `exact` there is no second step. The first then searches the catalog approximately and
-    blends only the strongest co-purchase scores, so a profile's candidates are bounded.
+    Without `exact` there is no second step, and the first takes its content candidates from a
+    quantised index. All candidates are still scored from their true vectors.
 
     Args:
-        index: a stored `index_catalog` of the vectors, which is otherwise built here.
+        index: a stored `index_catalog` of the vectors, which is built here if it is missing or
+            of the other kind.
     """
     spark, depth = baskets.sparkSession, k if exact else NEIGHBOURS_PER_PLACE * k
 
+    def search(tastes: DataFrame) -> DataFrame:
+        is_usable = index is not None and is_quantised(index) != exact
+        catalog = index if is_usable else index_catalog(vectors, k, exact)
+        if exact:
+            return top_products(tastes, catalog, ["profile"], k)
+        return shortlist_products(tastes, catalog, "profile", k)
+
     def by_content() -> tuple[DataFrame, DataFrame]:
         tastes = content_tastes(baskets, vectors).checkpoint()
-        catalog = index_catalog(vectors, k) if index is None else index
         return run_concurrently(
             spark,
-            lambda: top_products(tastes, catalog, ["profile"], k, exact).checkpoint(),
+            lambda: search(tastes).checkpoint(),
             lambda: tastes.join(content_moments(tastes, vectors), "profile"),
         )
 
@@ -722,16 +730,7 @@ def best_by_blend(
     best_first = Window.partitionBy("profile", "weight").orderBy(
         F.round("score", TIE_DECIMALS).desc(), "product_id"
     )
-    columns, pair = ["weight", "profile", "product_id", "cf"], ["profile", "product_id"]
-    if not exact:
-        strongest_first = Window.partitionBy("profile").orderBy(
-            F.round("cf", TIE_DECIMALS).desc(), "product_id"
-        )
-        favoured = (
-            favoured.withColumn("place", F.row_number().over(strongest_first))
-            .join(nearest.select(*pair, F.lit(True).alias("is_near")), pair, "left")
-            .where((F.col("place") <= depth) | F.col("is_near"))
-        )
+    columns = ["weight", "profile", "product_id", "cf"]
     best = (
         favoured.join(vectors, "product_id")
         .join(blends, "profile")
@@ -765,11 +764,15 @@ def hybrid_topk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
             spark, lambda: cosine_similarity(history).checkpoint(), lambda: shared_profiles(history)
         )
 
-    vectors, (similarity, (members, baskets)) = run_concurrently(
-        spark, lambda: content_vectors(spark, data_dir).checkpoint(), from_purchases
+    def from_catalog() -> tuple[DataFrame, DataFrame]:
+        vectors = content_vectors(spark, data_dir).checkpoint()
+        return vectors, index_catalog(vectors, k, exact)
+
+    k, weights, exact = settings.list_length, [settings.blend_weight], settings.exact_search
+    (vectors, index), (similarity, (members, baskets)) = run_concurrently(
+        spark, from_catalog, from_purchases
     )
-    k, weights = settings.list_length, [settings.blend_weight]
-    best = best_by_blend(baskets, similarity, vectors, k, weights, settings.exact_search)
+    best = best_by_blend(baskets, similarity, vectors, k, weights, exact, index)
     return members.join(best, "profile").select("customer_unique_id", "rank", "product_id", "score")
 
 
@@ -802,7 +805,7 @@ def build_retrieval(
 
     def by_content() -> tuple[DataFrame, DataFrame]:
         vectors = embed_catalog(catalog).checkpoint()
-        return vectors, index_catalog(vectors, settings.list_length)
+        return vectors, index_catalog(vectors, settings.list_length, settings.exact_search)
 
     similarity, (vectors, index), (popularity, lists) = run_concurrently(
         lines.sparkSession,

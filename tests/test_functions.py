@@ -248,13 +248,8 @@ def test_the_share_of_the_catalog_that_is_scored_falls_as_it_grows():
             ]
         )
 
-        search, found = block_search.BlockSearch(pa.table(products)), []
-        for opening in (1.0, vector_search.APPROXIMATE_OPENING):
-            search.n_scored = 0
-            best = pa.Table.from_batches(search.best(pa.table(queries), ["query"], k, opening))
-            found.append(best["score"].to_numpy().reshape(100, k))
-            shares.append(search.n_scored / 100 / n_products)
-        assert np.allclose(found[0], dense, rtol=0, atol=2e-9)
-        assert (found[1] >= dense[:, -1:] - 1e-9).mean() >= 0.93
-    exact, approximate = np.reshape(shares, (3, 2)).T
-    assert exact[0] > 2 * exact[1] > 4 * exact[2] and approximate[2] < exact[2] / 2
+        search = block_search.BlockSearch(pa.table(products))
+        best = pa.Table.from_batches(search.best(pa.table(queries), ["query"], k))
+        shares.append(search.n_scored / 100 / n_products)
+        assert np.allclose(best["score"].to_numpy().reshape(100, k), dense, rtol=0, atol=2e-9)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
