@@ -253,3 +253,20 @@ def test_the_share_of_the_catalog_that_is_scored_falls_as_it_grows():
         shares.append(search.n_scored / 100 / n_products)
         assert np.allclose(best["score"].to_numpy().reshape(100, k), dense, rtol=0, atol=2e-9)
     assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
+def test_a_query_travels_once_to_a_run_of_cells_and_gets_one_list_back(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_PRODUCTS", 0)
+    monkeypatch.setattr(vector_search, "PRODUCTS_PER_CELL", 16)
+    rng, k = np.random.default_rng(3), 20
+    products = spark.createDataFrame(
+        [(f"p{p:03d}", "a", 0.0, rng.normal(size=6).tolist()) for p in range(120)],
+        "product_id string, category string, category_weight double, vector array<double>",
+    )
+    queries = spark.createDataFrame(
+        [(query, {}, rng.normal(size=6).tolist(), -math.inf) for query in range(10)],
+        "query int, affinities map<string, double>, vector array<double>, floor double",
+    )
+    index = vector_search.index_products(products, k)
+    assert index.where(F.col("shelf") == "*").count() == 8
+    assert vector_search.contenders(queries, index, ["query"], k).count() == 10 * k

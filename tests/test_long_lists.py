@@ -94,3 +94,22 @@ def test_reached_rows_grow_no_faster_than_the_history(spark):
     history, pruned, with_one_anchor = sizes(6) / sizes(1)
     assert pruned < 1.25 * history
     assert with_one_anchor > 2.5 * history
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_the_blend_stores_no_row_per_place_on_every_list(spark, monkeypatch, exact):
+    rng, k, bought = np.random.default_rng(9), 20, np.eye(200, dtype=bool)
+    bought[:60, 0] = True
+    rows = [(f"p{p:04d}", f"c{p % 4}", *rng.normal(size=7).tolist()) for p in range(len(bought))]
+    embedded = candidates.embed_catalog(spark.createDataFrame(rows, CATALOG)).checkpoint()
+    _, baskets, similarity = fit(spark, bought)
+    stored, checkpoint = [], type(baskets).checkpoint
+
+    def record(frame):
+        stored.append(kept := checkpoint(frame))
+        return kept
+
+    monkeypatch.setattr(type(baskets), "checkpoint", record)
+    best = candidates.best_by_blend(baskets, similarity, embedded, k, [0.25], exact)
+    assert best.count() == k * len(bought)
+    assert max(frame.count() for frame in stored) < 2 * len(bought)
