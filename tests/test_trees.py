@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislerank.functions.hashing import draw_subsets, is_drawn, scramble
 from aislerank.operators import dependence, models
 from aislerank.operators.models import NO_FOLD
-from aislerank.trees import binning, boosting, ensemble, forest
+from aislerank.trees import binning, boosting, ensemble, forest, inspection
 from aislerank.trees.boosting import Boosting, fit_boosted
 from aislerank.trees.forest import Forest, fit_forests
 from aislerank.trees.inspection import shapley_values
@@ -252,3 +252,27 @@ def test_curves_equal_rescoring_every_row_at_every_step(spark, rows, table, sett
     nothing = rows.limit(0)
     no_steps = dependence.dependence_grids(nothing, ["signal"])
     assert dependence.mean_curves(nothing, model, no_steps).isEmpty()
+
+
+def test_rows_that_answer_all_splits_alike_walk_a_tree_once(monkeypatch):
+    tree = {
+        "feature": np.array([0, 1, -1, -1, -1]),
+        "threshold": np.array([0.0, 0.5, 0.0, 0.0, 0.0]),
+        "left": np.array([1, 3, -1, -1, -1]),
+        "right": np.array([2, 4, -1, -1, -1]),
+        "value": np.array([0.0, 0.0, 1.0, 2.0, 4.0]),
+    }
+    matrix, grids = np.random.default_rng(0).normal(size=(1000, 2)), [(1, [0.0, 0.5, 1.0])]
+    expected = np.where(matrix[:, :1] > 0, 1.0, [2.0, 2.0, 4.0])
+    n_walked, add_changes = [], inspection._add_changes
+
+    def count_rows(changes, tree, rows, *grid):
+        n_walked.append(len(rows))
+        add_changes(changes, tree, rows, *grid)
+
+    monkeypatch.setattr(inspection, "_add_changes", count_rows)
+    assert (inspection.vary_features(matrix, [tree], grids) == expected).all()
+    assert n_walked == [4]
+
+    monkeypatch.setattr(inspection, "MAX_NODES_FOR_ROUTES", 3)
+    assert (inspection.vary_features(matrix, [tree], grids) == expected).all()
