@@ -17,6 +17,7 @@ from aislerank.operators import ranking, training
 from aislerank.settings import DEFAULTS
 from aislerank.sources.storage import stage
 from tests.comparison import assert_same_rows
+from tests.query_plans import physical_plan
 
 
 @contextmanager
@@ -270,3 +271,12 @@ def test_a_query_travels_once_to_a_run_of_cells_and_gets_one_list_back(spark, mo
     index = vector_search.index_products(products, k)
     assert index.where(F.col("shelf") == "*").count() == 8
     assert vector_search.contenders(queries, index, ["query"], k).count() == 10 * k
+
+
+def test_no_large_group_is_sent_to_one_task_to_find_its_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "MAX_VALUES_PER_TASK", 10)
+    frame = spark.range(101).select((F.col("id") > 0).alias("key"), "id")
+    medians = statistics.exact_quantiles(frame, ["key"], "id", [0.5])
+    assert dict(medians.collect()) == {False: [0.0], True: [50.5]}
+    (split,) = [step for step in physical_plan(medians).splitlines() if "LeftAnti" in step]
+    assert "BroadcastHashJoin" in split
