@@ -103,6 +103,7 @@ def test_the_blend_stores_no_row_per_place_on_every_list(spark, monkeypatch, exa
     rows = [(f"p{p:04d}", f"c{p % 4}", *rng.normal(size=7).tolist()) for p in range(len(bought))]
     embedded = candidates.embed_catalog(spark.createDataFrame(rows, CATALOG)).checkpoint()
     _, baskets, similarity = fit(spark, bought)
+    index = candidates.index_catalog(embedded, k, exact)
     stored, checkpoint = [], type(baskets).checkpoint
 
     def record(frame):
@@ -110,6 +111,6 @@ def test_the_blend_stores_no_row_per_place_on_every_list(spark, monkeypatch, exa
         return kept
 
     monkeypatch.setattr(type(baskets), "checkpoint", record)
-    best = candidates.best_by_blend(baskets, similarity, embedded, k, [0.25], exact)
+    best = candidates.best_by_blend(baskets, similarity, embedded, k, [0.25], exact, index)
     assert best.count() == k * len(bought)
     assert max(frame.count() for frame in stored) < 2 * len(bought)
