@@ -198,3 +198,13 @@ def test_scree_has_the_eigenvalues_of_the_product_features(spark, data_dir):
     scree = exploration.product_pca_scree(spark, data_dir).toPandas().sort_values("component")
     assert np.allclose(scree.variance_ratio, variances / variances.sum(), rtol=0, atol=1e-9)
     assert scree.needed_for_90.sum() == (scree.cumulative_ratio < 0.9).sum() + 1
+
+
+def test_equal_histories_share_a_profile_with_a_short_key(spark):
+    rows = [(f"u{n}", f"p{p}") for n in range(60) for p in (n % 20, 20 + n % 4)]
+    history = spark.createDataFrame(rows, ["customer_unique_id", "product_id"])
+    members, baskets = candidates.shared_profiles(history)
+    profiles = {row.profile for row in members.collect()}
+    assert len(profiles) == 20 and max(map(len, profiles)) <= 8
+    restored = members.join(baskets, "profile").select(history.columns)
+    assert sorted(map(tuple, restored.collect())) == sorted(rows)

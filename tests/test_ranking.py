@@ -24,3 +24,11 @@ def test_shared_lists_are_ranked_for_each_reader_without_a_shuffle(spark, tiny_d
     assert sorted(row[:3] for row in rows) == expected
     places = sorted((person, place + 1) for person, _, place in expected)
     assert sorted((row.customer_unique_id, row.rank) for row in rows) == places
+
+
+def test_features_are_the_same_however_many_products_are_broadcast(spark, tiny_dir, monkeypatch):
+    test, found = ranking.run_backtest(spark, tiny_dir, DEFAULTS), []
+    for n_products in (0, 20, 100_000):
+        monkeypatch.setattr(ranking, "MAX_BROADCAST_PRODUCTS", n_products)
+        found.append(sorted(ranking.candidate_matrix(test.candidates, test.features).collect()))
+    assert found[0] == found[1] == found[2] != []
