@@ -32,3 +32,8 @@ def test_features_are_the_same_however_many_products_are_broadcast(spark, tiny_d
         monkeypatch.setattr(ranking, "MAX_BROADCAST_PRODUCTS", n_products)
         found.append(sorted(ranking.candidate_matrix(test.candidates, test.features).collect()))
     assert found[0] == found[1] == found[2] != []
+
+
+def test_scored_pairs_are_stored_compressed(spark, tiny_dir):
+    files = ranking.run_backtest(spark, tiny_dir, DEFAULTS).scored.inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
