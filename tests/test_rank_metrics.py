@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.functions.metrics import rank_metrics
+from aislerank.functions.metrics import drop_sure_misses, rank_metrics
 from tests.query_plans import physical_plan
 
 
@@ -22,3 +22,19 @@ def test_lists_are_neither_sorted_nor_shuffled_a_second_time(spark):
 
     plan = physical_plan(metrics)
     assert plan.count("Exchange") == 2 and "Sort" not in plan
+
+
+def test_dropping_sure_misses_leaves_few_rows_and_the_same_metrics(spark):
+    rows = [(f"u{n}", rank, f"p{rank}") for n in range(200) for rank in range(1, 101)]
+    lists = spark.createDataFrame(
+        [*rows, ("empty", None, None)], "customer_unique_id string, rank int, product_id string"
+    )
+    truth = spark.createDataFrame(
+        [*[(f"u{n}", f"p{n}") for n in range(200)], ("empty", "p1"), ("u7", None)],
+        "customer_unique_id string, product_id string",
+    )
+    kept = drop_sure_misses(lists, truth)
+    assert kept.count() < len(rows) / 20
+    expected = sorted(rank_metrics(lists, truth, [], (10, 100)).collect())
+    assert len(expected) == 201
+    assert sorted(rank_metrics(kept, truth, [], (10, 100)).collect()) == expected
