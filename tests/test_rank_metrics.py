@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aislerank.functions import joins
 from aislerank.functions.metrics import drop_sure_misses, rank_metrics
+from aislerank.operators import evaluation
+from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
 
@@ -38,3 +41,14 @@ def test_dropping_sure_misses_leaves_few_rows_and_the_same_metrics(spark):
     expected = sorted(rank_metrics(lists, truth, [], (10, 100)).collect())
     assert len(expected) == 201
     assert sorted(rank_metrics(kept, truth, [], (10, 100)).collect()) == expected
+
+
+def test_category_hits_are_filtered_early_and_survive_a_full_filter(spark, tiny_dir, monkeypatch):
+    trial = evaluation.prepare_trial(spark, tiny_dir, DEFAULTS)
+    lists = trial.history.withColumns({"generator": F.col("product_id"), "rank": F.lit(1)})
+    scores = evaluation.score_generators(lists, trial)
+    hashed = [line for line in physical_plan(scores).splitlines() if "xxhash64" in line]
+    assert any(", category#" in line.partition("xxhash64")[2] for line in hashed)
+
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1)
+    assert sorted(evaluation.score_generators(lists, trial).collect()) == sorted(scores.collect())
