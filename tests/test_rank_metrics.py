@@ -52,3 +52,7 @@ def test_category_hits_are_filtered_early_and_survive_a_full_filter(spark, tiny_
 
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1)
     assert sorted(evaluation.score_generators(lists, trial).collect()) == sorted(scores.collect())
+
+
+def test_hit_intervals_shuffle_only_the_places_that_may_be_hits(spark, tiny_dir):
+    assert "filter_bits" in physical_plan(evaluation.generator_hit_intervals(spark, tiny_dir))
