@@ -132,3 +132,22 @@ def test_a_fitted_first_stage_carries_its_quantised_index(spark, monkeypatch):
 
     monkeypatch.delattr(candidates, "quantise_products")
     assert candidates.retrieve(homes, stored, settings).personal.count() == 9 * 5
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**26])
+def test_a_floor_ends_each_list_and_changes_nothing_above_it(spark, small_cells, monkeypatch, max_bytes):
+    monkeypatch.setattr(quantised_search, "MAX_BROADCAST_BYTES", max_bytes)
+    points = np.random.default_rng(1).normal(size=(320, 3)).tolist()
+    products = spark.createDataFrame(
+        [(f"p{n}", "toys", 0.5, point) for n, point in enumerate(points[20:])],
+        "product_id string, category string, category_weight double, vector array<double>",
+    )
+    queries = spark.createDataFrame(
+        [(n, {"toys": 0.5}, point, n / 3) for n, point in enumerate(points[:20])],
+        "asker long, affinities map<string, double>, vector array<double>, floor double",
+    )
+    index = quantise_products(products, 8)
+    whole = shortlist_products(queries.drop("floor"), index, "asker", 8).collect()
+    expected = sorted(row for row in whole if row.score >= row.asker / 3)
+    assert 0 < len(expected) < len(whole)
+    assert sorted(shortlist_products(queries, index, "asker", 8).collect()) == expected
