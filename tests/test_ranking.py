@@ -1,6 +1,6 @@
 """Persons with equal histories share their candidates, and are ranked where their pairs are made."""
 
-from aislerank.operators import candidates, ranking
+from aislerank.operators import candidates, ranking, training
 from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
@@ -37,3 +37,9 @@ def test_features_are_the_same_however_many_products_are_broadcast(spark, tiny_d
 def test_scored_pairs_are_stored_compressed(spark, tiny_dir):
     files = ranking.run_backtest(spark, tiny_dir, DEFAULTS).scored.inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_the_holdout_matrix_is_made_from_the_lists_and_not_stored(spark, tiny_dir):
+    data = training.prepare_training(spark, tiny_dir, DEFAULTS)
+    assert set(data.holdout_matrix.inputFiles()) >= set(data.candidates.lists.inputFiles()) != set()
+    assert data.holdout_matrix.count() == data.candidates.rows().count()
