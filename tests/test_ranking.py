@@ -1,10 +1,20 @@
 """Persons with equal histories share their candidates, and are ranked where their pairs are made."""
 
+import pytest
+
 from aislerank.operators import candidates, ranking, training
 from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
 
+@pytest.fixture
+def session_tasks(spark, monkeypatch):
+    """As many tasks as a join has, whatever the machine's number of cores."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for module in (candidates, ranking):
+        monkeypatch.setattr(module, "tasks_for", lambda *_: n_partitions)
+
+
 def test_shared_lists_are_ranked_for_each_reader_without_a_shuffle(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(candidates, "PERSONS_PER_LIST", 5)
     customers = spark.read.parquet(f"{tiny_dir}/order_customers.parquet")
@@ -43,3 +53,12 @@ def test_the_holdout_matrix_is_made_from_the_lists_and_not_stored(spark, tiny_di
     data = training.prepare_training(spark, tiny_dir, DEFAULTS)
     assert set(data.holdout_matrix.inputFiles()) >= set(data.candidates.lists.inputFiles()) != set()
     assert data.holdout_matrix.count() == data.candidates.rows().count()
+
+
+def test_whole_lists_are_gathered_without_a_shuffle(spark, tiny_dir, session_tasks):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    served = test.candidates, test.features, test.ranker, 7
+    lists = ranking.recommend_lists(*served)
+    assert "Exchange" not in physical_plan(lists).split("Union", 1)[0]
+    rows = lists.selectExpr("customer_unique_id", "route", "inline(items)")
+    assert sorted(rows.collect()) == sorted(ranking.recommend(*served).select(rows.columns).collect())
