@@ -62,3 +62,11 @@ def test_whole_lists_are_gathered_without_a_shuffle(spark, tiny_dir, session_tas
     assert "Exchange" not in physical_plan(lists).split("Union", 1)[0]
     rows = lists.selectExpr("customer_unique_id", "route", "inline(items)")
     assert sorted(rows.collect()) == sorted(ranking.recommend(*served).select(rows.columns).collect())
+
+
+def test_pairs_are_labelled_without_a_shuffle(spark, tiny_dir, session_tasks):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    scored = ranking.scored_candidates(spark, tiny_dir)
+    assert "Exchange" not in physical_plan(scored).split("Union", 1)[0]
+    joined = ranking.rank_and_label(test.matrix, test.ranker, test.purchases)
+    assert sorted(scored.collect()) == sorted(joined.collect())
