@@ -3,6 +3,7 @@
 import pytest
 
 from aislerank.operators import candidates, ranking, training
+from aislerank.plans import responses
 from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
@@ -70,3 +71,12 @@ def test_pairs_are_labelled_without_a_shuffle(spark, tiny_dir, session_tasks):
     assert "Exchange" not in physical_plan(scored).split("Union", 1)[0]
     joined = ranking.rank_and_label(test.matrix, test.ranker, test.purchases)
     assert sorted(scored.collect()) == sorted(joined.collect())
+
+
+def test_only_explained_items_keep_their_features(spark, tiny_dir, session_tasks):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    callers = test.candidates.routes.selectExpr("customer_unique_id", "4 n_items", "2 n_explained")
+    items = responses.requested_items(test, callers)
+    assert "Exchange" not in physical_plan(items).split("Union", 1)[0]
+    kinds = items.selectExpr("rank", "isnotnull(distance_km)", "isnotnull(popularity)").distinct()
+    assert sorted(kinds.collect()) == [(rank, rank <= 2, True) for rank in (1, 2, 3, 4)]
