@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from aislerank.functions import concurrency, statistics
+from aislerank.operators import ranking
+from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
 
@@ -17,3 +19,15 @@ def test_the_values_of_a_large_group_are_ranked_in_slices_of_bounded_size(spark,
     assert any("slice" in line and f", {n_tasks})" in line for line in exchanges)
     expected = np.quantile(np.sqrt(np.arange(100 * n_tasks)), [0.05, 0.95])
     assert found.first().quantiles == pytest.approx(expected)
+
+
+def test_pairs_meet_their_persons_in_tasks_of_bounded_size(spark, tiny_dir, monkeypatch):
+    _, features = ranking.logged_pair_matrix(spark, tiny_dir, DEFAULTS)
+    n_tasks = spark.sparkContext.defaultParallelism + 11
+    monkeypatch.setattr(concurrency, "ROWS_PER_TASK", 10)
+    pairs = spark.range(10 * n_tasks).selectExpr(
+        "string(id) customer_unique_id", "string(id % 3) product_id", "0d cf_signal"
+    )
+    matrix = ranking.pair_matrix(pairs, features)
+    assert f", {n_tasks})" in physical_plan(matrix)
+    assert matrix.count() == 10 * n_tasks
