@@ -80,3 +80,11 @@ def test_only_explained_items_keep_their_features(spark, tiny_dir, session_tasks
     assert "Exchange" not in physical_plan(items).split("Union", 1)[0]
     kinds = items.selectExpr("rank", "isnotnull(distance_km)", "isnotnull(popularity)").distinct()
     assert sorted(kinds.collect()) == [(rank, rank <= 2, True) for rank in (1, 2, 3, 4)]
+
+
+def test_a_matrix_gets_its_labels_without_a_shuffle(spark, tiny_dir):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    columns = ["customer_unique_id", "product_id", "label"]
+    matrix = ranking.labelled_matrix(test.candidates, test.features, test.purchases).select(columns)
+    assert "Exchange" not in physical_plan(matrix).split("Union", 1)[0]
+    assert sorted(matrix.collect()) == sorted(test.scored.select(columns).collect())
