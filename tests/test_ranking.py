@@ -2,7 +2,8 @@
 
 import pytest
 
-from aislerank.operators import candidates, ranking, training
+from aislerank.operators import candidates, fairness, ranking, training
+from aislerank.operators.models import Boosting
 from aislerank.plans import responses
 from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
@@ -88,3 +89,15 @@ def test_a_matrix_gets_its_labels_without_a_shuffle(spark, tiny_dir):
     matrix = ranking.labelled_matrix(test.candidates, test.features, test.purchases).select(columns)
     assert "Exchange" not in physical_plan(matrix).split("Union", 1)[0]
     assert sorted(matrix.collect()) == sorted(test.scored.select(columns).collect())
+
+
+def test_the_blind_audit_reads_scores_without_their_ids(spark, tiny_dir, monkeypatch):
+    plans, audit = [], fairness.audit_groups
+
+    def note_plan(scored, *others):
+        plans.append(physical_plan(scored))
+        return audit(scored, *others)
+
+    monkeypatch.setattr(fairness, "audit_groups", note_plan)
+    fairness.geography_blind_audit(spark, tiny_dir, Boosting(2, 0.2, 2))
+    assert plans and not any("customer_unique_id" in plan for plan in plans)
