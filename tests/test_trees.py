@@ -276,3 +276,8 @@ def test_rows_that_answer_all_splits_alike_walk_a_tree_once(monkeypatch):
 
     monkeypatch.setattr(inspection, "MAX_NODES_FOR_ROUTES", 3)
     assert (inspection.vary_features(matrix, [tree], grids) == expected).all()
+
+
+def test_parts_grow_to_a_bounded_size_once_every_core_has_one():
+    sizes = [1_000, 350_000, 3_500_000, 21_000_000]
+    assert [binning.count_parts(n_pairs, 12) for n_pairs in sizes] == [1, 7, 12, 60]
