@@ -101,3 +101,14 @@ def test_the_blind_audit_reads_scores_without_their_ids(spark, tiny_dir, monkeyp
     monkeypatch.setattr(fairness, "audit_groups", note_plan)
     fairness.geography_blind_audit(spark, tiny_dir, Boosting(2, 0.2, 2))
     assert plans and not any("customer_unique_id" in plan for plan in plans)
+
+
+def test_persons_without_a_history_are_not_searched_for_a_signal(spark, monkeypatch):
+    searched, cut = [], ranking.cut_into_tiles
+    monkeypatch.setattr(ranking, "cut_into_tiles", lambda *given: searched.append(given[0]) or cut(*given))
+    pairs = spark.range(500).selectExpr("string(id) customer_unique_id", "'b' product_id")
+    history = spark.createDataFrame([("7", "a")], pairs.columns)
+    similarity = spark.createDataFrame([("b", "a", 0.5)], ["product_id", "other_product_id", "similarity"])
+    signals = ranking.add_copurchase_signal(pairs, history, similarity).collect()
+    assert len(signals) == 500 and [row for row in signals if row.cf_signal] == [("7", "b", 0.5)]
+    assert searched[0].count() < 10
