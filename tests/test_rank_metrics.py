@@ -56,3 +56,13 @@ def test_category_hits_are_filtered_early_and_survive_a_full_filter(spark, tiny_
 
 def test_hit_intervals_shuffle_only_the_places_that_may_be_hits(spark, tiny_dir):
     assert "filter_bits" in physical_plan(evaluation.generator_hit_intervals(spark, tiny_dir))
+
+
+def test_strategies_are_compared_on_the_places_that_may_be_hits(spark):
+    slots = spark.range(40).selectExpr(
+        "string(id % 4) customer_unique_id", "int(id / 4 + 1) rank", "string(id) product_id"
+    )
+    routes = slots.selectExpr("customer_unique_id", "'hybrid_only' route").distinct()
+    compared = evaluation.compare_lists({"own": slots}, routes, slots.where("product_id = '9'"), 42)
+    assert "filter_bits" in physical_plan(compared)
+    assert compared.select("n_persons", "hit_10", "ndcg_10").first() == (4, 0.25, 0.125)
