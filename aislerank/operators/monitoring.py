@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.concurrency import run_concurrently
+from aislerank.functions.joins import mark_possible_matches
 from aislerank.functions.metrics import TOP_N
 from aislerank.functions.statistics import exact_quantiles, running_totals
 from aislerank.operators.candidates import best_sellers, count_buyers, route_persons
@@ -184,11 +185,13 @@ def followed_by_purchase(spark: SparkSession, data_dir: str, slots: DataFrame) -
             F.max(F.when(F.col("week_start") == week, purchased)).alias("last_this_week"),
             F.min(F.when(F.col("week_start") < week, purchased)).alias("first_next_week"),
         )
+        .checkpoint()
     )
-    served = F.col("served_at")
+    served, keys = F.col("served_at"), ["customer_unique_id", "product_id", "week_start"]
     return (
-        slots.withColumn("week_start", week_start("served_at"))
-        .join(chances, ["customer_unique_id", "product_id", "week_start"])
+        mark_possible_matches(slots.withColumn("week_start", week_start("served_at")), chances, keys)
+        .where(F.col("may_match"))
+        .join(chances, keys)
         .where(
             (F.col("last_this_week") >= served) | (F.col("first_next_week") < served + HIT_HORIZON)
         )

@@ -10,7 +10,7 @@ from aislerank.functions.metrics import TOP_N
 from aislerank.functions.statistics import ratio_intervals
 from aislerank.operators.candidates import retrieve
 from aislerank.operators.monitoring import answered_requests, followed_by_purchase
-from aislerank.operators.ranking import AdditiveRanker, Ranker, both_stages, recommend
+from aislerank.operators.ranking import AdditiveRanker, Ranker, both_stages, recommend_lists
 from aislerank.plans.serving import load_bundle
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources import schemas
@@ -127,14 +127,13 @@ def shadow_replay(
     else:
         retrieval, candidates, features = both_stages(spark, data_dir, callers, settings)
 
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
-    best = recommend(candidates, features, ranker, TOP_N)
+    best = recommend_lists(candidates, features, ranker, TOP_N)
     persons = retrieval.customer_geo.select("customer_unique_id", F.lit(True).alias("is_person"))
     lists = (
         candidates.routes.select("customer_unique_id", "region")
         .join(persons, "customer_unique_id", "left")
         .join(
-            best.groupBy("customer_unique_id").agg(in_order.alias("shadow")),
+            best.select("customer_unique_id", F.col("items.product_id").alias("shadow")),
             "customer_unique_id",
             "left",
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions import joins
 from aislerank.functions.metrics import drop_sure_misses, rank_metrics
-from aislerank.operators import evaluation
+from aislerank.operators import cleaning, evaluation, monitoring
 from aislerank.settings import DEFAULTS
 from tests.query_plans import physical_plan
 
@@ -66,3 +66,15 @@ def test_strategies_are_compared_on_the_places_that_may_be_hits(spark):
     compared = evaluation.compare_lists({"own": slots}, routes, slots.where("product_id = '9'"), 42)
     assert "filter_bits" in physical_plan(compared)
     assert compared.select("n_persons", "hit_10", "ndcg_10").first() == (4, 0.25, 0.125)
+
+
+def test_slots_are_filtered_before_they_meet_the_orders(spark, tiny_dir):
+    slots = (
+        cleaning.buyer_lines(spark, tiny_dir, DEFAULTS.holdout_window)
+        .selectExpr("customer_unique_id", "product_id", "order_purchase_timestamp served_at")
+        .dropna()
+    )
+    unsold = slots.withColumn("product_id", F.lit("unsold"))
+    followed = monitoring.followed_by_purchase(spark, tiny_dir, slots.union(unsold))
+    assert "filter_bits" in physical_plan(followed)
+    assert sorted(followed.collect()) == sorted(slots.collect()) != []
