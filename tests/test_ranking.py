@@ -112,3 +112,11 @@ def test_persons_without_a_history_are_not_searched_for_a_signal(spark, monkeypa
     signals = ranking.add_copurchase_signal(pairs, history, similarity).collect()
     assert len(signals) == 500 and [row for row in signals if row.cf_signal] == [("7", "b", 0.5)]
     assert searched[0].count() < 10
+
+
+def test_hard_negatives_are_drawn_without_a_shuffle(spark, tiny_dir, session_tasks):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    purchases = test.purchases.selectExpr("'holdout' window_name", "*")
+    drawn = training.draw_from_candidates(purchases, test.candidates, 42)
+    assert "Exchange" not in physical_plan(drawn).split("Union", 1)[0]
+    assert not drawn.isEmpty() and drawn.join(purchases, training.PAIR).isEmpty()
