@@ -120,3 +120,10 @@ def test_hard_negatives_are_drawn_without_a_shuffle(spark, tiny_dir, session_tas
     drawn = training.draw_from_candidates(purchases, test.candidates, 42)
     assert "Exchange" not in physical_plan(drawn).split("Union", 1)[0]
     assert not drawn.isEmpty() and drawn.join(purchases, training.PAIR).isEmpty()
+
+
+def test_exploration_reads_only_candidates_that_can_reach_the_top_ten(spark, tiny_dir):
+    test = ranking.run_backtest(spark, tiny_dir, DEFAULTS)
+    best = fairness.rank_with_exploration(test, DEFAULTS)
+    assert f"<= {10 + fairness.N_EXPLORED})" in physical_plan(best)
+    assert best.count() == test.scored.where("rank <= 10").count()
