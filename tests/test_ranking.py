@@ -127,3 +127,9 @@ def test_exploration_reads_only_candidates_that_can_reach_the_top_ten(spark, tin
     best = fairness.rank_with_exploration(test, DEFAULTS)
     assert f"<= {10 + fairness.N_EXPLORED})" in physical_plan(best)
     assert best.count() == test.scored.where("rank <= 10").count()
+
+
+def test_regional_costs_take_no_shuffle_by_pair(spark, tiny_dir):
+    plan = physical_plan(fairness.region_before_after(spark, tiny_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("customer_unique_id" in e and "product_id" in e for e in exchanges)
