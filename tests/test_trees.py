@@ -2,6 +2,8 @@
 
 import itertools
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -281,3 +283,47 @@ def test_rows_that_answer_all_splits_alike_walk_a_tree_once(monkeypatch):
 def test_parts_grow_to_a_bounded_size_once_every_core_has_one():
     sizes = [1_000, 350_000, 3_500_000, 21_000_000]
     assert [binning.count_parts(n_pairs, 12) for n_pairs in sizes] == [1, 7, 12, 60]
+
+
+def test_spare_cores_take_other_fits_before_the_pairs_are_divided(spark, rows, monkeypatch):
+    monkeypatch.setattr(binning, "PAIRS_PER_PART", 300)
+    n_cores = spark.sparkContext.defaultParallelism
+    pairs = binning.bin_pairs(rows, FEATURES, [NO_FOLD], n_cores)
+    assert (pairs.n_parts, pairs.n_lanes) == (1, n_cores)
+
+
+def test_features_that_share_a_scatter_get_their_own_histograms():
+    rng, sizes = np.random.default_rng(1), [32, 2, 1, 32, 5, 2]
+    columns = [rng.integers(size, size=40_000, dtype=np.uint8) for size in sizes]
+    columns[2] += 7
+    slots = rng.integers(4, size=40_000, dtype=np.uint16)
+    gradients = rng.integers(-9, 9, 40_000) + 1j * rng.integers(9, size=40_000)
+    found, expected = np.zeros((6, 3, 32), complex), np.zeros((6, 4, 32), complex)
+    boosting._add_histograms(found, columns, sizes, slots, gradients)
+    for histogram, column in zip(expected, columns):
+        np.add.at(histogram, (slots, column), gradients)
+    assert np.array_equal(found, expected[:, 1:])
+    assert len(boosting._bundle(sizes, 5000)) == 2
+
+
+def test_rows_with_filled_features_are_laid_out_apart():
+    rng, keys = np.random.default_rng(2), np.arange(20_000)
+    bins = rng.integers(32, size=(6, len(keys)), dtype=np.uint8)
+    bins[0], bins[1:4, keys % 3 > 0] = keys % 3 == 0, 9
+    chunks = binning._join_chunks([(bins, keys % 2, keys)])
+    assert [(own != own[:, :1]).any(axis=1).sum() for own, _, _ in chunks] == [2, 5]
+    assert sorted(np.concatenate([own for _, _, own in chunks])) == keys.tolist()
+    assert all((own == bins[:, at]).all() and (labels == at % 2).all() for own, labels, at in chunks)
+
+
+def test_boosting_keeps_only_its_newest_margins(rows, monkeypatch):
+    folders = []
+
+    def record(state):
+        folders.append(Path(urlparse(binning.keep_on_executors(state).getCheckpointFile()).path))
+        return state
+
+    monkeypatch.setattr(boosting, "keep_on_executors", record)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 1)
+    models.fit_model(rows, FEATURES, Boosting(2, 0.3, 3), 42)
+    assert [folder.exists() for folder in folders] == [False, False, True]
