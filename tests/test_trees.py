@@ -327,3 +327,27 @@ def test_boosting_keeps_only_its_newest_margins(rows, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 1)
     models.fit_model(rows, FEATURES, Boosting(2, 0.3, 3), 42)
     assert [folder.exists() for folder in folders] == [False, False, True]
+
+
+def test_a_forest_takes_passes_only_for_nodes_too_large_for_a_task(rows, monkeypatch):
+    runs, levels, grow_level = [(Forest(None, 2), 1), (Forest(2, 1), 1)], [], forest._grow_level
+    monkeypatch.setattr(forest, "_grow_level", lambda *work: levels.append(grow_level(*work)))
+    in_place = list(map(trees_of, fit_forests(rows, FEATURES, runs, 42)))
+    assert not levels and [tree["cover"][0] for tree in in_place[0]] == [1000, 1000]
+
+    monkeypatch.setattr(binning, "PAIRS_PER_PART", 100)
+    monkeypatch.setattr(binning, "FAN_IN", 3)
+    monkeypatch.setattr(forest, "ROWS_PER_BRANCH", 200)
+    assert list(map(trees_of, fit_forests(rows, FEATURES, runs, 42))) == in_place
+    assert 0 < len(levels) < max(tree["depth"] for tree in in_place[0])
+
+
+def test_branches_do_not_depend_on_how_many_nodes_are_tried_at_once(monkeypatch):
+    rng, top = np.random.default_rng(4), forest._Top(0, 5, math.inf, 1000, forest.Grove())
+    top.grove.plant(range(1), 42, 0)
+    chunk = rng.integers(32, size=(5, 600), dtype="u1"), rng.integers(2, size=600), np.arange(600)
+    pieces = [piece for _, piece in forest._deal_rows(top, [chunk])]
+    at_once = forest._grow_branches(top, pieces)
+    monkeypatch.setattr(forest, "NODES_PER_PASS", 3)
+    assert all(map(np.array_equal, forest._grow_branches(top, pieces), at_once))
+    assert len(at_once[0]) > 60
