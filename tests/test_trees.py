@@ -351,3 +351,27 @@ def test_branches_do_not_depend_on_how_many_nodes_are_tried_at_once(monkeypatch)
     monkeypatch.setattr(forest, "NODES_PER_PASS", 3)
     assert all(map(np.array_equal, forest._grow_branches(top, pieces), at_once))
     assert len(at_once[0]) > 60
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 11])
+def test_trees_share_their_comparisons_and_score_like_a_plain_walk(depth):
+    rng, nodes = np.random.default_rng(depth), np.arange(2 ** (depth + 1) - 1)
+    trees = [
+        {
+            "feature": rng.integers(3, size=len(nodes)),
+            "threshold": rng.integers(4, size=len(nodes)).astype(float),
+            "left": np.where(nodes < len(nodes) // 2, 2 * nodes + 1, -1),
+            "value": rng.normal(size=len(nodes)),
+        }
+        for _ in range(20)
+    ]
+
+    def walk(tree: dict, row: np.ndarray, node: int = 0) -> float:
+        while tree["left"][node] >= 0:
+            node = tree["left"][node] + (row[tree["feature"][node]] > tree["threshold"][node])
+        return tree["value"][node]
+
+    router = ensemble.Router(rng.choice([0, 1, 2, 3, 4, np.nan], (3, 101)))
+    expected = [sum(walk(tree, row) for tree in trees) for row in router.columns.T]
+    assert ensemble.sum_trees(router, trees) == pytest.approx(expected, abs=1e-12)
+    assert router._above.cache_info().misses <= 3 * 4
