@@ -375,3 +375,19 @@ def test_trees_share_their_comparisons_and_score_like_a_plain_walk(depth):
     expected = [sum(walk(tree, row) for tree in trees) for row in router.columns.T]
     assert ensemble.sum_trees(router, trees) == pytest.approx(expected, abs=1e-12)
     assert router._above.cache_info().misses <= 3 * 4
+
+
+def test_a_leaf_is_explained_once_per_kind_of_row(table, boosted, monkeypatch):
+    tree = next(ensemble.unpack_trees(boosted.trees.table.toArrow()))
+    leaves, columns = inspection._leaf_paths(tree), table[FEATURES].to_numpy().T[:, :200]
+    one_by_one = np.hstack([inspection._attribute(leaves, columns[:, [n]]) for n in range(200)])
+    n_cases, leaf_terms = [], inspection._leaf_terms
+
+    def count_cases(some, is_inside):
+        n_cases.append(is_inside.shape[-1])
+        return leaf_terms(some, is_inside)
+
+    monkeypatch.setattr(inspection, "_leaf_terms", count_cases)
+    monkeypatch.setattr(inspection, "CELLS_PER_STEP", 2000)
+    assert np.allclose(inspection._attribute(leaves, columns), one_by_one, rtol=0, atol=1e-12)
+    assert max(n_cases) <= 2**4
