@@ -391,3 +391,17 @@ def test_a_leaf_is_explained_once_per_kind_of_row(table, boosted, monkeypatch):
     monkeypatch.setattr(inspection, "CELLS_PER_STEP", 2000)
     assert np.allclose(inspection._attribute(leaves, columns), one_by_one, rtol=0, atol=1e-12)
     assert max(n_cases) <= 2**4
+
+
+def test_bin_edges_come_from_one_count_per_distinct_value(rows, table, monkeypatch):
+    n_ranked, exact_quantiles = [], binning.exact_quantiles
+
+    def count_rows(frame, *arguments):
+        n_ranked.append(frame.count())
+        return exact_quantiles(frame, *arguments)
+
+    monkeypatch.setattr(binning, "exact_quantiles", count_rows)
+    (edges,) = binning.fit_bin_edges(rows.withColumn("step", F.rint("noise")), ["step"], [0])[0]
+    quantiles = np.quantile(np.rint(table.noise[table.fold != 0]), np.arange(256) / 256)
+    assert edges[np.isfinite(edges)] == pytest.approx(np.unique(quantiles))
+    assert n_ranked[0] < 30
