@@ -4,6 +4,7 @@ import json
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -237,3 +238,12 @@ def test_the_explainability_report_follows_from_the_stored_model(spark, data_dir
 
     curves = pd.read_parquet(tmp_path / "individual_curves")
     assert curves.groupby(PAIR).size().tolist() == [300] * 200
+
+
+def test_lists_are_stored_once_and_without_their_json(spark, answers):
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    stored = [pd.read_parquet(path) for path in shared.glob("release_lists-*")]
+    assert stored
+    for lists in stored:
+        assert "json" not in lists["items"].explode().dropna().iloc[0]
+        assert all("score" not in reason for reason in lists.reasons.explode().dropna())
