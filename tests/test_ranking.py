@@ -2,7 +2,7 @@
 
 import pytest
 
-from aislerank.operators import candidates, fairness, ranking, training
+from aislerank.operators import candidates, explanations, fairness, ranking, training
 from aislerank.operators.models import Boosting
 from aislerank.plans import responses
 from aislerank.settings import DEFAULTS
@@ -133,3 +133,8 @@ def test_regional_costs_take_no_shuffle_by_pair(spark, tiny_dir):
     plan = physical_plan(fairness.region_before_after(spark, tiny_dir))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("customer_unique_id" in e and "product_id" in e for e in exchanges)
+
+
+def test_signals_are_chosen_and_worded_once(spark, tiny_dir):
+    plan = physical_plan(explanations.top_attributions(spark, tiny_dir))
+    assert plan.count("sort_array") == 1
