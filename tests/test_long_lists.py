@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from aislerank.functions import joins
+from aislerank.functions import joins, shared_neighbours
 from aislerank.operators import candidates
 from tests.comparison import assert_same_rows
 from tests.test_candidates import CATALOG, HISTORY
@@ -114,3 +114,22 @@ def test_the_blend_stores_no_row_per_place_on_every_list(spark, monkeypatch, exa
     best = candidates.best_by_blend(baskets, similarity, embedded, k, [0.25], exact, index)
     assert best.count() == k * len(bought)
     assert max(frame.count() for frame in stored) < 2 * len(bought)
+
+
+def test_lists_are_exact_across_shards_and_tiles(spark, bought, monkeypatch):
+    monkeypatch.setattr(shared_neighbours, "ENTRIES_PER_SHARD", 300)
+    monkeypatch.setattr(shared_neighbours, "LISTS_PER_TILE", 400)
+    test_blend_equals_dense_scoring(spark, bought)
+
+
+def test_a_wide_overlap_offers_only_its_best(spark):
+    similarity = spark.range(2000).selectExpr(
+        "if(id % 2 = 0, 'a', 'b') product_id",
+        "string(id div 2) other_product_id",
+        "1 / (2 + id div 2) similarity",
+    )
+    baskets = spark.createDataFrame([("u", "a"), ("u", "b")], "profile string, product_id string")
+    anchors = candidates.choose_anchors(baskets, similarity, K).checkpoint()
+    offers = candidates.reach_products(baskets, anchors, similarity, K).collect()
+    expected = [("u", str(p), n_lists / (2 + p)) for p in range(K) for n_lists in (1, 1, 2)]
+    assert sorted(offers) == expected
