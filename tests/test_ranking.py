@@ -138,3 +138,11 @@ def test_regional_costs_take_no_shuffle_by_pair(spark, tiny_dir):
 def test_signals_are_chosen_and_worded_once(spark, tiny_dir):
     plan = physical_plan(explanations.top_attributions(spark, tiny_dir))
     assert plan.count("sort_array") == 1
+
+
+def test_thresholds_are_fitted_on_scores_without_ids_or_ranks(spark, tiny_dir, monkeypatch):
+    test, columns = ranking.run_backtest(spark, tiny_dir, DEFAULTS), ["region", "label", "score"]
+    monkeypatch.setattr(fairness, "backtest_both_windows", lambda *_: (test, test))
+    monkeypatch.setattr(fairness, "equalise_tpr", lambda fitting, *_: fitting)
+    fitting = fairness.equal_tpr_thresholds(spark, tiny_dir)
+    assert sorted(fitting.collect()) == sorted(test.scored.select(columns).collect())
