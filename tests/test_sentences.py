@@ -98,3 +98,19 @@ def test_a_task_keeps_several_calls_in_flight(spark):
     )
     written = explanations.write_sentences(prompts, patient_writer, n_callers=4).collect()
     assert len(written) == 24 and all(row.explanation == row.prompt.upper() for row in written)
+
+
+def test_prompted_items_are_read_back_column_by_column(spark, tmp_path):
+    replies = spark.createDataFrame([("a\nb", 200, "any", [("text", "Hi.")])], schemas.WRITER_REPLIES)
+    replies.write.parquet(str(tmp_path / "writer_replies.parquet"))
+    prompts = spark.createDataFrame(
+        [("ana", "p", "hybrid_only", "a\nb", [("x=1",)], ("toys", 1.0, 2, 3.0))],
+        "customer_unique_id string, product_id string, route string, signal_lines string,"
+        " signals array<struct<note: string>>, context struct<category: string, price_brl: double,"
+        " popularity: long, review_mean: double>",
+    )
+    items = explanations.explanation_sentences(spark, str(tmp_path), str(tmp_path), prompts=prompts)
+    assert items.collect() == [("ana", "p", "Hi.", "live")]
+    assert any("prompted_items" in file and "zstd" in file for file in items.inputFiles())
+    (entry,) = explanations.stored_cache(spark, str(tmp_path / "explanation_cache")).read().collect()
+    assert (entry.cache_key, entry.signals) == ("ana:p", ["x=1"])
