@@ -280,3 +280,22 @@ def test_no_large_group_is_sent_to_one_task_to_find_its_quantiles(spark, monkeyp
     assert dict(medians.collect()) == {False: [0.0], True: [50.5]}
     (split,) = [step for step in physical_plan(medians).splitlines() if "LeftAnti" in step]
     assert "BroadcastHashJoin" in split
+
+
+def test_no_product_comes_back_from_both_its_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_PRODUCTS", 0)
+    monkeypatch.setattr(vector_search, "PRODUCTS_PER_CELL", 32)
+    vectors, k = np.random.default_rng(4).normal(size=(600, 3)), 25
+    products = spark.createDataFrame(
+        [(f"p{p:03d}", "ab"[p % 2], 1.0, vector) for p, vector in enumerate(vectors.tolist())],
+        "product_id string, category string, category_weight double, vector array<double>",
+    )
+    queries = spark.createDataFrame(
+        [(query, {"a": 0.5}, vectors[query].tolist(), -math.inf) for query in range(20)],
+        "query int, affinities map<string, double>, vector array<double>, floor double",
+    )
+    index = vector_search.index_products(products, k)
+    found = [row[:2] for row in vector_search.contenders(queries, index, ["query"], k).collect()]
+    best = np.argsort(-vectors[:20] @ vectors.T - 0.5 * (np.arange(600) % 2 == 0))[:, :k]
+    assert {(query, f"p{p:03d}") for query, own in enumerate(best) for p in own} <= set(found)
+    assert len(found) == len(set(found))
