@@ -4,7 +4,6 @@ import json
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -240,10 +239,16 @@ def test_the_explainability_report_follows_from_the_stored_model(spark, data_dir
     assert curves.groupby(PAIR).size().tolist() == [300] * 200
 
 
-def test_lists_are_stored_once_and_without_their_json(spark, answers):
-    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    stored = [pd.read_parquet(path) for path in shared.glob("release_lists-*")]
-    assert stored
-    for lists in stored:
-        assert "json" not in lists["items"].explode().dropna().iloc[0]
-        assert all("score" not in reason for reason in lists.reasons.explode().dropna())
+def test_lists_are_stored_once_and_without_their_json(spark, data_dir, folder, answers, tmp_path):
+    requests = spark.createDataFrame(
+        [(1, "guest", AUGUST, 5, True)],
+        "request_id long, customer_unique_id string, served_at timestamp_ntz, k long,"
+        " wants_explanation boolean",
+    )
+    rows = responses.answer_logged_requests(
+        spark, data_dir, str(folder / "registry"), str(tmp_path), requests
+    )
+    files = [file for file in rows.inputFiles() if "release_lists" in file]
+    (stored,) = spark.read.parquet(*files).collect()
+    assert ["json" in item for item in stored["items"]] == [False] * 5
+    assert ["score" in reason for reason in stored.reasons] == [False] * 3
